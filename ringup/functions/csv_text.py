@@ -1,15 +1,17 @@
 """Comma-separated text held in a column.
 
-The patterns use possessive quantifiers, which Java matches in a loop, so a field of any
-length needs neither backtracking nor stack. A quote that is never closed is plain text.
+A quote opens a quoted field only at the start of the field, and only if it is closed again. Any other,
+as in 12" pizza, is plain text and cannot swallow the records after it. The patterns use possessive
+quantifiers, which Java matches in a loop, so a field of any length needs no stack.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = r"\A\x{FEFF}"
-RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n)|")++'
-FIELD_AND_COMMA = r'((?:"[^"]*+"|[^",]++|")*+),'
+FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
+RECORD = rf"(?!\r?\n|\z){FIELD}(?:,{FIELD})*+"
+FIELD_AND_COMMA = f"({FIELD}),"
 
 
 def _without_mark(body: Column) -> Column:

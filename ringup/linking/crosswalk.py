@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from ringup.operators.candidates import matched_pairs
 from ringup.operators.joins import with_group_totals
-from ringup.operators.orders import order_codes
+from ringup.operators.orders import OrderBook, order_codes
 from ringup.operators.till import basket_codes
 from ringup.plans.passes import Passes
 from ringup.plans.reconciliation import Reconciliation
 from ringup.schemas import Schema, empty_table
-from ringup.storage.scratch import materialize
+from ringup.storage.scratch import materialize, materialize_all
 from ringup.storage.versioned import VersionedTable
 
 MAPPINGS: Schema = {"order_upc": "string", "pos_upc": "string", "votes": "bigint", "learned_in": "int"}
@@ -55,13 +55,16 @@ def tally(votes: DataFrame) -> DataFrame:
 def code_crosswalk(run: Reconciliation) -> DataFrame:
     """Infer replacements for unlisted order codes from the matches of a run."""
     rung = materialize(basket_codes(run.merchandise))
-    return tally(materialize(code_votes(run.passes.final, order_codes(run.order_items), rung, run.products)))
+    votes = code_votes(run.passes.final, order_codes(run.passes.orders.items), rung, run.products)
+    return tally(materialize(votes))
 
 
-def apply_crosswalk(orders: DataFrame, mappings: DataFrame) -> DataFrame:
-    """Replace each mapped ``upc`` of cleaned lines or order items by its till code, once."""
-    mapped = orders.join(mappings.select(F.col("order_upc").alias("upc"), "pos_upc"), "upc", "left")
-    return mapped.withColumn("upc", F.coalesce("pos_upc", "upc")).select(orders.columns)
+def apply_crosswalk(items: DataFrame, mappings: DataFrame) -> DataFrame:
+    """Replace each mapped ``upc`` of order items by its till code, once, and fold items that become equal."""
+    mapped = items.join(mappings.select(F.col("order_upc").alias("upc"), "pos_upc"), "upc", "left")
+    keys = [column for column in items.columns if column != "ordered_lines"]
+    recoded = mapped.withColumn("upc", F.coalesce("pos_upc", "upc"))
+    return recoded.groupBy(keys).agg(F.sum("ordered_lines").alias("ordered_lines"))
 
 
 def crosswalk_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -78,20 +81,23 @@ def grow_code_crosswalk(run: Reconciliation, path: str, max_iterations: int = 3)
     spark = run.order_lines.sparkSession
     rung = materialize(basket_codes(run.merchandise))
 
-    def votes_of(items: DataFrame) -> DataFrame:
-        return code_votes(Passes(items, run.till_items, run.rules).final, order_codes(items), rung, run.products)
+    def votes_of(orders: OrderBook) -> DataFrame:
+        matches = Passes(orders, run.passes.till, run.rules).final
+        return code_votes(matches, order_codes(orders.items), rung, run.products)
 
+    original = run.passes.orders
     mappings = empty_table(spark, MAPPINGS)
-    votes = materialize(votes_of(run.order_items))
+    votes = materialize(votes_of(original))
     for iteration in range(1, max_iterations + 1):
         agreed = tally(votes).where("vote_share > 0.5").join(mappings, "order_upc", "left_anti")
         learned = materialize(agreed.withColumn("learned_in", F.lit(iteration)).select(*MAPPINGS))
         mappings = mappings.union(learned)
         if iteration == max_iterations or learned.isEmpty():
             break
-        mended = run.order_items.join(learned, F.col("upc") == F.col("order_upc"), "left_semi").select("order_id")
-        items = materialize(apply_crosswalk(run.order_items.join(mended, "order_id", "left_semi"), mappings))
-        votes = materialize(votes.join(mended, "order_id", "left_anti").unionByName(votes_of(items)))
+        touched = original.items.join(learned, F.col("upc") == F.col("order_upc"), "left_semi").select("order_id")
+        items, parts = (table.join(touched, "order_id", "left_semi") for table in original)
+        mended = OrderBook(*materialize_all(apply_crosswalk(items, mappings), parts))
+        votes = materialize(votes.join(mended.parts, "order_id", "left_anti").unionByName(votes_of(mended)))
 
     table = crosswalk_table(spark, path)
     return table.rewrite(table.next_version, mappings)

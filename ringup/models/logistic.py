@@ -1,7 +1,6 @@
 """Cross-fitted logistic regression: one model per fold, trained on all the other folds."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from math import log
 from typing import Self
@@ -12,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringup.schemas import Schema, ddl
+from ringup.session import side_by_side
 from ringup.storage.versioned import VersionedTable
 
 INTERCEPT = "intercept"
@@ -41,8 +41,7 @@ class FoldModels:
             model = LogisticRegression(regParam=PENALTY, tol=1e-4).fit(vectors.where(F.col("fold") != fold))
             return [model.intercept, *model.coefficients.toArray().tolist()]
 
-        with ThreadPoolExecutor(folds) as pool:
-            by_feature = zip(*pool.map(fit_fold, range(folds)), strict=True)
+        by_feature = zip(*side_by_side(examples.sparkSession, fit_fold, range(folds)), strict=True)
         return cls(dict(zip((INTERCEPT, *features), map(list, by_feature), strict=True)))
 
     @classmethod

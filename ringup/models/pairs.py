@@ -83,8 +83,8 @@ def match_probability_model(run: Reconciliation, verdicts: DataFrame, model_path
 def learned_best_match(run: Reconciliation, verdicts: DataFrame) -> DataFrame:
     """Pick the same-store candidate of each order that the models score highest, the lowest id on a tie."""
     block = ["store_id", "upc"]
-    ordered = run.order_items.select("order_id", *block).dropna().distinct()
-    rung = run.till_items.select("txn_id", *block).distinct()
+    ordered = run.passes.orders.items.select("order_id", *block).distinct()
+    rung = run.passes.till.select("txn_id", *block).distinct()
     overlaps = (
         spread_join(ordered, rung, block, salt="order_id")
         .groupBy("order_id", "txn_id")

@@ -7,7 +7,7 @@ from ringup.functions.aggregates import of_first_line
 from ringup.functions.dates import date_diff
 from ringup.functions.numbers import count_ratio, divide_by_count
 from ringup.operators.joins import join_null_safe, spread_join, with_group_totals
-from ringup.operators.orders import ORDER_TOTALS
+from ringup.operators.orders import ORDER_PART, ORDER_TOTALS
 from ringup.operators.overlap import line_pairs
 from ringup.operators.runs import per_run
 from ringup.operators.till import POS_TOTALS
@@ -17,19 +17,18 @@ SCORE_PLACES = 2
 MEAN_PLACES = 8
 
 
-def attach_order_header(candidates: DataFrame, orders: DataFrame) -> DataFrame:
-    """Add the order's totals and the delivery date of its first line."""
-    order = per_run(orders, "order_id")
-    headers = orders.groupBy(order).agg(*of_first_line("delivery_date", *ORDER_TOTALS))
-    return candidates.join(headers, order)
+def attach_order_header(candidates: DataFrame, parts: DataFrame) -> DataFrame:
+    """Add the order's totals and, unless the candidates have their own, the delivery date of its first line."""
+    order = per_run(parts, "order_id")
+    details = [column for column in ("delivery_date", *ORDER_TOTALS) if column not in candidates.columns]
+    return candidates.join(parts.where("is_first").select(*order, *details), order)
 
 
 def attach_txn_header(candidates: DataFrame, till: DataFrame) -> DataFrame:
     """Add the date, city and totals of the transaction's first line, whether or not that line matched."""
     txn = per_run(till, "txn_id")
-    first_lines = till.groupBy(txn).agg(F.min("line_id").alias("line_id"))
-    details = till.select(*txn, "line_id", "pos_date", "city", *POS_TOTALS)
-    return candidates.join(first_lines, txn).join(details, [*txn, "line_id"]).drop("line_id")
+    first_line = F.min_by(F.struct("pos_date", "city", *POS_TOTALS), "line_id").alias("first_line")
+    return candidates.join(till.groupBy(txn).agg(first_line).select(*txn, "first_line.*"), txn)
 
 
 def add_candidate_count(candidates: DataFrame) -> DataFrame:
@@ -37,37 +36,29 @@ def add_candidate_count(candidates: DataFrame) -> DataFrame:
     return with_group_totals(candidates, per_run(candidates, "order_id"), F.count("*").alias("candidate_count"))
 
 
-def shared_city_items(shortlist: DataFrame, orders: DataFrame, tender: DataFrame) -> DataFrame:
+def shared_city_items(shortlist: DataFrame, items: DataFrame, tender: DataFrame) -> DataFrame:
     """Look up the pairs of an order item and a till item behind each given city candidate.
 
     Doing so for a shortlist is far cheaper than carrying wide decimals through the search for it.
     """
-    order_part = per_run(orders, "order_id", "city", "store_id", "delivery_date")
-    ordered = join_null_safe(shortlist.select(*order_part, "txn_id", "pos_date"), orders.drop("line_id"), order_part)
-    return ordered.join(tender.drop("store_id"), per_run(tender, "txn_id", "city", "pos_date", "upc"))
+    part = per_run(items, *ORDER_PART)
+    ordered = join_null_safe(shortlist.select(*part, "txn_id", "pos_date"), items, part)
+    return ordered.join(tender.drop("store_id"), per_run(tender, "txn_id", "upc", "city", "pos_date"))
 
 
 def city_overlap(item_pairs: DataFrame) -> DataFrame:
     """Reduce same-city item pairs to candidates, with the till totals summed over their line pairs."""
-    candidate = per_run(item_pairs, "order_id", "txn_id", "city", "store_id", "delivery_date", "pos_date")
-    return item_pairs.groupBy(*candidate, "tender_flag", *ORDER_TOTALS).agg(
+    return item_pairs.groupBy(per_run(item_pairs, *ORDER_PART, "txn_id", "pos_date", "tender_flag")).agg(
         F.sum(line_pairs()).alias("matched_lines"),
         *(F.sum(line_pairs() * F.col(total)).alias(total) for total in POS_TOTALS),
     )
 
 
-def amount_pairs(orders: DataFrame, tender: DataFrame) -> DataFrame:
+def amount_pairs(parts: DataFrame, tender: DataFrame) -> DataFrame:
     """Pair orders with the till totals of their store that equal their revenue to the cent."""
-    priced = (
-        orders.where(F.isnotnull("order_id"))
-        .select(per_run(orders, "order_id", "store_id", "delivery_date", *ORDER_TOTALS))
-        .distinct()
-        .withColumn("pos_sales", F.col("order_sales"))
-    )
+    priced = parts.where(F.isnotnull("order_id")).drop("city", "is_first").withColumn("pos_sales", F.col("order_sales"))
     rung = tender.select(per_run(tender, "txn_id", "store_id", "city", "pos_date", *POS_TOTALS))
-    same_amount = per_run(tender, "store_id", "pos_sales")
-    wanted = rung.join(priced, same_amount, "left_semi").distinct()
-    return spread_join(priced, wanted, same_amount, salt="order_id")
+    return spread_join(priced, rung, per_run(tender, "store_id", "pos_sales"), salt="order_id").distinct()
 
 
 def _scores(pairs: Column | int, qty_abs_diff: Column) -> dict[str, Column]:

@@ -1,6 +1,9 @@
-"""The marketplace's side: from export lines to cleaned lines, order items and order headers."""
+"""The marketplace's side: from export lines to cleaned lines, the order book and order headers."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringup import schemas
@@ -25,6 +28,7 @@ CLEAN_COLUMNS = (
     "revenue",
     "substituted",
 )
+ORDER_PART = ("order_id", "store_id", "city", "delivery_date")
 ORDER_TOTALS = ("order_line_count", "order_qty", "order_sales", "substituted_count")
 ORDER_HEADERS: schemas.Schema = {
     "order_id": "bigint",
@@ -106,7 +110,7 @@ def order_totals() -> list[Column]:
 
 def add_order_totals(cleaned: DataFrame) -> DataFrame:
     """Put the totals of its order on each cleaned line."""
-    return with_group_totals(cleaned, per_run(cleaned, "order_id"), *order_totals())
+    return with_group_totals(cleaned, ["order_id"], *order_totals())
 
 
 def prepare_orders(order_lines: DataFrame, stores: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
@@ -115,13 +119,42 @@ def prepare_orders(order_lines: DataFrame, stores: DataFrame, rules: MatchRules
     return add_order_totals(clean_order_lines(order_lines, conform(stores, schemas.STORES, "stores"), rules))
 
 
-def order_items(prepared: DataFrame) -> DataFrame:
-    """Fold the prepared lines that the passes cannot tell apart into one row, counted in ``ordered_lines``.
+def order_items(cleaned: DataFrame) -> DataFrame:
+    """Fold an order's lines of one code, store and day into one row, counted in ``ordered_lines``.
 
     An item on m order lines and n till lines then costs one joined row instead of m times n.
     """
-    keys = per_run(prepared, "order_id", "store_id", "city", "delivery_date", "upc", *ORDER_TOTALS)
-    return prepared.groupBy(keys).agg(F.min("line_id").alias("line_id"), F.count("*").alias("ordered_lines"))
+    pairable = cleaned.where("order_id IS NOT NULL AND upc IS NOT NULL")
+    return pairable.groupBy(per_run(cleaned, *ORDER_PART, "upc")).agg(F.count("*").alias("ordered_lines"))
+
+
+def order_parts(cleaned: DataFrame) -> DataFrame:
+    """List the stores and days that each order names, with the totals of the whole order.
+
+    Nearly every order has one part. That with the order's first line is marked ``is_first``.
+    """
+    order = Window.partitionBy(per_run(cleaned, "order_id"))
+    totals = {
+        total: F.when(F.bool_and(F.isnotnull(total)).over(order), F.sum(total).over(order)).cast(ORDER_HEADERS[total])
+        for total in ORDER_TOTALS
+    }
+    return (
+        cleaned.groupBy(per_run(cleaned, *ORDER_PART))
+        .agg(F.min("line_id").alias("line_id"), *order_totals())
+        .withColumns({**totals, "is_first": F.col("line_id") == F.min("line_id").over(order)})
+        .drop("line_id")
+    )
+
+
+class OrderBook(NamedTuple):
+    """The orders as the passes read them: the results of :func:`order_items` and :func:`order_parts`."""
+
+    items: DataFrame
+    parts: DataFrame
+
+    def transform(self, step: Callable[..., DataFrame], *arguments: object) -> "OrderBook":
+        """Apply a step that selects orders to both tables."""
+        return OrderBook(step(self.items, *arguments), step(self.parts, *arguments))
 
 
 def order_headers(cleaned: DataFrame) -> DataFrame:

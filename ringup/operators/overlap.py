@@ -8,17 +8,18 @@ bounds that skip a pair only when it provably cannot qualify. The bounds follow
 Srikant, "Scaling up all pairs similarity search" (2007).
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ringup.operators.joins import crowded_keys, spread_join
-from ringup.operators.orders import ORDER_TOTALS
+from ringup.operators.orders import OrderBook
 from ringup.operators.runs import per_run
 from ringup.operators.till import POS_TOTALS
-from ringup.storage.scratch import materialize
+from ringup.session import CROWDED_BLOCK_ROWS
+from ringup.storage.scratch import materialize, materialize_all
 
 # Keeps floating-point error in a sum of fractions from excluding an exact tie.
 TOLERANCE = 1e-9
@@ -42,157 +43,167 @@ def line_pairs() -> Column:
     return F.col("ordered_lines") * F.col("rung_lines")
 
 
-def _nth_highest(df: DataFrame, by: Sequence[str], column: str, n: int, name: str) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy(*by).orderBy(F.desc(column)))
-    return df.withColumn("place", place).where(F.col("place") == n).select(*by, F.col(column).alias(name))
+class _Keys:
+    """The key columns of one search, and the aggregation of its item pairs into candidates."""
 
+    def __init__(self, items: DataFrame, till: DataFrame, blocking: Blocking) -> None:
+        self.place = per_run(till, blocking.place)
+        self.block = ["upc", *self.place]
+        self.txn = ["txn_id", *self.place]
+        self.order = per_run(items, "order_id", blocking.place)
+        self.candidate = [*self.order, *blocking.order_columns, "txn_id", *blocking.till_columns]
 
-def _from_commonest(basket: Sequence[str]) -> WindowSpec:
-    """Frame a basket's crowded codes from its commonest down to the current one."""
-    return Window.partitionBy(*basket).orderBy(F.desc("crowd"), "upc")
+    def terms(self, item_pairs: DataFrame) -> DataFrame:
+        tender_pairs = line_pairs() * F.col("tender_flag")
+        return item_pairs.select(*self.candidate, line_pairs().alias("matched_lines"), tender_pairs.alias("tender_pairs"))
+
+    def add_up(self, terms: DataFrame) -> DataFrame:
+        sums = (F.sum(column).alias(column) for column in ("matched_lines", "tender_pairs"))
+        return terms.groupBy(self.candidate).agg(*sums)
+
+
+def _with_tender_share(overlaps: DataFrame) -> DataFrame:
+    return overlaps.withColumn("tender_flag", F.col("tender_pairs") / F.col("matched_lines")).drop("tender_pairs")
 
 
 class ItemOverlap:
-    """Finds candidates among order items and till items, both best read from written tables.
+    """Finds the candidates of an order book among till items.
 
     Each search returns one row per candidate with ``matched_lines`` and ``tender_flag``, the share
     of its line pairs that a marketplace card paid for.
     """
 
-    def __init__(self, orders: DataFrame, till: DataFrame, blocking: Blocking) -> None:
-        place = blocking.place
-        self._block = per_run(till, place, "upc")
-        self._order = per_run(orders, place, "order_id")
-        self._txn = per_run(till, place, "txn_id")
-        self._candidate = [*self._order, *blocking.order_columns, "txn_id", *blocking.till_columns]
-        order_columns = (*self._order, *blocking.order_columns, "upc", "ordered_lines", *ORDER_TOTALS)
-        till_columns = (*self._txn, *blocking.till_columns, "upc", "rung_lines", "tender_flag", *POS_TOTALS)
-        self._orders = orders.select(*order_columns).dropna(subset=[place, "upc", "order_id"])
-        self._till = till.select(*till_columns)
+    def __init__(self, orders: OrderBook, till: DataFrame, blocking: Blocking) -> None:
+        self._keys = keys = _Keys(orders.items, till, blocking)
+        self._parts = orders.parts
+        self._items = orders.items.select(*keys.order, *blocking.order_columns, "upc", "ordered_lines")
+        self._till = till.select(*keys.txn, *blocking.till_columns, "upc", "rung_lines", "tender_flag", *POS_TOTALS)
 
     def item_pairs(self) -> DataFrame:
         """Join each order item with each till item of its block."""
-        return spread_join(self._orders, self._till, self._block, salt="order_id")
+        return spread_join(self._items, self._till, self._keys.block, salt="order_id")
 
     def all(self) -> DataFrame:
         """Return every candidate."""
-        return self._total(self._terms(self.item_pairs()))
+        return _with_tender_share(self._keys.add_up(self._keys.terms(self.item_pairs())))
 
     def leading(self, depth: int = 1, tender_first: bool = False) -> DataFrame:
         """Return at least each order's ``depth`` largest overlaps in each place, with all their ties.
 
         With ``tender_first``, a candidate counts as beaten only by one wholly on marketplace tender.
         """
-        crowded = crowded_keys(self._orders, self._block)
-        if crowded is None:
-            return self._total(self._terms(self._orders.join(self._till, self._block)))
+        return self._search(lambda busy: busy.leading(depth, tender_first))
 
-        uncrowded, postings = self._split(crowded)
-        sure_overlaps, sure_postings = uncrowded, postings
-        if tender_first:
-            wholly_tender = self._till.groupBy(self._txn).agg(F.min("tender_flag").alias("all")).where("all = 1")
-            sure_overlaps = uncrowded.join(wholly_tender, self._txn, "left_semi")
-            sure_postings = postings.join(wholly_tender, self._txn, "left_semi")
+    def covering(self, share: float) -> DataFrame:
+        """Return at least the candidates whose overlap reaches ``share`` of their order's lines."""
+        floor = F.max("order_line_count") * (share - TOLERANCE)
+        return self._search(lambda busy: busy.reaching(self._parts.groupBy(self._keys.order).agg(floor.alias("floor"))))
 
-        # `depth` transactions rang a block's code `pace` times or more, which alone gives each of
-        # its orders that many candidates of a known strength.
-        paces = materialize(_nth_highest(sure_postings, self._block, "least_lines", depth, "pace"))
-        by_pace = self._orders.join(paces, self._block).select(
-            *self._order, (F.col("ordered_lines") * F.col("pace")).alias("floor")
-        )
-        by_uncrowded = _nth_highest(sure_overlaps, self._order, "matched_lines", depth, "floor")
-        floors = by_pace.unionByName(by_uncrowded).groupBy(self._order).agg(F.max("floor").alias("floor"))
+    def _search(self, in_busy_places: Callable[["_BoundedSearch"], DataFrame]) -> DataFrame:
+        keys = self._keys
 
-        # To keep up with those, a transaction's fractions of the paces must add up to one.
-        fraction = F.coalesce(F.col("most_lines") / F.col("pace"), F.lit(1.0))
-        keeps_up = F.sum(fraction).over(_from_commonest(self._txn)) >= 1 - TOLERANCE
-        postings = postings.join(paces, self._block, "left").withColumn("keeps_up", keeps_up)
-        return self._reaching(floors, crowded, uncrowded, postings)
+        def directly(items: DataFrame) -> DataFrame:
+            return keys.add_up(keys.terms(items.join(self._till, keys.block)))
 
-    def covering(self, share: float) -> DataFrame:
-        """Return at least the candidates whose overlap reaches ``share`` of their order's lines."""
-        crowded = crowded_keys(self._orders, self._block)
-        if crowded is None:
-            return self._total(self._terms(self._orders.join(self._till, self._block)))
+        busy = crowded_keys(self._parts, keys.place)
+        if busy is None:
+            return _with_tender_share(directly(self._items))
+        busy_sides = materialize_all(*(side.join(busy, keys.place, "left_semi") for side in (self._items, self._till)))
+        quiet = directly(self._items.join(busy, keys.place, "left_anti"))
+        return _with_tender_share(quiet.unionByName(in_busy_places(_BoundedSearch(*busy_sides, keys))))
 
-        uncrowded, postings = self._split(crowded)
-        floor = F.max("order_line_count") * (share - TOLERANCE)
-        floors = self._orders.groupBy(self._order).agg(floor.alias("floor"))
-        return self._reaching(floors, crowded, uncrowded, postings.withColumn("keeps_up", F.lit(True)))
-
-    def _terms(self, item_pairs: DataFrame) -> DataFrame:
-        return item_pairs.select(
-            *self._candidate,
-            line_pairs().alias("matched_lines"),
-            (line_pairs() * F.col("tender_flag")).alias("tender_pairs"),
-        )
 
-    def _add_up(self, terms: DataFrame) -> DataFrame:
-        sums = (F.sum(column).alias(column) for column in ("matched_lines", "tender_pairs"))
-        return terms.groupBy(self._candidate).agg(*sums)
+def _nth_highest(df: DataFrame, by: Sequence[str], column: str, n: int, name: str) -> DataFrame:
+    if n == 1:
+        return df.groupBy(*by).agg(F.max(column).alias(name))
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(F.desc(column)))
+    return df.withColumn("place", place).where(F.col("place") == n).select(*by, F.col(column).alias(name))
 
-    def _total(self, terms: DataFrame) -> DataFrame:
-        tender_flag = (F.col("tender_pairs") / F.col("matched_lines")).alias("tender_flag")
-        return self._add_up(terms).select(*self._candidate, "matched_lines", tender_flag)
 
-    def _split(self, crowded: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Return the overlaps on uncrowded codes alone, and one posting per transaction and crowded code.
+def _from_commonest(basket: Sequence[str]) -> WindowSpec:
+    """Frame a basket's crowded codes from its commonest down to the current one."""
+    return Window.partitionBy(*basket).orderBy(F.desc("crowd"), "upc")
 
-        A transaction that spans days may be several candidates, hence two bounds on its lines.
-        """
-        quiet_items = self._orders.join(crowded, self._block, "left_anti")
-        uncrowded = self._add_up(self._terms(quiet_items.join(self._till, self._block)))
-        postings = (
-            self._till.join(crowded, self._block)
-            .groupBy(*self._txn, "upc", "crowd")
-            .agg(F.max("rung_lines").alias("least_lines"), F.sum("rung_lines").alias("most_lines"))
+
+class _BoundedSearch:
+    """The search in busy places. Uncrowded blocks are joined in full, crowded ones only where it can matter."""
+
+    def __init__(self, items: DataFrame, till: DataFrame, keys: _Keys) -> None:
+        self._keys = keys
+        self._till = till
+        sizes = items.groupBy(keys.block).agg(F.count("*").alias("crowd"))
+        crowded = materialize(sizes.where(F.col("crowd") > CROWDED_BLOCK_ROWS.of(items.sparkSession)))
+        self._crowded_items = items.join(crowded, keys.block)
+        self._crowded_till = till.join(crowded, keys.block)
+
+        uncrowded_pairs = items.join(crowded, keys.block, "left_anti").join(till, keys.block)
+        # A transaction that spans days may be several candidates, hence two bounds on its lines of a code.
+        postings = self._crowded_till.groupBy(*keys.txn, "upc", "crowd").agg(
+            F.max("rung_lines").alias("least_lines"), F.sum("rung_lines").alias("most_lines")
         )
-        return materialize(uncrowded), materialize(postings)
+        self._uncrowded, self._postings = materialize_all(keys.add_up(keys.terms(uncrowded_pairs)), postings)
 
-    def _reaching(
-        self, floors: DataFrame, crowded: DataFrame, uncrowded: DataFrame, postings: DataFrame
-    ) -> DataFrame:
-        """Return, fully counted, the candidates whose overlap reaches their order's floor, if it has one.
+    def leading(self, depth: int, tender_first: bool) -> DataFrame:
+        """Find an overlap that ``depth`` candidates of each order are sure to have, and return those reaching it."""
+        keys = self._keys
+        sure_overlaps, sure_postings = self._uncrowded, self._postings
+        if tender_first:
+            wholly_tender = self._till.groupBy(keys.txn).agg(F.min("tender_flag").alias("flag")).where("flag = 1")
+            sure_overlaps = sure_overlaps.where("tender_pairs > 0").join(wholly_tender, keys.txn, "left_semi")
+            sure_postings = sure_postings.join(wholly_tender, keys.txn, "left_semi")
 
-        A pair that shares crowded codes only is met at the rarest of them. Its overlap there is at
-        most what the order could gain, and what the transaction could give, from that code and
-        the commoner ones.
-        """
-        peaks = postings.groupBy(self._block).agg(F.max("most_lines").alias("peak"))
-        crowded_items = (
-            self._orders.join(crowded, self._block)
-            .join(peaks, self._block)
+        # `depth` transactions rang a block's code `pace` times or more, which alone gives each of
+        # its orders that many candidates of a known strength.
+        paces = materialize(_nth_highest(sure_postings, keys.block, "least_lines", depth, "pace"))
+        by_pace = self._crowded_items.join(paces, keys.block).selectExpr(*keys.order, "ordered_lines * pace AS floor")
+        by_uncrowded = _nth_highest(sure_overlaps, keys.order, "matched_lines", depth, "floor")
+        floors = by_pace.unionByName(by_uncrowded).groupBy(keys.order).agg(F.max("floor").alias("floor"))
+        return self.reaching(floors, paces)
+
+    def reaching(self, floors: DataFrame, paces: DataFrame | None = None) -> DataFrame:
+        """Return, fully counted, the candidates whose overlap reaches their order's ``floor``, if it has one."""
+        keys = self._keys
+        peaks = self._postings.groupBy(keys.block).agg(F.max("most_lines").alias("peak"))
+        items = (
+            self._crowded_items.groupBy(*keys.order, "upc", "crowd")
+            .agg(F.sum("ordered_lines").alias("ordered_lines"))
+            .join(peaks, keys.block)
             .withColumn("gain", F.col("ordered_lines") * F.col("peak"))
         )
-        gains = crowded_items.groupBy(self._order).agg(F.sum("gain").alias("total_gain"))
-        bounds = materialize(floors.join(gains, self._order, "full").fillna(0, ["floor", "total_gain"]))
-
-        order_frame, txn_frame = _from_commonest(self._order), _from_commonest(self._txn)
-        probes = materialize(
-            crowded_items.join(bounds, self._order)
-            .select(
-                *self._order,
-                "upc",
-                "floor",
-                F.sum("gain").over(order_frame).alias("gain"),
-                F.max("ordered_lines").over(order_frame).alias("repeats"),
-            )
-            .where("gain >= floor")
-        )
-        targets = (
-            postings.withColumn("lines", F.sum("most_lines").over(txn_frame))
-            .where("keeps_up")
-            .select(*self._txn, "upc", "lines")
-        )
-        met = spread_join(probes, targets, self._block, salt="order_id").where("repeats * lines >= floor")
+        gains = items.groupBy(keys.order).agg(F.sum("gain").alias("total_gain"))
+        bounds = materialize(floors.join(gains, keys.order, "full").fillna(0, ["floor", "total_gain"]))
 
         def within_reach(overlaps: DataFrame, gain: Column | int) -> DataFrame:
             reaches = F.isnull("floor") | (F.col("matched_lines") + gain >= F.col("floor"))
-            return overlaps.join(bounds, self._order, "left").where(reaches).select(overlaps.columns)
-
-        promising = within_reach(uncrowded, F.col("total_gain"))
-        pair = [*self._order, "txn_id"]
-        contenders = met.select(pair).unionByName(promising.select(pair)).distinct()
-        crowded_till = self._till.join(crowded, self._block, "left_semi")
-        shared = contenders.join(crowded_items, self._order).join(crowded_till, [*self._txn, "upc"])
-        return within_reach(self._total(promising.unionByName(self._terms(shared))), 0)
+            return overlaps.join(bounds, keys.order, "left").where(reaches).select(overlaps.columns)
+
+        pair = [*keys.order, "txn_id"]
+        promising = within_reach(self._uncrowded, F.col("total_gain"))
+        met = self._meet_in_crowds(items.join(bounds, keys.order), paces)
+        contenders = met.select(pair).union(promising.select(pair)).distinct()
+        shared = contenders.join(self._crowded_items, keys.order).join(self._crowded_till, [*keys.txn, "upc"])
+        return within_reach(keys.add_up(promising.unionByName(keys.terms(shared))), 0)
+
+    def _meet_in_crowds(self, items: DataFrame, paces: DataFrame | None) -> DataFrame:
+        """Find the pairs that may reach the floor on crowded codes alone.
+
+        Such a pair is met at the rarest code that it shares. Its overlap is at most what the order could
+        gain, and what the transaction could give, from that code and the commoner ones. To keep up with
+        the transactions that set the paces, its fractions of those paces must also add up to one.
+        """
+        keys = self._keys
+        order_frame, txn_frame = _from_commonest(keys.order), _from_commonest(keys.txn)
+        probes = items.select(
+            *keys.order,
+            "upc",
+            "floor",
+            F.sum("gain").over(order_frame).alias("gain"),
+            F.max("ordered_lines").over(order_frame).alias("repeats"),
+        )
+        targets = self._postings.withColumn("lines", F.sum("most_lines").over(txn_frame))
+        if paces is not None:
+            fractions = F.sum(F.coalesce(F.col("most_lines") / F.col("pace"), F.lit(1.0))).over(txn_frame)
+            targets = targets.join(paces, keys.block, "left").withColumn("fractions", fractions)
+            targets = targets.where(F.col("fractions") >= 1 - TOLERANCE)
+        met = spread_join(materialize(probes.where("gain >= floor")), targets.drop("crowd"), keys.block, "order_id")
+        return met.where("repeats * lines >= floor")

@@ -49,7 +49,7 @@ def _best_per_order(candidates: DataFrame, *criteria: Criterion) -> DataFrame:
 
 def shortlist_store_candidates(overlaps: DataFrame) -> DataFrame:
     """Per order and store, prefer marketplace tender and then the largest overlap."""
-    by = per_run(overlaps, "store_id", "order_id")
+    by = per_run(overlaps, "order_id", "store_id")
     return keep_best(overlaps, by, [highest("tender_flag"), highest("matched_lines")])
 
 

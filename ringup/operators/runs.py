@@ -12,5 +12,5 @@ SCOPE = "scope_id"
 
 
 def per_run(df: DataFrame, *columns: str) -> list[str]:
-    """Return ``columns``, preceded by the run columns that ``df`` has."""
-    return [*(key for key in (SCOPE, RUN) if key in df.columns), *columns]
+    """Return ``columns``, followed by the run columns that ``df`` has."""
+    return [*columns, *(key for key in (RUN, SCOPE) if key in df.columns)]

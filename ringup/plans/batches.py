@@ -14,7 +14,7 @@ from ringup.plans.passes import Passes
 from ringup.rules import DEFAULT_RULES, MatchRules
 from ringup.sources.exports import check_order_exports, read_export_files, read_order_csv, refused_exports
 from ringup.sources.order_table import DEFAULT_MARKETPLACE
-from ringup.storage.scratch import materialize
+from ringup.storage.scratch import materialize, materialize_all
 
 
 class ExportMatches(NamedTuple):
@@ -60,8 +60,9 @@ def match_runs(
     span = covering_range(scopes, "start_date", "end_date")
     searched = till.searched_lines(pos_lines, stores, products, cleaned.select("city"), span, rules)
     till_items = till.till_items(till.fold_scans(searched).join(searched_days, ["city", "pos_date"]), rules)
-    order_items = orders.order_items(orders.add_order_totals(cleaned)).join(scopes.select(RUN, SCOPE), RUN)
-    return Passes(materialize(order_items), materialize(till_items), rules).final.drop(SCOPE)
+    scoped = cleaned.join(scopes.select(RUN, SCOPE), RUN)
+    items, parts, till_items = materialize_all(orders.order_items(scoped), orders.order_parts(scoped), till_items)
+    return Passes(orders.OrderBook(items, parts), till_items, rules).final.drop(SCOPE)
 
 
 def match_export_records(

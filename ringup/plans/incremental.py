@@ -9,7 +9,7 @@ from ringup.operators import orders, till
 from ringup.plans.passes import Passes
 from ringup.rules import DEFAULT_RULES, MatchRules
 from ringup.schemas import MATCHES
-from ringup.storage.scratch import materialize
+from ringup.storage.scratch import materialize, materialize_all
 
 
 class Rematch(NamedTuple):
@@ -43,11 +43,11 @@ def rematch(
     order_ids = materialize(neighbours.union(changed_orders.select("order_id")).dropna().distinct())
 
     affected = cleaned.join(order_ids, "order_id", "left_semi")
-    order_items = materialize(orders.order_items(orders.add_order_totals(affected)))
-    nearby_txns = till.restrict_to_order_cities(searched, order_items).select("txn_id").distinct()
+    book = orders.OrderBook(*materialize_all(orders.order_items(affected), orders.order_parts(affected)))
+    nearby_txns = till.restrict_to_order_cities(searched, book.parts).select("txn_id").distinct()
     nearby = searched.join(nearby_txns, "txn_id", "left_semi")
     till_items = materialize(till.till_items(till.fold_scans(nearby), rules))
-    return Rematch(order_ids, Passes(order_items, till_items, rules).final)
+    return Rematch(order_ids, Passes(book, till_items, rules).final)
 
 
 def compare_rows(before: DataFrame, after: DataFrame) -> DataFrame:

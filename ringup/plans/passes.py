@@ -1,7 +1,7 @@
 """The three passes, each looser than the last, and the choices between their results.
 
-All take order items (:func:`ringup.operators.orders.order_items`) and till items
-(:func:`ringup.operators.till.till_items`), and return the columns of the match table.
+All take an order book and till items (:func:`ringup.operators.till.till_items`), best read from
+written tables, and return the columns of the match table.
 """
 
 from functools import cached_property
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringup.operators import candidates, ranking
+from ringup.operators.orders import OrderBook
 from ringup.operators.overlap import BY_CITY, BY_STORE, ItemOverlap
 from ringup.operators.till import tender_lines
 from ringup.operators.unions import stack_named
@@ -17,49 +18,50 @@ from ringup.rules import DEFAULT_RULES, MatchRules
 from ringup.storage.scratch import materialize
 
 
-def describe_store_overlaps(overlaps: DataFrame, orders: DataFrame, till: DataFrame) -> DataFrame:
+def describe_store_overlaps(overlaps: DataFrame, orders: OrderBook, till: DataFrame) -> DataFrame:
     """Complete same-store overlaps to scored rows of the match table."""
     return (
         overlaps.transform(candidates.attach_txn_header, till)
-        .transform(candidates.attach_order_header, orders)
+        .transform(candidates.attach_order_header, orders.parts)
         .transform(candidates.score_candidates)
         .transform(candidates.match_report)
     )
 
 
-def store_candidates(orders: DataFrame, till: DataFrame) -> DataFrame:
+def store_candidates(orders: OrderBook, till: DataFrame) -> DataFrame:
     """Score every transaction that shares an item with an order in the order's own store."""
     return describe_store_overlaps(ItemOverlap(orders, till, BY_STORE).all(), orders, till)
 
 
-def store_shortlist(orders: DataFrame, till: DataFrame) -> DataFrame:
+def store_shortlist(orders: OrderBook, till: DataFrame) -> DataFrame:
     """Find the overlaps with the most marketplace tender, and then the most lines, per order and store."""
     return ranking.shortlist_store_candidates(ItemOverlap(orders, till, BY_STORE).leading(tender_first=True))
 
 
-def match_by_store(orders: DataFrame, till: DataFrame) -> DataFrame:
+def match_by_store(orders: OrderBook, till: DataFrame) -> DataFrame:
     """Pass 1: choose each order's best transactions in its own store, of any tender."""
     return ranking.best_store_candidates(describe_store_overlaps(store_shortlist(orders, till), orders, till))
 
 
-def describe_city_overlaps(overlaps: DataFrame, orders: DataFrame, tender: DataFrame) -> DataFrame:
-    """Complete same-city overlaps to scored rows of the match table."""
+def city_candidates(item_pairs: DataFrame, orders: OrderBook) -> DataFrame:
+    """Reduce same-city item pairs to scored rows of the match table."""
     return (
-        overlaps.transform(candidates.shared_city_items, orders, tender)
-        .transform(candidates.city_overlap)
+        candidates.city_overlap(item_pairs)
+        .transform(candidates.attach_order_header, orders.parts)
         .transform(candidates.score_city_candidates)
         .transform(candidates.match_report)
     )
 
 
 def match_by_city(
-    orders: DataFrame, till: DataFrame, by_store: DataFrame, rules: MatchRules = DEFAULT_RULES
+    orders: OrderBook, till: DataFrame, by_store: DataFrame, rules: MatchRules = DEFAULT_RULES
 ) -> DataFrame:
     """Pass 2: search marketplace tender in the whole city, as a shopper may have gone to another store."""
-    unsettled = candidates.unsettled_orders(orders, by_store, rules.store_settle_gap)
+    unsettled = orders.transform(candidates.unsettled_orders, by_store, rules.store_settle_gap)
     tender = tender_lines(till)
     shortlist = ranking.shortlist_city_candidates(ItemOverlap(unsettled, tender, BY_CITY).leading())
-    return ranking.best_city_candidates(describe_city_overlaps(shortlist, orders, tender))
+    item_pairs = candidates.shared_city_items(shortlist, orders.items, tender)
+    return ranking.best_city_candidates(city_candidates(item_pairs, orders))
 
 
 def merge_item_matches(by_store: DataFrame, by_city: DataFrame) -> DataFrame:
@@ -69,10 +71,10 @@ def merge_item_matches(by_store: DataFrame, by_city: DataFrame) -> DataFrame:
 
 
 def match_by_amount(
-    orders: DataFrame, till: DataFrame, merged: DataFrame, rules: MatchRules = DEFAULT_RULES
+    orders: OrderBook, till: DataFrame, merged: DataFrame, rules: MatchRules = DEFAULT_RULES
 ) -> DataFrame:
     """Pass 3: find orders rung as one sum. No items are compared, so all of them count as matched."""
-    unsettled = candidates.unsettled_orders(orders, merged, rules.merged_settle_gap)
+    unsettled = candidates.unsettled_orders(orders.parts, merged, rules.merged_settle_gap)
     return (
         candidates.amount_pairs(unsettled, tender_lines(till))
         .withColumns({"tender_flag": F.lit(1), "matched_lines": F.col("order_line_count")})
@@ -88,12 +90,12 @@ def resolve_matches(by_amount: DataFrame, merged: DataFrame, rules: MatchRules =
 
 
 class Passes:
-    """The passes over given order items and till items.
+    """The passes over an order book and till items.
 
     Each stage runs when it is first asked for. Those that feed several others are written once.
     """
 
-    def __init__(self, orders: DataFrame, till: DataFrame, rules: MatchRules = DEFAULT_RULES) -> None:
+    def __init__(self, orders: OrderBook, till: DataFrame, rules: MatchRules = DEFAULT_RULES) -> None:
         self.orders = orders
         self.till = till
         self.rules = rules

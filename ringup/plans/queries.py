@@ -46,26 +46,26 @@ def match_orders_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction that shares an item with an order in the order's own store, scored."""
-    run = Reconciliation.from_folder(spark, data_dir)
-    return passes.store_candidates(run.order_items, run.till_items)
+    run = Reconciliation.from_folder(spark, data_dir).passes
+    return passes.store_candidates(run.orders, run.till)
 
 
 def match_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass 1: each order's best transactions in its own store."""
-    run = Reconciliation.from_folder(spark, data_dir)
-    return passes.match_by_store(run.order_items, run.till_items)
+    run = Reconciliation.from_folder(spark, data_dir).passes
+    return passes.match_by_store(run.orders, run.till)
 
 
 def match_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass 2: the best marketplace-tender transactions in the city of each unsettled order."""
-    run = Reconciliation.from_folder(spark, data_dir)
-    return passes.match_by_city(run.order_items, run.till_items, run.passes.by_store)
+    run = Reconciliation.from_folder(spark, data_dir).passes
+    return passes.match_by_city(run.orders, run.till, run.by_store)
 
 
 def merge_item_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's best rows of the store and city passes."""
-    run = Reconciliation.from_folder(spark, data_dir)
-    return passes.merge_item_matches(run.passes.by_store, run.passes.by_city)
+    run = Reconciliation.from_folder(spark, data_dir).passes
+    return passes.merge_item_matches(run.by_store, run.by_city)
 
 
 def match_by_amount(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from ringup.plans.passes import Passes
 from ringup.rules import DEFAULT_RULES, MatchRules
 from ringup.sources.order_table import read_order_file
 from ringup.sources.tables import DataFolder
-from ringup.storage.scratch import materialize
+from ringup.storage.scratch import materialize, materialize_all
 
 
 class Reconciliation:
@@ -37,10 +37,10 @@ class Reconciliation:
         self._explicit_window = explicit_window(start, end)
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str, rules: MatchRules = DEFAULT_RULES) -> Self:
-        """Set up a run over the tables of a :class:`~ringup.sources.tables.DataFolder`."""
+    def from_folder(cls, spark: SparkSession, data_dir: str) -> Self:
+        """Set up a default run over the tables of a :class:`~ringup.sources.tables.DataFolder`."""
         data = DataFolder(spark, data_dir)
-        return cls(data.order_lines, *data.till_tables, rules=rules)
+        return cls(data.order_lines, *data.till_tables)
 
     @cached_property
     def cleaned_lines(self) -> DataFrame:
@@ -48,28 +48,30 @@ class Reconciliation:
         return orders.clean_order_lines(self.order_lines, self.stores, self.rules)
 
     @cached_property
-    def order_items(self) -> DataFrame:
-        return materialize(orders.order_items(orders.add_order_totals(self.cleaned_lines)))
+    def order_parts(self) -> DataFrame:
+        """The stores and days that each order names, with its totals."""
+        return materialize(orders.order_parts(self.cleaned_lines))
 
     @cached_property
     def window(self) -> DateRange:
         """The days searched."""
-        return self._explicit_window or default_window(self.order_items, self.rules)
+        return self._explicit_window or default_window(self.order_parts, self.rules)
 
     @cached_property
     def searched_lines(self) -> DataFrame:
         """The merchandise lines of the window and the orders' cities."""
         return till.searched_lines(
-            self.pos_lines, self.stores, self.products, self.order_items, self.window, self.rules
+            self.pos_lines, self.stores, self.products, self.order_parts, self.window, self.rules
         )
 
-    @cached_property
-    def till_items(self) -> DataFrame:
-        return materialize(till.till_items(till.fold_scans(self.searched_lines), self.rules))
-
     @cached_property
     def passes(self) -> Passes:
-        return Passes(self.order_items, self.till_items, self.rules)
+        """The three passes, over both sides prepared and written once."""
+        order_items, till_items = materialize_all(
+            orders.order_items(self.cleaned_lines),
+            till.till_items(till.fold_scans(self.searched_lines), self.rules),
+        )
+        return Passes(orders.OrderBook(order_items, self.order_parts), till_items, self.rules)
 
     @cached_property
     def matches(self) -> DataFrame:

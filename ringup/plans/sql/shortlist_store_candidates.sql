@@ -1,2 +1,2 @@
 -- uses: run_shortlist
-SELECT store_id, order_id, txn_id, matched_lines, tender_flag FROM run_shortlist
+SELECT order_id, store_id, txn_id, matched_lines, tender_flag FROM run_shortlist

@@ -1,2 +1,2 @@
 -- uses: store_candidates
-SELECT store_id, order_id, txn_id, matched_lines, tender_flag FROM store_candidates
+SELECT order_id, store_id, txn_id, matched_lines, tender_flag FROM store_candidates

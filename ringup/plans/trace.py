@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ringup.operators import candidates, ranking
 from ringup.operators.overlap import BY_CITY, BY_STORE, ItemOverlap
 from ringup.operators.till import tender_lines
-from ringup.plans.passes import Passes, describe_store_overlaps, store_shortlist
+from ringup.plans.passes import Passes, city_candidates, describe_store_overlaps, store_shortlist
 from ringup.plans.reconciliation import Reconciliation
 
 CITY_CANDIDATE = ("store_id", "city", "order_id", "txn_id", "delivery_date", "pos_date")
@@ -17,7 +17,7 @@ def _passes(spark: SparkSession, data_dir: str) -> Passes:
 
 
 def _city_item_pairs(run: Passes) -> DataFrame:
-    unsettled = candidates.unsettled_orders(run.orders, run.by_store, run.rules.store_settle_gap)
+    unsettled = run.orders.transform(candidates.unsettled_orders, run.by_store, run.rules.store_settle_gap)
     return ItemOverlap(unsettled, tender_lines(run.till), BY_CITY).item_pairs()
 
 
@@ -50,7 +50,7 @@ def shortlist_store_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_order_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shortlist with the date and totals of each order."""
     run = _passes(spark, data_dir)
-    return candidates.attach_order_header(store_shortlist(run.orders, run.till), run.orders)
+    return candidates.attach_order_header(store_shortlist(run.orders, run.till), run.orders.parts)
 
 
 def attach_txn_header(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +84,8 @@ def city_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate of the city pass, scored, before the pass decides."""
-    summed = candidates.city_overlap(_city_item_pairs(_passes(spark, data_dir)))
-    return candidates.match_report(candidates.score_city_candidates(summed))
+    run = _passes(spark, data_dir)
+    return city_candidates(_city_item_pairs(run), run.orders)
 
 
 def city_qty_gap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +112,7 @@ def best_merged_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def amount_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marketplace-tender till totals that equal an order's revenue in its store, settled or not."""
     run = _passes(spark, data_dir)
-    return candidates.amount_pairs(run.orders, tender_lines(run.till))
+    return candidates.amount_pairs(run.orders.parts, tender_lines(run.till))
 
 
 def best_final_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

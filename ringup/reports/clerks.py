@@ -22,10 +22,11 @@ def review_queue(run: Reconciliation, places: int = 3) -> DataFrame:
     """
     convincing = (F.col("tender_flag") == 1) & (F.col("match_ratio") >= CLEAR_MATCH_RATIO)
     clear = run.matches.groupBy("order_id").agg(((F.count("*") == 1) & F.bool_and(convincing)).alias("is_clear"))
-    doubtful = run.order_items.join(clear.where("is_clear"), "order_id", "left_anti")
+    orders, till = run.passes.orders, run.passes.till
+    doubtful = orders.transform(lambda rows: rows.join(clear.where("is_clear"), "order_id", "left_anti"))
 
     depth = places + 1
-    overlaps = ItemOverlap(doubtful, run.till_items, BY_STORE).leading(depth)
+    overlaps = ItemOverlap(doubtful, till, BY_STORE).leading(depth)
     order = Window.partitionBy("order_id")
     by_overlap = [F.desc("matched_lines"), F.desc("tender_flag")]
     shortlist = overlaps.withColumn("rank", F.rank().over(order.orderBy(by_overlap))).where(F.col("rank") <= depth)
@@ -33,7 +34,7 @@ def review_queue(run: Reconciliation, places: int = 3) -> DataFrame:
     by_strength = order.orderBy(*by_overlap, F.abs("date_diff").asc_nulls_last(), "txn_id", "store_id")
     chosen = matched_pairs(run.matches).withColumn("chosen", F.lit(True))
     return (
-        describe_store_overlaps(shortlist, run.order_items, run.till_items)
+        describe_store_overlaps(shortlist, orders, till)
         .withColumn("place", F.row_number().over(by_strength))
         .where(F.col("place") <= depth)
         .withColumn("margin", F.col("matched_lines") - F.lead("matched_lines").over(order.orderBy("place")))

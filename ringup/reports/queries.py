@@ -112,7 +112,7 @@ def store_day_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_store_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders and revenue placed with one store and rung up in another."""
     run = Reconciliation.from_folder(spark, data_dir)
-    return settlement.cross_store_fulfilment(_outcomes(run), run.till_items)
+    return settlement.cross_store_fulfilment(_outcomes(run), run.passes.till)
 
 
 def sales_gap_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

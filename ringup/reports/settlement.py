@@ -18,7 +18,7 @@ def unclaimed_transactions(run: Reconciliation) -> DataFrame:
 
     ``searched`` is false for those that the run never saw, as they lie outside the orders' cities.
     """
-    seen = run.till_items.select("txn_id", F.lit(True).alias("searched")).distinct()
+    seen = run.passes.till.select("txn_id", F.lit(True).alias("searched")).distinct()
     return (
         filter_date_window(tender_baskets(run.baskets), run.window)
         .join(run.passes.final.select("txn_id").distinct(), "txn_id", "left_anti")

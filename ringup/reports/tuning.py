@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ringup.functions.aggregates import count_sum
 from ringup.operators.candidates import add_candidate_count, unsettled_orders
+from ringup.operators.overlap import line_pairs
 from ringup.operators.till import restrict_to_order_cities, tender_lines
 from ringup.operators.unions import stack, stack_named
 from ringup.plans.passes import Passes, store_shortlist
@@ -22,7 +23,7 @@ def search_scope(run: Reconciliation) -> DataFrame:
     rows = stack_named(
         "kind",
         {
-            "store": restrict_to_order_cities(run.stores, run.order_items).select("city"),
+            "store": restrict_to_order_cities(run.stores, run.order_parts).select("city"),
             "order": run.headers.where(F.isnotnull("city")).select("city", "delivery_date"),
             "line": run.searched_lines.select("city", "tender_flag"),
         },
@@ -40,7 +41,7 @@ def search_scope(run: Reconciliation) -> DataFrame:
 
 def match_pass_funnel(passes: Passes) -> DataFrame:
     """Count for each stage the orders that enter it, that get a candidate there, and that stay ambiguous."""
-    everyone = passes.orders.select("order_id").dropna().distinct()
+    everyone = passes.orders.parts.where("is_first").select("order_id").dropna()
     entering = {stage: everyone for stage in passes.stages} | {
         "city": unsettled_orders(everyone, passes.by_store, passes.rules.store_settle_gap),
         "amount": unsettled_orders(everyone, passes.merged, passes.rules.merged_settle_gap),
@@ -75,12 +76,10 @@ def settle_threshold_sweep(passes: Passes, gaps: Sequence[float] = SWEPT_GAPS) -
     The city pass's line pairs are counted from block sizes, without forming them.
     """
     blocks = tender_lines(passes.till).groupBy("city", "upc").agg(F.sum("rung_lines").alias("rung_lines"))
-    work = (
-        passes.orders.where(F.isnotnull("order_id"))
-        .join(blocks, ["city", "upc"], "left")
-        .groupBy("order_id")
-        .agg(F.sum("ordered_lines").alias("lines"), F.sum(F.expr("ordered_lines * rung_lines")).alias("pairs"))
+    pairs = (
+        passes.orders.items.join(blocks, ["city", "upc"]).groupBy("order_id").agg(F.sum(line_pairs()).alias("pairs"))
     )
+    work = passes.orders.parts.where("is_first AND order_id IS NOT NULL").join(pairs, "order_id", "left")
     best_gaps = tender_lines(passes.by_store).groupBy("order_id").agg(F.min("qty_abs_diff").alias("gap"))
 
     def outcome(max_gap: float) -> Column:
@@ -90,7 +89,7 @@ def settle_threshold_sweep(passes: Passes, gaps: Sequence[float] = SWEPT_GAPS) -
             limit.alias("max_gap"),
             F.count_if(~is_open).alias("settled_orders"),
             F.count_if(is_open).alias("open_orders"),
-            count_sum(F.when(is_open, F.col("lines"))).alias("open_lines"),
+            count_sum(F.when(is_open, F.col("order_line_count"))).alias("open_lines"),
             count_sum(F.when(is_open, F.col("pairs"))).alias("city_pairs"),
         )
 
@@ -136,8 +135,8 @@ def match_date_lags(matches: DataFrame) -> DataFrame:
     )
 
 
-def _block_sizes(orders: DataFrame, till: DataFrame, place: str) -> DataFrame:
-    ordered = orders.groupBy(place, "upc").agg(F.sum("ordered_lines").alias("order_rows"))
+def _block_sizes(items: DataFrame, till: DataFrame, place: str) -> DataFrame:
+    ordered = items.groupBy(place, "upc").agg(F.sum("ordered_lines").alias("order_rows"))
     rung = till.groupBy(place, "upc").agg(F.sum("rung_lines").alias("pos_rows"))
     return ordered.join(rung, [place, "upc"]).withColumn("pair_count", F.col("order_rows") * F.col("pos_rows"))
 
@@ -147,10 +146,9 @@ def pair_volume_by_block(passes: Passes, top: int = 100) -> DataFrame:
 
     Ranks come from the histogram of block sizes, which is tiny next to the blocks themselves.
     """
-    orders = passes.orders.where(F.isnotnull("order_id"))
     levels = {
-        "store": _block_sizes(orders, passes.till, "store_id"),
-        "city": _block_sizes(orders, tender_lines(passes.till), "city"),
+        "store": _block_sizes(passes.orders.items, passes.till, "store_id"),
+        "city": _block_sizes(passes.orders.items, tender_lines(passes.till), "city"),
     }
     blocks = materialize(stack_named("level", levels))
 

@@ -1,16 +1,24 @@
 """A Spark session that suits the library, and the settings that tune it."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Input = TypeVar("Input")
+Output = TypeVar("Output")
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where the next aggregation then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting wherever the partitions turn out to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # One reconciliation compiles more classes than the default cache holds, and streams repeat it.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down plan building.
@@ -34,7 +42,9 @@ class Limit:
 
 
 # Rows of one join key beyond which a many-to-many join stops pairing that key in one task.
-CROWDED_KEY_ROWS = Limit("spark.ringup.crowdedKeyRows", 1000)
+CROWDED_KEY_ROWS = Limit("spark.ringup.crowdedKeyRows", 2000)
+# Orders for one code, in a store or city with more orders than that, beyond which it is searched with bounds.
+CROWDED_BLOCK_ROWS = Limit("spark.ringup.crowdedBlockRows", 50)
 # Pairs that a task of a graph operator works on in memory at a time.
 TASK_PAIRS = Limit("spark.ringup.taskPairs", 1_000_000)
 # Pairs in one cluster beyond which its assignment is solved by Spark joins instead of in a task.
@@ -45,3 +55,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Without ``master``, the one given to spark-submit is used."""
     builder = SparkSession.builder.appName("ringup").config(map={**SESSION_DEFAULTS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, action: Callable[[Input], Output], inputs: Sequence[Input]) -> list[Output]:
+    """Run a Spark action for a few inputs at once, so that each uses the cores that the others leave idle."""
+    with ThreadPoolExecutor(len(inputs)) as pool:
+        # Each thread needs its own copy of the caller's job group and scheduler pool.
+        running = [pool.submit(inheritable_thread_target(spark)(action), value) for value in inputs]
+    return [job.result() for job in running]

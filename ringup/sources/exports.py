@@ -39,12 +39,13 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     """Read a file, a folder or a glob as a table of exports."""
     files = spark.read.format("binaryFile").load(path)
     # Spark lists files of zero bytes but gives them no row, and they must be reported as empty.
-    listed = spark.createDataFrame([(url,) for url in files.inputFiles()], "url string")
-    blank = listed.join(files.select(F.col("_metadata.file_path").alias("url")), "url", "left_anti").select(
-        F.url_decode(F.replace("url", F.lit("+"), F.lit("%2B"))).alias("path"),
+    # The list has URLs, which are brought to the spelling of the rows' paths.
+    decoded = F.url_decode(F.replace("url", F.lit("+"), F.lit("%2B")))
+    listed = spark.createDataFrame([(url,) for url in files.inputFiles()], "url string").select(
+        F.replace(decoded, F.lit(":///"), F.lit(":/")).alias("path"),
         F.timestamp_seconds(F.lit(0)).alias("modificationTime"),
     )
-    return files_as_exports(files.unionByName(blank, allowMissingColumns=True))
+    return files_as_exports(files.unionByName(listed.join(files, "path", "left_anti"), allowMissingColumns=True))
 
 
 def _header_key(field: Column) -> Column:

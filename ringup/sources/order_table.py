@@ -1,6 +1,7 @@
 """One marketplace export, from a CSV file or an already loaded table, as declared order lines."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,9 +61,9 @@ def _loaded_field(column: str, loaded_as: DataType) -> Column:
     return typed_field(column, value)
 
 
-def _find_columns(export: DataFrame, name: str, marketplace: str) -> DataFrame:
+def _find_columns(export: DataFrame, headers: Sequence[str], name: str, marketplace: str) -> DataFrame:
     """Pick the order columns by header or declared name, and number the rows if they have no ``line_id``."""
-    keys = [header_key(header) for header in export.columns]
+    keys = [header_key(header) for header in headers]
     by_position = export.toDF(*(f"c{position}" for position in range(len(keys))))
 
     def find(*spellings: str) -> Column | None:
@@ -85,7 +86,7 @@ def load_order_table(export: DataFrame, marketplace: str = DEFAULT_MARKETPLACE)
     Raises:
         SchemaError: A required column is missing. Extra columns and their order do not matter.
     """
-    found = _find_columns(export, "the export", marketplace)
+    found = _find_columns(export, export.columns, "the export", marketplace)
     fields = (_loaded_field(column, found.schema[column].dataType).alias(column) for column in ORDER_FIELDS)
     return found.select("line_id", *fields)
 
@@ -93,7 +94,7 @@ def load_order_table(export: DataFrame, marketplace: str = DEFAULT_MARKETPLACE)
 def read_order_file(
     spark: SparkSession, path: str, marketplace: str = DEFAULT_MARKETPLACE, multi_line: bool = True
 ) -> DataFrame:
-    """Read one export file of any size as order lines, numbered in file order.
+    """Read one export file of any size as order lines, numbered in file order. Blank records are skipped.
 
     A file whose fields may hold line breaks cannot be split between tasks. Pass ``multi_line=False``
     for a large file that has none.
@@ -103,9 +104,14 @@ def read_order_file(
     """
     if not path.lower().endswith(CSV_SUFFIX):
         raise ValueError(f"{path} is not a CSV file")
+    # Left to itself, Spark expects every line to end like the first. Splitting at LF and removing
+    # the CR afterwards also reads a file that mixes the two.
+    reader = spark.read.options(escape='"', multiLine=multi_line, lineSep="\n")
     try:
-        export = spark.read.csv(path, header=True, escape='"', multiLine=multi_line)
+        headers = reader.csv(path).first() or ()
     except AnalysisException as error:
         raise ValueError(f"cannot read {path}: {error.getCondition()}") from error
-    found = _find_columns(export, path, marketplace)
-    return found.select("line_id", *(csv_field(column, F.col(column)).alias(column) for column in ORDER_FIELDS))
+    export = reader.csv(path, header=True)
+    found = _find_columns(export, [header or "" for header in headers], path, marketplace)
+    fields = (csv_field(column, F.regexp_replace(column, r"\r\z", "")).alias(column) for column in ORDER_FIELDS)
+    return found.select("line_id", *fields).dropna("all", subset=list(ORDER_FIELDS))

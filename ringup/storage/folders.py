@@ -7,23 +7,24 @@ class Folder:
     """A folder on HDFS, an object store or a local disk. It need not exist yet."""
 
     def __init__(self, context: SparkContext, path: str) -> None:
+        self.path = path
         self._to_path = context._jvm.org.apache.hadoop.fs.Path
-        self._path = self._to_path(path)
-        self._files = self._path.getFileSystem(context._jsc.hadoopConfiguration())
+        self._folder = self._to_path(path)
+        self._files = self._folder.getFileSystem(context._jsc.hadoopConfiguration())
 
     def names(self) -> list[str]:
         """List the folder's entries in alphabetical order."""
-        if not self._files.exists(self._path):
+        if not self._files.exists(self._folder):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._folder))
 
     def add_marker(self, name: str) -> None:
         """Create an empty file, failing if it exists. Having no content, it appears whole or not at all."""
-        self._files.create(self._to_path(self._path, name), False).close()
+        self._files.create(self._to_path(self._folder, name), False).close()
 
     def add_temporary_folder(self, name: str) -> str:
         """Create a new subfolder that is removed when the application ends, and return its path."""
-        child = self._to_path(self._path, name)
+        child = self._to_path(self._folder, name)
         if self._files.exists(child):
             raise FileExistsError(child.toString())
         self._files.mkdirs(child)

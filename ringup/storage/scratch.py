@@ -7,6 +7,7 @@ from uuid import uuid4
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from ringup.session import side_by_side
 from ringup.storage.folders import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -37,3 +38,8 @@ def materialize(df: DataFrame) -> DataFrame:
     path = scratch_path(df.sparkSession, "stage")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """Materialize independent tables at the same time."""
+    return side_by_side(tables[0].sparkSession, materialize, tables)

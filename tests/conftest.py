@@ -4,9 +4,9 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from ringup.plans.reconciliation import Reconciliation
 from ringup.session import Limit, build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support.messy import Chain, messy_chain
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +27,26 @@ def sample_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def messy() -> Chain:
+    return messy_chain(seed=1)
+
+
+@pytest.fixture(scope="session")
+def messy_dir(spark: SparkSession, messy: Chain, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return messy.write(spark, str(tmp_path_factory.mktemp("messy")))
+
+
+@pytest.fixture(scope="session")
+def sample_run(spark: SparkSession, sample_dir: str) -> Reconciliation:
+    return Reconciliation.from_folder(spark, sample_dir)
+
+
+@pytest.fixture(scope="session")
+def messy_run(spark: SparkSession, messy_dir: str) -> Reconciliation:
+    return Reconciliation.from_folder(spark, messy_dir)
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[Limit | str, object], None]]:
     """Change a session setting for one test."""

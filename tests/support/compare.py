@@ -1,7 +1,9 @@
 """Comparing results with expected rows and with their SQL definitions."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -47,5 +49,15 @@ def assert_equals_sql(df: DataFrame, statement: str, data_dir: str) -> None:
     """Check the names, types and rows of a table against a SQL statement."""
     result = connect(data_dir).execute(statement)
     types = [(name, str(kind).lower()) for name, kind, *_ in result.description]
-    assert df.dtypes == [(name, SPARK_TYPE_NAMES.get(kind, kind)) for name, kind in types]
-    assert_rows(df, result.fetchall())
+    expected_types = [(name, SPARK_TYPE_NAMES.get(kind, kind)) for name, kind in types]
+    assert df.dtypes == expected_types, f"got {df.dtypes}, expected {expected_types}"
+    expected = result.fetchall()
+    assert expected, "the input gives this query no rows, so it would go untested"
+    assert_rows(df, expected)
+
+
+def plan_of(df: DataFrame, mode: str = "simple") -> str:
+    """Return the physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain(mode=mode)
+    return text.getvalue()
