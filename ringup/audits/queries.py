@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ringup.audits import export_lines, identifiers, till_feed
 from ringup.operators.orders import clean_order_lines, order_headers
-from ringup.operators.till import merchandise_lines
+from ringup.operators.till import basket_lines, sold_goods
 from ringup.sources.tables import DataFolder
 from ringup.storage.scratch import scratch_path
 
@@ -51,10 +51,10 @@ def pos_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def double_rung_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marketplace-tender transactions that repeat another in the same store on the same day."""
-    return till_feed.double_rung_transactions(merchandise_lines(*DataFolder(spark, data_dir).till_tables))
+    return till_feed.double_rung_transactions(basket_lines(*DataFolder(spark, data_dir).till_tables))
 
 
 def tender_prefix_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the transactions of each card prefix mirror an order."""
     data = DataFolder(spark, data_dir)
-    return till_feed.tender_prefix_discovery(_cleaned(data), merchandise_lines(*data.till_tables))
+    return till_feed.tender_prefix_discovery(_cleaned(data), sold_goods(*data.till_tables))

@@ -103,22 +103,20 @@ def _code_sets(lines: DataFrame, owner: str, day: str) -> DataFrame:
     )
 
 
-def tender_prefix_discovery(
-    cleaned: DataFrame, merchandise: DataFrame, rules: MatchRules = DEFAULT_RULES
-) -> DataFrame:
+def tender_prefix_discovery(cleaned: DataFrame, goods: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
     """Show per card prefix how often its transactions hold exactly the codes of a nearby order.
 
     A high rate on a prefix that is not ``listed`` suggests marketplace cards missing from the rules.
     """
     wanted = _code_sets(cleaned, "order_id", "delivery_date").select("store_id", "codes", "delivery_date")
     mirrors = (
-        _code_sets(merchandise, "txn_id", "pos_date")
+        _code_sets(goods, "txn_id", "pos_date")
         .join(wanted.distinct(), ["store_id", "codes"])
         .where(rung_near_delivery(rules))
         .select("txn_id", F.lit(True).alias("is_mirror"))
         .distinct()
     )
-    payments = merchandise.select(F.substring("account", 1, PREFIX_LENGTH).alias("prefix"), "txn_id")
+    payments = goods.select(F.substring("account", 1, PREFIX_LENGTH).alias("prefix"), "txn_id")
     return (
         payments.dropna()
         .distinct()

@@ -3,11 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ringup.functions.text import any_of
 from ringup.schemas import TOTAL_MONEY
 
-HEX_DIGITS_PER_WORD = 15
-FINGERPRINT_WORDS = 2
-
 
 def strict_sum(column: str) -> Column:
     """Sum a column over a group's lines, giving null if any line lacks it: the total is then unknown."""
@@ -30,14 +28,11 @@ def of_first_line(*columns: str) -> list[Column]:
 
 
 def fingerprint(*columns: str) -> Column:
-    """Identify the multiset of a group's rows without collecting or sorting them.
+    """Identify the set of a group's rows, which must be distinct, without collecting or sorting them.
 
-    Sums 120 bits of each row's SHA-256, so two different groups agree with a chance of about 1e-36.
+    Combines two 64-bit hashes of each row, so two different sets agree with a chance of about 1e-38.
     A row that is null in all the columns adds nothing.
     """
-    digest = F.sha2(F.nullif(F.to_json(F.struct(*columns), {"ignoreNullFields": "true"}), F.lit("{}")), 256)
-    words = (
-        F.conv(F.substring(digest, 1 + word * HEX_DIGITS_PER_WORD, HEX_DIGITS_PER_WORD), 16, 10)
-        for word in range(FINGERPRINT_WORDS)
-    )
-    return F.concat_ws(":", *(F.sum(word.cast("decimal(28,0)")) for word in words))
+    has_value = any_of(map(F.isnotnull, columns))
+    halves = (F.bit_xor(F.when(has_value, F.xxhash64(F.lit(half), *columns))).alias(half) for half in ("high", "low"))
+    return F.struct(*halves)

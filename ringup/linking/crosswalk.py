@@ -54,7 +54,7 @@ def tally(votes: DataFrame) -> DataFrame:
 
 def code_crosswalk(run: Reconciliation) -> DataFrame:
     """Infer replacements for unlisted order codes from the matches of a run."""
-    rung = materialize(basket_codes(run.merchandise))
+    rung = materialize(basket_codes(run.goods))
     votes = code_votes(run.passes.final, order_codes(run.passes.orders.items), rung, run.products)
     return tally(materialize(votes))
 
@@ -79,7 +79,7 @@ def grow_code_crosswalk(run: Reconciliation, path: str, max_iterations: int = 3)
     in turn. Only orders with a newly mapped code are matched again. The mappings are written to ``path``.
     """
     spark = run.order_lines.sparkSession
-    rung = materialize(basket_codes(run.merchandise))
+    rung = materialize(basket_codes(run.goods))
 
     def votes_of(orders: OrderBook) -> DataFrame:
         matches = Passes(orders, run.passes.till, run.rules).final

@@ -11,44 +11,43 @@ from ringup.operators.joins import join_near_delivery
 from ringup.operators.orders import order_codes, order_headers
 from ringup.operators.ranking import highest, keep_best
 from ringup.operators.similarity import similar_sets
-from ringup.operators.till import basket_codes, pos_baskets
+from ringup.operators.till import basket_codes, basket_headers
 from ringup.rules import DEFAULT_RULES, MatchRules
-from ringup.storage.scratch import materialize
+from ringup.storage.scratch import materialize, materialize_all
 
 # Loosens the filters before the exact test, so that floating-point error cannot lose a pair.
 TOLERANCE = 1e-9
 
 
 def weighted_basket_matches(
-    cleaned: DataFrame, merchandise: DataFrame, threshold: float = 0.55, rules: MatchRules = DEFAULT_RULES
+    cleaned: DataFrame, goods: DataFrame, threshold: float = 0.55, rules: MatchRules = DEFAULT_RULES
 ) -> DataFrame:
     """Link orders to the baskets of any tender in their city and days that share most of their weight.
 
     A code weighs more the fewer baskets hold it. A pair can share no more than the weight that each
     side has from their rarest common code onwards, so common codes are rarely joined on at all.
     """
-    baskets = materialize(pos_baskets(merchandise).select("txn_id", "city", "pos_date"))
-    rung_codes = materialize(basket_codes(merchandise))
-    holders = rung_codes.groupBy("upc").agg(F.count("*").alias("holders"))
+    baskets, rung_codes = materialize_all(basket_headers(goods).drop("store_id"), basket_codes(goods))
+    holders = materialize(rung_codes.groupBy("upc").agg(F.count("*").alias("holders")))
     weight = 1 + F.log((1 + baskets.count()) / (1 + F.coalesce("holders", F.lit(0))))
     bound = threshold - TOLERANCE
 
     def weigh(codes: DataFrame, owners: DataFrame, side: str) -> DataFrame:
         owner = Window.partitionBy(f"{side}_id")
-        return materialize(
+        return (
             codes.join(holders, "upc", "left")
             .join(owners.dropna(), f"{side}_id")
             .withColumn("weight", weight)
-            .withColumn(f"{side}_total", F.sum("weight").over(owner))
             .withColumn(f"{side}_onwards", F.sum("weight").over(owner.orderBy("weight", "upc")))
+            .withColumn(f"{side}_total", F.sum("weight").over(owner))
             .drop("holders")
         )
 
     def front(weighed: DataFrame, side: str) -> DataFrame:
         return weighed.where(F.col(f"{side}_onwards") >= bound * F.col(f"{side}_total")).drop("weight")
 
-    ordered = weigh(order_codes(cleaned), order_headers(cleaned).select("order_id", "city", "delivery_date"), "order")
-    rung = weigh(rung_codes, baskets, "txn")
+    orders = order_headers(cleaned).select("order_id", "city", "delivery_date")
+    ordered, rung = materialize_all(weigh(order_codes(cleaned), orders, "order"), weigh(rung_codes, baskets, "txn"))
 
     both_totals = F.col("order_total") + F.col("txn_total")
     at_most = F.least("order_onwards", "txn_onwards")
@@ -70,10 +69,10 @@ def weighted_basket_matches(
 
 
 def chain_wide_basket_matches(
-    cleaned: DataFrame, merchandise: DataFrame, threshold: Fraction = Fraction(3, 5), min_codes: int = 3
+    cleaned: DataFrame, goods: DataFrame, threshold: Fraction = Fraction(3, 5), min_codes: int = 3
 ) -> DataFrame:
     """Find the baskets of any store, day and tender that share most of their codes with an order."""
-    return similar_sets(order_codes(cleaned), basket_codes(merchandise), threshold, min_codes)
+    return similar_sets(order_codes(cleaned), basket_codes(goods), threshold, min_codes)
 
 
 def item_name_matches(cleaned: DataFrame, products: DataFrame, threshold: Fraction = Fraction(3, 5)) -> DataFrame:

@@ -18,19 +18,19 @@ def near_amount_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_transaction_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of transactions that only together hold an order's items."""
     run = Reconciliation.from_folder(spark, data_dir)
-    return splits.split_transaction_matches(run.cleaned_lines, run.merchandise)
+    return splits.split_transaction_matches(run.cleaned_lines, run.goods)
 
 
 def weighted_basket_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baskets in an order's city that resemble it, with rare items counting more."""
     run = Reconciliation.from_folder(spark, data_dir)
-    return lookalikes.weighted_basket_matches(run.cleaned_lines, run.merchandise)
+    return lookalikes.weighted_basket_matches(run.cleaned_lines, run.goods)
 
 
 def approx_basket_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baskets anywhere in the chain that resemble an order, whatever their store, day and tender."""
     run = Reconciliation.from_folder(spark, data_dir)
-    return lookalikes.chain_wide_basket_matches(run.cleaned_lines, run.merchandise)
+    return lookalikes.chain_wide_basket_matches(run.cleaned_lines, run.goods)
 
 
 def item_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:

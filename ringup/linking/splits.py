@@ -11,13 +11,15 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ringup.functions.aggregates import money_sum
 from ringup.operators.joins import join_near_delivery, spread_join
 from ringup.operators.orders import order_codes, order_headers
-from ringup.operators.till import basket_codes, pos_baskets, tender_baskets
+from ringup.operators.till import basket_codes, basket_headers
 from ringup.rules import DEFAULT_RULES, MatchRules
-from ringup.schemas import TOTAL_MONEY
 from ringup.storage.scratch import materialize
 
+SIDES = ("first", "second")
+
 
 def _rarest(codes: DataFrame, *per: str) -> DataFrame:
     """Keep one more of each group's rarest codes than the two pieces may lack."""
@@ -30,11 +32,6 @@ def _is_partial_piece(held: str, size: str) -> Column:
     return (F.col(held) * 2 > F.col(size)) & (F.col(held) < F.col("needed"))
 
 
-def _mark_held(codes: DataFrame, rung: DataFrame, txn: str, flag: str) -> DataFrame:
-    held = rung.select(F.col("txn_id").alias(txn), "upc", F.lit(True).alias(flag))
-    return codes.join(held, [txn, "upc"], "left")
-
-
 def _possible_splits(ordered: DataFrame, rung: DataFrame, rules: MatchRules) -> DataFrame:
     small_enough = F.col("size") < 2 * (F.col("needed") - 1)
     openers = (
@@ -44,7 +41,8 @@ def _possible_splits(ordered: DataFrame, rung: DataFrame, rules: MatchRules) ->
         .distinct()
     )
     lacking = (
-        _mark_held(openers.join(ordered, "order_id"), rung, "opener", "is_held")
+        openers.join(ordered, "order_id")
+        .join(rung.selectExpr("txn_id AS opener", "upc", "true AS is_held"), ["opener", "upc"], "left")
         .withColumn("held", F.count("is_held").over(Window.partitionBy("order_id", "opener")))
         .where(_is_partial_piece("held", "size") & F.isnull("is_held"))
         .transform(_rarest, "order_id", "opener")
@@ -63,45 +61,52 @@ def _possible_splits(ordered: DataFrame, rung: DataFrame, rules: MatchRules) ->
     )
 
 
+def _true_splits(possible: DataFrame, ordered: DataFrame, rung: DataFrame) -> DataFrame:
+    codes = possible.join(ordered, "order_id")
+    for side in SIDES:
+        held = rung.selectExpr(f"txn_id AS {side}_txn_id", "upc", f"size AS {side}_size")
+        codes = codes.join(held, [f"{side}_txn_id", "upc"], "left")
+    return (
+        codes.groupBy(*possible.columns, "item_count", "needed")
+        .agg(
+            F.count(F.coalesce("first_size", "second_size")).alias("covered_items"),
+            *(F.count(f"{side}_size").alias(f"{side}_held") for side in SIDES),
+            *(F.max(f"{side}_size").alias(f"{side}_size") for side in SIDES),
+        )
+        .where(_is_partial_piece("first_held", "first_size") & _is_partial_piece("second_held", "second_size"))
+        .where("covered_items >= needed")
+        .select(*possible.columns, "item_count", "covered_items")
+    )
+
+
+def _add_combined_sales(splits: DataFrame, goods: DataFrame) -> DataFrame:
+    pieces = splits.withColumn("txn_id", F.explode(F.array("first_txn_id", "second_txn_id")))
+    lines = goods.join(pieces, "txn_id", "left_semi").select("txn_id", "line_id", "net_sales").distinct()
+    sales = lines.groupBy("txn_id").agg(F.sum("net_sales").alias("basket_sales"))
+    return pieces.join(sales, "txn_id").groupBy(splits.columns).agg(money_sum("basket_sales").alias("combined_sales"))
+
+
 def split_transaction_matches(
-    cleaned: DataFrame,
-    merchandise: DataFrame,
-    coverage: Fraction = Fraction(4, 5),
-    rules: MatchRules = DEFAULT_RULES,
+    cleaned: DataFrame, goods: DataFrame, coverage: Fraction = Fraction(4, 5), rules: MatchRules = DEFAULT_RULES
 ) -> DataFrame:
     """Find two pieces of an order, rung on one day, that only together hold ``coverage`` of its codes.
 
     A piece is a marketplace-tender transaction in the order's store and days that has more than half
     of its own codes in the order.
     """
-    pieces = tender_baskets(pos_baskets(merchandise)).selectExpr(
-        "txn_id", "store_id", "pos_date", "item_count AS size", "basket_sales"
-    )
-    rung = materialize(basket_codes(merchandise).join(pieces.dropna(), "txn_id"))
-    orders = order_headers(cleaned).select("order_id", "store_id", "delivery_date", "item_count")
+
+    def with_codes(owners: DataFrame, codes: DataFrame, count: str) -> DataFrame:
+        owner = owners.columns[0]
+        return codes.join(owners.dropna(), owner).withColumn(count, F.count("*").over(Window.partitionBy(owner)))
+
+    pieces = basket_headers(goods).where("marketplace").select("txn_id", "store_id", "pos_date")
+    rung = materialize(with_codes(pieces, basket_codes(goods), "size"))
+    orders = order_headers(cleaned).select("order_id", "store_id", "delivery_date")
     ordered = materialize(
-        order_codes(cleaned)
-        .join(orders.dropna().where("item_count > 1"), "order_id")
+        with_codes(orders, order_codes(cleaned), "item_count")
+        .where("item_count > 1")
         .join(rung.groupBy("upc").agg(F.count("*").alias("holders")), "upc", "left")
         .withColumn("needed", F.ceil(F.col("item_count") * coverage.numerator / coverage.denominator))
     )
-
-    splits = _possible_splits(ordered, rung, rules)
-    codes = splits.join(ordered, "order_id")
-    for side in ("first", "second"):
-        details = rung.selectExpr(
-            f"txn_id AS {side}_txn_id", "upc", f"size AS {side}_size", f"basket_sales AS {side}_sales"
-        )
-        codes = codes.join(details, [f"{side}_txn_id", "upc"], "left")
-    return (
-        codes.groupBy(*splits.columns, "item_count", "needed")
-        .agg(
-            F.count(F.coalesce("first_size", "second_size")).alias("covered_items"),
-            (F.max("first_sales") + F.max("second_sales")).cast(TOTAL_MONEY).alias("combined_sales"),
-            *(F.count(f"{side}_size").alias(f"{side}_held") for side in ("first", "second")),
-            *(F.max(f"{side}_size").alias(f"{side}_size") for side in ("first", "second")),
-        )
-        .where(_is_partial_piece("first_held", "first_size") & _is_partial_piece("second_held", "second_size"))
-        .where("covered_items >= needed")
-        .select(*splits.columns, "item_count", "covered_items", "combined_sales")
-    )
+    splits = _true_splits(_possible_splits(ordered, rung, rules), ordered, rung)
+    return _add_combined_sales(materialize(splits), goods)

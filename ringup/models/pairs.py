@@ -55,7 +55,7 @@ def describe_pairs(pairs: DataFrame, run: Reconciliation) -> DataFrame:
     """Add the features to distinct pairs of any order and transaction. Pairs with an unknown id are left out."""
     shared = (
         pairs.join(order_codes(run.cleaned_lines), "order_id")
-        .join(basket_codes(run.merchandise), ["txn_id", "upc"])
+        .join(basket_codes(run.goods), ["txn_id", "upc"])
         .groupBy("order_id", "txn_id")
         .agg(F.count("*").alias("shared_items"))
     )

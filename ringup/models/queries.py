@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ringup.models import linkage, pairs, traits
 from ringup.operators.orders import clean_order_lines
-from ringup.operators.till import merchandise_lines
+from ringup.operators.till import sold_goods
 from ringup.plans.passes import store_candidates
 from ringup.plans.reconciliation import Reconciliation
 from ringup.reports.clerks import latest_verdicts
@@ -37,7 +37,7 @@ def learned_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def marketplace_basket_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out probability that each basket was shopped for the marketplace, judged without its card."""
-    return traits.marketplace_basket_model(merchandise_lines(*DataFolder(spark, data_dir).till_tables))
+    return traits.marketplace_basket_model(sold_goods(*DataFolder(spark, data_dir).till_tables))
 
 
 def substitution_risk_model(

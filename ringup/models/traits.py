@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringup.functions.odds import to_log_odds, to_probability
-from ringup.operators.till import basket_codes, pos_baskets
+from ringup.operators.till import basket_codes, basket_headers
 from ringup.storage.scratch import materialize
 
 # A trait's own rate is mixed with this many rows at the overall rate, so rare traits say little.
@@ -38,25 +38,18 @@ def _probability(base_rate: Column) -> Column:
     return to_probability(to_log_odds(base_rate) + F.coalesce(F.sum("evidence"), F.lit(0.0))).alias("probability")
 
 
-def marketplace_basket_model(merchandise: DataFrame, folds: int = 3) -> DataFrame:
-    """Estimate from its codes, size, store and day whether each basket was shopped for the marketplace.
+def marketplace_basket_model(goods: DataFrame, folds: int = 3) -> DataFrame:
+    """Estimate from its codes, store and day whether each basket was shopped for the marketplace.
 
     The label comes from the tender, so a high probability on another tender suggests an unlisted
     card. Each fold is scored with the counts of the other folds only.
     """
-    baskets = materialize(
-        pos_baskets(merchandise).select(
-            "txn_id",
-            F.pmod("txn_id", F.lit(folds)).cast("int").alias("fold"),
-            (F.col("tender_sales") > 0).alias("marketplace"),
-            F.array(
-                _trait("store", "store_id"), _trait("day", "pos_date"), _trait("size", F.floor(F.log2("line_count")))
-            ).alias("traits"),
-        )
-    )
+    fold_of_txn = F.pmod("txn_id", F.lit(folds)).cast("int")
+    baskets = materialize(basket_headers(goods).drop("city").withColumn("fold", fold_of_txn))
     labelled = ("txn_id", "fold", "marketplace")
-    code_traits = baskets.join(basket_codes(merchandise), "txn_id").select(*labelled, _trait("code", "upc"))
-    traits = materialize(baskets.select(*labelled, F.explode("traits").alias("trait")).union(code_traits))
+    place_and_day = F.explode(F.array(_trait("store", "store_id"), _trait("day", "pos_date"))).alias("trait")
+    code_traits = baskets.join(basket_codes(goods), "txn_id").select(*labelled, _trait("code", "upc"))
+    traits = materialize(baskets.select(*labelled, place_and_day).union(code_traits))
 
     counts = baskets.groupBy("fold").agg(*_label_counts("marketplace")).collect()
     others = ([row for row in counts if row.fold != fold] for fold in range(folds))
@@ -64,7 +57,7 @@ def marketplace_basket_model(merchandise: DataFrame, folds: int = 3) -> DataFram
     base_rate = F.lit(rates)[F.col("fold")]
 
     all_folds = Window.partitionBy("trait")
-    model = (
+    model = materialize(
         traits.groupBy("trait", "fold")
         .agg(*_label_counts("marketplace"))
         .withColumns({count: F.sum(count).over(all_folds) - F.col(count) for count in ("yes", "rows")})

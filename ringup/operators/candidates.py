@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringup.functions.aggregates import of_first_line
 from ringup.functions.dates import date_diff
 from ringup.functions.numbers import count_ratio, divide_by_count
 from ringup.operators.joins import join_null_safe, spread_join, with_group_totals

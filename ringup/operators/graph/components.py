@@ -38,7 +38,7 @@ def order_clusters(pairs: DataFrame) -> DataFrame:
     links = to_first_order.select(F.col("order_id").alias("a"), "b")
     merges = []
     for iteration in count():
-        links = materialize(links.where("a != b").select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct())
+        links = materialize(links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
         if links.isEmpty():
             break
         merges.append(materialize(_merge_neighbours(links, iteration)))

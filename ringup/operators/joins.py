@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringup.functions.dates import rung_near_delivery
@@ -11,6 +11,10 @@ from ringup.session import CROWDED_KEY_ROWS
 from ringup.storage.scratch import materialize
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join with null as a key value like any other. For inner and left joins of every kind."""
     theirs = {key: f"_right_{key}" for key in on}
@@ -40,6 +44,19 @@ def crowded_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return None if crowded.isEmpty() else materialize(crowded)
 
 
+def gather(df: DataFrame, key: str) -> DataFrame:
+    """Bring the rows of each key together once, so that later steps on that key need no shuffle.
+
+    If one key would overfill a task the table stays as it is, and each later aggregation combines
+    that key's rows before its own shuffle. Finding out costs one more pass over the key column.
+    """
+    spark = df.sparkSession
+    largest, total = df.groupBy(key).count().agg(F.max("count"), F.sum("count")).first()
+    if total and largest > max(CROWDED_KEY_ROWS.of(spark), total / _shuffle_partitions(spark)):
+        return df
+    return df.repartition(key)
+
+
 def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str], salt: str) -> DataFrame:
     """Inner-join many rows to many, dividing the output of a crowded key between tasks.
 
@@ -55,7 +72,7 @@ def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str], salt: str)
     tiles = F.coalesce(F.ceil(F.col("crowd") / CROWDED_KEY_ROWS.of(spark)), F.lit(1))
     tiled_on = [*on, "tile"]
     # A fixed number of partitions keeps small inputs with a large output from being coalesced.
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = _shuffle_partitions(spark)
 
     def tiled(side: DataFrame, tile: Column) -> DataFrame:
         with_tile = side.join(crowded, list(on), "left").withColumn("tile", tile).drop("crowd")

@@ -54,8 +54,8 @@ class _Keys:
         self.candidate = [*self.order, *blocking.order_columns, "txn_id", *blocking.till_columns]
 
     def terms(self, item_pairs: DataFrame) -> DataFrame:
-        tender_pairs = line_pairs() * F.col("tender_flag")
-        return item_pairs.select(*self.candidate, line_pairs().alias("matched_lines"), tender_pairs.alias("tender_pairs"))
+        tender_pairs = (line_pairs() * F.col("tender_flag")).alias("tender_pairs")
+        return item_pairs.select(*self.candidate, line_pairs().alias("matched_lines"), tender_pairs)
 
     def add_up(self, terms: DataFrame) -> DataFrame:
         sums = (F.sum(column).alias(column) for column in ("matched_lines", "tender_pairs"))

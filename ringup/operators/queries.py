@@ -32,7 +32,7 @@ def order_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pos_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per transaction, with its totals and the amount paid by marketplace tender."""
-    return till.pos_baskets(till.merchandise_lines(*DataFolder(spark, data_dir).till_tables))
+    return till.pos_baskets(till.basket_lines(*DataFolder(spark, data_dir).till_tables))
 
 
 def filter_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringup.operators.joins import spread_join, with_group_totals
+from ringup.operators.joins import spread_join
 from ringup.operators.unions import stack_named
 from ringup.storage.scratch import materialize
 
@@ -25,8 +25,9 @@ def _overlap_class(overlap: Column) -> Column:
 def _signatures(members: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
     one_set = Window.partitionBy("side", "set_id")
     size, needed, groups = F.col("size"), F.col("needed"), F.col("groups")
+    holders = materialize(members.groupBy("token").agg(F.count("*").alias("holders")))
     front_groups = (
-        with_group_totals(members, ["token"], F.count("*").alias("holders"))
+        members.join(holders, "token")
         .withColumn("place", F.row_number().over(one_set.orderBy("holders", "token")))
         .withColumn("size", F.count("*").over(one_set))
         .where(size >= min_size)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ringup import schemas
 from ringup.functions.aggregates import money_sum, of_first_line
 from ringup.functions.text import any_of
-from ringup.operators.joins import with_group_totals
+from ringup.operators.joins import gather, with_group_totals
 from ringup.operators.runs import per_run
 from ringup.operators.scope import Bound, DateRange, default_window, explicit_window, order_cities
 from ringup.rules import DEFAULT_RULES, MatchRules
@@ -218,15 +218,35 @@ def till_items(folded: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFram
     return totalled.withColumns(narrowed).drop("qty", "net_sales")
 
 
+def sold_goods(
+    pos_lines: DataFrame, stores: DataFrame, products: DataFrame, rules: MatchRules = DEFAULT_RULES
+) -> DataFrame:
+    """Check the whole till history and keep its merchandise, with store and tender.
+
+    Replayed rows stay, which saves a shuffle for work that asks what a basket holds but not how much.
+    """
+    pos_lines, stores, products = check_till_tables(pos_lines, stores, products)
+    return attach_pos_store(keep_merchandise(pos_lines, products, rules), stores).select(*MERCHANDISE)
+
+
 def merchandise_lines(
     pos_lines: DataFrame, stores: DataFrame, products: DataFrame, rules: MatchRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Check and clean the whole till history: merchandise only, replays once, with store and tender."""
+    """Return the :func:`sold_goods` with each replayed row once."""
     pos_lines, stores, products = check_till_tables(pos_lines, stores, products)
     once = keep_merchandise(pos_lines, products, rules).drop("product_type").distinct()
     return attach_pos_store(once, stores).select(*MERCHANDISE)
 
 
+def basket_lines(
+    pos_lines: DataFrame, stores: DataFrame, products: DataFrame, rules: MatchRules = DEFAULT_RULES
+) -> DataFrame:
+    """Return the :func:`merchandise_lines` that belong to a transaction, arranged for work per transaction."""
+    pos_lines, stores, products = check_till_tables(pos_lines, stores, products)
+    sold = keep_merchandise(pos_lines.where(F.isnotnull("txn_id")), products, rules).drop("product_type")
+    return attach_pos_store(gather(sold, "txn_id").distinct(), stores).select(*MERCHANDISE)
+
+
 def pos_baskets(merchandise: DataFrame) -> DataFrame:
     """Reduce merchandise lines to one row per transaction. Its first line gives the store, city and date."""
     return (
@@ -243,11 +263,18 @@ def pos_baskets(merchandise: DataFrame) -> DataFrame:
     )
 
 
+def basket_headers(goods: DataFrame) -> DataFrame:
+    """Give each transaction the store, city and date of its first line, and say if it is a ``marketplace`` one."""
+    transactions = goods.where(F.isnotnull("txn_id")).groupBy("txn_id")
+    is_marketplace = (F.max("tender_flag") == 1).alias("marketplace")
+    return transactions.agg(*of_first_line("store_id", "city", "pos_date"), is_marketplace)
+
+
 def tender_baskets(baskets: DataFrame) -> DataFrame:
     """Keep the baskets paid at least in part with a marketplace card."""
     return baskets.where("tender_sales > 0")
 
 
-def basket_codes(merchandise: DataFrame) -> DataFrame:
+def basket_codes(goods: DataFrame) -> DataFrame:
     """List the distinct codes of each transaction."""
-    return merchandise.select("txn_id", "upc").dropna().distinct()
+    return goods.select("txn_id", "upc").dropna().distinct()

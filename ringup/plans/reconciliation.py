@@ -83,15 +83,25 @@ class Reconciliation:
         """One row per order."""
         return orders.order_headers(self.cleaned_lines)
 
+    @cached_property
+    def goods(self) -> DataFrame:
+        """The merchandise lines of all days and stores, replays included."""
+        return till.sold_goods(self.pos_lines, self.stores, self.products, self.rules)
+
     @cached_property
     def merchandise(self) -> DataFrame:
         """The merchandise lines of all days and stores, replays counted once."""
         return till.merchandise_lines(self.pos_lines, self.stores, self.products, self.rules)
 
+    @cached_property
+    def basket_lines(self) -> DataFrame:
+        """The merchandise lines that belong to a transaction."""
+        return till.basket_lines(self.pos_lines, self.stores, self.products, self.rules)
+
     @cached_property
     def baskets(self) -> DataFrame:
         """One row per transaction of all days and stores."""
-        return till.pos_baskets(self.merchandise)
+        return till.pos_baskets(self.basket_lines)
 
 
 def match_orders(

@@ -100,7 +100,7 @@ def shared_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is missing, extra or different between each matched order and transaction, item by item."""
     run = Reconciliation.from_folder(spark, data_dir)
-    return settlement.line_reconciliation(run.matches, run.cleaned_lines, run.merchandise)
+    return settlement.line_reconciliation(run.matches, run.cleaned_lines, run.basket_lines)
 
 
 def store_day_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,4 +144,5 @@ def approx_popular_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_basket_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and upper quantiles of basket values per city, for marketplace and other transactions."""
-    return trade.basket_value_quantiles(till.pos_baskets(_merchandise(spark, data_dir)))
+    lines = till.basket_lines(*DataFolder(spark, data_dir).till_tables)
+    return trade.basket_value_quantiles(till.pos_baskets(lines))

@@ -17,6 +17,7 @@ STATE_STORE = "spark.sql.streaming.stateStore"
 STATE_ON_DISK = {
     f"{STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 

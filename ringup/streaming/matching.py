@@ -19,7 +19,7 @@ from ringup.operators.overlap import line_pairs
 from ringup.operators.scope import Bound, explicit_window, order_cities
 from ringup.plans.incremental import Rematch, compare_rows, rematch
 from ringup.rules import DEFAULT_RULES, MatchRules
-from ringup.schemas import MATCHES, TOTAL_MONEY, Schema, conform, empty_table
+from ringup.schemas import MATCHES, TOTAL_MONEY, Schema, conform
 from ringup.storage.scratch import materialize
 from ringup.storage.versioned import VersionedTable
 from ringup.streaming.job import StreamJob

@@ -76,7 +76,8 @@ class _Builder:
         for code, qty, price in basket:
             raw_code = f"M{code[-2:]}" if code.startswith("3") and self.chance(0.15) else code + "7" * (len(code) > 8)
             delivered = day(offset + self.chance(0.04))
-            line = ordered(order_id, raw_code, unit_price=round(price * markup, 2), revenue=round(qty * price * markup, 2))
+            online = round(price * markup, 2)
+            line = ordered(order_id, raw_code, unit_price=online, revenue=round(qty * online, 2))
             line["qty"] = 0 if qty < 1 else qty
             line["item"] = "Bag Fee" if self.chance(0.02) else self.names[code].title()
             line["store_id"] = self.random.choice(ORDER_STORES) if self.chance(0.04) else store

@@ -94,7 +94,7 @@ def test_divide_by_count_is_exact(spark, places):
 
 
 def test_fingerprint_depends_on_content_only(spark):
-    contents = {1: "ab", 2: "ba", 3: "abb", 4: "a", 5: ["a", None], 6: ["ab"]}
+    contents = {1: "ab", 2: "ba", 3: "abc", 4: "a", 5: ["a", None], 6: ["ab"]}
     rows = [(group, code) for group, codes in contents.items() for code in codes]
     prints = dict(table(spark, {"id": "int", "code": "string"}, rows).groupBy("id").agg(fingerprint("code")).collect())
     assert prints[1] == prints[2] and prints[4] == prints[5]

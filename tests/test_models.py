@@ -39,7 +39,7 @@ def test_linkage_weights_equal_expectation_maximisation_row_by_row(messy_run, me
     for _ in range(25):
         match, other = share * np.where(agrees, m, 1 - m).prod(1), (1 - share) * np.where(agrees, u, 1 - u).prod(1)
         posterior = match / (match + other)
-        updates = posterior.mean(), posterior @ agrees / posterior.sum(), (1 - posterior) @ agrees / (1 - posterior).sum()
+        updates = posterior.mean(), *(weights @ agrees / weights.sum() for weights in (posterior, 1 - posterior))
         share, m, u = (np.clip(update, 1e-6, 1 - 1e-6) for update in updates)
 
     candidates = store_candidates(messy_run.passes.orders, messy_run.passes.till)
@@ -97,7 +97,7 @@ def test_without_both_labels_the_lowest_candidate_is_picked(messy_run, messy_dir
 
 
 def test_marketplace_baskets_are_recognised_without_their_card(sample_run):
-    scored = traits.marketplace_basket_model(sample_run.merchandise).toPandas()
+    scored = traits.marketplace_basket_model(sample_run.goods).toPandas()
     assert scored.txn_id.is_unique and len(scored) == sample_run.baskets.count()
     assert area_under_roc(scored.marketplace, scored.probability) >= 0.75
     assert squared_error(scored.marketplace, scored.probability) < squared_error(
@@ -106,7 +106,7 @@ def test_marketplace_baskets_are_recognised_without_their_card(sample_run):
 
 
 def test_a_folds_own_tender_does_not_affect_its_probabilities(messy_run):
-    lines = messy_run.merchandise
+    lines = messy_run.goods
     hidden = lines.withColumn("tender_flag", F.when(F.col("txn_id") % 3 == 0, 0).otherwise(F.col("tender_flag")))
     first, second = (traits.marketplace_basket_model(side).where("fold = 0") for side in (lines, hidden))
     assert_rows(first.drop("marketplace"), second.drop("marketplace"))
@@ -122,6 +122,7 @@ def test_substitutions_are_predicted_from_earlier_days_only(sample_run):
     assert squared_error(scored.substituted, scored.probability) < squared_error(scored.substituted, earlier_rate)
 
     hidden = lines.withColumn("substituted", F.when(is_later, 0).otherwise(F.col("substituted")))
-    assert_rows(traits.substitution_risk_model(hidden, FIRST_SCORED_DAY).drop("substituted"), result.drop("substituted"))
+    blind = traits.substitution_risk_model(hidden, FIRST_SCORED_DAY)
+    assert_rows(blind.drop("substituted"), result.drop("substituted"))
     untrained = traits.substitution_risk_model(lines.where(is_later), FIRST_SCORED_DAY)
     assert_rows(untrained.select("probability").distinct(), [(0.5,)])

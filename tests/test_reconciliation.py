@@ -169,7 +169,7 @@ def test_the_window_prunes_partitions_and_the_line_tests_reach_the_scan(spark, t
     rows.pos_lines(spark, TILL).write.partitionBy("pos_date").parquet(str(tmp_path / "till"))
     history = spark.read.parquet(str(tmp_path / "till"))
     run = Reconciliation(rows.order_lines(spark, ORDERS), history, *rows.dimensions(spark))
-    details = dict(reversed([line.partition(": ")[::2] for line in plan_of(run.searched_lines, "formatted").splitlines()]))
+    details = dict(line.partition(": ")[::2] for line in plan_of(run.searched_lines, "formatted").splitlines()[::-1])
     assert f">= {day(-2)}" in details["PartitionFilters"] and f"<= {day(6)}" in details["PartitionFilters"]
     assert "GreaterThan(qty" in details["PushedFilters"] and "product_type" in details["PushedFilters"]
     assert "posted_at" not in details["ReadSchema"]

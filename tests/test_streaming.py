@@ -33,7 +33,8 @@ def deliver_and_stop(job, table, *batches):
 
 def test_ingest_writes_each_line_once_despite_replays_and_a_stop(spark, tmp_path):
     job = PosIngest(spark, str(tmp_path))
-    early, late, unplaced = rung(1, "a", line_id=1), rung(1, "b", line_id=2, posted_at=moment(24)), rung(None, "a", line_id=3)
+    early, unplaced = rung(1, "a", line_id=1), rung(None, "a", line_id=2)
+    late = rung(1, "b", line_id=3, posted_at=moment(24))
     deliver(job, [early, early])
     deliver_and_stop(job, "quarantine", [late, unplaced])
     assert_rows(deliver(job, [early, unplaced]), [("history", 1, DAY, 2, 1, 2), ("quarantine", 1, DAY, 1, 0, 1)])
