@@ -1,6 +1,6 @@
 """Faults in the marketplace's export."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringup.functions.codes import check_status
@@ -9,19 +9,14 @@ from ringup.functions.text import any_of
 from ringup.operators.joins import with_group_totals
 from ringup.operators.orders import attach_order_city, drop_reasons, filter_order_lines, normalize_codes
 from ringup.rules import DEFAULT_RULES, MatchRules
-from ringup.schemas import ORDER_LINES, conform
-from ringup.storage.versioned import VersionedTable
+from ringup.schemas import ORDER_LINES, require_columns
+from ringup.storage.scratch import materialize
 
 
 def _reasons(tests: dict[str, Column]) -> Column:
     return F.array_compact(F.array(*(F.when(test, reason) for reason, test in tests.items())))
 
 
-def quarantine_table(spark: SparkSession, path: str) -> VersionedTable:
-    """Open the table of dropped export lines, each as it arrived and with its ``reasons``."""
-    return VersionedTable(spark, path, {**ORDER_LINES, "reasons": "array<string>"})
-
-
 def dropped_lines(order_lines: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
     """Keep the lines that cleaning drops, with all the ``reasons`` that apply."""
     tests = drop_reasons(rules)
@@ -45,10 +40,12 @@ def kept_line_faults(order_lines: DataFrame, stores: DataFrame, rules: MatchRule
 def order_line_rejects(
     order_lines: DataFrame, stores: DataFrame, quarantine_path: str, rules: MatchRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Write the dropped lines to quarantine, and list every fault of every line, dropped or not."""
-    order_lines = conform(order_lines, ORDER_LINES, "order_lines")
-    quarantine = quarantine_table(order_lines.sparkSession, quarantine_path)
-    quarantined = quarantine.rewrite(quarantine.next_version, dropped_lines(order_lines, rules))
+    """List every fault of every line, dropped or not.
+
+    The dropped lines are written to the new folder ``quarantine_path``, with all their columns and reasons.
+    """
+    require_columns(order_lines, ORDER_LINES, "order_lines")
+    quarantined = materialize(dropped_lines(order_lines, rules), quarantine_path)
 
     def faults(lines: DataFrame, dropped: bool) -> DataFrame:
         reason = F.explode("reasons").alias("reason")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ringup.audits import export_lines, identifiers, till_feed
 from ringup.operators.orders import clean_order_lines, order_headers
 from ringup.operators.till import basket_lines, sold_goods
-from ringup.sources.tables import DataFolder
+from ringup.sources.tables import DataFolder, read_table
 from ringup.storage.scratch import scratch_path
 
 
@@ -16,7 +16,8 @@ def _cleaned(data: DataFolder) -> DataFrame:
 def order_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fault of every export line, and whether cleaning drops the line for it."""
     data = DataFolder(spark, data_dir)
-    return export_lines.order_line_rejects(data.order_lines, data.stores, scratch_path(spark, "quarantine"))
+    as_received = read_table(spark, data.source("order_lines"))
+    return export_lines.order_line_rejects(as_received, data.stores, scratch_path(spark, "quarantine"))
 
 
 def item_code_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ def pos_filter_funnel(
 ) -> DataFrame:
     """Account per store for every till line: 'kept' for the search, or the first rule that removes it."""
     searched = till.restrict_to_order_cities(stores, cleaned).select("store_id", F.lit(True).alias("is_searched"))
-    charges = till.charge_codes(products, rules).withColumn("is_charge", F.lit(True))
+    charges = materialize(till.charge_codes(products, rules)).withColumn("is_charge", F.lit(True))
     tests = {
         "window": default_window(cleaned, rules).holds("pos_date"),
         **till.line_tests(rules),

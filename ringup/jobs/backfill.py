@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringup.operators.joins import with_group_totals
 from ringup.operators.orders import clean_order_lines
 from ringup.operators.runs import RUN
 from ringup.operators.scope import search_window
@@ -14,7 +15,7 @@ from ringup.operators.till import check_till_tables
 from ringup.plans.batches import match_runs
 from ringup.rules import DEFAULT_RULES, MatchRules
 from ringup.schemas import MATCHES, ORDER_LINES, conform
-from ringup.storage.scratch import materialize
+from ringup.storage.scratch import materialize, scratch_step
 from ringup.storage.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
@@ -56,10 +57,11 @@ class DailyBackfill:
             days_per_step: How many days share one pass over the till history. They stay
                 independent runs, and a stop loses at most one step.
         """
-        pos_lines, stores, products = check_till_tables(pos_lines, stores, products)
-        cleaned = clean_order_lines(conform(order_lines, ORDER_LINES, "order_lines"), stores, rules)
-        order_days = cleaned.groupBy("order_id").agg(F.min_by("delivery_date", "line_id").alias(RUN)).dropna()
-        batched = materialize(cleaned.drop("item").join(order_days, "order_id"))
+        till_tables = check_till_tables(pos_lines, stores, products)
+        cleaned = clean_order_lines(conform(order_lines, ORDER_LINES, "order_lines"), till_tables[1], rules)
+        first_day = F.min_by("delivery_date", "line_id").alias(RUN)
+        batched = with_group_totals(cleaned.where(F.isnotnull("order_id")).drop("item"), ["order_id"], first_day)
+        batched = materialize(batched.where(F.isnotnull(RUN)))
 
         unfinished = batched.select(F.col(RUN).alias(DAY)).distinct().join(self._days.read(), DAY, "left_anti")
         repeated = batched.sparkSession.range(1).select(F.explode(F.lit(list(redo)).cast("array<date>")))
@@ -68,12 +70,17 @@ class DailyBackfill:
         day_numbers = sorted(number for (number,) in pending.select(F.unix_date(DAY)).collect())
         for start in range(0, len(day_numbers), days_per_step):
             step = day_numbers[start : start + days_per_step]
-            days = pending.where(F.unix_date(DAY).isin(step))
-            runs = days.select(F.col(DAY).alias(RUN), F.col(DAY).alias("delivery_date"))
-            lines = batched.where(F.unix_date(RUN).isin(step))
-            matches = match_runs(lines, search_window(runs, rules), pos_lines, stores, products, rules)
-
-            version = self._days.next_version
-            self._matches.replace(version, matches.withColumnRenamed(RUN, DAY), clear=days)
-            self._days.append(version, days)
+            days, lines = pending.where(F.unix_date(DAY).isin(step)), batched.where(F.unix_date(RUN).isin(step))
+            with scratch_step(batched.sparkSession):
+                self._reconcile(days, lines, till_tables, rules)
             logger.info("finished %d of %d days", start + len(step), len(day_numbers))
+
+    def _reconcile(
+        self, days: DataFrame, lines: DataFrame, till_tables: tuple[DataFrame, ...], rules: MatchRules
+    ) -> None:
+        windows = search_window(days.select(F.col(DAY).alias(RUN), F.col(DAY).alias("delivery_date")), rules)
+        matches = match_runs(lines, windows, *till_tables, rules).withColumnRenamed(RUN, DAY)
+        # The days are recorded last. Until then their rows do not count, and a restart writes them again.
+        version = self._days.next_version
+        self._matches.replace(version, matches, clear=days)
+        self._days.append(version, days)

@@ -15,7 +15,7 @@ from ringup.rules import DEFAULT_RULES, MatchRules
 from ringup.schemas import EXPORT_RECORDS, MATCHES, ORDER_EXPORTS, Schema, conform
 from ringup.sources.exports import CHECKED_EXPORTS, check_order_exports, read_order_csv, refused_exports
 from ringup.sources.order_table import DEFAULT_MARKETPLACE
-from ringup.storage.scratch import materialize
+from ringup.storage.scratch import materialize, scratch_step
 from ringup.storage.versioned import VersionedTable
 
 WINNERS: Schema = {"order_id": "bigint", "received_at": "timestamp", "export_id": "bigint", "versions": "bigint"}
@@ -61,12 +61,13 @@ class ExportStore(ABC):
 
     def load(self, exports: DataFrame) -> None:
         """Merge the files that have not been taken up yet."""
-        version = self._files.next_version
-        exports = conform(exports, ORDER_EXPORTS, "order_exports")
-        new = materialize(exports.join(self.files(), "export_id", "left_anti").dropDuplicates(["export_id"]))
-        if new.isEmpty():
-            return
+        unseen = conform(exports, ORDER_EXPORTS, "order_exports").join(self.files(), "export_id", "left_anti")
+        with scratch_step(exports.sparkSession):
+            new = materialize(unseen.dropDuplicates(["export_id"]))
+            if not new.isEmpty():
+                self._take_up(new, self._files.next_version)
 
+    def _take_up(self, new: DataFrame, version: int) -> None:
         records = materialize(read_order_csv(new, self._marketplace))
         winners = self._winners.replace(version, self._elect_winners(new, records, version))
         self._merge(Load(version, records, winners.join(new, "export_id", "left_semi")))

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from ringup.functions.dates import date_diff
 from ringup.functions.odds import to_probability
 from ringup.models.logistic import FoldModels
-from ringup.operators.joins import spread_join
+from ringup.operators.joins import keep_matching, spread_join
 from ringup.operators.orders import order_codes
 from ringup.operators.till import basket_codes
 from ringup.plans.reconciliation import Reconciliation
-from ringup.storage.scratch import materialize
+from ringup.storage.scratch import materialize, materialize_all
 
 FOLDS = 5
 
@@ -40,26 +40,32 @@ def _features() -> dict[str, Column]:
     }
 
 
-def _describe(overlaps: DataFrame, run: Reconciliation) -> DataFrame:
-    """Add ``fold`` and the features to pairs with their ``shared_items``. Unknown counts as no agreement."""
-    orders = run.headers.withColumnsRenamed(
-        {"store_id": "order_store", "city": "order_city", "item_count": "order_items"}
-    )
-    baskets = run.baskets.withColumnRenamed("item_count", "basket_items")
-    features = (F.coalesce(value.cast("double"), F.lit(0.0)).alias(name) for name, value in _features().items())
-    fold = F.pmod("order_id", F.lit(FOLDS)).cast("int").alias("fold")
-    return overlaps.join(baskets, "txn_id").join(orders, "order_id").select(*overlaps.columns, fold, *features)
+class PairFeatures:
+    """Describes pairs of a run's orders and any transactions. What is unknown counts as no agreement."""
 
+    def __init__(self, run: Reconciliation) -> None:
+        self._run = run
+        order_names = {"store_id": "order_store", "city": "order_city", "item_count": "order_items"}
+        self._orders, self._baskets = materialize_all(
+            run.headers.withColumnsRenamed(order_names), run.baskets.withColumnRenamed("item_count", "basket_items")
+        )
 
-def describe_pairs(pairs: DataFrame, run: Reconciliation) -> DataFrame:
-    """Add the features to distinct pairs of any order and transaction. Pairs with an unknown id are left out."""
-    shared = (
-        pairs.join(order_codes(run.cleaned_lines), "order_id")
-        .join(basket_codes(run.goods), ["txn_id", "upc"])
-        .groupBy("order_id", "txn_id")
-        .agg(F.count("*").alias("shared_items"))
-    )
-    return _describe(pairs.join(shared, ["order_id", "txn_id"], "left").fillna(0, "shared_items"), run)
+    def of_overlaps(self, overlaps: DataFrame) -> DataFrame:
+        """Add ``fold`` and the features to pairs whose ``shared_items`` are counted already."""
+        features = (F.coalesce(value.cast("double"), F.lit(0.0)).alias(name) for name, value in _features().items())
+        fold = F.pmod("order_id", F.lit(FOLDS)).cast("int").alias("fold")
+        detailed = overlaps.join(self._baskets, "txn_id").join(self._orders, "order_id")
+        return detailed.select(*overlaps.columns, fold, *features)
+
+    def of_pairs(self, pairs: DataFrame) -> DataFrame:
+        """Add ``fold`` and the features to distinct pairs. Those with an unknown id are left out."""
+        shared = (
+            pairs.join(order_codes(self._run.cleaned_lines), "order_id")
+            .join(basket_codes(keep_matching(self._run.goods, pairs, "txn_id")), ["txn_id", "upc"])
+            .groupBy("order_id", "txn_id")
+            .agg(F.count("*").alias("shared_items"))
+        )
+        return self.of_overlaps(pairs.join(shared, ["order_id", "txn_id"], "left").fillna(0, "shared_items"))
 
 
 def train(examples: DataFrame) -> FoldModels:
@@ -74,7 +80,7 @@ def match_probability(described: DataFrame, models: FoldModels) -> DataFrame:
 
 def match_probability_model(run: Reconciliation, verdicts: DataFrame, model_path: str) -> DataFrame:
     """Train on the verdicts, save the models, and give each judged pair its held-out probability."""
-    examples = materialize(describe_pairs(verdicts, run))
+    examples = materialize(PairFeatures(run).of_pairs(verdicts))
     models = train(examples)
     models.save(examples.sparkSession, model_path)
     return match_probability(examples, models).select("order_id", "txn_id", "fold", "verdict", "probability")
@@ -90,8 +96,9 @@ def learned_best_match(run: Reconciliation, verdicts: DataFrame) -> DataFrame:
         .groupBy("order_id", "txn_id")
         .agg(F.count("*").alias("shared_items"))
     )
-    models = train(materialize(describe_pairs(verdicts, run)))
-    scored = _describe(overlaps, run).withColumn("score", models.log_odds())
+    features = PairFeatures(run)
+    models = train(materialize(features.of_pairs(verdicts)))
+    scored = features.of_overlaps(overlaps).withColumn("score", models.log_odds())
     return scored.groupBy("order_id").agg(
         F.min_by("txn_id", F.struct(-F.col("score"), "txn_id")).alias("txn_id"),
         F.max("score").alias("score"),

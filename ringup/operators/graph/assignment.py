@@ -18,7 +18,7 @@ from ringup.operators.graph.components import order_clusters
 from ringup.operators.joins import with_group_totals
 from ringup.operators.unions import stack
 from ringup.session import CLUSTER_PAIRS, TASK_PAIRS
-from ringup.storage.scratch import materialize
+from ringup.storage.scratch import materialize, scratch_path, scratch_step
 
 PAIR = ("order_id", "txn_id", "weight")
 
@@ -54,7 +54,9 @@ def _solve_with_joins(pairs: DataFrame) -> DataFrame:
     market = pairs.groupBy("order_id").agg(F.max("weight").alias("profit"))
     market = materialize(market.withColumns({"txn_id": nothing, "weight": nothing}))
     while not (seekers := market.where("txn_id IS NULL AND profit > 0")).isEmpty():
-        market = materialize(_search(pairs, market, seekers.select("order_id")))
+        lasting = scratch_path(pairs.sparkSession, "market")
+        with scratch_step(pairs.sparkSession):
+            market = materialize(_search(pairs, market, seekers.select("order_id")), lasting)
     return market.where(F.isnotnull("txn_id")).select(*PAIR)
 
 

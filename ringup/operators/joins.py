@@ -31,6 +31,15 @@ def with_group_totals(df: DataFrame, by: Sequence[str], *totals: Column) -> Data
     return join_null_safe(df, df.groupBy(*by).agg(*totals), by)
 
 
+def keep_matching(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Keep the rows whose key occurs in another table.
+
+    The distinct keys are written first. If they are few, the planner then knows it and leaves ``df``
+    unshuffled; if not, adaptive execution can split a hot key, which it cannot next to an aggregation.
+    """
+    return df.join(materialize(other.select(key).dropna().distinct()), key, "left_semi")
+
+
 def add_to_totals(totals: DataFrame, changes: DataFrame, by: Sequence[str]) -> DataFrame:
     """Return the new totals of the keys in ``changes``, by summing every other column of both tables."""
     both = join_null_safe(totals, changes.select(*by), by, "left_semi").unionByName(changes)

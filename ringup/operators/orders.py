@@ -1,6 +1,8 @@
 """The marketplace's side: from export lines to cleaned lines, the order book and order headers."""
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,7 +12,6 @@ from ringup import schemas
 from ringup.functions.aggregates import of_first_line, strict_sum
 from ringup.functions.codes import till_code
 from ringup.functions.dates import leading_date
-from ringup.functions.text import any_of
 from ringup.operators.joins import with_group_totals
 from ringup.operators.runs import per_run
 from ringup.rules import DEFAULT_RULES, MatchRules
@@ -55,7 +56,7 @@ def drop_reasons(rules: MatchRules = DEFAULT_RULES) -> dict[str, Column]:
 
 def filter_order_lines(lines: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
     """Keep the lines that stand for goods picked in a store: no redeliveries, fees or items not found."""
-    return lines.where(~any_of(drop_reasons(rules).values()))
+    return lines.where(~reduce(or_, drop_reasons(rules).values()))
 
 
 def parse_dates(df: DataFrame, column: str) -> DataFrame:

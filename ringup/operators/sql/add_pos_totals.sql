@@ -1,6 +1,6 @@
 -- uses: flag_tender, sold_goods
 SELECT
-    upc, * EXCLUDE (upc),
+    *,
     count(*) OVER item AS pos_line_count,
     (sum(qty) OVER item)::DECIMAL(28, 4) AS pos_qty,
     (sum(net_sales) OVER item)::DECIMAL(28, 2) AS pos_sales

@@ -1,5 +1,7 @@
 """The retailer's side: from till lines to merchandise, till items and baskets."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from ringup.rules import DEFAULT_RULES, MatchRules
 from ringup.schemas import TOTAL_MONEY, TOTAL_QTY, conform
 from ringup.storage.scratch import materialize
 
+MAX_LISTED_CODES = 1000
 POS_TOTALS = ("pos_line_count", "pos_qty", "pos_sales")
 PREPARED_COLUMNS = (
     "line_id",
@@ -54,12 +57,16 @@ def check_till_tables(
     )
 
 
+def _none_of(column: str, values: Sequence[str]) -> Column:
+    return F.isnull(column) | ~F.col(column).isin(*values)
+
+
 def line_tests(rules: MatchRules = DEFAULT_RULES) -> dict[str, Column]:
     """Name each test that a merchandise line passes by its own columns. All can be pushed into a scan."""
     return {
         "qty": F.col("qty") > 0,
-        "promo": F.isnull("product_type") | ~F.col("product_type").isin(*rules.excluded_product_types),
-        "code": F.isnull("upc") | ~F.col("upc").isin(*rules.excluded_codes),
+        "promo": _none_of("product_type", rules.excluded_product_types),
+        "code": _none_of("upc", rules.excluded_codes),
         "sales": F.col("net_sales") > 0,
     }
 
@@ -90,12 +97,20 @@ def charge_codes(products: DataFrame, rules: MatchRules = DEFAULT_RULES) -> Data
     text = F.lower("description")
     starts = [text.startswith(start.lower()) for start in rules.excluded_description_starts]
     phrases = [text.contains(phrase.lower()) for phrase in rules.excluded_description_phrases]
-    return products.where(any_of(starts + phrases)).select("upc")
+    return products.where(F.isnotnull("upc") & any_of(starts + phrases)).select("upc")
 
 
 def exclude_descriptions(pos: DataFrame, products: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
-    """Drop deposits, fees and bags. Each description is read once per product, not once per line."""
-    return pos.join(charge_codes(products, rules), "upc", "left_anti")
+    """Drop deposits, fees and bags. Each description is read once per product, not once per line.
+
+    Such codes are few, but the planner only sees a large product table and would shuffle all lines by
+    code to join it. A short list is therefore fetched and applied as a filter.
+    """
+    charges = charge_codes(products, rules)
+    listed = [code for (code,) in charges.head(MAX_LISTED_CODES + 1)]
+    if len(listed) > MAX_LISTED_CODES:
+        return pos.join(materialize(charges), "upc", "left_anti").select(pos.columns)
+    return pos.where(_none_of("upc", listed))
 
 
 def flag_tender(pos: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:

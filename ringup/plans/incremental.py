@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringup.operators import orders, till
+from ringup.operators.joins import keep_matching
 from ringup.plans.passes import Passes
 from ringup.rules import DEFAULT_RULES, MatchRules
 from ringup.schemas import MATCHES
@@ -38,14 +39,13 @@ def rematch(
         changed_orders: The ``order_id`` of each order with new lines.
         changed_txns: The ``txn_id`` of each transaction with lines that are new in ``searched``.
     """
-    changed_cities = searched.join(changed_txns, "txn_id", "left_semi").select("city").distinct()
-    neighbours = cleaned.join(changed_cities, "city", "left_semi").select("order_id")
+    changed_cities = keep_matching(searched, changed_txns, "txn_id").select("city")
+    neighbours = keep_matching(cleaned, changed_cities, "city").select("order_id")
     order_ids = materialize(neighbours.union(changed_orders.select("order_id")).dropna().distinct())
 
     affected = cleaned.join(order_ids, "order_id", "left_semi")
     book = orders.OrderBook(*materialize_all(orders.order_items(affected), orders.order_parts(affected)))
-    nearby_txns = till.restrict_to_order_cities(searched, book.parts).select("txn_id").distinct()
-    nearby = searched.join(nearby_txns, "txn_id", "left_semi")
+    nearby = keep_matching(searched, keep_matching(searched, book.parts, "city"), "txn_id")
     till_items = materialize(till.till_items(till.fold_scans(nearby), rules))
     return Rematch(order_ids, Passes(book, till_items, rules).final)
 

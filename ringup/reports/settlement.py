@@ -139,7 +139,11 @@ def sales_gap_outliers(outcomes: DataFrame, baskets: DataFrame, deviations: floa
             ["store_id"],
             (F.sum("sales_gap").cast("double") / F.count("*")).alias("mean_gap"),
             F.stddev_samp("sales_gap").alias("gap_deviation"),
+            # Floating-point error can give equal gaps a deviation just above zero.
+            (F.min("sales_gap") < F.max("sales_gap")).alias("gaps_differ"),
         )
+        .where("gaps_differ")
+        .drop("gaps_differ")
         .withColumn("z_score", F.try_divide(F.col("sales_gap") - F.col("mean_gap"), "gap_deviation"))
         .where(F.abs("z_score") > deviations)
     )

@@ -85,12 +85,17 @@ class SchemaError(ValueError):
         super().__init__(f"{table} lacks the column(s) {', '.join(self.missing)}")
 
 
-def conform(df: DataFrame, schema: Schema, table: str) -> DataFrame:
-    """Return exactly the declared columns, in order and typed, or raise naming those that are missing."""
+def require_columns(df: DataFrame, schema: Schema, table: str) -> None:
+    """Raise naming the declared columns that a table lacks, if any."""
     present = {name.lower() for name in df.columns}
     missing = [name for name in schema if name not in present]
     if missing:
         raise SchemaError(table, missing)
+
+
+def conform(df: DataFrame, schema: Schema, table: str) -> DataFrame:
+    """Return exactly the declared columns, in order and typed, or raise naming those that are missing."""
+    require_columns(df, schema, table)
     if df.dtypes == list(schema.items()):
         return df
     return df.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in schema.items()))

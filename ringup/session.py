@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass
 from typing import TypeVar
 
@@ -60,6 +61,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def side_by_side(spark: SparkSession, action: Callable[[Input], Output], inputs: Sequence[Input]) -> list[Output]:
     """Run a Spark action for a few inputs at once, so that each uses the cores that the others leave idle."""
     with ThreadPoolExecutor(len(inputs)) as pool:
-        # Each thread needs its own copy of the caller's job group and scheduler pool.
-        running = [pool.submit(inheritable_thread_target(spark)(action), value) for value in inputs]
+        # Each thread needs its own copy of the caller's context, job group and scheduler pool.
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), each) for each in inputs]
     return [job.result() for job in running]

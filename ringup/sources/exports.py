@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ringup.functions import csv_text
 from ringup.schemas import ORDER_EXPORTS, ORDER_FIELDS, Schema, conform
 from ringup.sources.order_table import CSV_SUFFIX, DEFAULT_MARKETPLACE, NOT_IN_HEADER_KEY, csv_field, header_keys
-from ringup.storage.scratch import scratch_path
+from ringup.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -53,7 +53,7 @@ def _header_key(field: Column) -> Column:
 
 
 def _classify(exports: DataFrame, marketplace: str) -> DataFrame:
-    """Add each file's ``header`` keys, the required keys that are ``missing``, and its ``status``."""
+    """Add each file's ``header`` keys, its ``status``, and the ``missing_columns`` that explain it."""
     header = F.transform(csv_text.fields(csv_text.first_record(F.col("body"))), _header_key)
     status = (
         F.when(~F.lower("file_name").endswith(CSV_SUFFIX), "not_csv")
@@ -66,20 +66,15 @@ def _classify(exports: DataFrame, marketplace: str) -> DataFrame:
         .withColumn("header", header)
         .withColumn("missing", F.array_except(F.lit(list(header_keys(marketplace).values())), "header"))
         .withColumn("status", status)
+        .withColumn("missing_columns", F.when(F.col("status") == "missing_columns", F.array_join("missing", ",")))
     )
 
 
 def check_order_exports(exports: DataFrame, marketplace: str = DEFAULT_MARKETPLACE) -> DataFrame:
     """Say of each file whether it is 'accepted', or 'not_csv', 'empty' or has 'missing_columns'."""
-    status = F.col("status")
-    record_count = F.array_size(csv_text.records(F.col("body"))).cast("bigint") - 1
-    return _classify(exports, marketplace).select(
-        "export_id",
-        "file_name",
-        "status",
-        F.when(status == "missing_columns", F.array_join("missing", ",")).alias("missing_columns"),
-        F.when(status == ACCEPTED, record_count).alias("record_count"),
-    )
+    records = F.array_size(csv_text.records(F.col("body"))).cast("bigint") - 1
+    counted = _classify(exports, marketplace).withColumn("record_count", F.when(F.col("status") == ACCEPTED, records))
+    return counted.select(*CHECKED_EXPORTS)
 
 
 def refused_exports(checked: DataFrame) -> DataFrame:
@@ -87,13 +82,17 @@ def refused_exports(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("status") != ACCEPTED).drop("record_count")
 
 
+def set_aside_refused(exports: DataFrame, path: str, marketplace: str = DEFAULT_MARKETPLACE) -> DataFrame:
+    """Write the files that cannot be loaded to a new folder, whole and with the reason, and return them."""
+    refused = _classify(exports, marketplace).where(F.col("status") != ACCEPTED)
+    return materialize(refused.select(*ORDER_EXPORTS, "status", "missing_columns"), path)
+
+
 def log_refused(refused: DataFrame) -> None:
-    """Write the refused files to scratch space, and log where they are and how many each reason has."""
-    path = scratch_path(refused.sparkSession, "refused-exports")
-    refused.write.parquet(path)
-    written = refused.sparkSession.read.schema(refused.schema).parquet(path)
-    for status, files, example in written.groupBy("status").agg(F.count("*"), F.min("file_name")).collect():
-        logger.warning("refused %d file(s) as %s, such as %s; all are listed in %s", files, status, example, path)
+    """Log a warning with the name and the reason for each refused file, fetching one partition at a time."""
+    reason = F.concat_ws(" ", "status", "missing_columns")
+    for name, why in refused.select("file_name", reason).hint("rebalance").toLocalIterator():
+        logger.warning("refused %s: %s", name, why)
 
 
 def read_order_csv(exports: DataFrame, marketplace: str = DEFAULT_MARKETPLACE) -> DataFrame:

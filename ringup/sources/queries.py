@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ringup.sources import exports
 from ringup.sources.tables import DataFolder
+from ringup.storage.scratch import scratch_path
 
 
 def read_pos_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,8 +18,10 @@ def read_stores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_order_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which export files can be loaded, and why the others cannot."""
-    return exports.check_order_exports(DataFolder(spark, data_dir).order_exports)
+    """Which export files can be loaded, and why the others cannot. Those are set aside in scratch space."""
+    files = DataFolder(spark, data_dir).order_exports
+    exports.set_aside_refused(files, scratch_path(spark, "refused-exports"))
+    return exports.check_order_exports(files)
 
 
 def read_order_csv(spark: SparkSession, data_dir: str) -> DataFrame:

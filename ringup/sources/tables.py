@@ -3,6 +3,7 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ringup import schemas
 from ringup.schemas import conform
@@ -10,26 +11,33 @@ from ringup.schemas import conform
 CATALOG_PREFIX = "table:"
 
 
-def read_table(spark: SparkSession, source: str, file_format: str = "parquet") -> DataFrame:
-    """Open the files at a path, or the catalog table named as ``table:database.name``."""
+def read_table(spark: SparkSession, source: str, file_format: str = "parquet", **columns: str) -> DataFrame:
+    """Open the files at a path, or the catalog table named as ``table:database.name``.
+
+    Args:
+        columns: SQL for declared columns that the source names or stores differently, such as
+            ``txn_id="receipt_no"`` or ``line_id="monotonically_increasing_id()"``.
+    """
     if source.startswith(CATALOG_PREFIX):
-        return spark.table(source.removeprefix(CATALOG_PREFIX))
-    return spark.read.load(source, format=file_format, header=True)
+        table = spark.table(source.removeprefix(CATALOG_PREFIX))
+    else:
+        table = spark.read.load(source, format=file_format, header=True)
+    return table.withColumns({name: F.expr(sql) for name, sql in columns.items()}) if columns else table
 
 
-def read_pos_lines(spark: SparkSession, source: str, file_format: str = "parquet") -> DataFrame:
+def read_pos_lines(spark: SparkSession, source: str, file_format: str = "parquet", **columns: str) -> DataFrame:
     """Open the till history. Divide it by ``pos_date``, and a run reads only the days that it searches."""
-    return conform(read_table(spark, source, file_format), schemas.POS_LINES, "pos_lines")
+    return conform(read_table(spark, source, file_format, **columns), schemas.POS_LINES, "pos_lines")
 
 
-def read_stores(spark: SparkSession, source: str, file_format: str = "parquet") -> DataFrame:
+def read_stores(spark: SparkSession, source: str, file_format: str = "parquet", **columns: str) -> DataFrame:
     """Open the store table, which has one row per store."""
-    return conform(read_table(spark, source, file_format), schemas.STORES, "stores")
+    return conform(read_table(spark, source, file_format, **columns), schemas.STORES, "stores")
 
 
-def read_products(spark: SparkSession, source: str, file_format: str = "parquet") -> DataFrame:
+def read_products(spark: SparkSession, source: str, file_format: str = "parquet", **columns: str) -> DataFrame:
     """Open the product table, which has one row per till code."""
-    return conform(read_table(spark, source, file_format), schemas.PRODUCTS, "products")
+    return conform(read_table(spark, source, file_format, **columns), schemas.PRODUCTS, "products")
 
 
 class DataFolder:

@@ -1,5 +1,10 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Spark reaches."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from py4j.java_gateway import JavaObject
 from pyspark import SparkContext
 
 
@@ -22,11 +27,22 @@ class Folder:
         """Create an empty file, failing if it exists. Having no content, it appears whole or not at all."""
         self._files.create(self._to_path(self._folder, name), False).close()
 
-    def add_temporary_folder(self, name: str) -> str:
-        """Create a new subfolder that is removed when the application ends, and return its path."""
-        child = self._to_path(self._folder, name)
-        if self._files.exists(child):
-            raise FileExistsError(child.toString())
-        self._files.mkdirs(child)
+    def add_folder_until_exit(self, prefix: str) -> str:
+        """Create a subfolder with a new name that is removed when the application ends, and return its path."""
+        child = self._add_unique_folder(prefix)
         self._files.deleteOnExit(child)
         return child.toString()
+
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator[str]:
+        """Create a subfolder with a new name, and remove it again at the end of the block."""
+        child = self._add_unique_folder(prefix)
+        try:
+            yield child.toString()
+        finally:
+            self._files.delete(child, True)
+
+    def _add_unique_folder(self, prefix: str) -> JavaObject:
+        child = self._to_path(self._folder, f"{prefix}-{uuid4().hex}")
+        self._files.mkdirs(child)
+        return child

@@ -1,6 +1,9 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -12,6 +15,8 @@ from ringup.storage.folders import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
 
 @cache
 def _application_folder(context: SparkContext, shared: str | None) -> str:
@@ -19,23 +24,38 @@ def _application_folder(context: SparkContext, shared: str | None) -> str:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
         shared = f"file://{tempfile.gettempdir()}"
-    return Folder(context, shared).add_temporary_folder(f"ringup-{uuid4().hex}")
+    return Folder(context, shared).add_folder_until_exit("ringup")
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+def _current_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    return f"{_application_folder(context, shared)}/{purpose}-{uuid4().hex}"
+    return _step_folder.get() or _application_folder(context, shared)
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """Name a new folder under ``spark.checkpoint.dir``. It lasts until its step or the application ends."""
+    return f"{_current_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_step(spark: SparkSession) -> Iterator[None]:
+    """Release at the end of the block the scratch tables made inside it. Store its results before then."""
+    with Folder(spark.sparkContext, _current_folder(spark)).temporary_folder("step") as folder:
+        outer = _step_folder.set(folder)
+        try:
+            yield
+        finally:
+            _step_folder.reset(outer)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a table once and continue from its files.
+def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute a table once, into a new folder in scratch space or at ``path``, and continue from its files.
 
     This cuts the lineage and survives the loss of any executor. Unlike a checkpoint, Parquet
     lets each later step read only its own columns, and tells the planner the table's true size.
     """
-    path = scratch_path(df.sparkSession, "stage")
+    path = path or scratch_path(df.sparkSession, "stage")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ringup.schemas import Schema, conform, ddl
 from ringup.sources.deliveries import DEFAULT_DELIVERIES, deliveries
 from ringup.sources.exports import files_as_exports
-from ringup.storage.scratch import scratch_path
+from ringup.storage.scratch import scratch_path, scratch_step
 
 STATE_STORE = "spark.sql.streaming.stateStore"
 # State without a watermark outgrows the heap, so it belongs on disk.
@@ -89,11 +89,15 @@ class StreamJob(ABC):
         writer = (
             stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.path}/checkpoint")
-            .foreachBatch(self.write_batch)
+            .foreachBatch(self._run_batch)
         )
         with _default_settings(self.spark, STATE_ON_DISK):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
+    def _run_batch(self, batch: DataFrame, version: int) -> None:
+        with scratch_step(self.spark):
+            self.write_batch(batch, version)
+
 
 def replay(job: StreamJob, *tables: tuple[DataFrame, str], batches: int = DEFAULT_DELIVERIES) -> DataFrame:
     """Feed stored tables to a job in the order in which their rows arrived, and return its result.
@@ -102,10 +106,15 @@ def replay(job: StreamJob, *tables: tuple[DataFrame, str], batches: int = DEFAUL
         tables: For each of the job's feeds, a table and the column that tells when a row arrived.
         batches: The number of deliveries. The job is resumed from its checkpoint for each.
     """
-    folders = [scratch_path(job.spark, name) for name in job.feeds]
-    for parts in zip(*(deliveries(table, arrival, batches) for table, arrival in tables), strict=True):
-        for part, folder in zip(parts, folders, strict=True):
-            part.write.mode("append").parquet(folder)
-        schemas = zip(folders, job.feeds.values(), strict=True)
-        job.start(*(read_feed(job.spark, folder, schema) for folder, schema in schemas)).awaitTermination()
+    spark = job.spark
+    folders = [scratch_path(spark, name) for name in job.feeds]
+    # Spark cannot merge the partitions of a stream's state later, so their number follows the tables.
+    partitions = max(spark.sparkContext.defaultParallelism, *(table.rdd.getNumPartitions() for table, _ in tables))
+    with _default_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        for parts in zip(*(deliveries(table, arrival, batches) for table, arrival in tables), strict=True):
+            streams = []
+            for part, folder, schema in zip(parts, folders, job.feeds.values(), strict=True):
+                part.write.mode("append").parquet(folder)
+                streams.append(read_feed(spark, folder, schema))
+            job.start(*streams).awaitTermination()
     return job.result()

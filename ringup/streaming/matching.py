@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ringup import schemas
 from ringup.functions.dates import days_near_delivery
 from ringup.operators import orders, till
-from ringup.operators.joins import join_near_delivery
+from ringup.operators.joins import join_near_delivery, keep_matching
 from ringup.operators.overlap import line_pairs
 from ringup.operators.scope import Bound, explicit_window, order_cities
 from ringup.plans.incremental import Rematch, compare_rows, rematch
@@ -190,8 +190,8 @@ class LiveMatches(PairingJob):
     def _rematch(self, ordered: Arrivals, rung: Arrivals) -> Rematch:
         # A city's first order brings its stored till lines into the search, as if they had just arrived.
         new_cities = order_cities(ordered.new).join(order_cities(ordered.earlier), "city", "left_anti")
-        entering = rung.new.unionByName(rung.earlier.join(new_cities, "city", "left_semi"))
-        searched = till.restrict_to_order_cities(rung.all, ordered.all)
+        entering = rung.new.unionByName(keep_matching(rung.earlier, new_cities, "city"))
+        searched = keep_matching(rung.all, ordered.all, "city")
         return rematch(ordered.all, searched, ordered.new, entering, self._rules)
 
     def _update(self, version: int, ordered: Arrivals, rung: Arrivals) -> None:

@@ -95,20 +95,10 @@ class _Builder:
                 verdict = self.random.choice([True, True, False, None])
                 self.reviews.append((len(self.reviews), order_id, txn_id, verdict, moment(self.random.randint(0, 1))))
 
-    def chain_of_unlisted_codes(self, first_order_id: int) -> None:
-        """Add orders in which each unlisted code can be learned only after the one before it."""
-        for link in range(4):
-            codes = [f"U{step}" for step in range(max(link - 1, 0), link + 1)]
-            own = [f"7{link}1", f"7{link}2"]
-            order_id = first_order_id + link
-            self.orders += [ordered(order_id, code, store_id=3, revenue=9.01) for code in own + codes]
-            self.till += [rung(-order_id, code.replace("U", "8"), store_id=3) for code in own + codes]
-
-    def number_and_spoil(self, lines: list[dict]) -> list[dict]:
+    def spoil(self, lines: list[dict]) -> list[dict]:
         return [
             {column: None if column != "posted_at" and self.chance(0.012) else value for column, value in line.items()}
-            | {"line_id": line_id}
-            for line_id, line in enumerate(lines)
+            for line in lines
         ]
 
     def files(self, lines: list[dict]) -> list[dict]:
@@ -119,15 +109,30 @@ class _Builder:
         return [*files, export(len(files), by_store[0], hour=9, name="orders.txt")]
 
 
+def _rare_cases(first_id: int) -> tuple[list[dict], list[dict]]:
+    """Lines that chance would hardly make: an outlier, and codes that can only be learned one after another."""
+    order_lines, pos_lines = [ordered(first_id, "700", revenue=900)], [rung(-first_id, "700")]
+    for link in range(1, 5):
+        codes = [f"7{link}1", f"7{link}2", *(f"U{step}" for step in (link - 1, link) if step)]
+        order_lines += [ordered(first_id + link, code, store_id=3, revenue=9.01) for code in codes]
+        pos_lines += [rung(-first_id - link, code.replace("U", "8"), store_id=3) for code in codes]
+    return order_lines, pos_lines
+
+
+def _numbered(lines: list[dict]) -> list[dict]:
+    return [line | {"line_id": line_id} for line_id, line in enumerate(lines)]
+
+
 def messy_chain(seed: int, orders: int = 150) -> Chain:
     build = _Builder(seed)
     for order_id in range(orders):
         build.order(order_id % 3 if build.chance(0.03) else order_id)
         store, offset = build.random.choice([*ORDER_STORES, 6]), build.random.randint(-4, 10)
         build.ring(build.basket(), store, offset, build.random.choice([OTHER_CARD, OTHER_CARD, "5553xxxx0003"]))
-    build.chain_of_unlisted_codes(first_order_id=orders)
 
-    order_lines, pos_lines = build.number_and_spoil(build.orders), build.number_and_spoil(build.till)
+    rare_orders, rare_till = _rare_cases(first_id=orders)
+    order_lines = _numbered(build.spoil(build.orders) + rare_orders)
+    pos_lines = _numbered(build.spoil(build.till) + rare_till)
     pos_lines += build.random.sample(pos_lines, len(pos_lines) // 25)
     files = build.files(order_lines)
     build.random.shuffle(order_lines)

@@ -65,7 +65,7 @@ def test_match_probabilities_are_accurate_and_can_be_had_from_the_saved_models(
     assert squared_error(scored.verdict, scored.probability) <= squared_error(scored.verdict, scored.verdict.mean()) / 2
 
     saved = FoldModels.load(spark, str(tmp_path))
-    again = pairs.match_probability(pairs.describe_pairs(sample_verdicts, sample_run), saved)
+    again = pairs.match_probability(pairs.PairFeatures(sample_run).of_pairs(sample_verdicts), saved)
     assert_rows(again.select(result.columns), result)
 
 

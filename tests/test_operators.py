@@ -8,7 +8,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from ringup.operators.joins import join_near_delivery, spread_join, with_group_totals
+from ringup.operators.joins import gather, join_near_delivery, spread_join, with_group_totals
 from ringup.operators.median import exact_median
 from ringup.operators.ranking import highest, keep_best, lowest
 from ringup.operators.similarity import similar_sets
@@ -37,6 +37,13 @@ def test_group_totals_treat_null_as_a_key(spark):
     assert_rows(with_group_totals(keys, ["key"], F.count("*")), [(0, 1), (1, 1), (None, 2), (None, 2)])
 
 
+@pytest.mark.parametrize(("key", "is_gathered"), [("id % 500", True), ("if(id % 3 = 0, 0, id)", False)])
+def test_rows_are_gathered_by_key_unless_one_key_is_hot(spark, key, is_gathered):
+    lines = spark.range(30_000).selectExpr(f"{key} AS key")
+    tasks_per_key = gather(lines, "key").select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+    assert tasks_per_key.where("count > 1").isEmpty() == is_gathered
+
+
 def test_spread_join_divides_a_crowded_key_and_loses_nothing(spark, configure):
     configure(CROWDED_KEY_ROWS, 10)
     keys = ["hot"] * 400 + ["warm"] * 11 + ["cold", None, None]

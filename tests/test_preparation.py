@@ -20,7 +20,8 @@ def prepared(spark, lines, *columns):
 
 def test_which_export_lines_are_kept(spark):
     kept = [{"qty": -1}, {"item": "bag fee"}, {"is_redelivered": "FALSE"}, {"order_id": None}]
-    dropped = [{"qty": None}, {"item": None}, {"item": "Bag Fee"}, {"is_redelivered": " false"}, {"is_redelivered": None}]
+    dropped = [{"qty": None}, {"item": None}, {"item": "Bag Fee"}]
+    dropped += [{"is_redelivered": " false"}, {"is_redelivered": None}]
     assert prepared(spark, [ordered(1, "1") | change for change in kept + dropped]) == [(1,), (2,), (3,), (4,)]
 
 
@@ -34,7 +35,9 @@ def test_one_unknown_term_blanks_only_its_own_total(spark):
     assert prepared(spark, lines, "order_qty", "order_sales") == [(1, 3, None), (2, 3, None), (3, 2, 2), (4, 2, 2)]
 
 
-def test_descriptions_of_deposits_fees_and_bags(spark):
+@pytest.mark.parametrize("max_listed", [2, 3])
+def test_descriptions_of_deposits_fees_and_bags(spark, monkeypatch, max_listed):
+    monkeypatch.setattr(till, "MAX_LISTED_CODES", max_listed)
     texts = ["crv x", "a FEE b", "a reusable bag b", "bag fee", "coffee beans", " crv", None]
     products = rows.table(spark, schemas.PRODUCTS, [(str(code), text) for code, text in enumerate(texts)])
     lines = rows.pos_lines(spark, [rung(1, code) for code in [*map(str, range(8)), None]])

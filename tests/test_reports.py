@@ -1,11 +1,12 @@
-"""The reports whose results SQL does not state in one statement."""
+"""What the SQL statements do not say about the reports and audits."""
 
 from collections import Counter, defaultdict
 
 import pytest
 
+from ringup.audits.export_lines import order_line_rejects
 from ringup.definitions import definition
-from ringup.reports import clerks, queries, status, trade, tuning
+from ringup.reports import clerks, queries, settlement, status, trade, tuning
 from ringup.schemas import MATCH_REVIEWS
 from tests.support import rows
 from tests.support.compare import assert_rows, connect, rows_of
@@ -65,6 +66,22 @@ def test_the_last_decided_review_is_the_verdict(spark):
     assert_rows(clerks.latest_verdicts(rows.table(spark, MATCH_REVIEWS, reviews)), [(1, 10, True), (2, 20, False)])
 
 
+def test_a_store_whose_gaps_are_all_equal_has_no_outlier(spark):
+    orders = spark.range(5000).selectExpr("id AS order_id", "id AS txn_id", "id % 97 AS store_id").repartition(7)
+    outcomes = orders.selectExpr("*", "'single' AS status", "CAST(5.1 + store_id * 0.01 AS decimal(28,2)) order_sales")
+    baskets = orders.selectExpr("txn_id", "CAST(5 AS decimal(28,2)) AS basket_sales")
+    assert settlement.sales_gap_outliers(outcomes, baskets).isEmpty()
+
+
+def test_dropped_lines_are_quarantined_with_all_their_columns(spark, tmp_path):
+    lines = rows.order_lines(spark, [rows.ordered(1, "a"), rows.ordered(1, None, qty=None, item="Bag Fee")])
+    noted = lines.selectExpr("*", "'ripe, please' AS note")
+    rejects = order_line_rejects(noted, rows.dimensions(spark)[0], str(tmp_path / "dropped"))
+    assert_rows(rejects, [(2, "no_qty", 1, True), (2, "bag_fee", 1, True)])
+    expected = noted.where("line_id = 2").selectExpr("*", "array('no_qty', 'bag_fee')")
+    assert_rows(spark.read.parquet(str(tmp_path / "dropped")), expected)
+
+
 def test_summaries_keep_their_rows_when_there_is_nothing_to_count(spark):
     run = rows.reconcile(spark, [], [])
     verdicts = clerks.latest_verdicts(rows.table(spark, MATCH_REVIEWS, []))

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from ringup import schemas
 from ringup.schemas import SchemaError
 from ringup.sources.deliveries import deliveries
-from ringup.sources.exports import check_order_exports, read_export_files, read_order_csv
+from ringup.sources.exports import (
+    check_order_exports,
+    log_refused,
+    read_export_files,
+    read_order_csv,
+    set_aside_refused,
+)
 from ringup.sources.order_table import header_key, load_order_table, read_order_file
 from ringup.sources.tables import DataFolder, read_products, read_stores
 from tests.support import rows
@@ -51,6 +57,15 @@ def test_each_file_gets_the_first_status_that_applies(spark):
     ]
 
 
+def test_refused_files_are_set_aside_whole_and_logged_by_name(spark, tmp_path, caplog):
+    files = [export(1, HEADER), export(2, HEADER.replace("Qty,", ""), name="short.csv"), export(3, "", name="x.csv")]
+    refused = set_aside_refused(rows.order_exports(spark, files), str(tmp_path / "refused"))
+    written = spark.read.parquet(str(tmp_path / "refused"))
+    assert rows_of(written, "export_id", "body") == [(2, files[1]["body"]), (3, "")]
+    log_refused(refused)
+    assert sorted(caplog.messages) == ["refused short.csv: missing_columns qty", "refused x.csv: empty"]
+
+
 def test_fields_are_found_by_header_and_typed(spark):
     files = rows.order_exports(spark, [export(1, UNTIDY_FILE), export(2, UNTIDY_FILE, name="refused")])
     assert_rows(read_order_csv(files), [(1, number, *record) for number, record in enumerate(UNTIDY_RECORDS, 1)])
@@ -134,8 +149,8 @@ def test_every_missing_column_is_named(spark):
 
 def test_tables_come_from_the_catalog_or_from_any_file_format(spark, tmp_path):
     stores, products = rows.dimensions(spark)
-    stores.selectExpr("division", "city AS CITY", "int(store_id) AS store_id", "1 AS extra").createTempView("shops")
-    assert_rows(read_stores(spark, "table:shops"), rows.STORES)
+    stores.selectExpr("division", "city AS CITY", "int(store_id) AS shop_no", "1 AS extra").createTempView("shops")
+    assert_rows(read_stores(spark, "table:shops", store_id="shop_no"), rows.STORES)
     products.write.csv(str(tmp_path / "products"), header=True)
     assert_rows(read_products(spark, str(tmp_path / "products"), "csv"), rows.PRODUCTS)
 

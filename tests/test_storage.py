@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from ringup.storage import versioned
-from ringup.storage.scratch import CHECKPOINT_DIR, materialize, scratch_path
+from ringup.storage.scratch import CHECKPOINT_DIR, materialize, materialize_all, scratch_path, scratch_step
 from ringup.storage.versioned import VersionedTable
 from tests.support.compare import assert_rows
 from tests.support.faults import Stop, stop_before_commit
@@ -41,6 +41,14 @@ def test_a_materialized_table_is_computed_once(spark):
     assert_rows(drawn, drawn.where("true"))
 
 
+def test_a_step_releases_its_own_scratch_tables_and_no_others(spark):
+    outside = materialize(spark.range(3))
+    with scratch_step(spark):
+        inside = [file for stage in materialize_all(spark.range(3), spark.range(4)) for file in stage.inputFiles()]
+    assert inside and not any(Path(urlparse(file).path).exists() for file in inside)
+    assert outside.count() == 3
+
+
 def test_replacing_and_clearing_keys(spark, tmp_path):
     stored = VersionedTable(spark, str(tmp_path), ENTRIES, key=["key"])
     assert_rows(stored.read(), [])
