@@ -14,7 +14,7 @@ from ringup.operators.scope import search_window
 from ringup.operators.till import check_till_tables
 from ringup.plans.batches import match_runs
 from ringup.rules import DEFAULT_RULES, MatchRules
-from ringup.schemas import MATCHES, ORDER_LINES, conform
+from ringup.schemas import MATCHES, ORDER_LINES, conform, small_table
 from ringup.storage.scratch import materialize, scratch_step
 from ringup.storage.versioned import VersionedTable
 
@@ -64,7 +64,7 @@ class DailyBackfill:
         batched = materialize(batched.where(F.isnotnull(RUN)))
 
         unfinished = batched.select(F.col(RUN).alias(DAY)).distinct().join(self._days.read(), DAY, "left_anti")
-        repeated = batched.sparkSession.range(1).select(F.explode(F.lit(list(redo)).cast("array<date>")))
+        repeated = small_table(batched.sparkSession, {DAY: "date"}, ([day] for day in redo))
         pending = materialize(unfinished.union(repeated).distinct())
 
         day_numbers = sorted(number for (number,) in pending.select(F.unix_date(DAY)).collect())

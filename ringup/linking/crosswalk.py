@@ -9,7 +9,7 @@ from ringup.operators.orders import OrderBook, order_codes
 from ringup.operators.till import basket_codes
 from ringup.plans.passes import Passes
 from ringup.plans.reconciliation import Reconciliation
-from ringup.schemas import Schema, empty_table
+from ringup.schemas import Schema, small_table
 from ringup.storage.scratch import materialize, materialize_all
 from ringup.storage.versioned import VersionedTable
 
@@ -86,7 +86,7 @@ def grow_code_crosswalk(run: Reconciliation, path: str, max_iterations: int = 3)
         return code_votes(matches, order_codes(orders.items), rung, run.products)
 
     original = run.passes.orders
-    mappings = empty_table(spark, MAPPINGS)
+    mappings = small_table(spark, MAPPINGS)
     votes = materialize(votes_of(original))
     for iteration in range(1, max_iterations + 1):
         agreed = tally(votes).where("vote_share > 0.5").join(mappings, "order_upc", "left_anti")

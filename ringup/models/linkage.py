@@ -7,7 +7,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-RESULT = "feature string, agree_count bigint, m double, u double, match_share double"
+from ringup.schemas import Schema, small_table
+
+WEIGHTS: Schema = {"feature": "string", "agree_count": "bigint", "m": "double", "u": "double", "match_share": "double"}
 # Keeps every probability away from 0 and 1, from which it could never move again.
 MARGIN = 1e-6
 
@@ -68,4 +70,4 @@ def linkage_weights(candidates: DataFrame, baskets: DataFrame, iterations: int =
         share, m, u = fit_mixture(patterns, counts, iterations)
         values = zip(agreements, (counts @ patterns).tolist(), m.tolist(), u.tolist(), strict=True)
         rows = [(*row, share) for row in values]
-    return candidates.sparkSession.createDataFrame(rows, RESULT)
+    return small_table(candidates.sparkSession, WEIGHTS, rows)

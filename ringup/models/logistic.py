@@ -10,7 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringup.schemas import Schema, ddl
+from ringup.schemas import Schema, small_table
 from ringup.session import side_by_side
 from ringup.storage.versioned import VersionedTable
 
@@ -55,7 +55,7 @@ class FoldModels:
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the models as a small table."""
         table = VersionedTable(spark, path, WEIGHTS)
-        table.rewrite(table.next_version, spark.createDataFrame(self.weights.items(), ddl(WEIGHTS)))
+        table.rewrite(table.next_version, small_table(spark, WEIGHTS, self.weights.items()))
 
     def log_odds(self) -> Column:
         """Score a row with the model of its ``fold``, as a plain column expression."""

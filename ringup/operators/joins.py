@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ringup.functions.dates import rung_near_delivery
 from ringup.rules import MatchRules
-from ringup.session import CROWDED_KEY_ROWS
+from ringup.session import CROWDED_KEY_ROWS, Limit
 from ringup.storage.scratch import materialize
 
 
@@ -46,10 +46,10 @@ def add_to_totals(totals: DataFrame, changes: DataFrame, by: Sequence[str]) -> D
     return both.groupBy(*by).agg(*(F.sum(column).alias(column) for column in totals.columns if column not in by))
 
 
-def crowded_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """Return the keys on too many rows to pair in one task, with their ``crowd`` of rows; None if none."""
+def crowded_keys(df: DataFrame, keys: Sequence[str], limit: Limit) -> DataFrame | None:
+    """Return the keys on more rows than the limit, with their ``crowd`` of rows; None if none."""
     sizes = df.groupBy(*keys).agg(F.count("*").alias("crowd"))
-    crowded = sizes.where(F.col("crowd") > CROWDED_KEY_ROWS.of(df.sparkSession)).dropna()
+    crowded = sizes.where(F.col("crowd") > limit.of(df.sparkSession)).dropna()
     return None if crowded.isEmpty() else materialize(crowded)
 
 
@@ -73,7 +73,7 @@ def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str], salt: str)
     side can produce billions of rows. The left rows of such a key are dealt into tiles by their
     ``salt`` column, and its right rows are copied to every tile. ``left`` is read twice.
     """
-    crowded = crowded_keys(left, on)
+    crowded = crowded_keys(left, on, CROWDED_KEY_ROWS)
     if crowded is None:
         return left.join(right, list(on))
 

@@ -18,7 +18,7 @@ from ringup.operators.joins import crowded_keys, spread_join
 from ringup.operators.orders import OrderBook
 from ringup.operators.runs import per_run
 from ringup.operators.till import POS_TOTALS
-from ringup.session import CROWDED_BLOCK_ROWS
+from ringup.session import BUSY_PLACE_ORDERS, CROWDED_BLOCK_ROWS
 from ringup.storage.scratch import materialize, materialize_all
 
 # Keeps floating-point error in a sum of fractions from excluding an exact tie.
@@ -105,7 +105,7 @@ class ItemOverlap:
         def directly(items: DataFrame) -> DataFrame:
             return keys.add_up(keys.terms(items.join(self._till, keys.block)))
 
-        busy = crowded_keys(self._parts, keys.place)
+        busy = crowded_keys(self._parts, keys.place, BUSY_PLACE_ORDERS)
         if busy is None:
             return _with_tender_share(directly(self._items))
         busy_sides = materialize_all(*(side.join(busy, keys.place, "left_semi") for side in (self._items, self._till)))

@@ -2,7 +2,10 @@
 
 from collections.abc import Iterable, Mapping
 
+import pyarrow
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 Schema = Mapping[str, str]
 
@@ -106,7 +109,8 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in schema.items())
 
 
-def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
-    """Return a table with the declared columns and no rows."""
-    columns = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in schema.items())
-    return spark.range(1).selectExpr(*columns).limit(0)
+def small_table(spark: SparkSession, schema: Schema, rows: Iterable[Iterable] = ()) -> DataFrame:
+    """Turn a few rows, or none, into a table that is part of the plan and needs no Python worker."""
+    struct = StructType.fromDDL(ddl(schema))
+    records = [dict(zip(schema, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pyarrow.Table.from_pylist(records, to_arrow_schema(struct)), struct)

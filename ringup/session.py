@@ -44,7 +44,9 @@ class Limit:
 
 # Rows of one join key beyond which a many-to-many join stops pairing that key in one task.
 CROWDED_KEY_ROWS = Limit("spark.ringup.crowdedKeyRows", 2000)
-# Orders for one code, in a store or city with more orders than that, beyond which it is searched with bounds.
+# Orders in one store or city beyond which a search with bounds repays its extra steps.
+BUSY_PLACE_ORDERS = Limit("spark.ringup.busyPlaceOrders", 5000)
+# Orders for one code in such a place beyond which that code is not joined in full.
 CROWDED_BLOCK_ROWS = Limit("spark.ringup.crowdedBlockRows", 50)
 # Pairs that a task of a graph operator works on in memory at a time.
 TASK_PAIRS = Limit("spark.ringup.taskPairs", 1_000_000)

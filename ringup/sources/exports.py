@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringup.functions import csv_text
-from ringup.schemas import ORDER_EXPORTS, ORDER_FIELDS, Schema, conform
+from ringup.schemas import ORDER_EXPORTS, ORDER_FIELDS, Schema, conform, small_table
 from ringup.sources.order_table import CSV_SUFFIX, DEFAULT_MARKETPLACE, NOT_IN_HEADER_KEY, csv_field, header_keys
 from ringup.storage.scratch import materialize
 
@@ -41,13 +41,18 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     # Spark lists files of zero bytes but gives them no row, and they must be reported as empty.
     # The list has URLs, which are brought to the spelling of the rows' paths.
     decoded = F.url_decode(F.replace("url", F.lit("+"), F.lit("%2B")))
-    listed = spark.createDataFrame([(url,) for url in files.inputFiles()], "url string").select(
+    listed = small_table(spark, {"url": "string"}, ([url] for url in files.inputFiles())).select(
         F.replace(decoded, F.lit(":///"), F.lit(":/")).alias("path"),
         F.timestamp_seconds(F.lit(0)).alias("modificationTime"),
     )
     return files_as_exports(files.unionByName(listed.join(files, "path", "left_anti"), allowMissingColumns=True))
 
 
+def _once(*columns: Column) -> Column:
+    """Compute named columns once per row. Spark would otherwise copy their expressions into every later filter."""
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def _header_key(field: Column) -> Column:
     return F.lower(F.regexp_replace(field, NOT_IN_HEADER_KEY, ""))
 
@@ -63,7 +68,7 @@ def _classify(exports: DataFrame, marketplace: str) -> DataFrame:
     )
     return (
         conform(exports, ORDER_EXPORTS, "order_exports")
-        .withColumn("header", header)
+        .select("*", _once(header.alias("header")))
         .withColumn("missing", F.array_except(F.lit(list(header_keys(marketplace).values())), "header"))
         .withColumn("status", status)
         .withColumn("missing_columns", F.when(F.col("status") == "missing_columns", F.array_join("missing", ",")))
@@ -118,5 +123,5 @@ def read_order_csv(exports: DataFrame, marketplace: str = DEFAULT_MARKETPLACE) -
     return split.withColumns(texts).select(
         "export_id",
         F.col("place").cast("bigint").alias("record_no"),
-        *(csv_field(column, F.col(column)).alias(column) for column in ORDER_FIELDS),
+        _once(*(csv_field(column, F.col(column)).alias(column) for column in ORDER_FIELDS)),
     )

@@ -15,7 +15,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringup.schemas import Schema, conform, ddl, empty_table
+from ringup.schemas import Schema, conform, ddl, small_table
 from ringup.storage.folders import Folder
 
 WHOLE, CHANGE = "whole", "change"
@@ -76,7 +76,7 @@ class VersionedTable:
         """Return the table's rows, now or as they were before a version."""
         commits = self._live_commits(before)
         if not commits:
-            return empty_table(self._spark, self._schema)
+            return small_table(self._spark, self._schema)
         rows = self._scan(self._live_folders(commits))
         if self._merges_on_read and len(commits) > 1:
             # Only the changes are aggregated, so the large first version is merely filtered.

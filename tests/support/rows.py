@@ -6,10 +6,7 @@ from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 
-import pyarrow
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from ringup import schemas
 from ringup.plans.reconciliation import Reconciliation
@@ -85,9 +82,7 @@ def table(spark: SparkSession, schema: schemas.Schema, rows: Iterable[dict | tup
             for cell, kind in zip(cells, schema.values(), strict=True)
         ]
 
-    struct = StructType.fromDDL(schemas.ddl(schema))
-    records = [dict(zip(schema, values(position, row), strict=True)) for position, row in enumerate(rows, 1)]
-    return spark.createDataFrame(pyarrow.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return schemas.small_table(spark, schema, (values(position, row) for position, row in enumerate(rows, 1)))
 
 
 def order_lines(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from ringup.catalog import QUERIES
 from ringup.definitions import definition
 from ringup.operators.overlap import BY_CITY, BY_STORE, ItemOverlap
-from ringup.session import CROWDED_BLOCK_ROWS, CROWDED_KEY_ROWS
+from ringup.session import BUSY_PLACE_ORDERS, CROWDED_BLOCK_ROWS, CROWDED_KEY_ROWS
 from tests.support.compare import assert_equals_sql, rows_of
 
 
 @pytest.fixture(autouse=True)
 def low_limits(configure):
     configure(CROWDED_KEY_ROWS, 20)
+    configure(BUSY_PLACE_ORDERS, 20)
     configure(CROWDED_BLOCK_ROWS, 6)
 
 

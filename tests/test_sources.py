@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ringup import schemas
+from ringup.operators.orders import filter_order_lines
 from ringup.schemas import SchemaError
 from ringup.sources.deliveries import deliveries
 from ringup.sources.exports import (
@@ -20,7 +21,7 @@ from ringup.sources.exports import (
 from ringup.sources.order_table import header_key, load_order_table, read_order_file
 from ringup.sources.tables import DataFolder, read_products, read_stores
 from tests.support import rows
-from tests.support.compare import assert_rows, rows_of
+from tests.support.compare import assert_rows, plan_of, rows_of
 from tests.support.rows import HEADER, export, ordered
 
 UNTIDY_FILE = (
@@ -71,6 +72,12 @@ def test_fields_are_found_by_header_and_typed(spark):
     assert_rows(read_order_csv(files), [(1, number, *record) for number, record in enumerate(UNTIDY_RECORDS, 1)])
 
 
+def test_later_filters_do_not_repeat_the_parsing(spark, sample_dir):
+    records = read_order_csv(DataFolder(spark, sample_dir).order_exports)
+    plain, filtered = (plan_of(table).count("regexp_extract_all") for table in (records, filter_order_lines(records)))
+    assert filtered == plain
+
+
 def test_sample_files_split_as_in_pythons_csv_module(spark, sample_dir):
     files = DataFolder(spark, sample_dir).order_exports
     accepted = files.join(check_order_exports(files).where("status = 'accepted'"), "export_id", "left_semi")
