@@ -5,9 +5,11 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ringup.catalog import QUERIES
+from ringup.jobs.publish import CSV_DIALECT
 from ringup.plans.reconciliation import match_orders
 from ringup.rules import MatchRules
 from ringup.session import build_session
@@ -78,9 +80,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
         result = options.compute(build_session(), options)
-    except ValueError as error:
+        if options.output:
+            result.write.save(options.output, format=options.format, **CSV_DIALECT)
+        else:
+            result.show(truncate=False)
+    except (ValueError, AnalysisException) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
-    if options.output:
-        result.write.save(options.output, format=options.format, header=True, escape='"')
-    else:
-        result.show(truncate=False)

@@ -29,7 +29,11 @@ def rung_near_delivery(rules: MatchRules) -> Column:
     return date_diff().between(-rules.days_before, rules.days_after)
 
 
+def delivery_window(rules: MatchRules) -> tuple[Column, Column]:
+    """Give the first and the last day searched around a row's ``delivery_date``."""
+    return F.date_sub("delivery_date", rules.days_before), F.date_add("delivery_date", rules.days_after)
+
+
 def days_near_delivery(rules: MatchRules) -> Column:
     """List the days searched around a row's ``delivery_date``, to turn a range join into an equi-join."""
-    first = F.date_sub("delivery_date", rules.days_before)
-    return F.sequence(first, F.date_add("delivery_date", rules.days_after))
+    return F.sequence(*delivery_window(rules))

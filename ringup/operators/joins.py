@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringup.functions.dates import rung_near_delivery
+from ringup.functions.dates import delivery_window, rung_near_delivery
 from ringup.rules import MatchRules
 from ringup.session import CROWDED_KEY_ROWS, Limit
 from ringup.storage.scratch import materialize
@@ -102,7 +102,7 @@ def join_near_delivery(ordered: DataFrame, rung: DataFrame, on: Sequence[str], r
     def period(day: Column) -> Column:
         return F.floor(F.unix_date(day) / (rules.days_before + 1 + rules.days_after))
 
-    first, last = F.date_sub("delivery_date", rules.days_before), F.date_add("delivery_date", rules.days_after)
+    first, last = delivery_window(rules)
     left = ordered.withColumn("period", F.explode(F.sequence(period(first), period(last))))
     right = rung.withColumn("period", period(F.col("pos_date")))
     joined = spread_join(left, right, [*on, "period"], salt="order_id")

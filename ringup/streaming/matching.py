@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringup import schemas
-from ringup.functions.dates import days_near_delivery
+from ringup.functions.dates import days_near_delivery, delivery_window
 from ringup.operators import orders, till
 from ringup.operators.joins import join_near_delivery, keep_matching
 from ringup.operators.overlap import line_pairs
-from ringup.operators.scope import Bound, explicit_window, order_cities
+from ringup.operators.scope import Bound, covering_range, explicit_window, order_cities
 from ringup.plans.incremental import Rematch, compare_rows, rematch
 from ringup.rules import DEFAULT_RULES, MatchRules
 from ringup.schemas import MATCHES, TOTAL_MONEY, Schema, conform
@@ -112,8 +112,15 @@ class StoreOverlap(PairingJob):
 
     def _update(self, version: int, ordered: Arrivals, rung: Arrivals) -> None:
         # Each pair of lines is found once: in the batch that brings the later of the two.
-        found = self._pair(ordered.new, rung.all).union(self._pair(ordered.earlier, rung.new))
-        self._shared_items.append(version, found)
+        # Of the stored lines, only those of the days that the batch can reach are read.
+        rules = self._rules
+        till_days = covering_range(ordered.new, *delivery_window(rules))
+        delivery_days = covering_range(
+            rung.new, F.date_sub("pos_date", rules.days_after), F.date_add("pos_date", rules.days_before)
+        )
+        by_new_orders = self._pair(ordered.new, till.filter_date_window(rung.all, till_days))
+        by_new_scans = self._pair(ordered.earlier.where(delivery_days.holds("delivery_date")), rung.new)
+        self._shared_items.append(version, by_new_orders.union(by_new_scans))
 
 
 class NeverRungAlerts(PairingJob):
@@ -129,6 +136,10 @@ class NeverRungAlerts(PairingJob):
     def result(self) -> DataFrame:
         return self._alerts.read()
 
+    def write_batch(self, batch: DataFrame, version: int) -> None:
+        """Store each day, and each sighting of a code in a city on a day, only once per batch."""
+        super().write_batch(batch.distinct(), version)
+
     def _till_rows(self, pos_lines: DataFrame) -> DataFrame:
         tender = till.tender_lines(till.keep_merchandise(pos_lines, self._products, self._rules))
         sightings = till.attach_pos_store(tender, self._stores).select("city", "upc", "pos_date").dropna()
@@ -140,10 +151,11 @@ class NeverRungAlerts(PairingJob):
         open_ids = waiting.read(before=version).select("order_id").union(ordered.new.select("order_id"))
         lines = ordered.all.join(open_ids, "order_id", "left_semi")
         headers = materialize(orders.order_headers(lines).dropna(subset=["city", "delivery_date"]))
+        sightings = till.filter_date_window(rung.all, covering_range(headers, *delivery_window(self._rules)))
         found = (
             headers.join(orders.order_codes(lines), "order_id")
             .withColumn("pos_date", F.explode(days_near_delivery(self._rules)))
-            .join(rung.all.distinct(), ["city", "upc", "pos_date"], "left_semi")
+            .join(sightings, ["city", "upc", "pos_date"], "left_semi")
         )
         due = headers.withColumn("due_date", F.date_add("delivery_date", self._rules.days_after))
         unrung = waiting.rewrite(version, due.join(found, "order_id", "left_anti"))

@@ -33,3 +33,11 @@ def test_a_mistake_in_the_input_is_explained_without_a_traceback(spark, messy_di
     with pytest.raises(SystemExit, match="1"):
         main(["match", *sources(messy_dir), f"--stores={messy_dir}/products.parquet"])
     assert "stores lacks the column(s) store_id, city, division" in capsys.readouterr().err
+
+
+def test_an_existing_output_folder_is_left_alone(spark, messy_dir, tmp_path, capsys):
+    (tmp_path / "keep.txt").write_text("earlier work")
+    with pytest.raises(SystemExit, match="1"):
+        main(["run", "order_cities", f"--data={messy_dir}", f"--output={tmp_path}"])
+    assert "already exists" in capsys.readouterr().err
+    assert [path.name for path in tmp_path.iterdir()] == ["keep.txt"]

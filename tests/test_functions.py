@@ -1,4 +1,4 @@
-"""Column expressions, against worked cases and Python's exact arithmetic."""
+"""Column expressions, against worked cases and Python's exact arithmetic. The broken texts are made up."""
 
 import random
 from datetime import UTC, date, datetime

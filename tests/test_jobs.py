@@ -128,6 +128,7 @@ def test_reported_changes_are_those_between_two_full_runs(spark, messy_dir):
 
 
 def test_a_published_report_reads_back_exactly(spark, messy_run, tmp_path):
+    # City names made up to trouble a CSV writer.
     awkward = F.lit([" São João ", 'a,"b"\\', "two\nlines", "", None, "#1"])
     matches = messy_run.matches.withColumn("city", awkward[F.pmod("order_id", F.lit(6)).cast("int")])
     report = MatchReport(spark, str(tmp_path))

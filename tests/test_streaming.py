@@ -42,6 +42,18 @@ def test_ingest_writes_each_line_once_despite_replays_and_a_stop(spark, tmp_path
     assert all(spark.conf.get(setting, None) is None for setting in STATE_ON_DISK)
 
 
+def test_a_running_job_takes_up_files_as_they_arrive(spark, tmp_path):
+    job, folder = PosIngest(spark, str(tmp_path)), str(tmp_path / "feed")
+    rows.pos_lines(spark, [rung(1, "a")]).write.parquet(folder)
+    query = job.start(read_feed(spark, folder, job.feeds["pos_lines"], files_per_batch=1), every="1 second")
+    try:
+        rows.pos_lines(spark, [rung(1, "a"), rung(1, "b")]).coalesce(1).write.mode("append").parquet(folder)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.history.read(), "upc") == [("a",), ("b",)]
+
+
 def test_a_late_first_line_takes_over_the_order_header(spark, tmp_path):
     job = OrderTotals(str(tmp_path), rows.dimensions(spark)[0])
     deliver(job, [ordered(1, "a", line_id=5, revenue=None), ordered(2, None, line_id=6)])
