@@ -28,14 +28,13 @@ def _relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("new_label", column)).select(df.columns)
 
 
-def order_clusters(pairs: DataFrame) -> DataFrame:
-    """Give each ``order_id`` a ``cluster_id``: the lowest order that chains of pairs connect it to.
+def connected_components(links: DataFrame) -> DataFrame:
+    """Give each ``node`` of the links from ``a`` to ``b`` its ``component``: the lowest node connected to it.
 
     Each iteration merges linked nodes and drops the links inside a merged node. The graph shrinks by
-    a constant factor each time, even if it is one long chain. ``pairs`` is read several times.
+    a constant factor each time, even if it is one long chain. ``links`` is read twice.
     """
-    to_first_order = with_group_totals(pairs, ["txn_id"], F.min("order_id").alias("b"))
-    links = to_first_order.select(F.col("order_id").alias("a"), "b")
+    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("label", F.col("node"))
     merges = []
     for iteration in count():
         links = materialize(links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
@@ -45,8 +44,17 @@ def order_clusters(pairs: DataFrame) -> DataFrame:
         links = _relabel(_relabel(links, "a", merges[-1]), "b", merges[-1])
 
     # Composed from the last and smallest table backwards, each merge is joined only once.
-    orders = pairs.select("order_id", F.col("order_id").alias("label")).distinct()
-    labels, *earlier = reversed([orders, *merges])
+    labels, *earlier = reversed([nodes, *merges])
     for table in earlier:
         labels = _relabel(table, "label", labels)
-    return with_group_totals(materialize(labels), ["label"], F.min("order_id").alias("cluster_id")).drop("label")
+    return with_group_totals(materialize(labels), ["label"], F.min("node").alias("component")).drop("label")
+
+
+def order_clusters(pairs: DataFrame) -> DataFrame:
+    """Give each ``order_id`` a ``cluster_id``: the lowest order that chains of pairs connect it to.
+
+    ``pairs`` is read several times.
+    """
+    to_first_order = with_group_totals(pairs, ["txn_id"], F.min("order_id").alias("b"))
+    links = to_first_order.select(F.col("order_id").alias("a"), "b")
+    return connected_components(links).toDF("order_id", "cluster_id")

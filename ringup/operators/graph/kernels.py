@@ -8,18 +8,22 @@ import pandas as pd
 NONE = -1
 
 
+def lowest_labels(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """Label the nodes 0, 1, ... with the lowest node that the links from ``a`` to ``b`` connect them to."""
+    label = np.arange(nodes)
+    while (label[a] != label[b]).any():
+        np.minimum.at(label, np.maximum(label[a], label[b]), np.minimum(label[a], label[b]))
+        while (label[label] != label).any():
+            label = label[label]
+    return label
+
+
 def _label_piece(links: pd.DataFrame) -> pd.DataFrame:
     ends = np.concatenate([links["a"], links["b"]])
     priorities = np.concatenate([links["a_priority"], links["b_priority"]])
     nodes = pd.Index(ends[np.argsort(priorities)]).unique()
     a, b = np.split(nodes.get_indexer(ends), 2)
-
-    label = np.arange(len(nodes))
-    while (label[a] != label[b]).any():
-        np.minimum.at(label, np.maximum(label[a], label[b]), np.minimum(label[a], label[b]))
-        while (label[label] != label).any():
-            label = label[label]
-    return pd.DataFrame({"node": nodes, "label": nodes[label]})
+    return pd.DataFrame({"node": nodes, "label": nodes[lowest_labels(a, b, len(nodes))]})
 
 
 def label_links(batches: Iterator[pd.DataFrame], piece_size: int) -> Iterator[pd.DataFrame]:

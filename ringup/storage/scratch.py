@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -49,14 +49,15 @@ def scratch_step(spark: SparkSession) -> Iterator[None]:
             _step_folder.reset(outer)
 
 
-def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
+def materialize(df: DataFrame, path: str | None = None, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute a table once, into a new folder in scratch space or at ``path``, and continue from its files.
 
     This cuts the lineage and survives the loss of any executor. Unlike a checkpoint, Parquet
     lets each later step read only its own columns, and tells the planner the table's true size.
+    ``options`` go to the Parquet writer.
     """
     path = path or scratch_path(df.sparkSession, "stage")
-    df.write.parquet(path)
+    df.write.options(**(options or {})).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
