@@ -3,10 +3,19 @@ from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
 from ringup.plans.reconciliation import Reconciliation
 from ringup.session import Limit, build_session
 from tests.support.messy import Chain, messy_chain
+from tests.support.plans import watched_writer
+
+
+@pytest.fixture(scope="session", autouse=True)
+def watch_writes() -> Iterator[None]:
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "write", property(watched_writer))
+        yield
 
 
 @pytest.fixture(scope="session")

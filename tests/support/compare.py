@@ -1,9 +1,7 @@
 """Comparing results with expected rows and with their SQL definitions."""
 
-import io
 import math
 from collections.abc import Iterable
-from contextlib import redirect_stdout
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -58,6 +56,4 @@ def assert_equals_sql(df: DataFrame, statement: str, data_dir: str) -> None:
 
 def plan_of(df: DataFrame, mode: str = "simple") -> str:
     """Return the physical plan as text."""
-    with redirect_stdout(io.StringIO()) as text:
-        df.explain(mode=mode)
-    return text.getvalue()
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), mode)
