@@ -1,111 +1,79 @@
-"""The one-to-one matching of the greatest total weight, by the Hungarian method.
-
-Each order has a profit and each transaction a price, which together are never below the weight of
-their pair. An order may hold only a tight pair, one where they equal it. A seeker is an order that
-has a profit but holds nothing. All seekers search at once along tight pairs and their holders, for
-a transaction that is free or whose holder has no profit to lose. If one is found, everyone on the way
-moves up. If not, the orders searched lower their profits and the transactions searched raise their
-prices until another pair is tight. When no seeker is left, the pairs held are a best assignment.
+"""The one-to-one matching of the greatest total weight, by column generation around the Hungarian method.
+
+Each order has a profit and each transaction a price. A matching is the best of all if the two add up to
+the weight of every pair that it holds, are zero for whoever is left out, and no other pair has a *gain*:
+a weight above its order's profit plus its transaction's price.
+
+Tasks therefore need not see all pairs, which grow with the square of a busy store. They solve a shortlist
+of a few pairs per order and transaction. Spark then prices every pair, and all orders and transactions
+with a gain add to the shortlist at once. When none is left, the matching is proved best.
 """
 
-from math import ceil
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringup.operators.graph import kernels
 from ringup.operators.graph.components import order_clusters
-from ringup.operators.joins import with_group_totals
+from ringup.operators.graph.pieces import ENDS, piece_count, without_ends_of
 from ringup.operators.unions import stack
-from ringup.session import CLUSTER_PAIRS, TASK_PAIRS
-from ringup.storage.scratch import materialize, scratch_path, scratch_step
+from ringup.storage.scratch import materialize
 
 PAIR = ("order_id", "txn_id", "weight")
+HELD = "cluster_id bigint, order_id bigint, txn_id bigint, weight bigint, profit bigint"
+# The pairs that each order and each transaction may add to the shortlist in one iteration, in each of two ways.
+NOMINATIONS = 4
+
+
+def _dominant_pairs(pairs: DataFrame) -> DataFrame:
+    """Find the pairs that weigh as much as the runners-up at both their ends together. Some best matching has them."""
+
+    def leaders(end: str) -> DataFrame:
+        heaviest_first = Window.partitionBy(end).orderBy(F.desc("weight"), "lot", *ENDS)
+        top_two = pairs.withColumn("place", F.row_number().over(heaviest_first)).where("place <= 2")
+        runner_up = F.lead("weight", default=0).over(heaviest_first)
+        return top_two.withColumn(f"{end}_rival", runner_up).where("place = 1").select(*PAIR, f"{end}_rival")
+
+    at_both_ends = leaders("order_id").join(leaders("txn_id"), list(PAIR))
+    return at_both_ends.where("weight >= order_id_rival + txn_id_rival").select(*PAIR)
+
+
+def _nominate(gainful: DataFrame, iteration: int) -> DataFrame:
+    """Pick at each end the pairs of the highest ``gain``, and as many by lot, so that not all want the same few."""
+    lot = F.xxhash64(F.lit(iteration), "lot")
+    ways = (F.expr(f"struct('{end}' AS end, {end} AS node, {flag} AS by_gain)") for end in ENDS for flag in (0, 1))
+    preference = Window.partitionBy("end", "node", "by_gain").orderBy(F.desc(F.col("by_gain") * F.col("gain")), lot)
+    placed = gainful.select("*", F.inline(F.array(*ways))).withColumn("place", F.row_number().over(preference))
+    return placed.where(F.col("place") <= NOMINATIONS).select("cluster_id", *PAIR, "lot").distinct()
+
+
+def _with_gain(pairs: DataFrame, held: DataFrame) -> DataFrame:
+    profits, prices = held.select("order_id", "profit"), held.selectExpr("txn_id", "weight - profit AS price")
+    priced = pairs.join(profits, "order_id", "left").join(prices, "txn_id", "left").fillna(0, ["profit", "price"])
+    return priced.withColumn("gain", F.expr("weight - profit - price")).where("gain > 0")
 
 
 def best_assignment(pairs: DataFrame) -> DataFrame:
     """Choose pairs of the greatest total ``weight`` in which no ``order_id`` or ``txn_id`` repeats.
 
-    Clusters are independent. Those that fit in a task are bundled and solved there, and larger ones
-    by the same method in Spark joins. The pairs must be distinct, with positive whole weights.
+    Dominant pairs are settled first, which breaks the rest into smaller clusters. A task gets the shortlists
+    of whole clusters, and a cluster drops out once it is proved. The pairs must be distinct, with positive
+    whole weights.
     """
-    spark = pairs.sparkSession
-    pairs = materialize(pairs.select(*PAIR, F.xxhash64("order_id", "txn_id").alias("lot")))
-    orders = pairs.groupBy("order_id").count().join(order_clusters(pairs), "order_id")
-    fits = (F.sum("count") <= CLUSTER_PAIRS.of(spark)).alias("fits")
-    orders = materialize(with_group_totals(orders, ["cluster_id"], fits))
-
-    bundles = max(ceil(pairs.count() / TASK_PAIRS.of(spark)), spark.sparkContext.defaultParallelism)
-    solved = (
-        pairs.join(orders.where("fits"), "order_id")
-        .select(*PAIR, "lot", F.pmod(F.xxhash64("cluster_id"), F.lit(bundles)).alias("bundle"))
-        .groupBy("bundle")
-        .applyInPandas(kernels.heaviest_assignment, "order_id bigint, txn_id bigint, weight bigint")
-    )
-    oversized = orders.where("NOT fits")
-    if oversized.isEmpty():
-        return solved
-    return solved.union(_solve_with_joins(materialize(pairs.join(oversized, "order_id", "left_semi"))))
-
-
-def _solve_with_joins(pairs: DataFrame) -> DataFrame:
-    """Keep one row per order, with its profit and the pair that it holds. Prices follow from those."""
-    nothing = F.lit(None).cast("bigint")
-    market = pairs.groupBy("order_id").agg(F.max("weight").alias("profit"))
-    market = materialize(market.withColumns({"txn_id": nothing, "weight": nothing}))
-    while not (seekers := market.where("txn_id IS NULL AND profit > 0")).isEmpty():
-        lasting = scratch_path(pairs.sparkSession, "market")
-        with scratch_step(pairs.sparkSession):
-            market = materialize(_search(pairs, market, seekers.select("order_id")), lasting)
-    return market.where(F.isnotnull("txn_id")).select(*PAIR)
-
-
-def _search(pairs: DataFrame, market: DataFrame, seekers: DataFrame) -> DataFrame:
-    """Search level by level, and return the market after the moves or the change of prices that follows."""
-    holdings = market.selectExpr(
-        "txn_id", "order_id AS holder", "profit AS holder_profit", "weight - profit AS price"
-    )
-    offers = (
-        pairs.join(market.select("order_id", "profit"), "order_id")
-        .join(holdings, "txn_id", "left")
-        .fillna(0, ["holder_profit", "price"])
-        .withColumn("slack", F.expr("profit + price - weight"))
-    )
-    tight = materialize(offers.where("slack = 0"))
-
-    frontier = seekers.select("order_id", F.col("order_id").alias("seeker"), F.array().alias("path"))
-    reached = tight.select("txn_id", "holder").limit(0)
-    while True:
-        step = F.struct("seeker", F.concat("path", F.array(F.struct(*PAIR))).alias("path"), "holder", "holder_profit")
-        level = materialize(
-            frontier.join(tight, "order_id")
-            .join(reached, "txn_id", "left_anti")
-            .groupBy("txn_id")
-            .agg(F.min_by(step, "lot").alias("step"))
-            .select("txn_id", "step.*")
-        )
-        size, ends = level.agg(F.count("*"), F.count_if(F.col("holder_profit") == 0)).first()
-        if ends:
-            return _move(market, level.where("holder_profit = 0"))
-        if not size:
-            searched = seekers.union(reached.select("holder"))
-            return _lower_profits(market, searched, offers.join(reached, "txn_id", "left_anti"))
-        reached = reached.union(level.select("txn_id", "holder"))
-        frontier = level.selectExpr("holder AS order_id", "seeker", "path")
-
-
-def _move(market: DataFrame, ends: DataFrame) -> DataFrame:
-    """Follow one path per seeker. Each transaction was reached once, so the paths do not cross."""
-    chosen = ends.groupBy("seeker").agg(F.min_by(F.struct("path", "holder"), "txn_id").alias("end"))
-    moves = stack([chosen.select(F.inline("end.path")), chosen.select(F.col("end.holder").alias("order_id"))])
-    moved = market.select("order_id", "profit").join(moves, "order_id")
-    return market.join(moves, "order_id", "left_anti").unionByName(moved)
-
-
-def _lower_profits(market: DataFrame, searched: DataFrame, unreached_offers: DataFrame) -> DataFrame:
-    """Lower the profits of the searched orders until one is zero or one more of their pairs is tight."""
-    inside = market.join(searched, "order_id", "left_semi")
-    slacks = unreached_offers.join(searched, "order_id", "left_semi").select("slack")
-    (step,) = slacks.union(inside.select("profit")).agg(F.min("slack")).first()
-    lowered = inside.withColumn("profit", F.col("profit") - step)
-    return market.join(searched, "order_id", "left_anti").unionByName(lowered)
+    pairs = materialize(pairs.select(*PAIR, F.xxhash64(*ENDS).alias("lot")))
+    settled = [materialize(_dominant_pairs(pairs))]
+    pairs = materialize(without_ends_of(pairs, settled[0]))
+    pairs = open_pairs = materialize(pairs.join(order_clusters(pairs), "order_id"))
+
+    shortlist = materialize(_nominate(pairs.withColumn("gain", F.col("weight")), 0))
+    for iteration in count(1):
+        bundle = F.pmod(F.xxhash64("cluster_id"), F.lit(piece_count(shortlist.sparkSession, shortlist.count())))
+        held = materialize(shortlist.groupBy(bundle).applyInPandas(kernels.heaviest_assignment, HELD))
+        nominated = materialize(_nominate(_with_gain(open_pairs, held), iteration))
+        if nominated.isEmpty():
+            return stack([*settled, held.select(*PAIR)])
+        unproved = materialize(nominated.select("cluster_id").distinct())
+        settled.append(held.join(unproved, "cluster_id", "left_anti").select(*PAIR))
+        open_pairs = pairs.join(unproved, "cluster_id", "left_semi")
+        shortlist = materialize(shortlist.join(unproved, "cluster_id", "left_semi").unionByName(nominated))

@@ -1,17 +1,23 @@
 """One-to-one matching in a strict order of preference."""
 
 from collections.abc import Sequence
-from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringup.operators.graph import kernels
+from ringup.operators.graph.components import order_clusters
+from ringup.operators.graph.pieces import ENDS, piece_count, without_ends_of
+from ringup.operators.joins import with_group_totals
 from ringup.operators.unions import stack
 from ringup.session import TASK_PAIRS
 from ringup.storage.scratch import materialize
 
-ENDS = ("order_id", "txn_id")
+
+def _best_at_both_ends(pairs: DataFrame) -> DataFrame:
+    best = F.min_by(F.struct("*"), "preference").alias("pair")
+    of_orders, of_txns = (pairs.groupBy(end).agg(best).select("pair.*") for end in ENDS)
+    return of_orders.join(of_txns, "preference", "left_semi")
 
 
 def _mark_in_sight(placed: DataFrame) -> DataFrame:
@@ -30,31 +36,41 @@ def _mark_in_sight(placed: DataFrame) -> DataFrame:
     return marked
 
 
+def _in_pieces(pairs: DataFrame, pieces: int, near: str) -> DataFrame:
+    """Give each pair a ``piece`` and its ``turn`` there. Only a cluster that overfills a task ``is_cut``."""
+    is_cut = (F.count("*") > TASK_PAIRS.of(pairs.sparkSession)).alias("is_cut")
+    within_cluster = F.when(F.col("is_cut"), F.struct(near, "preference"))
+    return (
+        with_group_totals(pairs, ["cluster_id"], is_cut)
+        .repartitionByRange(pieces, "cluster_id", within_cluster)
+        .sortWithinPartitions("preference")
+        .withColumns({"piece": F.spark_partition_id(), "turn": F.monotonically_increasing_id()})
+    )
+
+
 def greedy_matching(pairs: DataFrame, preference: Sequence[Column], near: str) -> DataFrame:
     """Accept each pair unless a better accepted pair has its ``order_id`` or ``txn_id``.
 
-    The result is that of going through all pairs one by one. Each task goes through one piece and
-    decides what does not depend on other pieces; the rest is divided again. The best open pair is
-    always decided, and chains of displacement within a piece cost no further iteration.
+    The result is that of going through all pairs one by one. Pairs that are the best at both their ends
+    are accepted by aggregation. The rest fall into independent clusters, which are bundled into pieces.
+    Each task goes through one piece and decides what does not depend on other pieces, which is everything
+    unless a cluster had to be cut. The best open pair is always decided, and chains of displacement
+    within a piece cost no further iteration.
 
     Args:
         preference: Values that, lowest first, put the pairs in one strict order.
-        near: A column that rival pairs tend to share. It affects only the speed.
+        near: A column that rival pairs tend to share, by which a large cluster is cut. It affects only the speed.
     """
     open_pairs = materialize(pairs.withColumn("preference", F.struct(*preference)))
-    accepted = [open_pairs.limit(0)]
+    accepted = [materialize(_best_at_both_ends(open_pairs))]
+    open_pairs = materialize(without_ends_of(open_pairs, accepted[0]))
+    open_pairs = materialize(open_pairs.join(order_clusters(open_pairs), "order_id"))
     while remaining := open_pairs.count():
-        pieces = ceil(remaining / TASK_PAIRS.of(pairs.sparkSession))
-        placed = materialize(
-            open_pairs.repartitionByRange(pieces, near, "preference")
-            .sortWithinPartitions("preference")
-            .withColumns({"piece": F.spark_partition_id(), "turn": F.monotonically_increasing_id()})
-        )
-        marked = _mark_in_sight(placed) if pieces > 1 else placed.withColumn("in_sight", F.lit(True))
+        placed = materialize(_in_pieces(open_pairs, piece_count(pairs.sparkSession, remaining), near))
+        whole = placed.where("NOT is_cut").withColumn("in_sight", F.lit(True))
+        marked = whole.unionByName(_mark_in_sight(placed.where("is_cut")))
         by_piece = marked.select("piece", "turn", *ENDS, "in_sight").groupBy("piece")
         turns = by_piece.applyInPandas(kernels.accept_in_turn, "turn bigint")
         accepted.append(materialize(placed.join(turns, "turn", "left_semi")))
-        for end in ENDS:
-            open_pairs = open_pairs.join(accepted[-1], end, "left_anti")
-        open_pairs = materialize(open_pairs)
+        open_pairs = materialize(without_ends_of(open_pairs, accepted[-1]))
     return stack(winners.select(pairs.columns) for winners in accepted)

@@ -6,6 +6,8 @@ import numpy as np
 import pandas as pd
 
 NONE = -1
+FREE, DOUBTFUL, TAKEN = range(3)
+SLAB_PAIRS = 256
 
 
 def lowest_labels(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
@@ -43,27 +45,30 @@ def accept_in_turn(pairs: pd.DataFrame) -> pd.DataFrame:
     """Go through pairs by ``turn``, and return those that are certain to get both their ends.
 
     A pair that is not ``in_sight`` of all the better pairs at its ends cannot be decided here,
-    and nor can any later pair that touches it.
+    and nor can any later pair that touches it. Pairs whose ends are taken are skipped a slab at a time.
     """
     pairs = pairs.sort_values("turn")
-    taken_orders, taken_txns, doubtful_orders, doubtful_txns = set(), set(), set(), set()
-    accepted = []
-    columns = (pairs[column].tolist() for column in ("turn", "order_id", "txn_id", "in_sight"))
-    for turn, order, txn, in_sight in zip(*columns, strict=True):
-        if order in taken_orders or txn in taken_txns:
-            continue
-        if in_sight and order not in doubtful_orders and txn not in doubtful_txns:
-            accepted.append(turn)
-            taken_orders.add(order)
-            taken_txns.add(txn)
-        else:
-            doubtful_orders.add(order)
-            doubtful_txns.add(txn)
-    return pd.DataFrame({"turn": accepted}, dtype="int64")
+    order, txn = (pd.factorize(pairs[column])[0] for column in ("order_id", "txn_id"))
+    in_sight, accepted = pairs["in_sight"].to_numpy(), np.zeros(len(pairs), dtype=bool)
+    order_state, txn_state = np.full(order.max() + 1, FREE), np.full(txn.max() + 1, FREE)
+    for slab in np.array_split(np.arange(len(pairs)), len(pairs) // SLAB_PAIRS + 1):
+        for pair in slab[np.maximum(order_state[order[slab]], txn_state[txn[slab]]) != TAKEN]:
+            state = max(order_state[order[pair]], txn_state[txn[pair]])
+            if state != TAKEN:
+                accepted[pair] = state == FREE and in_sight[pair]
+                order_state[order[pair]] = txn_state[txn[pair]] = TAKEN if accepted[pair] else DOUBTFUL
+    return pairs.loc[accepted, ["turn"]]
 
 
 class _Market:
-    """The Hungarian method on arrays. See :mod:`ringup.operators.graph.assignment` for the terms."""
+    """The Hungarian method on arrays.
+
+    An order may hold only a tight pair, one whose weight equals its profit plus the transaction's price. A
+    seeker has a profit but holds nothing. All seekers search at once along tight pairs and their holders, for
+    a transaction that is free or whose holder has no profit to lose. If one is found, everyone on the way
+    moves up. If not, the orders searched lower their profits and the transactions searched raise their prices
+    until another pair is tight.
+    """
 
     def __init__(self, order: np.ndarray, txn: np.ndarray, weight: np.ndarray) -> None:
         self.order, self.txn, self.weight = order, txn, weight
@@ -121,8 +126,9 @@ class _Market:
 
 
 def heaviest_assignment(pairs: pd.DataFrame) -> pd.DataFrame:
-    """Solve the assignment for whole clusters. Sorting by ``lot`` spreads tied orders over their options."""
+    """Return a best assignment with each order's ``profit``. Sorting by ``lot`` spreads ties over the options."""
     pairs = pairs.sort_values(["lot", "order_id", "txn_id"])
     order, txn = (pd.factorize(pairs[column])[0] for column in ("order_id", "txn_id"))
-    chosen = _Market(order, txn, pairs["weight"].to_numpy()).settle()
-    return pairs.iloc[chosen][["order_id", "txn_id", "weight"]]
+    market = _Market(order, txn, pairs["weight"].to_numpy())
+    chosen = market.settle()
+    return pairs.iloc[chosen].drop(columns="lot").assign(profit=market.profit[order[chosen]])

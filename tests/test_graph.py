@@ -12,7 +12,7 @@ from ringup.operators.graph import kernels
 from ringup.operators.graph.assignment import PAIR, best_assignment
 from ringup.operators.graph.components import order_clusters
 from ringup.operators.graph.greedy import greedy_matching
-from ringup.session import CLUSTER_PAIRS, TASK_PAIRS
+from ringup.session import TASK_PAIRS
 from tests.support.brute_force import accept_one_by_one, assert_best_assignment
 from tests.support.compare import assert_rows, rows_of
 from tests.support.rows import table
@@ -51,19 +51,22 @@ def test_greedy_matching_equals_going_through_the_pairs_in_turn(spark, configure
 def test_a_task_finds_the_heaviest_assignment(weights):
     pairs = [(*pair, weight) for pair, weight in weights.items()]
     chosen = kernels.heaviest_assignment(pd.DataFrame(pairs, columns=PAIR).assign(lot=range(len(pairs))))
-    assert_best_assignment(list(chosen.itertuples(index=False, name=None)), pairs)
+    assert_best_assignment(list(chosen[list(PAIR)].itertuples(index=False, name=None)), pairs)
 
 
-def test_assignment_of_clusters_that_fit_in_a_task(spark):
-    pairs = random_pairs(2, 400, 900, 30)
+def test_assignment_of_many_small_clusters(spark):
+    greedy_trap = [(1001, 1001, 3), (1001, 1002, 2), (1002, 1001, 2)]
+    dominant_by_a_tie = [(1011, 1011, 4), (1011, 1012, 2), (1012, 1011, 2)]
+    eviction = [(1021, 1021, 1), (1022, 1021, 3), (1023, 1021, 2)]
+    pairs = [*random_pairs(2, 400, 900, 30), *greedy_trap, *dominant_by_a_tie, *eviction]
     assert_best_assignment(rows_of(best_assignment(table(spark, WEIGHTED_PAIRS, pairs))), pairs)
 
 
-def test_assignment_of_a_cluster_too_large_for_a_task(spark, configure):
-    configure(CLUSTER_PAIRS, 2)
-    greedy_trap = [(101, 101, 3), (101, 102, 2), (102, 101, 2)]
-    eviction = [(111, 111, 1), (112, 111, 3), (113, 111, 2)]
-    pairs = [*random_pairs(3, 12, 30, 3), *greedy_trap, *eviction, (200, 200, 1)]
+def test_assignment_of_clusters_far_larger_than_their_shortlists(spark, configure):
+    configure(TASK_PAIRS, 60)
+    # Every order prefers the same transactions, so the first shortlist cannot hold a best assignment.
+    busy_store = [(1000 + a, 1000 + b, (1 + a // 8) * (1 + b // 8)) for a in range(80) for b in range(90)]
+    pairs = [*random_pairs(3, 60, 660, 9), *busy_store]
     assert_best_assignment(rows_of(best_assignment(table(spark, WEIGHTED_PAIRS, pairs))), pairs)
 
 
