@@ -72,5 +72,5 @@ def near_amount_matches(
         {"sales_gap": (F.col("order_sales") - F.col("basket_sales")).cast(TOTAL_MONEY), "date_diff": date_diff()}
     )
     nearest = keep_best(near, ORDER_AMOUNT, [lowest(F.abs("sales_gap")), lowest(F.abs("date_diff"))])
-    linked = spread_join(materialize(orders.join(nearest, ORDER_AMOUNT)), baskets, BASKET_AMOUNT, salt="order_id")
+    linked = spread_join(materialize(orders.join(nearest, ORDER_AMOUNT)), baskets, BASKET_AMOUNT)
     return linked.select("order_id", "txn_id", "store_id", "order_sales", "basket_sales", "sales_gap", "date_diff")

@@ -49,7 +49,7 @@ def _possible_splits(ordered: DataFrame, rung: DataFrame, rules: MatchRules) ->
         .select("order_id", "opener", "needed", "store_id", "pos_date", "upc")
     )
     return (
-        spread_join(materialize(lacking), rung, ["store_id", "pos_date", "upc"], salt="opener")
+        spread_join(materialize(lacking), rung, ["store_id", "pos_date", "upc"])
         .where(small_enough)
         .select(
             "order_id",

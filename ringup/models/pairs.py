@@ -92,7 +92,7 @@ def learned_best_match(run: Reconciliation, verdicts: DataFrame) -> DataFrame:
     ordered = run.passes.orders.items.select("order_id", *block).distinct()
     rung = run.passes.till.select("txn_id", *block).distinct()
     overlaps = (
-        spread_join(ordered, rung, block, salt="order_id")
+        spread_join(ordered, rung, block)
         .groupBy("order_id", "txn_id")
         .agg(F.count("*").alias("shared_items"))
     )

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from ringup.functions.dates import date_diff
 from ringup.functions.numbers import count_ratio, divide_by_count
-from ringup.operators.joins import join_null_safe, spread_join, with_group_totals
+from ringup.operators.joins import join_null_safe, with_group_totals
 from ringup.operators.orders import ORDER_PART, ORDER_TOTALS
 from ringup.operators.overlap import line_pairs
-from ringup.operators.runs import per_run
+from ringup.operators.runs import join_till, keep_in_scope, per_run
 from ringup.operators.till import POS_TOTALS
 from ringup.schemas import MATCHES
 
@@ -27,7 +27,7 @@ def attach_txn_header(candidates: DataFrame, till: DataFrame) -> DataFrame:
     """Add the date, city and totals of the transaction's first line, whether or not that line matched."""
     txn = per_run(till, "txn_id")
     first_line = F.min_by(F.struct("pos_date", "city", *POS_TOTALS), "line_id").alias("first_line")
-    return candidates.join(till.groupBy(txn).agg(first_line).select(*txn, "first_line.*"), txn)
+    return keep_in_scope(candidates.join(till.groupBy(txn).agg(first_line).select(*txn, "first_line.*"), "txn_id"))
 
 
 def add_candidate_count(candidates: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def shared_city_items(shortlist: DataFrame, items: DataFrame, tender: DataFrame)
     """
     part = per_run(items, *ORDER_PART)
     ordered = join_null_safe(shortlist.select(*part, "txn_id", "pos_date"), items, part)
-    return ordered.join(tender.drop("store_id"), per_run(tender, "txn_id", "upc", "city", "pos_date"))
+    return keep_in_scope(ordered.join(tender.drop("store_id"), ["txn_id", "upc", "city", "pos_date"]))
 
 
 def city_overlap(item_pairs: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def amount_pairs(parts: DataFrame, tender: DataFrame) -> DataFrame:
     """Pair orders with the till totals of their store that equal their revenue to the cent."""
     priced = parts.where(F.isnotnull("order_id")).drop("city", "is_first").withColumn("pos_sales", F.col("order_sales"))
     rung = tender.select(per_run(tender, "txn_id", "store_id", "city", "pos_date", *POS_TOTALS))
-    return spread_join(priced, rung, per_run(tender, "store_id", "pos_sales"), salt="order_id").distinct()
+    return join_till(priced, rung, ["store_id", "pos_sales"]).distinct()
 
 
 def _scores(pairs: Column | int, qty_abs_diff: Column) -> dict[str, Column]:

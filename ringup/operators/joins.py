@@ -1,18 +1,19 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from math import sqrt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringup.functions.dates import delivery_window, rung_near_delivery
+from ringup.operators.unions import stack_named
 from ringup.rules import MatchRules
-from ringup.session import CROWDED_KEY_ROWS, Limit
+from ringup.session import TILE_PAIRS
 from ringup.storage.scratch import materialize
 
-
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+# The most keys that a join cuts into tiles. Any other key has at most one part in this many of all pairs.
+MAX_TILED_KEYS = 100_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -46,50 +47,46 @@ def add_to_totals(totals: DataFrame, changes: DataFrame, by: Sequence[str]) -> D
     return both.groupBy(*by).agg(*(F.sum(column).alias(column) for column in totals.columns if column not in by))
 
 
-def crowded_keys(df: DataFrame, keys: Sequence[str], limit: Limit) -> DataFrame | None:
-    """Return the keys on more rows than the limit, with their ``crowd`` of rows; None if none."""
-    sizes = df.groupBy(*keys).agg(F.count("*").alias("crowd"))
-    crowded = sizes.where(F.col("crowd") > limit.of(df.sparkSession)).dropna()
-    return None if crowded.isEmpty() else materialize(crowded)
-
-
-def gather(df: DataFrame, key: str) -> DataFrame:
-    """Bring the rows of each key together once, so that later steps on that key need no shuffle.
-
-    If one key would overfill a task the table stays as it is, and each later aggregation combines
-    that key's rows before its own shuffle. Finding out costs one more pass over the key column.
-    """
-    spark = df.sparkSession
-    largest, total = df.groupBy(key).count().agg(F.max("count"), F.sum("count")).first()
-    if total and largest > max(CROWDED_KEY_ROWS.of(spark), total / _shuffle_partitions(spark)):
-        return df
-    return df.repartition(key)
-
-
-def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str], salt: str) -> DataFrame:
+def _tilings(left: DataFrame, right: DataFrame, key: Column) -> DataFrame:
+    """Say for the keys with the most pairs into how many ``left_parts`` and ``right_parts`` to cut their rows."""
+    limit = TILE_PAIRS.of(left.sparkSession)
+    sides = {"left": left.select(key.alias("tiled_key")), "right": right.select(key.alias("tiled_key"))}
+    rows = (F.expr(f"greatest(1, count_if(side = '{name}')) AS {name}_rows") for name in sides)
+    parts = (f"ceil(least({name}_rows / {sqrt(limit)}, pairs / {limit})) AS {name}_parts" for name in sides)
+    return (
+        stack_named("side", sides)
+        .groupBy("tiled_key")
+        .agg(*rows)
+        .withColumn("pairs", F.expr("double(left_rows) * right_rows"))
+        .where(F.col("pairs") > limit)
+        .orderBy(F.desc("pairs"), "tiled_key")
+        .limit(MAX_TILED_KEYS)
+        .selectExpr("tiled_key", *parts)
+    )
+
+
+def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Inner-join many rows to many, dividing the output of a crowded key between tasks.
 
-    Adaptive execution sees skew in a join's input only, but a key with a few megabytes on each
-    side can produce billions of rows. The left rows of such a key are dealt into tiles by their
-    ``salt`` column, and its right rows are copied to every tile. ``left`` is read twice.
-    """
-    crowded = crowded_keys(left, on, CROWDED_KEY_ROWS)
-    if crowded is None:
-        return left.join(right, list(on))
+    Adaptive execution sees skew in a join's input only, but a key with a few megabytes on each side can
+    produce billions of rows. The pairs of such a key are cut into a grid of tiles, sized from both sides.
+    Each row is dealt to one part of its own side and copied to every part of the other.
 
-    spark = left.sparkSession
-    tiles = F.coalesce(F.ceil(F.col("crowd") / CROWDED_KEY_ROWS.of(spark)), F.lit(1))
-    tiled_on = [*on, "tile"]
+    The key columns must have the same types on both sides, and are read twice.
+    """
+    left, right = (side.dropna(subset=list(on)) for side in (left, right))
+    key, tiled_on = F.xxhash64(*on), [*on, "left_part", "right_part"]
+    tilings = F.broadcast(_tilings(left, right, key))
     # A fixed number of partitions keeps small inputs with a large output from being coalesced.
-    partitions = _shuffle_partitions(spark)
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def tiled(side: DataFrame, tile: Column) -> DataFrame:
-        with_tile = side.join(crowded, list(on), "left").withColumn("tile", tile).drop("crowd")
-        return with_tile.repartition(partitions, *tiled_on)
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        dealt = F.pmod(F.xxhash64(*side.columns), F.coalesce(f"{own}_parts", F.lit(1))).alias(f"{own}_part")
+        copied = F.expr(f"explode(sequence(0, coalesce({other}_parts, 1) - 1)) AS {other}_part")
+        placed = side.join(tilings, key == F.col("tiled_key"), "left").select(*side.columns, dealt, copied)
+        return placed.repartition(partitions, *tiled_on)
 
-    dealt = tiled(left, F.pmod(F.xxhash64(salt), tiles))
-    copied = tiled(right, F.explode(F.sequence(F.lit(0), tiles - 1)))
-    return dealt.join(copied, tiled_on).drop("tile")
+    return tiled(left, "left", "right").join(tiled(right, "right", "left"), tiled_on).drop("left_part", "right_part")
 
 
 def join_near_delivery(ordered: DataFrame, rung: DataFrame, on: Sequence[str], rules: MatchRules) -> DataFrame:
@@ -105,5 +102,5 @@ def join_near_delivery(ordered: DataFrame, rung: DataFrame, on: Sequence[str], r
     first, last = delivery_window(rules)
     left = ordered.withColumn("period", F.explode(F.sequence(period(first), period(last))))
     right = rung.withColumn("period", period(F.col("pos_date")))
-    joined = spread_join(left, right, [*on, "period"], salt="order_id")
+    joined = spread_join(left, right, [*on, "period"])
     return joined.where(rung_near_delivery(rules)).drop("period")

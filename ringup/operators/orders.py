@@ -132,9 +132,10 @@ def order_items(cleaned: DataFrame) -> DataFrame:
 def order_parts(cleaned: DataFrame) -> DataFrame:
     """List the stores and days that each order names, with the totals of the whole order.
 
-    Nearly every order has one part. That with the order's first line is marked ``is_first``.
+    Nearly every order has one part. That with the order's first line is marked ``is_first``. Lines without
+    an ``order_id`` match nothing but still set the days and cities searched; each of their parts stands alone.
     """
-    order = Window.partitionBy(per_run(cleaned, "order_id"))
+    order = Window.partitionBy(*per_run(cleaned, "order_id"), F.when(F.isnull("order_id"), F.xxhash64(*ORDER_PART)))
     totals = {
         total: F.when(F.bool_and(F.isnotnull(total)).over(order), F.sum(total).over(order)).cast(ORDER_HEADERS[total])
         for total in ORDER_TOTALS

@@ -14,10 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ringup.operators.joins import crowded_keys, spread_join
+from ringup.operators.joins import spread_join
 from ringup.operators.orders import OrderBook
-from ringup.operators.runs import per_run
-from ringup.operators.till import POS_TOTALS
+from ringup.operators.runs import join_till, keep_in_scope, per_run, per_scope
 from ringup.session import BUSY_PLACE_ORDERS, CROWDED_BLOCK_ROWS
 from ringup.storage.scratch import materialize, materialize_all
 
@@ -46,8 +45,8 @@ def line_pairs() -> Column:
 class _Keys:
     """The key columns of one search, and the aggregation of its item pairs into candidates."""
 
-    def __init__(self, items: DataFrame, till: DataFrame, blocking: Blocking) -> None:
-        self.place = per_run(till, blocking.place)
+    def __init__(self, items: DataFrame, blocking: Blocking) -> None:
+        self.place = per_scope(items, blocking.place)
         self.block = ["upc", *self.place]
         self.txn = ["txn_id", *self.place]
         self.order = per_run(items, "order_id", blocking.place)
@@ -74,18 +73,15 @@ class ItemOverlap:
     """
 
     def __init__(self, orders: OrderBook, till: DataFrame, blocking: Blocking) -> None:
-        self._keys = keys = _Keys(orders.items, till, blocking)
+        self._keys = keys = _Keys(orders.items, blocking)
+        self._place = blocking.place
         self._parts = orders.parts
         self._items = orders.items.select(*keys.order, *blocking.order_columns, "upc", "ordered_lines")
-        self._till = till.select(*keys.txn, *blocking.till_columns, "upc", "rung_lines", "tender_flag", *POS_TOTALS)
-
-    def item_pairs(self) -> DataFrame:
-        """Join each order item with each till item of its block."""
-        return spread_join(self._items, self._till, self._keys.block, salt="order_id")
+        self._till = till.select(per_run(till, "txn_id", self._place, "pos_date", "upc", "rung_lines", "tender_flag"))
 
     def all(self) -> DataFrame:
         """Return every candidate."""
-        return _with_tender_share(self._keys.add_up(self._keys.terms(self.item_pairs())))
+        return _with_tender_share(self._all_of(self._items))
 
     def leading(self, depth: int = 1, tender_first: bool = False) -> DataFrame:
         """Return at least each order's ``depth`` largest overlaps in each place, with all their ties.
@@ -99,17 +95,19 @@ class ItemOverlap:
         floor = F.max("order_line_count") * (share - TOLERANCE)
         return self._search(lambda busy: busy.reaching(self._parts.groupBy(self._keys.order).agg(floor.alias("floor"))))
 
+    def _all_of(self, items: DataFrame) -> DataFrame:
+        return self._keys.add_up(self._keys.terms(join_till(items, self._till, ["upc", self._place])))
+
     def _search(self, in_busy_places: Callable[["_BoundedSearch"], DataFrame]) -> DataFrame:
         keys = self._keys
-
-        def directly(items: DataFrame) -> DataFrame:
-            return keys.add_up(keys.terms(items.join(self._till, keys.block)))
-
-        busy = crowded_keys(self._parts, keys.place, BUSY_PLACE_ORDERS)
-        if busy is None:
-            return _with_tender_share(directly(self._items))
-        busy_sides = materialize_all(*(side.join(busy, keys.place, "left_semi") for side in (self._items, self._till)))
-        quiet = directly(self._items.join(busy, keys.place, "left_anti"))
+        sizes = self._parts.groupBy(keys.place).count().dropna()
+        busy = sizes.where(F.col("count") > BUSY_PLACE_ORDERS.of(sizes.sparkSession)).drop("count")
+        if busy.isEmpty():
+            return self.all()
+        busy = materialize(busy)
+        busy_till = keep_in_scope(self._till.join(busy, self._place))
+        busy_sides = materialize_all(self._items.join(busy, keys.place, "left_semi"), busy_till)
+        quiet = self._all_of(self._items.join(busy, keys.place, "left_anti"))
         return _with_tender_share(quiet.unionByName(in_busy_places(_BoundedSearch(*busy_sides, keys))))
 
 
@@ -136,7 +134,7 @@ class _BoundedSearch:
         self._crowded_items = items.join(crowded, keys.block)
         self._crowded_till = till.join(crowded, keys.block)
 
-        uncrowded_pairs = items.join(crowded, keys.block, "left_anti").join(till, keys.block)
+        uncrowded_pairs = spread_join(items.join(crowded, keys.block, "left_anti"), till, keys.block)
         # A transaction that spans days may be several candidates, hence two bounds on its lines of a code.
         postings = self._crowded_till.groupBy(*keys.txn, "upc", "crowd").agg(
             F.max("rung_lines").alias("least_lines"), F.sum("rung_lines").alias("most_lines")
@@ -205,5 +203,5 @@ class _BoundedSearch:
             fractions = F.sum(F.coalesce(F.col("most_lines") / F.col("pace"), F.lit(1.0))).over(txn_frame)
             targets = targets.join(paces, keys.block, "left").withColumn("fractions", fractions)
             targets = targets.where(F.col("fractions") >= 1 - TOLERANCE)
-        met = spread_join(materialize(probes.where("gain >= floor")), targets.drop("crowd"), keys.block, "order_id")
+        met = spread_join(materialize(probes.where("gain >= floor")), targets.drop("crowd"), keys.block)
         return met.where("repeats * lines >= floor")

@@ -1,16 +1,54 @@
 """Keys that let many independent reconciliations share one Spark plan.
 
-Order rows may carry a ``run_id``, such as their file or delivery day. Runs that search the same
-days and cities share a ``scope_id``, which till rows carry too. Operators add whichever of the
-two a table has to their keys, so the same code serves one run or a million.
+Order rows may carry a ``run_id``, such as their file or delivery day. Runs that search the same days and
+cities share a scope. Operators add whichever of these columns a table has to their keys, so the same code
+serves one run or a million.
+
+A transaction that lies within one city and day has the same totals in every scope that covers it, so its
+till rows exist once. Only the few others have rows for each scope, which they name in ``only_in_scope``.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ringup.operators.joins import spread_join
 
 RUN = "run_id"
-SCOPE = "scope_id"
+SCOPE, SCOPE_START, SCOPE_END = "scope_id", "scope_start", "scope_end"
+ONLY_IN_SCOPE = "only_in_scope"
+# Shared till rows are joined by periods of this many days. A default window touches two.
+PERIOD_DAYS = 8
 
 
 def per_run(df: DataFrame, *columns: str) -> list[str]:
-    """Return ``columns``, followed by the run columns that ``df`` has."""
-    return [*columns, *(key for key in (RUN, SCOPE) if key in df.columns)]
+    """Return ``columns``, followed by the run and scope columns that ``df`` has."""
+    return [*columns, *(key for key in (RUN, SCOPE, SCOPE_START, SCOPE_END, ONLY_IN_SCOPE) if key in df.columns)]
+
+
+def per_scope(df: DataFrame, *columns: str) -> list[str]:
+    """Return ``columns``, followed by the scope columns that ``df`` has."""
+    return [key for key in per_run(df, *columns) if key != RUN]
+
+
+def keep_in_scope(joined: DataFrame) -> DataFrame:
+    """Of order rows joined with till rows, keep those whose till row is in the order's scope."""
+    if ONLY_IN_SCOPE not in joined.columns:
+        return joined
+    covered = F.col("pos_date").between(F.col(SCOPE_START), F.col(SCOPE_END))
+    return joined.where(F.coalesce(F.col(ONLY_IN_SCOPE) == F.col(SCOPE), covered)).drop(ONLY_IN_SCOPE)
+
+
+def join_till(orders: DataFrame, till: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Join order rows with the till rows of equal keys that their run searches, many to many."""
+    if ONLY_IN_SCOPE not in till.columns:
+        return spread_join(orders, till, on)
+
+    def period(day: str) -> Column:
+        return F.floor(F.unix_date(day) / PERIOD_DAYS)
+
+    shelves = F.array_union(F.sequence(period(SCOPE_START), period(SCOPE_END)), F.array(F.xxhash64(SCOPE)))
+    shelf = F.when(F.isnull(ONLY_IN_SCOPE), period("pos_date")).otherwise(F.xxhash64(ONLY_IN_SCOPE))
+    shelved = orders.withColumn("shelf", F.explode(shelves)), till.withColumn("shelf", shelf)
+    return keep_in_scope(spread_join(*shelved, [*on, "shelf"])).drop("shelf")

@@ -73,7 +73,7 @@ def similar_sets(left: DataFrame, right: DataFrame, threshold: Fraction, min_siz
 
     sizes = F.col(f"{left_id}_size"), F.col(f"{right_id}_size")
     candidates = (
-        spread_join(side(signatures, left_id), side(signatures, right_id), ["signature"], salt=left_id)
+        spread_join(side(signatures, left_id), side(signatures, right_id), ["signature"])
         .where(reaches(F.least(*sizes), F.greatest(*sizes)))
         .drop("signature")
         .distinct()

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from ringup import schemas
 from ringup.functions.aggregates import money_sum, of_first_line
 from ringup.functions.text import any_of
-from ringup.operators.joins import gather, with_group_totals
+from ringup.operators.joins import with_group_totals
 from ringup.operators.runs import per_run
 from ringup.operators.scope import Bound, DateRange, default_window, explicit_window, order_cities
 from ringup.rules import DEFAULT_RULES, MatchRules
 from ringup.schemas import TOTAL_MONEY, TOTAL_QTY, conform
 from ringup.storage.scratch import materialize
 
-MAX_LISTED_CODES = 1000
 POS_TOTALS = ("pos_line_count", "pos_qty", "pos_sales")
 PREPARED_COLUMNS = (
     "line_id",
@@ -104,13 +103,9 @@ def exclude_descriptions(pos: DataFrame, products: DataFrame, rules: MatchRules
     """Drop deposits, fees and bags. Each description is read once per product, not once per line.
 
     Such codes are few, but the planner only sees a large product table and would shuffle all lines by
-    code to join it. A short list is therefore fetched and applied as a filter.
+    code to join it. They are therefore written first, which tells it their true size.
     """
-    charges = charge_codes(products, rules)
-    listed = [code for (code,) in charges.head(MAX_LISTED_CODES + 1)]
-    if len(listed) > MAX_LISTED_CODES:
-        return pos.join(materialize(charges), "upc", "left_anti").select(pos.columns)
-    return pos.where(_none_of("upc", listed))
+    return pos.join(materialize(charge_codes(products, rules)), "upc", "left_anti").select(pos.columns)
 
 
 def flag_tender(pos: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
@@ -256,10 +251,8 @@ def merchandise_lines(
 def basket_lines(
     pos_lines: DataFrame, stores: DataFrame, products: DataFrame, rules: MatchRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Return the :func:`merchandise_lines` that belong to a transaction, arranged for work per transaction."""
-    pos_lines, stores, products = check_till_tables(pos_lines, stores, products)
-    sold = keep_merchandise(pos_lines.where(F.isnotnull("txn_id")), products, rules).drop("product_type")
-    return attach_pos_store(gather(sold, "txn_id").distinct(), stores).select(*MERCHANDISE)
+    """Return the :func:`merchandise_lines` that belong to a transaction."""
+    return merchandise_lines(pos_lines, stores, products, rules).where(F.isnotnull("txn_id"))
 
 
 def pos_baskets(merchandise: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ringup.functions.aggregates import fingerprint
 from ringup.operators import orders, till
 from ringup.operators.joins import with_group_totals
-from ringup.operators.runs import RUN, SCOPE
+from ringup.operators.runs import ONLY_IN_SCOPE, RUN, SCOPE, SCOPE_END, SCOPE_START
 from ringup.operators.scope import covering_range, order_cities, search_window
 from ringup.plans.passes import Passes
 from ringup.rules import DEFAULT_RULES, MatchRules
@@ -31,6 +31,20 @@ def _shared_scopes(cleaned: DataFrame, windows: DataFrame) -> DataFrame:
     return with_group_totals(scopes, ["start_date", "end_date", "cities"], F.min(RUN).alias(SCOPE)).drop("cities")
 
 
+def scoped_till_items(searched: DataFrame, searched_days: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
+    """Prepare till items once for all scopes, but for each scope anew if their transaction spans days or cities.
+
+    Args:
+        searched_days: Each ``scope_id`` with every ``city`` and ``pos_date`` that it covers.
+    """
+    place = F.xxhash64("city", "pos_date")
+    spanning = searched.groupBy("txn_id").agg((F.min(place) != F.max(place)).alias("spans")).where("spans")
+    scopes = searched_days.withColumnRenamed(SCOPE, ONLY_IN_SCOPE).withColumn("spans", F.lit(True))
+    folded = till.fold_scans(searched).join(spanning, "txn_id", "left")
+    copied = folded.join(scopes, ["city", "pos_date", "spans"], "left")
+    return till.till_items(copied.where(F.isnull("spans") | F.isnotnull(ONLY_IN_SCOPE)).drop("spans"), rules)
+
+
 def match_runs(
     cleaned: DataFrame,
     windows: DataFrame,
@@ -41,9 +55,6 @@ def match_runs(
 ) -> DataFrame:
     """Reconcile each run as if it were alone, reading the till history once for all of them.
 
-    Till totals and first lines depend on the days and cities searched, so till items are prepared
-    once per distinct scope. The files of one city and week share theirs, however many they are.
-
     Args:
         cleaned: Cleaned order lines with a ``run_id``. They are read several times.
         windows: The ``start_date`` and ``end_date`` of each ``run_id``. Other runs are left out.
@@ -59,10 +70,11 @@ def match_runs(
     )
     span = covering_range(scopes, "start_date", "end_date")
     searched = till.searched_lines(pos_lines, stores, products, cleaned.select("city"), span, rules)
-    till_items = till.till_items(till.fold_scans(searched).join(searched_days, ["city", "pos_date"]), rules)
-    scoped = cleaned.join(scopes.select(RUN, SCOPE), RUN)
-    items, parts, till_items = materialize_all(orders.order_items(scoped), orders.order_parts(scoped), till_items)
-    return Passes(orders.OrderBook(items, parts), till_items, rules).final.drop(SCOPE)
+    scoped = cleaned.join(scopes.withColumnsRenamed({"start_date": SCOPE_START, "end_date": SCOPE_END}), RUN)
+    items, parts, till_items = materialize_all(
+        orders.order_items(scoped), orders.order_parts(scoped), scoped_till_items(searched, searched_days, rules)
+    )
+    return Passes(orders.OrderBook(items, parts), till_items, rules).final.drop(SCOPE, SCOPE_START, SCOPE_END)
 
 
 def match_export_records(

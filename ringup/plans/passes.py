@@ -53,15 +53,21 @@ def city_candidates(item_pairs: DataFrame, orders: OrderBook) -> DataFrame:
     )
 
 
-def match_by_city(
+def city_item_pairs(
     orders: OrderBook, till: DataFrame, by_store: DataFrame, rules: MatchRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Pass 2: search marketplace tender in the whole city, as a shopper may have gone to another store."""
+    """Find each unsettled order's largest overlaps with marketplace tender in its city, and list their items."""
     unsettled = orders.transform(candidates.unsettled_orders, by_store, rules.store_settle_gap)
     tender = tender_lines(till)
     shortlist = ranking.shortlist_city_candidates(ItemOverlap(unsettled, tender, BY_CITY).leading())
-    item_pairs = candidates.shared_city_items(shortlist, orders.items, tender)
-    return ranking.best_city_candidates(city_candidates(item_pairs, orders))
+    return candidates.shared_city_items(shortlist, orders.items, tender)
+
+
+def match_by_city(
+    orders: OrderBook, till: DataFrame, by_store: DataFrame, rules: MatchRules = DEFAULT_RULES
+) -> DataFrame:
+    """Pass 2: search marketplace tender in the whole city, as a shopper may have gone to another store."""
+    return ranking.best_city_candidates(city_candidates(city_item_pairs(orders, till, by_store, rules), orders))
 
 
 def merge_item_matches(by_store: DataFrame, by_city: DataFrame) -> DataFrame:

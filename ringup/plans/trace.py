@@ -1,10 +1,13 @@
 """The tables inside the passes, over the tables of a folder: for tracing where a candidate was lost."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ringup.operators import candidates, ranking
-from ringup.operators.overlap import BY_CITY, BY_STORE, ItemOverlap
+from ringup.operators.joins import spread_join
+from ringup.operators.overlap import BY_STORE, ItemOverlap
 from ringup.operators.till import tender_lines
+from ringup.plans import passes
 from ringup.plans.passes import Passes, city_candidates, describe_store_overlaps, store_shortlist
 from ringup.plans.reconciliation import Reconciliation
 
@@ -17,15 +20,17 @@ def _passes(spark: SparkSession, data_dir: str) -> Passes:
 
 
 def _city_item_pairs(run: Passes) -> DataFrame:
-    unsettled = run.orders.transform(candidates.unsettled_orders, run.by_store, run.rules.store_settle_gap)
-    return ItemOverlap(unsettled, tender_lines(run.till), BY_CITY).item_pairs()
+    return passes.city_item_pairs(run.orders, run.till, run.by_store, run.rules)
 
 
 def store_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each code that an order and a transaction share in a store, with its lines on both sides."""
     run = _passes(spark, data_dir)
-    pairs = ItemOverlap(run.orders, run.till, BY_STORE).item_pairs()
-    return pairs.select("store_id", "order_id", "txn_id", *LINE_COUNTS, "tender_flag")
+    block = ["store_id", "upc"]
+    ordered = run.orders.items.groupBy("order_id", *block).agg(F.sum("ordered_lines").alias("ordered_lines"))
+    on_tender = F.sum(F.col("rung_lines") * F.col("tender_flag")).alias("tender_lines")
+    rung = run.till.groupBy("txn_id", *block).agg(F.sum("rung_lines").alias("rung_lines"), on_tender)
+    return spread_join(ordered, rung, block).select("store_id", "order_id", "txn_id", *LINE_COUNTS, "tender_lines")
 
 
 def store_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,22 +79,23 @@ def settled_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def unsettled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned lines of the orders that go on to the city pass."""
     run = Reconciliation.from_folder(spark, data_dir)
-    return candidates.unsettled_orders(run.cleaned_lines, run.passes.by_store, run.rules.store_settle_gap)
+    identified = run.cleaned_lines.where(F.isnotnull("order_id"))
+    return candidates.unsettled_orders(identified, run.passes.by_store, run.rules.store_settle_gap)
 
 
 def city_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each code that an unsettled order shares with marketplace tender in its city."""
+    """The shared codes behind the city pass's shortlist: each unsettled order's largest overlaps."""
     return _city_item_pairs(_passes(spark, data_dir)).select(*CITY_CANDIDATE, *LINE_COUNTS)
 
 
 def city_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every candidate of the city pass, scored, before the pass decides."""
+    """The city pass's shortlist, scored, before the quantity gap decides."""
     run = _passes(spark, data_dir)
     return city_candidates(_city_item_pairs(run), run.orders)
 
 
 def city_qty_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gap between each city candidate's mean till quantity and its order's quantity."""
+    """The gap between each shortlisted city candidate's mean till quantity and its order's quantity."""
     return city_overlap(spark, data_dir).select(*CITY_CANDIDATE, "qty_abs_diff")
 
 

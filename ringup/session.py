@@ -29,7 +29,7 @@ SESSION_DEFAULTS = {
 
 @dataclass(frozen=True)
 class Limit:
-    """A size at which an operator changes its method. It never changes a result."""
+    """A size by which an operator divides its work. It never changes a result."""
 
     key: str
     default: int
@@ -42,16 +42,14 @@ class Limit:
         return value
 
 
-# Rows of one join key beyond which a many-to-many join stops pairing that key in one task.
-CROWDED_KEY_ROWS = Limit("spark.ringup.crowdedKeyRows", 2000)
+# Pairs of one key that a many-to-many join makes in one task. A key with more is cut into tiles of this size.
+TILE_PAIRS = Limit("spark.ringup.tilePairs", 250_000)
 # Orders in one store or city beyond which a search with bounds repays its extra steps.
 BUSY_PLACE_ORDERS = Limit("spark.ringup.busyPlaceOrders", 5000)
 # Orders for one code in such a place beyond which that code is not joined in full.
 CROWDED_BLOCK_ROWS = Limit("spark.ringup.crowdedBlockRows", 50)
 # Pairs that a task of a graph operator works on in memory at a time.
 TASK_PAIRS = Limit("spark.ringup.taskPairs", 1_000_000)
-# Pairs in one cluster beyond which its assignment is solved by Spark joins instead of in a task.
-CLUSTER_PAIRS = Limit("spark.ringup.clusterPairs", 10_000_000)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

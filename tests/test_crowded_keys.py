@@ -6,14 +6,20 @@ from pyspark.sql import functions as F
 
 from ringup.catalog import QUERIES
 from ringup.definitions import definition
+from ringup.linking.contention import one_to_one_matches
+from ringup.operators import overlap
 from ringup.operators.overlap import BY_CITY, BY_STORE, ItemOverlap
-from ringup.session import BUSY_PLACE_ORDERS, CROWDED_BLOCK_ROWS, CROWDED_KEY_ROWS
-from tests.support.compare import assert_equals_sql, rows_of
+from ringup.operators.runs import join_till
+from ringup.plans.passes import match_by_store
+from ringup.session import BUSY_PLACE_ORDERS, CROWDED_BLOCK_ROWS, TILE_PAIRS
+from tests.support import rows
+from tests.support.compare import assert_equals_sql, assert_rows, rows_of
+from tests.support.rows import ordered, rung
 
 
 @pytest.fixture(autouse=True)
 def low_limits(configure):
-    configure(CROWDED_KEY_ROWS, 20)
+    configure(TILE_PAIRS, 100)
     configure(BUSY_PLACE_ORDERS, 20)
     configure(CROWDED_BLOCK_ROWS, 6)
 
@@ -48,6 +54,30 @@ def test_covering_overlaps_are_all_found(messy_run):
     assert {row for row in everything if 2 * row[1] >= lines[row[0]]} <= found < everything
 
 
-@pytest.mark.parametrize("name", ["match_orders", "match_orders_from_csv"])
+@pytest.mark.parametrize("name", ["match_orders", "match_orders_from_csv", "review_queue"])
 def test_whole_reconciliation(spark, messy_dir, name):
     assert_equals_sql(QUERIES[name](spark, messy_dir), definition(name), messy_dir)
+
+
+def test_one_to_one_matches(messy_run, configure):
+    with_bounds = rows_of(one_to_one_matches(messy_run.passes))
+    configure(BUSY_PLACE_ORDERS, BUSY_PLACE_ORDERS.default)
+    assert_rows(one_to_one_matches(messy_run.passes), with_bounds)
+
+
+def test_the_store_pass_spreads_a_popular_code_of_an_ordinary_store(spark, configure, monkeypatch):
+    for limit in (TILE_PAIRS, BUSY_PLACE_ORDERS):
+        configure(limit, limit.default)
+    run = rows.reconcile(spark, (ordered(n, "a") for n in range(2000)), (rung(n, "a") for n in range(20_000))).passes
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    joins = []
+
+    def watched_join(*arguments):
+        joins.append(join_till(*arguments))
+        return joins[-1]
+
+    monkeypatch.setattr(overlap, "join_till", watched_join)
+    match_by_store(run.orders, run.till)
+    (item_pairs,) = joins
+    per_task = dict(rows_of(item_pairs.groupBy(F.spark_partition_id()).count()))
+    assert sum(per_task.values()) == 40_000_000 and max(per_task.values()) < 10_000_000

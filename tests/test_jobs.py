@@ -15,6 +15,7 @@ from ringup.jobs.match_table import MatchTable
 from ringup.jobs.publish import MatchReport
 from ringup.operators.scope import DateRange
 from ringup.operators.till import merchandise_lines
+from ringup.plans.batches import scoped_till_items
 from ringup.plans.incremental import rematch
 from tests.support import rows
 from tests.support.compare import assert_rows, connect, rows_of
@@ -92,6 +93,15 @@ def test_a_backfill_resumes_and_redoes_single_days(spark, tmp_path):
     assert found() == [(day(40), 2)]
 
 
+def test_only_transactions_that_span_days_are_prepared_once_per_scope(spark):
+    till = [rung(1, "a"), rung(1, "a"), rung(2, "a"), rung(2, "a", pos_date=day(1))]
+    searched = rows.reconcile(spark, [ordered(1, "a")], till).searched_lines
+    covered = [(scope, "Alder", day(offset)) for scope in range(3) for offset in range(scope + 1)]
+    days = rows.table(spark, {"scope_id": "int", "city": "string", "pos_date": "date"}, covered)
+    items = rows_of(scoped_till_items(searched, days), "txn_id", "only_in_scope", "pos_qty")
+    assert items == [(1, None, 2), (2, 0, 1), (2, 1, 2), (2, 1, 2), (2, 2, 2), (2, 2, 2)]
+
+
 def test_late_lines_rematch_only_the_cities_that_they_touch(spark, tmp_path):
     orders = [ordered(1, "a"), ordered(3, "a", store_id=3), ordered(4, "a", store_id=4)]
     on_time = [rung(10, "a", line_id=5), rung(30, "a", store_id=3, line_id=6)]

@@ -2,18 +2,18 @@
 
 import random
 import statistics
-from collections import Counter, defaultdict
+from collections import defaultdict
 from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
-from ringup.operators.joins import gather, join_near_delivery, spread_join, with_group_totals
+from ringup.operators.joins import join_near_delivery, spread_join, with_group_totals
 from ringup.operators.median import exact_median
 from ringup.operators.ranking import highest, keep_best, lowest
 from ringup.operators.similarity import similar_sets
 from ringup.rules import MatchRules
-from ringup.session import CROWDED_KEY_ROWS
+from ringup.session import TILE_PAIRS
 from tests.support.compare import assert_rows, rows_of
 from tests.support.rows import day, table
 
@@ -37,22 +37,23 @@ def test_group_totals_treat_null_as_a_key(spark):
     assert_rows(with_group_totals(keys, ["key"], F.count("*")), [(0, 1), (1, 1), (None, 2), (None, 2)])
 
 
-@pytest.mark.parametrize(("key", "is_gathered"), [("id % 500", True), ("if(id % 3 = 0, 0, id)", False)])
-def test_rows_are_gathered_by_key_unless_one_key_is_hot(spark, key, is_gathered):
-    lines = spark.range(30_000).selectExpr(f"{key} AS key")
-    tasks_per_key = gather(lines, "key").select("key", F.spark_partition_id()).distinct().groupBy("key").count()
-    assert tasks_per_key.where("count > 1").isEmpty() == is_gathered
+def test_spread_join_loses_and_repeats_nothing(spark, configure):
+    configure(TILE_PAIRS, 50)
+    sizes = {"both": (90, 70), "left": (400, 1), "right": (2, 300), "cold": (3, 2), "alone": (99, 0), None: (9, 9)}
+    left, right = (
+        table(spark, {"key": "string", name: "int"}, [(key, n // 2) for key in sizes for n in range(sizes[key][side])])
+        for side, name in enumerate("ab")
+    )
+    assert_rows(spread_join(left, right, ["key"]), left.join(right, "key"))
 
 
-def test_spread_join_divides_a_crowded_key_and_loses_nothing(spark, configure):
-    configure(CROWDED_KEY_ROWS, 10)
-    keys = ["hot"] * 400 + ["warm"] * 11 + ["cold", None, None]
-    left = table(spark, {"key": "string", "a": "int"}, [(key, a) for a, key in enumerate(keys)])
-    right = table(spark, {"key": "string", "b": "int"}, [(key, b) for b, key in enumerate(keys[370:])])
-    joined = spread_join(left, right, ["key"], salt="a")
-    assert_rows(joined, left.join(right, "key"))
-    per_task = Counter(rows_of(joined.select(F.spark_partition_id())))
-    assert max(per_task.values()) < per_task.total() / 3
+@pytest.mark.parametrize(("left_rows", "right_rows"), [(2000, 20_000), (20_000, 2000), (40, 1_000_000)])
+def test_spread_join_divides_the_pairs_of_one_key_between_tasks(spark, configure, left_rows, right_rows):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    left = spark.range(left_rows).selectExpr("id DIV 1000000 AS key", "id AS a")
+    right = spark.range(right_rows).selectExpr("id DIV 1000000 AS key", "id AS b")
+    per_task = dict(rows_of(spread_join(left, right, ["key"]).groupBy(F.spark_partition_id()).count()))
+    assert sum(per_task.values()) == 40_000_000 and max(per_task.values()) < 10_000_000
 
 
 @pytest.mark.parametrize(("before", "after"), [(2, 6), (0, 0)])
