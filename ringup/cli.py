@@ -13,25 +13,22 @@ from ringup.jobs.publish import CSV_DIALECT
 from ringup.plans.reconciliation import match_orders
 from ringup.rules import MatchRules
 from ringup.session import build_session
-from ringup.sources.order_table import CSV_SUFFIX, DEFAULT_MARKETPLACE, load_order_table, read_order_file
-from ringup.sources.tables import read_pos_lines, read_products, read_stores, read_table
+from ringup.sources.order_table import CSV_SUFFIX, DEFAULT_MARKETPLACE
+from ringup.sources.tables import read_table
 
 SOURCE_HELP = "a Parquet path, or table:database.name"
 
 
 def _match(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    if options.orders.lower().endswith(CSV_SUFFIX):
-        order_lines = read_order_file(spark, options.orders, options.marketplace)
-    else:
-        order_lines = load_order_table(read_table(spark, options.orders), options.marketplace)
+    is_csv = options.orders.lower().endswith(CSV_SUFFIX)
     return match_orders(
-        order_lines,
-        read_pos_lines(spark, options.pos),
-        read_stores(spark, options.stores),
-        read_products(spark, options.products),
+        options.orders if is_csv else read_table(spark, options.orders),
+        *(read_table(spark, source) for source in (options.pos, options.stores, options.products)),
         options.start,
         options.end,
         MatchRules(window_end=options.window_end, pos_totals=options.pos_totals, sales_gap=options.sales_gap),
+        options.marketplace,
+        multi_line=not options.split_csv,
     )
 
 
@@ -55,6 +52,7 @@ def _parser() -> argparse.ArgumentParser:
     match.add_argument("--start", help="first till day, as YYYY-MM-DD or YYYYMMDD; needs --end")
     match.add_argument("--end", help="last till day; needs --start")
     match.add_argument("--marketplace", default=DEFAULT_MARKETPLACE, help="the name in the export's price headers")
+    match.add_argument("--split-csv", action="store_true", help="read in parallel; no field may hold a line break")
     match.add_argument("--window-end", default="earliest", choices=["earliest", "latest"])
     match.add_argument("--pos-totals", default="item", choices=["item", "transaction"])
     match.add_argument("--sales-gap", default="signed", choices=["signed", "absolute"])

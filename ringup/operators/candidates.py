@@ -10,7 +10,7 @@ from ringup.operators.orders import ORDER_PART, ORDER_TOTALS
 from ringup.operators.overlap import line_pairs
 from ringup.operators.runs import join_till, keep_in_scope, per_run
 from ringup.operators.till import POS_TOTALS
-from ringup.schemas import MATCHES
+from ringup.schemas import IDS, MATCHES
 
 SCORE_PLACES = 2
 MEAN_PLACES = 8
@@ -24,9 +24,13 @@ def attach_order_header(candidates: DataFrame, parts: DataFrame) -> DataFrame:
 
 
 def attach_txn_header(candidates: DataFrame, till: DataFrame) -> DataFrame:
-    """Add the date, city and totals of the transaction's first line, whether or not that line matched."""
+    """Add the date, city and totals of the transaction's first line, whether or not that line matched.
+
+    Of lines with the same number, the first is that with the lowest code, then day, then city.
+    """
     txn = per_run(till, "txn_id")
-    first_line = F.min_by(F.struct("pos_date", "city", *POS_TOTALS), "line_id").alias("first_line")
+    line_order = F.expr("struct(line_id, upc IS NULL, upc, pos_date, city)")
+    first_line = F.min_by(F.struct("pos_date", "city", *POS_TOTALS), line_order).alias("first_line")
     return keep_in_scope(candidates.join(till.groupBy(txn).agg(first_line).select(*txn, "first_line.*"), "txn_id"))
 
 
@@ -90,8 +94,8 @@ def score_city_candidates(summed: DataFrame) -> DataFrame:
 
 
 def match_report(scored: DataFrame) -> DataFrame:
-    """Return the 19 columns of the match table, in order and typed."""
-    columns = (f"CAST({name} AS {kind}) AS {name}" for name, kind in MATCHES.items())
+    """Return the 19 columns of the match table, in order and typed. The ids keep their types."""
+    columns = (name if name in IDS else f"CAST({name} AS {kind}) AS {name}" for name, kind in MATCHES.items())
     return scored.selectExpr(*per_run(scored), *columns)
 
 

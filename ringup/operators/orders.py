@@ -15,7 +15,7 @@ from ringup.functions.dates import leading_date
 from ringup.operators.joins import with_group_totals
 from ringup.operators.runs import per_run
 from ringup.rules import DEFAULT_RULES, MatchRules
-from ringup.schemas import TOTAL_MONEY, TOTAL_QTY, conform
+from ringup.schemas import TOTAL_MONEY, TOTAL_QTY, conform_keeping_ids
 
 CLEAN_COLUMNS = (
     "line_id",
@@ -116,8 +116,9 @@ def add_order_totals(cleaned: DataFrame) -> DataFrame:
 
 def prepare_orders(order_lines: DataFrame, stores: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
     """Check and clean an export, and give each kept line its city and its order's totals."""
-    order_lines = conform(order_lines, schemas.ORDER_LINES, "order_lines")
-    return add_order_totals(clean_order_lines(order_lines, conform(stores, schemas.STORES, "stores"), rules))
+    order_lines = conform_keeping_ids(order_lines, schemas.ORDER_LINES, "order_lines")
+    stores = conform_keeping_ids(stores, schemas.STORES, "stores")
+    return add_order_totals(clean_order_lines(order_lines, stores, rules))
 
 
 def order_items(cleaned: DataFrame) -> DataFrame:
@@ -132,18 +133,20 @@ def order_items(cleaned: DataFrame) -> DataFrame:
 def order_parts(cleaned: DataFrame) -> DataFrame:
     """List the stores and days that each order names, with the totals of the whole order.
 
-    Nearly every order has one part. That with the order's first line is marked ``is_first``. Lines without
-    an ``order_id`` match nothing but still set the days and cities searched; each of their parts stands alone.
+    Nearly every order has one part. That with the order's first line is marked ``is_first``; of lines with
+    the same number, the first is the earliest delivered. Lines without an ``order_id`` match nothing but still set
+    the days and cities searched, and each of their parts stands alone.
     """
     order = Window.partitionBy(*per_run(cleaned, "order_id"), F.when(F.isnull("order_id"), F.xxhash64(*ORDER_PART)))
     totals = {
         total: F.when(F.bool_and(F.isnotnull(total)).over(order), F.sum(total).over(order)).cast(ORDER_HEADERS[total])
         for total in ORDER_TOTALS
     }
+    place = F.row_number().over(order.orderBy("line_id", F.asc_nulls_last("delivery_date")))
     return (
         cleaned.groupBy(per_run(cleaned, *ORDER_PART))
         .agg(F.min("line_id").alias("line_id"), *order_totals())
-        .withColumns({**totals, "is_first": F.col("line_id") == F.min("line_id").over(order)})
+        .withColumns({**totals, "is_first": place == 1})
         .drop("line_id")
     )
 

@@ -12,7 +12,7 @@ from ringup.operators.joins import with_group_totals
 from ringup.operators.runs import per_run
 from ringup.operators.scope import Bound, DateRange, default_window, explicit_window, order_cities
 from ringup.rules import DEFAULT_RULES, MatchRules
-from ringup.schemas import TOTAL_MONEY, TOTAL_QTY, conform
+from ringup.schemas import TOTAL_MONEY, TOTAL_QTY, conform, conform_keeping_ids
 from ringup.storage.scratch import materialize
 
 POS_TOTALS = ("pos_line_count", "pos_qty", "pos_sales")
@@ -48,10 +48,10 @@ MERCHANDISE: schemas.Schema = {
 def check_till_tables(
     pos_lines: DataFrame, stores: DataFrame, products: DataFrame
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Bring the retailer's three tables to their declared schemas, or raise naming what is missing."""
+    """Bring the retailer's three tables to their declared schemas, but for the ids, or raise naming what is missing."""
     return (
-        conform(pos_lines, schemas.POS_LINES, "pos_lines"),
-        conform(stores, schemas.STORES, "stores"),
+        conform_keeping_ids(pos_lines, schemas.POS_LINES, "pos_lines"),
+        conform_keeping_ids(stores, schemas.STORES, "stores"),
         conform(products, schemas.PRODUCTS, "products"),
     )
 

@@ -4,17 +4,32 @@ from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ringup import schemas
 from ringup.operators import orders, till
 from ringup.operators.scope import Bound, DateRange, default_window, explicit_window
 from ringup.plans.passes import Passes
 from ringup.rules import DEFAULT_RULES, MatchRules
-from ringup.sources.order_table import read_order_file
+from ringup.sources.order_table import DEFAULT_MARKETPLACE, header_key, load_order_table, read_order_file
 from ringup.sources.tables import DataFolder
 from ringup.storage.scratch import materialize, materialize_all
 
 
+def _with_comparable_stores(*tables: DataFrame) -> list[DataFrame]:
+    """Turn all store ids into text if some are, as Spark would otherwise read the texts as numbers."""
+    if all(dict(table.dtypes)["store_id"] != "string" for table in tables):
+        return list(tables)
+    return [table.withColumn("store_id", F.col("store_id").cast("string")) for table in tables]
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Give all lines the same number if they have none. Their values then decide which comes first."""
+    if header_key("line_id") in map(header_key, lines.columns):
+        return lines
+    return lines.select("*", F.lit(0).cast("bigint").alias("line_id"))
+
+
 class Reconciliation:
     """A run and the tables derived on its way, which reports and audits share.
 
@@ -31,8 +46,9 @@ class Reconciliation:
         end: Bound = None,
         rules: MatchRules = DEFAULT_RULES,
     ) -> None:
-        self.order_lines = schemas.conform(order_lines, schemas.ORDER_LINES, "order_lines")
-        self.pos_lines, self.stores, self.products = till.check_till_tables(pos_lines, stores, products)
+        order_lines = schemas.conform_keeping_ids(order_lines, schemas.ORDER_LINES, "order_lines")
+        pos_lines, stores, self.products = till.check_till_tables(pos_lines, stores, products)
+        self.order_lines, self.pos_lines, self.stores = _with_comparable_stores(order_lines, pos_lines, stores)
         self.rules = rules
         self._explicit_window = explicit_window(start, end)
 
@@ -112,6 +128,8 @@ def match_orders(
     start: Bound = None,
     end: Bound = None,
     rules: MatchRules = DEFAULT_RULES,
+    marketplace: str = DEFAULT_MARKETPLACE,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Find the till transactions that rang up each marketplace order.
 
@@ -119,8 +137,13 @@ def match_orders(
     serve several orders, and one shared item makes a match if nothing is better. Orders without
     a candidate, a delivery date, a total quantity or a total revenue have no row.
 
+    The tables may come as their source systems deliver them. Ids can be numbers or text, and keep their
+    type. Without a ``line_id``, an order's first line is its earliest delivered, and a transaction's is that
+    with the lowest code, then day, then city.
+
     Args:
-        order_lines: The marketplace's export, as a table or as the path of a CSV file.
+        order_lines: The marketplace's export, with its own headers or the declared column names, as a
+            table or as the path of a CSV file.
         pos_lines: The till history.
         stores: One row per store.
         products: One row per till code.
@@ -128,6 +151,8 @@ def match_orders(
         end: Last till day to search. Unless both bounds are given, the window is derived from
             the export's delivery dates.
         rules: The business rules.
+        marketplace: The name with which the export's price and revenue headers begin.
+        multi_line: Whether the fields of a CSV file may hold line breaks. If not, it is split between tasks.
 
     Returns:
         The match table, with the columns of :data:`ringup.schemas.MATCHES`.
@@ -137,5 +162,8 @@ def match_orders(
         ValueError: A bound or the export file cannot be read.
     """
     if isinstance(order_lines, str):
-        order_lines = read_order_file(pos_lines.sparkSession, order_lines)
-    return Reconciliation(order_lines, pos_lines, stores, products, start, end, rules).passes.final
+        text_ids = schemas.with_own_ids(schemas.STORES, stores)["store_id"] == "string"
+        order_lines = read_order_file(pos_lines.sparkSession, order_lines, marketplace, multi_line, text_ids)
+    elif order_lines.dtypes != list(schemas.ORDER_LINES.items()):
+        order_lines = load_order_table(_numbered(order_lines), marketplace)
+    return Reconciliation(order_lines, _numbered(pos_lines), stores, products, start, end, rules).passes.final

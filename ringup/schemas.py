@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping
 import pyarrow
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, DecimalType, IntegralType, StringType, StructType
 
 Schema = Mapping[str, str]
 
@@ -13,6 +13,10 @@ TOTAL_QTY = "decimal(28,4)"
 TOTAL_MONEY = "decimal(28,2)"
 MEAN = "decimal(28,8)"
 
+# Matching compares these ids only for equality, so they may have any of these types. Stored tables use bigint.
+IDS = ("order_id", "txn_id", "store_id")
+ID_TYPES = (StringType, IntegralType, DecimalType, BinaryType)
+
 ORDER_FIELDS: Schema = {
     "order_id": "bigint",
     "delivery_date": "string",
@@ -26,6 +30,7 @@ ORDER_FIELDS: Schema = {
     "fulfilment_type": "string",
 }
 ORDER_LINES: Schema = {"line_id": "bigint", **ORDER_FIELDS}
+ORDER_ARRIVALS: Schema = {"line_id": "bigint", "arrived_at": "timestamp"}
 EXPORT_RECORDS: Schema = {"export_id": "bigint", "record_no": "bigint", **ORDER_FIELDS}
 ORDER_EXPORTS: Schema = {
     "export_id": "bigint",
@@ -96,12 +101,34 @@ def require_columns(df: DataFrame, schema: Schema, table: str) -> None:
         raise SchemaError(table, missing)
 
 
+def with_own_ids(schema: Schema, df: DataFrame) -> Schema:
+    """Return a declared schema with the types that a table gives its ids."""
+    own = {field.name.lower(): field.dataType for field in df.schema if isinstance(field.dataType, ID_TYPES)}
+    return {name: own[name].simpleString() if name in IDS and name in own else kind for name, kind in schema.items()}
+
+
 def conform(df: DataFrame, schema: Schema, table: str) -> DataFrame:
-    """Return exactly the declared columns, in order and typed, or raise naming those that are missing."""
+    """Return exactly the declared columns, in order and typed, or raise naming those that are missing.
+
+    A text id that the declared type cannot hold makes the job fail, naming its column.
+    """
     require_columns(df, schema, table)
     if df.dtypes == list(schema.items()):
         return df
-    return df.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in schema.items()))
+    given = with_own_ids(schema, df)
+
+    def typed(name: str, kind: str) -> str:
+        if given[name] != "string" or kind == "string":
+            return f"CAST({name} AS {kind}) AS {name}"
+        refusal = f"raise_error(concat('{name} must be a whole number here, not ', {name}))"
+        return f"coalesce(TRY_CAST({name} AS {kind}), if({name} IS NULL, NULL, {refusal})) AS {name}"
+
+    return df.selectExpr(*(typed(name, kind) for name, kind in schema.items()))
+
+
+def conform_keeping_ids(df: DataFrame, schema: Schema, table: str) -> DataFrame:
+    """Like :func:`conform`, but the ids keep their types and values."""
+    return conform(df, with_own_ids(schema, df), table)
 
 
 def ddl(schema: Schema) -> str:

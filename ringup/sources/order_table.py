@@ -1,5 +1,7 @@
 """One marketplace export, from a CSV file or an already loaded table, as declared order lines."""
 
+import csv
+import logging
 import re
 from collections.abc import Sequence
 
@@ -9,12 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType
 
 from ringup.functions.codes import without_leading_zeros
-from ringup.schemas import ORDER_FIELDS, SchemaError
+from ringup.functions.text import any_of
+from ringup.schemas import ID_TYPES, IDS, ORDER_FIELDS, SchemaError
+from ringup.storage.scratch import materialize
+
+logger = logging.getLogger(__name__)
 
 CSV_SUFFIX = ".csv"
 MISSING_TEXTS = ("", "NA")
 NOT_IN_HEADER_KEY = "[^A-Za-z0-9]"
 DEFAULT_MARKETPLACE = "Marketplace"
+# The lines that a header may span, if its names hold quoted line breaks.
+HEADER_LINES = 50
 
 # The export's header for each order column. Two of them begin with the marketplace's name.
 HEADERS = {
@@ -47,14 +55,20 @@ def typed_field(column: str, value: Column) -> Column:
     return F.lower(typed) if column == "is_redelivered" else typed
 
 
+def _known(text: Column) -> Column:
+    return F.when(~text.isin(*MISSING_TEXTS), text)
+
+
 def csv_field(column: str, text: Column) -> Column:
     """Convert the unquoted text of a CSV field to an order column."""
-    known = F.when(~text.isin(*MISSING_TEXTS), text)
+    known = _known(text)
     return typed_field(column, without_leading_zeros(known) if column == "raw_code" else known)
 
 
 def _loaded_field(column: str, loaded_as: DataType) -> Column:
     value = F.col(column)
+    if column in IDS and isinstance(loaded_as, ID_TYPES):
+        return value
     if column == "raw_code" and isinstance(loaded_as, FractionalType):
         # Cast straight to text, a long code that was guessed to be a number gets an exponent.
         value = value.try_cast("decimal(38,0)")
@@ -83,6 +97,8 @@ def _find_columns(export: DataFrame, headers: Sequence[str], name: str, marketpl
 def load_order_table(export: DataFrame, marketplace: str = DEFAULT_MARKETPLACE) -> DataFrame:
     """Bring an export that was loaded with its own headers and guessed types to the order schema.
 
+    Ids keep their type, unless they were guessed to be floating-point numbers.
+
     Raises:
         SchemaError: A required column is missing. Extra columns and their order do not matter.
     """
@@ -91,27 +107,61 @@ def load_order_table(export: DataFrame, marketplace: str = DEFAULT_MARKETPLACE)
     return found.select("line_id", *fields)
 
 
+def _read_header(spark: SparkSession, path: str) -> list[str]:
+    try:
+        lines = spark.read.text(path).where("value != ''").head(HEADER_LINES)
+        return next(csv.reader(line for (line,) in lines), [""])
+    except AnalysisException as error:
+        raise ValueError(f"cannot read {path}: {error.getCondition()}") from error
+    except csv.Error as error:
+        raise ValueError(f"cannot read {path}: {error}") from error
+
+
+def _text_id_columns(records: DataFrame, path: str) -> list[str]:
+    """Find the id columns that hold no whole number at all, and warn of those that hold a mixture."""
+    columns = [column for column in ORDER_FIELDS if column in IDS]
+    counts = (F.array(F.count(_known(F.col(name))), F.count(csv_field(name, F.col(name)))) for name in columns)
+    texts = []
+    for column, (given, numbers) in zip(columns, records.agg(*counts).first(), strict=True):
+        if given and not numbers:
+            texts.append(column)
+        elif numbers < given:
+            logger.warning("%s: %d of %s are not whole numbers and count as missing", path, given - numbers, column)
+    return texts
+
+
 def read_order_file(
-    spark: SparkSession, path: str, marketplace: str = DEFAULT_MARKETPLACE, multi_line: bool = True
+    spark: SparkSession,
+    path: str,
+    marketplace: str = DEFAULT_MARKETPLACE,
+    multi_line: bool = True,
+    text_ids: bool = False,
 ) -> DataFrame:
-    """Read one export file of any size as order lines, numbered in file order. Blank records are skipped.
+    """Read one export file of any size as order lines, numbered in file order.
+
+    Empty lines are skipped, and the first record is the header. The file is parsed once, into scratch space.
 
-    A file whose fields may hold line breaks cannot be split between tasks. Pass ``multi_line=False``
-    for a large file that has none.
+    Args:
+        multi_line: Whether fields may hold line breaks. If not, the file is split between tasks.
+        text_ids: Keep the ids as they are written. Otherwise that is done only for a column without any
+            whole number; in other columns, an id that is none counts as missing, with a warning.
 
     Raises:
         ValueError: The path is no readable CSV file, or, as a SchemaError, a required column is missing.
     """
     if not path.lower().endswith(CSV_SUFFIX):
         raise ValueError(f"{path} is not a CSV file")
+    headers = _read_header(spark, path)
     # Left to itself, Spark expects every line to end like the first. Splitting at LF and removing
     # the CR afterwards also reads a file that mixes the two.
     reader = spark.read.options(escape='"', multiLine=multi_line, lineSep="\n")
-    try:
-        headers = reader.csv(path).first() or ()
-    except AnalysisException as error:
-        raise ValueError(f"cannot read {path}: {error.getCondition()}") from error
-    export = reader.csv(path, header=True)
-    found = _find_columns(export, [header or "" for header in headers], path, marketplace)
-    fields = (csv_field(column, F.regexp_replace(column, r"\r\z", "")).alias(column) for column in ORDER_FIELDS)
-    return found.select("line_id", *fields).dropna("all", subset=list(ORDER_FIELDS))
+    export = reader.csv(path, ", ".join(f"c{position} string" for position in range(len(headers))))
+    texts = {column: F.regexp_replace(column, r"\r\z", "") for column in ORDER_FIELDS}
+    found = _find_columns(export, headers, path, marketplace).withColumns(texts)
+
+    spelled = F.lower(F.regexp_replace("order_id", NOT_IN_HEADER_KEY, ""))
+    is_header = spelled.eqNullSafe(header_key(HEADERS["order_id"]))
+    records = materialize(found.where(any_of(F.col(column) != "" for column in ORDER_FIELDS) & ~is_header))
+    as_text = IDS if text_ids else _text_id_columns(records, path)
+    fields = {name: _known(F.col(name)) if name in as_text else csv_field(name, F.col(name)) for name in ORDER_FIELDS}
+    return records.withColumns(fields)

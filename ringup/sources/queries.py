@@ -17,6 +17,11 @@ def read_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     return DataFolder(spark, data_dir).stores
 
 
+def read_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The description of each till code, in the declared columns."""
+    return DataFolder(spark, data_dir).products
+
+
 def check_order_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which export files can be loaded, and why the others cannot. Those are set aside in scratch space."""
     files = DataFolder(spark, data_dir).order_exports

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringup import schemas
-from ringup.schemas import conform
+from ringup.schemas import conform, conform_keeping_ids
 
 CATALOG_PREFIX = "table:"
 
@@ -16,7 +16,7 @@ def read_table(spark: SparkSession, source: str, file_format: str = "parquet", *
 
     Args:
         columns: SQL for declared columns that the source names or stores differently, such as
-            ``txn_id="receipt_no"`` or ``line_id="monotonically_increasing_id()"``.
+            ``txn_id="receipt_no"`` or ``pos_date="to_date(rung_at)"``.
     """
     if source.startswith(CATALOG_PREFIX):
         table = spark.table(source.removeprefix(CATALOG_PREFIX))
@@ -27,12 +27,12 @@ def read_table(spark: SparkSession, source: str, file_format: str = "parquet", *
 
 def read_pos_lines(spark: SparkSession, source: str, file_format: str = "parquet", **columns: str) -> DataFrame:
     """Open the till history. Divide it by ``pos_date``, and a run reads only the days that it searches."""
-    return conform(read_table(spark, source, file_format, **columns), schemas.POS_LINES, "pos_lines")
+    return conform_keeping_ids(read_table(spark, source, file_format, **columns), schemas.POS_LINES, "pos_lines")
 
 
 def read_stores(spark: SparkSession, source: str, file_format: str = "parquet", **columns: str) -> DataFrame:
     """Open the store table, which has one row per store."""
-    return conform(read_table(spark, source, file_format, **columns), schemas.STORES, "stores")
+    return conform_keeping_ids(read_table(spark, source, file_format, **columns), schemas.STORES, "stores")
 
 
 def read_products(spark: SparkSession, source: str, file_format: str = "parquet", **columns: str) -> DataFrame:
@@ -52,12 +52,17 @@ class DataFolder:
         return f"{self.path}/{table}.parquet"
 
     def _open(self, table: str, schema: schemas.Schema) -> DataFrame:
-        return conform(read_table(self.spark, self.source(table)), schema, table)
+        return conform_keeping_ids(read_table(self.spark, self.source(table)), schema, table)
 
     @cached_property
     def order_lines(self) -> DataFrame:
         return self._open("order_lines", schemas.ORDER_LINES)
 
+    @cached_property
+    def order_feed(self) -> DataFrame:
+        """The order lines together with the time at which each came in, if that was logged."""
+        return self.order_lines.join(self._open("order_line_arrivals", schemas.ORDER_ARRIVALS), "line_id", "left")
+
     @cached_property
     def pos_lines(self) -> DataFrame:
         return read_pos_lines(self.spark, self.source("pos_lines"))

@@ -5,6 +5,7 @@ import io
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ringup import schemas
@@ -91,12 +92,29 @@ def test_sample_files_split_as_in_pythons_csv_module(spark, sample_dir):
     assert_rows(parsed, expected)
 
 
-def test_a_single_file_reads_like_a_row_of_the_export_table(spark, tmp_path):
+@pytest.mark.parametrize("opening", ["\ufeff", "\r\n", "\ufeff\r\n\n\r\n"])
+def test_a_single_file_reads_like_a_row_of_the_export_table(spark, tmp_path, opening):
     path = tmp_path / "week 11.CSV"
-    path.write_bytes(UNTIDY_FILE.encode())
+    path.write_bytes(UNTIDY_FILE.replace("\ufeff", opening).encode())
     assert [row[1:] for row in rows_of(read_order_file(spark, str(path)))] == UNTIDY_RECORDS
 
 
+def test_no_id_of_a_file_is_lost_without_a_word(spark, tmp_path, caplog):
+    path = tmp_path / "orders.csv"
+    path.write_text(rows.csv_body([ordered("A-17", "1", store_id="007"), ordered("NA", "1", store_id="closed")]))
+    assert rows_of(read_order_file(spark, str(path)), "order_id", "store_id") == [("A-17", 7), (None, None)]
+    assert caplog.messages == [f"{path}: 1 of store_id are not whole numbers and count as missing"]
+    assert rows_of(read_order_file(spark, str(path), text_ids=True), "store_id") == [("007",), ("closed",)]
+
+
+def test_a_text_id_where_a_number_is_stored_fails_naming_its_column(spark):
+    stores = spark.range(1).selectExpr("explode(array('7', NULL, 'S-1')) AS store_id", "'' AS city", "'' AS division")
+    readable = schemas.conform(stores.where("NOT store_id <=> 'S-1'"), schemas.STORES, "stores")
+    assert rows_of(readable, "store_id") == [(7,), (None,)]
+    with pytest.raises(PySparkException, match="store_id must be a whole number here, not S-1"):
+        schemas.conform(stores, schemas.STORES, "stores").collect()
+
+
 def test_a_split_file_is_numbered_in_file_order(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", 2000)
     path = tmp_path / "long.csv"
