@@ -6,18 +6,18 @@ from ringup.audits import export_lines, identifiers, till_feed
 from ringup.operators.orders import clean_order_lines, order_headers
 from ringup.operators.till import basket_lines, sold_goods
 from ringup.sources.tables import DataFolder, read_table
-from ringup.storage.scratch import scratch_path
+from ringup.storage.state import run_path
 
 
 def _cleaned(data: DataFolder) -> DataFrame:
     return clean_order_lines(data.order_lines, data.stores)
 
 
-def order_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_line_rejects(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Every fault of every export line, and whether cleaning drops the line for it."""
     data = DataFolder(spark, data_dir)
     as_received = read_table(spark, data.source("order_lines"))
-    return export_lines.order_line_rejects(as_received, data.stores, scratch_path(spark, "quarantine"))
+    return export_lines.order_line_rejects(as_received, data.stores, run_path(spark, state_dir, "quarantine"))
 
 
 def item_code_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,10 @@ def _match(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return QUERIES[options.query](spark, options.data)
+    query = QUERIES[options.query]
+    if "state_dir" in inspect.signature(query).parameters:
+        return query(spark, options.data, state_dir=options.state)
+    return query(spark, options.data)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -61,6 +64,7 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(compute=_run)
     run.add_argument("query", choices=QUERIES, metavar="QUERY")
     run.add_argument("--data", required=True, help="the folder that holds the input tables")
+    run.add_argument("--state", help="a folder in which to keep the tables, models and reports that the query writes")
 
     commands.add_parser("list", help="list the ready-made queries")
     return parser

@@ -8,6 +8,7 @@ there puts another file in the place of ``name``, also for the files listed afte
 """
 
 import re
+from collections.abc import Collection
 from functools import cache
 from pathlib import Path
 
@@ -24,12 +25,12 @@ def has_definition(name: str) -> bool:
     return name in _files()
 
 
-def definition(name: str) -> str:
-    """Return one statement for the query, over views named like the input tables."""
+def definition(name: str, given: Collection[str] = ()) -> str:
+    """Return one statement for the query, over views named like the input tables and the ``given`` parts."""
     parts: dict[str, str] = {}
 
     def include(file: str, alias: str) -> None:
-        if alias in parts:
+        if alias in parts or alias in given:
             return
         text = _files()[file].read_text(encoding="utf-8")
         for line in USES.findall(text):

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ringup.schemas import MATCHES, TOTAL_MONEY, Schema, conform, ddl
 from ringup.storage.folders import Folder
+from ringup.storage.scratch import materialize
 
 MANIFEST: Schema = {
     "delivery_date": "date",
@@ -16,6 +17,7 @@ MANIFEST: Schema = {
 }
 EDITION_PREFIX = "edition-"
 PUBLISHED_MARKER = "_PUBLISHED"
+SUPERSEDED_MARKER = "_SUPERSEDED"
 
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Null is written as nothing and empty text as "". The reader tells them apart only if its own
@@ -40,7 +42,8 @@ class MatchReport:
     """A folder of numbered editions, of which the last one with a ``_PUBLISHED`` file is the report.
 
     An edition holds ``matches``, with one folder per delivery date, and ``manifest``. A new edition
-    replaces all files of the one before at a stroke, so a receiver never sees a mix of the two.
+    replaces all files of the one before at a stroke, so a receiver never sees a mix of the two. Nothing
+    is deleted: replaced editions get a ``_SUPERSEDED`` file, by which a retention job can find them.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -48,12 +51,32 @@ class MatchReport:
         self._path = path
 
     def publish(self, matches: DataFrame) -> None:
-        """Write the data, then the totals of what can be read back from it, then the marker."""
+        """Write the data, then the totals of what can be read back from it, then the markers.
+
+        If the report already holds exactly these rows, it stays the only copy of them.
+        """
+        matches = materialize(conform(matches, MATCHES, "matches"))
+        if not self._holds(matches):
+            self._write_edition(matches)
+        current = self.current_edition()
+        for edition in map(self._folder, self._editions()):
+            if edition.path != current and SUPERSEDED_MARKER not in edition.names():
+                edition.add_marker(SUPERSEDED_MARKER)
+
+    def _holds(self, matches: DataFrame) -> bool:
+        try:
+            published = self.matches()
+        except FileNotFoundError:
+            return False
+        both = published.withColumn("change", F.lit(-1)).union(matches.withColumn("change", F.lit(1)))
+        return both.groupBy(*MATCHES).agg(F.sum("change").alias("change")).where("change != 0").isEmpty()
+
+    def _write_edition(self, matches: DataFrame) -> None:
         editions = self._editions()
         number = int(editions[-1].rpartition("-")[2]) + 1 if editions else 1
         edition = f"{self._path}/{EDITION_PREFIX}{number:06}"
 
-        by_day = conform(matches, MATCHES, "matches").hint("rebalance", "delivery_date")
+        by_day = matches.hint("rebalance", "delivery_date")
         by_day.write.partitionBy("delivery_date").csv(f"{edition}/matches", **CSV_DIALECT)
         manifest = control_totals(self._read(f"{edition}/matches", MATCHES))
         manifest.write.csv(f"{edition}/manifest", **CSV_DIALECT)

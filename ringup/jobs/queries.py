@@ -14,63 +14,65 @@ from ringup.plans.incremental import pair_changes
 from ringup.plans.reconciliation import Reconciliation
 from ringup.sources.deliveries import deliveries
 from ringup.sources.tables import DataFolder
-from ringup.storage.scratch import scratch_path
+from ringup.storage.state import state_path
 
 LATE_CUTOFF = datetime(2025, 3, 9, tzinfo=UTC)
 
 
-def upsert_order_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_order_exports(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The current order lines, after loading the export files in the order of their registration."""
-    store = OrderStore(spark, scratch_path(spark, "orders"))
+    store = OrderStore(spark, state_path(spark, state_dir, "orders"))
     for files in deliveries(DataFolder(spark, data_dir).order_exports, "export_id"):
         store.load(files)
     return store.lines()
 
 
-def upsert_export_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_export_matches(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The current matches, after reconciling the export files in the order of their registration."""
     data = DataFolder(spark, data_dir)
-    store = ExportMatchStore(scratch_path(spark, "export-matches"), *data.till_tables)
+    store = ExportMatchStore(state_path(spark, state_dir, "export-matches"), *data.till_tables)
     for files in deliveries(data.order_exports, "export_id"):
         store.load(files)
     return store.matches()
 
 
-def backfill_daily_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_daily_matches(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The matches of every delivery day, each day searched in its own window."""
     data = DataFolder(spark, data_dir)
-    backfill = DailyBackfill(spark, scratch_path(spark, "backfill"))
+    backfill = DailyBackfill(spark, state_path(spark, state_dir, "backfill"))
     backfill.run(data.order_lines, *data.till_tables)
     return backfill.matches()
 
 
-def rematch_after_late_pos(spark: SparkSession, data_dir: str, cutoff: datetime = LATE_CUTOFF) -> DataFrame:
+def rematch_after_late_pos(
+    spark: SparkSession, data_dir: str, cutoff: datetime = LATE_CUTOFF, state_dir: str | None = None
+) -> DataFrame:
     """How each match changes when the till lines sent since the cutoff are applied to the stored table."""
     data = DataFolder(spark, data_dir)
     on_time, late = split_by_posting(data.pos_feed, cutoff)
-    table = MatchTable(spark, scratch_path(spark, "matches"))
+    table = MatchTable(spark, state_path(spark, state_dir, "matches"))
     table.store(Reconciliation(data.order_lines, on_time, data.stores, data.products))
     before = table.read()
     table.apply_late_lines(Reconciliation(data.order_lines, *data.till_tables), late)
     return pair_changes(before, table.read())
 
 
-def publish_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_match_report(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The control totals of the match table, after publishing it as CSV files per delivery day."""
-    report = MatchReport(spark, scratch_path(spark, "report"))
+    report = MatchReport(spark, state_path(spark, state_dir, "report"))
     report.publish(Reconciliation.from_folder(spark, data_dir).passes.final)
     return report.manifest()
 
 
-def merchandise_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def merchandise_lines(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The cleaned till history, after loading it into a table by date."""
-    history = MerchandiseHistory(spark, scratch_path(spark, "merchandise"))
+    history = MerchandiseHistory(spark, state_path(spark, state_dir, "merchandise"))
     history.load(*DataFolder(spark, data_dir).till_tables)
     return history.read()
 
 
-def approx_item_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_item_reach(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """About how many transactions, stores and accounts each item reaches, from written daily summaries."""
-    reach = ItemReach(spark, scratch_path(spark, "item-reach"))
+    reach = ItemReach(spark, state_path(spark, state_dir, "item-reach"))
     reach.summarise(till.merchandise_lines(*DataFolder(spark, data_dir).till_tables))
     return reach.estimate()

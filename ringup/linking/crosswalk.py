@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringup.operators.candidates import matched_pairs
-from ringup.operators.joins import with_group_totals
+from ringup.operators.joins import join_null_safe, with_group_totals
 from ringup.operators.orders import OrderBook, order_codes
 from ringup.operators.till import basket_codes
 from ringup.plans.passes import Passes
@@ -67,6 +67,29 @@ def apply_crosswalk(items: DataFrame, mappings: DataFrame) -> DataFrame:
     return recoded.groupBy(keys).agg(F.sum("ordered_lines").alias("ordered_lines"))
 
 
+def _mended_orders(orders: OrderBook, touched_by: DataFrame, mappings: DataFrame) -> OrderBook:
+    """Return, with all mappings applied, the orders that have one of the codes of ``touched_by``."""
+    touched = orders.items.join(touched_by, F.col("upc") == F.col("order_upc"), "left_semi").select("order_id")
+    items, parts = (table.join(touched, "order_id", "left_semi") for table in orders)
+    return OrderBook(*materialize_all(apply_crosswalk(items, mappings), parts))
+
+
+def match_with_crosswalk(run: Reconciliation, mappings: DataFrame) -> DataFrame:
+    """Return the match table with mapped codes replaced, and the ``effect`` of the mappings on each row.
+
+    The effect is 'same' if the run has that very row, 'rescored' if it has the pair, 'new_transaction' if it
+    has the order, and else 'new_order'. Only the orders with a mapped code are matched a second time.
+    """
+    mended = _mended_orders(run.passes.orders, mappings, mappings)
+    columns, rematched = run.matches.columns, Passes(mended, run.passes.till, run.rules).final
+    before = run.matches.join(mended.parts, "order_id", "left_semi")
+    effects = {"same": columns, "rescored": ["order_id", "txn_id"], "new_transaction": ["order_id"]}
+    for effect, key in effects.items():
+        rematched = join_null_safe(rematched, before.select(*key, F.lit(effect).alias(effect)).distinct(), key, "left")
+    untouched = run.matches.join(mended.parts, "order_id", "left_anti").select(*columns, F.lit("same").alias("effect"))
+    return untouched.union(rematched.select(*columns, F.coalesce(*effects, F.lit("new_order"))))
+
+
 def crosswalk_table(spark: SparkSession, path: str) -> VersionedTable:
     """Open the table of learned mappings."""
     return VersionedTable(spark, path, MAPPINGS)
@@ -94,9 +117,7 @@ def grow_code_crosswalk(run: Reconciliation, path: str, max_iterations: int = 3)
         mappings = mappings.union(learned)
         if iteration == max_iterations or learned.isEmpty():
             break
-        touched = original.items.join(learned, F.col("upc") == F.col("order_upc"), "left_semi").select("order_id")
-        items, parts = (table.join(touched, "order_id", "left_semi") for table in original)
-        mended = OrderBook(*materialize_all(apply_crosswalk(items, mappings), parts))
+        mended = _mended_orders(original, learned, mappings)
         votes = materialize(votes.join(mended.parts, "order_id", "left_anti").unionByName(votes_of(mended)))
 
     table = crosswalk_table(spark, path)

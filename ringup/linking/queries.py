@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringup.linking import amounts, contention, crosswalk, lookalikes, splits
+from ringup.linking import amounts, contention, crosswalk, lookalikes, reviews, splits
 from ringup.operators.orders import clean_order_lines
 from ringup.plans.reconciliation import Reconciliation
+from ringup.reports.clerks import latest_verdicts
 from ringup.sources.tables import DataFolder
-from ringup.storage.scratch import scratch_path
+from ringup.storage.state import state_path
 
 
 def near_amount_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +45,25 @@ def code_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     return crosswalk.code_crosswalk(Reconciliation.from_folder(spark, data_dir))
 
 
-def grow_code_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+def grow_code_crosswalk(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The code mappings learned by matching, mending codes and matching again."""
-    return crosswalk.grow_code_crosswalk(Reconciliation.from_folder(spark, data_dir), scratch_path(spark, "crosswalk"))
+    run = Reconciliation.from_folder(spark, data_dir)
+    return crosswalk.grow_code_crosswalk(run, state_path(spark, state_dir, "crosswalk"))
+
+
+def match_orders_with_crosswalk(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The match table with the stored code mappings applied, which are learned first if there are none."""
+    run, path = Reconciliation.from_folder(spark, data_dir), state_path(spark, state_dir, "crosswalk")
+    mappings = crosswalk.crosswalk_table(spark, path)
+    if not mappings.next_version:
+        crosswalk.grow_code_crosswalk(run, path)
+    return crosswalk.match_with_crosswalk(run, mappings.read())
+
+
+def apply_match_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final links: those that clerks confirmed, and the best remaining match of every other order."""
+    verdicts = latest_verdicts(DataFolder(spark, data_dir).match_reviews)
+    return reviews.apply_match_reviews(Reconciliation.from_folder(spark, data_dir), verdicts)
 
 
 def match_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

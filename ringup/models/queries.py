@@ -11,7 +11,7 @@ from ringup.plans.passes import store_candidates
 from ringup.plans.reconciliation import Reconciliation
 from ringup.reports.clerks import latest_verdicts
 from ringup.sources.tables import DataFolder
-from ringup.storage.scratch import scratch_path
+from ringup.storage.state import state_path
 
 FIRST_SCORED_DAY = date(2025, 3, 8)
 
@@ -22,11 +22,11 @@ def linkage_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return linkage.linkage_weights(store_candidates(run.passes.orders, run.passes.till), run.baskets)
 
 
-def match_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_probability_model(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The held-out probability that each pair judged by a clerk is a true match."""
     run = Reconciliation.from_folder(spark, data_dir)
     verdicts = latest_verdicts(DataFolder(spark, data_dir).match_reviews)
-    return pairs.match_probability_model(run, verdicts, scratch_path(spark, "match-models"))
+    return pairs.match_probability_model(run, verdicts, state_path(spark, state_dir, "match-models"))
 
 
 def learned_best_match(spark: SparkSession, data_dir: str) -> DataFrame:

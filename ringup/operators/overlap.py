@@ -83,12 +83,19 @@ class ItemOverlap:
         """Return every candidate."""
         return _with_tender_share(self._all_of(self._items))
 
-    def leading(self, depth: int = 1, tender_first: bool = False) -> DataFrame:
+    def leading(self, depth: int = 1, tender_first: bool = False, barred: DataFrame | None = None) -> DataFrame:
         """Return at least each order's ``depth`` largest overlaps in each place, with all their ties.
 
         With ``tender_first``, a candidate counts as beaten only by one wholly on marketplace tender.
+        The pairs of ``order_id`` and ``txn_id`` in ``barred`` are no candidates, and beat none.
         """
-        return self._search(lambda busy: busy.leading(depth, tender_first))
+        leading = self._search(lambda busy: busy.leading(depth, tender_first))
+        if barred is None:
+            return leading
+        # A barred pair may be what the bounds rest on, so its order is searched without them.
+        restricted = _with_tender_share(self._all_of(self._items.join(barred, "order_id", "left_semi")))
+        allowed = restricted.join(barred, ["order_id", "txn_id"], "left_anti")
+        return leading.join(barred, "order_id", "left_anti").unionByName(allowed)
 
     def covering(self, share: float) -> DataFrame:
         """Return at least the candidates whose overlap reaches ``share`` of their order's lines."""

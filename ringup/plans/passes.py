@@ -1,7 +1,8 @@
 """The three passes, each looser than the last, and the choices between their results.
 
 All take an order book and till items (:func:`ringup.operators.till.till_items`), best read from
-written tables, and return the columns of the match table.
+written tables, and return the columns of the match table. No pass considers the pairs of ``order_id``
+and ``txn_id`` that are ``barred``.
 """
 
 from functools import cached_property
@@ -17,6 +18,8 @@ from ringup.operators.unions import stack_named
 from ringup.rules import DEFAULT_RULES, MatchRules
 from ringup.storage.scratch import materialize
 
+Barred = DataFrame | None
+
 
 def describe_store_overlaps(overlaps: DataFrame, orders: OrderBook, till: DataFrame) -> DataFrame:
     """Complete same-store overlaps to scored rows of the match table."""
@@ -33,14 +36,15 @@ def store_candidates(orders: OrderBook, till: DataFrame) -> DataFrame:
     return describe_store_overlaps(ItemOverlap(orders, till, BY_STORE).all(), orders, till)
 
 
-def store_shortlist(orders: OrderBook, till: DataFrame) -> DataFrame:
+def store_shortlist(orders: OrderBook, till: DataFrame, barred: Barred = None) -> DataFrame:
     """Find the overlaps with the most marketplace tender, and then the most lines, per order and store."""
-    return ranking.shortlist_store_candidates(ItemOverlap(orders, till, BY_STORE).leading(tender_first=True))
+    overlaps = ItemOverlap(orders, till, BY_STORE).leading(tender_first=True, barred=barred)
+    return ranking.shortlist_store_candidates(overlaps)
 
 
-def match_by_store(orders: OrderBook, till: DataFrame) -> DataFrame:
+def match_by_store(orders: OrderBook, till: DataFrame, barred: Barred = None) -> DataFrame:
     """Pass 1: choose each order's best transactions in its own store, of any tender."""
-    return ranking.best_store_candidates(describe_store_overlaps(store_shortlist(orders, till), orders, till))
+    return ranking.best_store_candidates(describe_store_overlaps(store_shortlist(orders, till, barred), orders, till))
 
 
 def city_candidates(item_pairs: DataFrame, orders: OrderBook) -> DataFrame:
@@ -54,20 +58,21 @@ def city_candidates(item_pairs: DataFrame, orders: OrderBook) -> DataFrame:
 
 
 def city_item_pairs(
-    orders: OrderBook, till: DataFrame, by_store: DataFrame, rules: MatchRules = DEFAULT_RULES
+    orders: OrderBook, till: DataFrame, by_store: DataFrame, rules: MatchRules = DEFAULT_RULES, barred: Barred = None
 ) -> DataFrame:
     """Find each unsettled order's largest overlaps with marketplace tender in its city, and list their items."""
     unsettled = orders.transform(candidates.unsettled_orders, by_store, rules.store_settle_gap)
     tender = tender_lines(till)
-    shortlist = ranking.shortlist_city_candidates(ItemOverlap(unsettled, tender, BY_CITY).leading())
+    shortlist = ranking.shortlist_city_candidates(ItemOverlap(unsettled, tender, BY_CITY).leading(barred=barred))
     return candidates.shared_city_items(shortlist, orders.items, tender)
 
 
 def match_by_city(
-    orders: OrderBook, till: DataFrame, by_store: DataFrame, rules: MatchRules = DEFAULT_RULES
+    orders: OrderBook, till: DataFrame, by_store: DataFrame, rules: MatchRules = DEFAULT_RULES, barred: Barred = None
 ) -> DataFrame:
     """Pass 2: search marketplace tender in the whole city, as a shopper may have gone to another store."""
-    return ranking.best_city_candidates(city_candidates(city_item_pairs(orders, till, by_store, rules), orders))
+    item_pairs = city_item_pairs(orders, till, by_store, rules, barred)
+    return ranking.best_city_candidates(city_candidates(item_pairs, orders))
 
 
 def merge_item_matches(by_store: DataFrame, by_city: DataFrame) -> DataFrame:
@@ -77,13 +82,15 @@ def merge_item_matches(by_store: DataFrame, by_city: DataFrame) -> DataFrame:
 
 
 def match_by_amount(
-    orders: OrderBook, till: DataFrame, merged: DataFrame, rules: MatchRules = DEFAULT_RULES
+    orders: OrderBook, till: DataFrame, merged: DataFrame, rules: MatchRules = DEFAULT_RULES, barred: Barred = None
 ) -> DataFrame:
     """Pass 3: find orders rung as one sum. No items are compared, so all of them count as matched."""
     unsettled = candidates.unsettled_orders(orders.parts, merged, rules.merged_settle_gap)
+    pairs = candidates.amount_pairs(unsettled, tender_lines(till))
+    if barred is not None:
+        pairs = pairs.join(barred, ["order_id", "txn_id"], "left_anti")
     return (
-        candidates.amount_pairs(unsettled, tender_lines(till))
-        .withColumns({"tender_flag": F.lit(1), "matched_lines": F.col("order_line_count")})
+        pairs.withColumns({"tender_flag": F.lit(1), "matched_lines": F.col("order_line_count")})
         .transform(candidates.score_candidates)
         .transform(candidates.match_report)
     )
@@ -101,18 +108,21 @@ class Passes:
     Each stage runs when it is first asked for. Those that feed several others are written once.
     """
 
-    def __init__(self, orders: OrderBook, till: DataFrame, rules: MatchRules = DEFAULT_RULES) -> None:
+    def __init__(
+        self, orders: OrderBook, till: DataFrame, rules: MatchRules = DEFAULT_RULES, barred: Barred = None
+    ) -> None:
         self.orders = orders
         self.till = till
         self.rules = rules
+        self.barred = barred
 
     @cached_property
     def by_store(self) -> DataFrame:
-        return materialize(match_by_store(self.orders, self.till))
+        return materialize(match_by_store(self.orders, self.till, self.barred))
 
     @cached_property
     def by_city(self) -> DataFrame:
-        return materialize(match_by_city(self.orders, self.till, self.by_store, self.rules))
+        return materialize(match_by_city(self.orders, self.till, self.by_store, self.rules, self.barred))
 
     @cached_property
     def merged(self) -> DataFrame:
@@ -120,7 +130,7 @@ class Passes:
 
     @cached_property
     def by_amount(self) -> DataFrame:
-        return match_by_amount(self.orders, self.till, self.merged, self.rules)
+        return match_by_amount(self.orders, self.till, self.merged, self.rules, self.barred)
 
     @cached_property
     def final(self) -> DataFrame:

@@ -1,4 +1,4 @@
--- uses: run_orders, run_pos, run_merged
+-- uses: run_orders, run_pos, run_merged, run_barred
 SELECT DISTINCT
     run_id, store_id, p.city, order_id, txn_id, delivery_date, pos_date,
     (pos_date - delivery_date)::INT AS date_diff,
@@ -11,4 +11,5 @@ SELECT DISTINCT
 FROM run_orders o
 ANTI JOIN (FROM run_merged WHERE tender_flag = 1 AND qty_abs_diff < 1) USING (run_id, order_id)
 JOIN run_pos p USING (run_id, store_id)
+ANTI JOIN run_barred USING (order_id, txn_id)
 WHERE p.tender_flag = 1 AND p.pos_sales = order_sales AND order_id IS NOT NULL AND txn_id IS NOT NULL

@@ -1,4 +1,4 @@
--- uses: run_orders, run_pos, run_store_matches
+-- uses: run_orders, run_pos, run_store_matches, run_barred
 SELECT
     run_id, o.store_id, city, order_id, txn_id, delivery_date, pos_date,
     (pos_date - delivery_date)::INT AS date_diff,
@@ -15,6 +15,7 @@ SELECT
 FROM run_orders o
 ANTI JOIN (FROM run_store_matches WHERE tender_flag = 1 AND qty_abs_diff < 2) USING (run_id, order_id)
 JOIN run_pos p USING (run_id, city, upc)
+ANTI JOIN run_barred USING (order_id, txn_id)
 WHERE tender_flag = 1 AND order_id IS NOT NULL AND txn_id IS NOT NULL
 GROUP BY
     run_id, o.store_id, city, order_id, txn_id, delivery_date, pos_date,

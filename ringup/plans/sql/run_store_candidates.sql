@@ -1,7 +1,7 @@
--- uses: run_orders, run_pos
+-- uses: run_orders, run_pos, run_barred
 WITH overlap AS (
     SELECT run_id, store_id, order_id, txn_id, count(*) AS matched_lines, avg(tender_flag) AS tender_flag
-    FROM run_orders JOIN run_pos USING (run_id, store_id, upc)
+    FROM run_orders JOIN run_pos USING (run_id, store_id, upc) ANTI JOIN run_barred USING (order_id, txn_id)
     GROUP BY ALL
 ), first_order_lines AS (
     SELECT * FROM run_orders QUALIFY row_number() OVER (PARTITION BY run_id, order_id ORDER BY line_id) = 1

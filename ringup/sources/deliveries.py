@@ -9,14 +9,15 @@ DEFAULT_DELIVERIES = 3
 
 
 def deliveries(table: DataFrame, arrival: str, count: int = DEFAULT_DELIVERIES) -> list[DataFrame]:
-    """Cut a table into ``count`` equal spans of ``arrival``, a number or time that is never null.
+    """Cut a table into ``count`` equal spans of ``arrival``, a number or time.
 
-    Every row is in exactly one delivery.
+    Every row is in exactly one delivery. Rows whose arrival is unknown come last.
     """
     position = F.col(arrival).cast("bigint")
     first, last = table.agg(F.min(position), F.max(position)).first()
     if first is None:
-        return [table] * count
+        first = last = 0
+    position = F.coalesce(position, F.lit(last))
     ends = [first + (last - first) * (delivery + 1) // count for delivery in range(count)]
     later = (table.where((position > start) & (position <= end)) for start, end in pairwise(ends))
     return [table.where(position <= ends[0]), *later]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ringup.sources import exports
 from ringup.sources.tables import DataFolder
-from ringup.storage.scratch import scratch_path
+from ringup.storage.state import run_path
 
 
 def read_pos_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,10 +22,10 @@ def read_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return DataFolder(spark, data_dir).products
 
 
-def check_order_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_order_exports(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Which export files can be loaded, and why the others cannot. Those are set aside in scratch space."""
     files = DataFolder(spark, data_dir).order_exports
-    exports.set_aside_refused(files, scratch_path(spark, "refused-exports"))
+    exports.set_aside_refused(files, run_path(spark, state_dir, "refused-exports"))
     return exports.check_order_exports(files)
 
 

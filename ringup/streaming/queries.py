@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ringup.sources.tables import DataFolder
-from ringup.storage.scratch import scratch_path
+from ringup.storage.state import run_path
 from ringup.streaming.ingest import ExportFileTotals, PosIngest
 from ringup.streaming.job import replay
 from ringup.streaming.matching import LiveMatches, MatchRevisions, NeverRungAlerts, StoreOverlap
@@ -11,70 +11,72 @@ from ringup.streaming.totals import OrderTotals, PosItemTotals, StoreDayBalance
 
 
 def _order_feed(data: DataFolder) -> tuple[DataFrame, str]:
-    return data.order_lines, "line_id"
+    return data.order_feed, "arrived_at"
 
 
 def _till_feed(data: DataFolder) -> tuple[DataFrame, str]:
     return data.pos_feed, "posted_at"
 
 
-def stream_pos_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_pos_ingest(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The lines written to the till history and to quarantine, per store and day."""
-    return replay(PosIngest(spark, scratch_path(spark, "pos-ingest")), _till_feed(DataFolder(spark, data_dir)))
+    job = PosIngest(spark, run_path(spark, state_dir, "pos-ingest"))
+    return replay(job, _till_feed(DataFolder(spark, data_dir)))
 
 
-def stream_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_export_files(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Daily store totals of the current orders in the export files."""
-    job = ExportFileTotals(spark, scratch_path(spark, "export-totals"))
+    job = ExportFileTotals(spark, run_path(spark, state_dir, "export-totals"))
     return replay(job, (DataFolder(spark, data_dir).order_exports, "export_id"))
 
 
-def stream_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_totals(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """One header per order."""
     data = DataFolder(spark, data_dir)
-    return replay(OrderTotals(scratch_path(spark, "order-totals"), data.stores), _order_feed(data))
+    return replay(OrderTotals(run_path(spark, state_dir, "order-totals"), data.stores), _order_feed(data))
 
 
-def stream_pos_item_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_pos_item_totals(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The totals of each item of each transaction."""
     data = DataFolder(spark, data_dir)
-    return replay(PosItemTotals(scratch_path(spark, "item-totals"), data.stores, data.products), _till_feed(data))
+    job = PosItemTotals(run_path(spark, state_dir, "item-totals"), data.stores, data.products)
+    return replay(job, _till_feed(data))
 
 
-def stream_store_day_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_store_day_balance(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Order revenue against marketplace-tender till sales, per store and day."""
     data = DataFolder(spark, data_dir)
-    job = StoreDayBalance(scratch_path(spark, "balances"), data.stores, data.products)
+    job = StoreDayBalance(run_path(spark, state_dir, "balances"), data.stores, data.products)
     return replay(job, _order_feed(data), _till_feed(data))
 
 
-def stream_store_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_store_overlap(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The marketplace-tender transactions that share items with each order, in its store and days."""
     data = DataFolder(spark, data_dir)
-    job = StoreOverlap(scratch_path(spark, "store-overlap"), data.stores, data.products)
+    job = StoreOverlap(run_path(spark, state_dir, "store-overlap"), data.stores, data.products)
     return replay(job, _order_feed(data), _till_feed(data))
 
 
-def stream_orders_never_rung(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_orders_never_rung(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The overdue orders of which nothing was rung on marketplace tender in their city."""
     data = DataFolder(spark, data_dir)
-    job = NeverRungAlerts(scratch_path(spark, "never-rung"), data.stores, data.products)
+    job = NeverRungAlerts(run_path(spark, state_dir, "never-rung"), data.stores, data.products)
     return replay(job, _order_feed(data), _till_feed(data))
 
 
 def stream_match_orders(
-    spark: SparkSession, data_dir: str, start: str = "2025-03-04", end: str = "2025-03-13"
+    spark: SparkSession, data_dir: str, start: str = "2025-03-04", end: str = "2025-03-13", state_dir: str | None = None
 ) -> DataFrame:
     """The live match table for a range of till days."""
     data = DataFolder(spark, data_dir)
-    job = LiveMatches(scratch_path(spark, "live-matches"), data.stores, data.products, start, end)
+    job = LiveMatches(run_path(spark, state_dir, "live-matches"), data.stores, data.products, start, end)
     return replay(job, _order_feed(data), _till_feed(data))
 
 
 def stream_match_revisions(
-    spark: SparkSession, data_dir: str, start: str = "2025-03-04", end: str = "2025-03-13"
+    spark: SparkSession, data_dir: str, start: str = "2025-03-04", end: str = "2025-03-13", state_dir: str | None = None
 ) -> DataFrame:
     """The provisional matches, corrections and withdrawals that lead to the live match table."""
     data = DataFolder(spark, data_dir)
-    job = MatchRevisions(scratch_path(spark, "revisions"), data.stores, data.products, start, end)
+    job = MatchRevisions(run_path(spark, state_dir, "revisions"), data.stores, data.products, start, end)
     return replay(job, _order_feed(data), _till_feed(data))

@@ -29,6 +29,7 @@ class Chain(NamedTuple):
     products: list[tuple]
     order_exports: list[dict]
     match_reviews: list[tuple]
+    order_line_arrivals: list[tuple]
 
     def write(self, spark: SparkSession, folder: str) -> str:
         layouts = (
@@ -38,6 +39,7 @@ class Chain(NamedTuple):
             schemas.PRODUCTS,
             schemas.ORDER_EXPORTS,
             schemas.MATCH_REVIEWS,
+            schemas.ORDER_ARRIVALS,
         )
         for name, schema, content in zip(self._fields, layouts, self, strict=True):
             rows.table(spark, schema, content).coalesce(2).write.parquet(f"{folder}/{name}.parquet")
@@ -138,4 +140,6 @@ def messy_chain(seed: int, orders: int = 150) -> Chain:
     build.random.shuffle(order_lines)
     build.random.shuffle(pos_lines)
     products = [(code, name.upper()) for code, name in build.names.items()][:-2] + CHARGES
-    return Chain(order_lines, pos_lines, STORES, products, files, build.reviews)
+    times = [None, *map(moment, range(0, 200, 5))]
+    arrivals = [(line["line_id"], build.random.choice(times)) for line in order_lines[10:]]
+    return Chain(order_lines, pos_lines, STORES, products, files, build.reviews, arrivals)

@@ -5,6 +5,7 @@ import pytest
 from ringup.catalog import QUERIES
 from ringup.cli import main
 from ringup.definitions import definition
+from ringup.models.logistic import FoldModels
 from tests.support.compare import assert_equals_sql
 
 
@@ -29,6 +30,11 @@ def test_run_shows_a_query(spark, messy_dir, capsys):
     assert "L'Île" in capsys.readouterr().out
 
 
+def test_a_later_session_finds_the_models_in_the_state_folder(spark, messy_dir, tmp_path):
+    main(["run", "match_probability_model", f"--data={messy_dir}", f"--state={tmp_path}"])
+    assert "same_store" in FoldModels.load(spark.newSession(), f"{tmp_path}/match-models").weights
+
+
 def test_a_mistake_in_the_input_is_explained_without_a_traceback(spark, messy_dir, capsys):
     with pytest.raises(SystemExit, match="1"):
         main(["match", *sources(messy_dir), f"--stores={messy_dir}/products.parquet"])

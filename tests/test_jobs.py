@@ -148,6 +148,14 @@ def test_a_published_report_reads_back_exactly(spark, messy_run, tmp_path):
     assert folders == {f"delivery_date={delivered}" for (delivered,) in rows_of(report.manifest(), "delivery_date")}
 
 
+def test_publishing_the_same_rows_again_leaves_one_copy(spark, messy_run, tmp_path):
+    for matches in (messy_run.matches, messy_run.matches.repartition(3)):
+        MatchReport(spark, str(tmp_path)).publish(matches)
+    assert spark.read.option("recursiveFileLookup", True).csv(f"{tmp_path}/*/matches", header=True).count() == (
+        messy_run.matches.count()
+    )
+
+
 def test_a_new_edition_replaces_the_report_only_once_it_is_complete(spark, messy_run, tmp_path):
     report = MatchReport(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
@@ -158,6 +166,8 @@ def test_a_new_edition_replaces_the_report_only_once_it_is_complete(spark, messy
     assert_rows(report.matches(), messy_run.matches)
     report.publish(messy_run.matches.limit(0))
     assert report.matches().isEmpty() and report.manifest().isEmpty()
+    standing = [str(edition) for edition in tmp_path.glob("edition-*") if not (edition / "_SUPERSEDED").exists()]
+    assert standing == [report.current_edition()]
 
 
 def test_loading_history_replaces_the_days_given_and_no_others(spark, tmp_path):

@@ -5,7 +5,10 @@ from decimal import Decimal
 import pytest
 
 from ringup.definitions import definition
-from ringup.linking import amounts, contention, crosswalk
+from ringup.linking import amounts, contention, crosswalk, queries, reviews
+from ringup.reports.clerks import latest_verdicts
+from ringup.session import BUSY_PLACE_ORDERS, CROWDED_BLOCK_ROWS
+from ringup.sources.tables import DataFolder
 from tests.support import rows
 from tests.support.brute_force import accept_one_by_one, assert_best_assignment
 from tests.support.compare import assert_rows, connect, rows_of
@@ -39,8 +42,9 @@ def test_best_total_assignment(run_and_database):
     assert_best_assignment(rows_of(contention.best_total_assignment(run.passes)), allowed.fetchall())
 
 
-def test_growing_the_crosswalk_equals_full_reruns(spark, messy_run, messy_dir, tmp_path):
+def test_growing_and_applying_the_crosswalk_equals_full_reruns(spark, messy_dir, tmp_path, monkeypatch):
     database = connect(messy_dir)
+    plain = database.execute(definition("match_orders")).fetchall()
     database.execute("CREATE TABLE exported AS FROM order_lines")
     database.execute("CREATE TABLE mappings (order_upc VARCHAR, pos_upc VARCHAR, votes BIGINT, learned_in INT)")
     # A long replacement gets a last character for the cleaning to remove again.
@@ -57,8 +61,43 @@ def test_growing_the_crosswalk_equals_full_reruns(spark, messy_run, messy_dir, t
         """)
     expected = database.execute("FROM mappings").fetchall()
     assert max(learned_in for *_, learned_in in expected) > 1
-    assert_rows(crosswalk.grow_code_crosswalk(messy_run, str(tmp_path)), expected)
-    assert_rows(crosswalk.crosswalk_table(spark, str(tmp_path)).read(), expected)
+    assert_rows(queries.grow_code_crosswalk(spark, messy_dir, str(tmp_path)), expected)
+
+    def effect(row):
+        alike = {"same": slice(None), "rescored": slice(2, 4), "new_transaction": slice(2, 3)}
+        return next((name for name, key in alike.items() if any(row[key] == old[key] for old in plain)), "new_order")
+
+    mended = [(*row, effect(row)) for row in database.execute(definition("match_orders")).fetchall()]
+    assert len({row[-1] for row in mended}) >= 3
+    # A later session finds the mappings, and need not learn them again.
+    monkeypatch.delattr(crosswalk, "grow_code_crosswalk")
+    assert_rows(queries.match_orders_with_crosswalk(spark.newSession(), messy_dir, str(tmp_path)), mended)
+
+
+@pytest.mark.parametrize("busy_from", [BUSY_PLACE_ORDERS.default, 20])
+def test_reviewed_links_equal_a_run_without_the_barred_pairs(spark, messy_run, messy_dir, configure, busy_from):
+    configure(BUSY_PLACE_ORDERS, busy_from)
+    configure(CROWDED_BLOCK_ROWS, 6)
+    database = connect(messy_dir)
+    for name in ("verdicts", "order_headers", "pos_baskets"):
+        database.execute(f"CREATE TABLE {name} AS {definition(name)}")
+    database.execute("""
+        CREATE TABLE confirmed AS SELECT order_id, txn_id
+        FROM verdicts SEMI JOIN order_headers USING (order_id) SEMI JOIN pos_baskets USING (txn_id) WHERE verdict;
+        CREATE TABLE run_barred AS SELECT order_id, txn_id FROM verdicts WHERE NOT verdict
+        UNION SELECT o.order_id, c.txn_id FROM order_headers o, confirmed c
+    """)
+
+    def unconfirmed_pairs(statement):
+        pairs = f"SELECT order_id, txn_id FROM ({statement}) ANTI JOIN confirmed USING (order_id)"
+        return set(database.execute(pairs).fetchall())
+
+    plain, rematched = (unconfirmed_pairs(definition("match_orders", given)) for given in ([], ["run_barred"]))
+    expected = database.execute("SELECT *, 'clerk' FROM confirmed").fetchall()
+    expected += [(*pair, "rules" if pair in plain else "rematch") for pair in rematched]
+    assert len({source for *_, source in expected}) == 3
+    verdicts = latest_verdicts(DataFolder(spark, messy_dir).match_reviews)
+    assert_rows(reviews.apply_match_reviews(messy_run, verdicts), expected)
 
 
 def test_near_amounts_include_their_limits(spark):

@@ -180,7 +180,7 @@ def test_tables_come_from_the_catalog_or_from_any_file_format(spark, tmp_path):
     assert_rows(read_products(spark, str(tmp_path / "products"), "csv"), rows.PRODUCTS)
 
 
-@pytest.mark.parametrize("values", [[], [5], [-3, -3, 0, 1, 50, 2**62]])
+@pytest.mark.parametrize("values", [[], [None], [5], [-3, -3, 0, 1, 50, 2**62, None]])
 def test_deliveries_hold_every_row_once_and_in_order(spark, values):
     parts = deliveries(rows.table(spark, {"at": "bigint"}, [(value,) for value in values]), "at", 4)
     assert len(parts) == 4
