@@ -41,5 +41,5 @@ class MatchTable:
             late_lines: The till lines that the stored run did not see. Repeating some does no harm.
         """
         unchanged = run.cleaned_lines.limit(0)
-        update = rematch(run.cleaned_lines, run.searched_lines, unchanged, late_lines, run.rules)
+        update = rematch(run.cleaned_lines, run.searched_lines, self.read(), unchanged, late_lines, run.rules)
         self._table.replace(self._table.next_version, update.matches, clear=update.order_ids)

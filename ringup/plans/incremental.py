@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ringup.operators import orders, till
 from ringup.operators.joins import keep_matching
+from ringup.operators.unions import stack
 from ringup.plans.passes import Passes
 from ringup.rules import DEFAULT_RULES, MatchRules
 from ringup.schemas import MATCHES
@@ -20,34 +21,58 @@ class Rematch(NamedTuple):
     matches: DataFrame
 
 
+def _sharing(rows: DataFrame, others: DataFrame, *key: str) -> DataFrame:
+    return rows.join(others.select(*key).distinct(), list(key), "left_semi")
+
+
+def _within_reach(cleaned: DataFrame, changed: DataFrame) -> list[DataFrame]:
+    """Find the orders for which some pass has the till items of a changed transaction among its candidates."""
+    tender = till.tender_lines(changed)
+    in_stores = _sharing(cleaned, _sharing(cleaned, tender, "store_id"), "order_id")
+    parts = materialize(orders.order_parts(in_stores)).withColumnRenamed("order_sales", "pos_sales")
+    return [
+        _sharing(cleaned, changed, "store_id", "upc"),
+        _sharing(cleaned, tender, "city", "upc"),
+        _sharing(parts, tender, "store_id", "pos_sales"),
+        # An undated match wins without giving a row, so such an order may have depended on an earlier amount.
+        _sharing(parts.where(F.isnull("delivery_date")), tender, "store_id"),
+    ]
+
+
 def rematch(
     cleaned: DataFrame,
     searched: DataFrame,
+    stored: DataFrame,
     changed_orders: DataFrame,
     changed_txns: DataFrame,
     rules: MatchRules = DEFAULT_RULES,
 ) -> Rematch:
     """Give the affected orders the rows that a full run would give them.
 
-    Orders do not compete for transactions, and an order's candidates all have a line in one of its
-    cities. So only an order that changed, or that shares a city with a changed transaction, is
-    affected. Its candidates are loaded whole, as lines elsewhere count towards their totals.
+    Orders do not compete for transactions. So an order is affected only if it changed, or if a changed
+    transaction is one of its candidates or holds it by an amount that is gone. Lines are only ever added,
+    so no shared item can be gone. Candidates are loaded whole, as lines elsewhere count towards their totals.
 
     Args:
         cleaned: All cleaned order lines.
         searched: All till lines in the scope of the run.
+        stored: The match table before the change.
         changed_orders: The ``order_id`` of each order with new lines.
         changed_txns: The ``txn_id`` of each transaction with lines that are new in ``searched``.
     """
-    changed_cities = keep_matching(searched, changed_txns, "txn_id").select("city")
-    neighbours = keep_matching(cleaned, changed_cities, "city").select("order_id")
-    order_ids = materialize(neighbours.union(changed_orders.select("order_id")).dropna().distinct())
+
+    def till_items_of(txns: DataFrame) -> DataFrame:
+        return materialize(till.till_items(till.fold_scans(keep_matching(searched, txns, "txn_id")), rules))
+
+    changed = till_items_of(changed_txns)
+    concerned = [changed_orders, _sharing(stored, changed, "txn_id"), *_within_reach(cleaned, changed)]
+    order_ids = materialize(stack(rows.select("order_id") for rows in concerned).dropna().distinct())
 
     affected = cleaned.join(order_ids, "order_id", "left_semi")
     book = orders.OrderBook(*materialize_all(orders.order_items(affected), orders.order_parts(affected)))
-    nearby = keep_matching(searched, keep_matching(searched, book.parts, "city"), "txn_id")
-    till_items = materialize(till.till_items(till.fold_scans(nearby), rules))
-    return Rematch(order_ids, Passes(book, till_items, rules).final)
+    in_stores = _sharing(searched, book.parts, "store_id")
+    in_cities = _sharing(till.tender_lines(searched), book.items, "city", "upc")
+    return Rematch(order_ids, Passes(book, till_items_of(in_stores.unionByName(in_cities)), rules).final)
 
 
 def compare_rows(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from ringup.schemas import Schema, conform, ddl, small_table
 from ringup.storage.folders import Folder
 
-WHOLE, CHANGE = "whole", "change"
-# Readers merge the changes of a keyed table. After this many, the writer stores the merged table.
+WHOLE, CHANGE, SINCE = "whole", "change", "since"
+# Readers open a folder for each change. After this many, the writer stores them merged.
 MAX_CHANGES = 24
 
 
@@ -34,6 +34,13 @@ class _Commit(NamedTuple):
         version, attempt, kind, write_id = marker.split("-")
         return cls(int(version), int(attempt), kind, write_id)
 
+    @property
+    def first_version(self) -> int:
+        """The earliest version whose rows this commit holds."""
+        if self.kind == CHANGE:
+            return self.version
+        return 0 if self.kind == WHOLE else int(self.kind.removeprefix(SINCE))
+
     @property
     def marker(self) -> str:
         return f"{self.version:010}-{self.attempt}-{self.kind}-{self.write_id}"
@@ -87,8 +94,19 @@ class VersionedTable:
         return rows.where("NOT is_deletion").select(*self._schema)
 
     def append(self, version: int, rows: DataFrame) -> DataFrame:
-        """Add rows, and return them as read back."""
-        return self._commit(version, CHANGE, rows)
+        """Add rows, and return them as read back.
+
+        Appends are merged in tiers, so both the folders to read and the copies of a row grow only
+        with the logarithm of the versions.
+        """
+        written, span = self._commit(version, CHANGE, rows), 1
+        while (version + 1) % (span * MAX_CHANGES) == 0:
+            span *= MAX_CHANGES
+        if span > 1 and not self._key:
+            recent = [commit for commit in self._live_commits(version + 1) if commit.version > version - span]
+            merged = self._scan([commit.folder for commit in recent])
+            self._commit(version, f"{SINCE}{recent[0].first_version}", merged)
+        return written
 
     def replace(self, version: int, rows: DataFrame, clear: DataFrame | None = None) -> DataFrame:
         """Let ``rows`` take the place of all earlier rows with their keys, and return them as read back.
@@ -122,11 +140,13 @@ class VersionedTable:
         return sorted(map(_Commit.from_marker, self._log.names()))
 
     def _live_commits(self, before: int | None) -> list[_Commit]:
-        """List the last attempt at each version, from the last whole table onwards."""
-        last_attempts = {commit.version: commit for commit in self._commits()}
-        commits = [commit for commit in last_attempts.values() if before is None or commit.version < before]
-        start = max((place for place, commit in enumerate(commits) if commit.kind == WHOLE), default=0)
-        return commits[start:]
+        """List the last attempt at each version, but for the versions that a later commit holds."""
+        live = []
+        for commit in reversed(self._commits()):
+            if before is None or commit.version < before:
+                live.append(commit)
+                before = commit.first_version
+        return live[::-1]
 
     def _live_folders(self, commits: list[_Commit]) -> list[str]:
         if not self._replaces_partitions:

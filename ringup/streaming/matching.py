@@ -20,6 +20,7 @@ from ringup.operators.scope import Bound, covering_range, explicit_window, order
 from ringup.plans.incremental import Rematch, compare_rows, rematch
 from ringup.rules import DEFAULT_RULES, MatchRules
 from ringup.schemas import MATCHES, TOTAL_MONEY, Schema, conform
+from ringup.session import side_by_side
 from ringup.storage.scratch import materialize
 from ringup.storage.versioned import VersionedTable
 from ringup.streaming.job import StreamJob
@@ -33,6 +34,7 @@ DUE_ORDERS: Schema = {
     "order_sales": TOTAL_MONEY,
 }
 REVISIONS: Schema = {"revision": "bigint", "change": "string", **MATCHES}
+DAY_OF = {"ordered": "delivery_date", "rung": "pos_date"}
 
 
 class Arrivals(NamedTuple):
@@ -47,7 +49,7 @@ class Arrivals(NamedTuple):
 
 
 class PairingJob(StreamJob):
-    """Stores the cleaned order lines and the till rows that it needs, and updates its tables from them."""
+    """Stores by day the cleaned order lines and the till rows that it needs, and updates its tables from them."""
 
     feeds = {"order_lines": schemas.ORDER_LINES, "pos_lines": schemas.POS_LINES}
 
@@ -73,13 +75,14 @@ class PairingJob(StreamJob):
         return cleaned.select(F.struct("*").alias("ordered")).unionByName(rung, allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
-        arrivals = VersionedTable(self.spark, f"{self.path}/arrivals", dict(batch.dtypes))
-        parts = arrivals.read(before=version), arrivals.append(version, batch)
+        batch = materialize(batch)
 
-        def side(name: str) -> Arrivals:
-            return Arrivals(*(part.where(F.isnotnull(name)).select(f"{name}.*") for part in parts))
+        def store(feed: str) -> Arrivals:
+            new = batch.where(F.isnotnull(feed)).select(f"{feed}.*")
+            table = VersionedTable(self.spark, f"{self.path}/{feed}", dict(new.dtypes), partition_by=[DAY_OF[feed]])
+            return Arrivals(table.read(before=version), table.append(version, new))
 
-        self._update(version, side("ordered"), side("rung"))
+        self._update(version, *side_by_side(self.spark, store, list(DAY_OF)))
 
     def _table(self, name: str, schema: Schema, *key: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.path}/{name}", schema, key)
@@ -160,7 +163,10 @@ class NeverRungAlerts(PairingJob):
         due = headers.withColumn("due_date", F.date_add("delivery_date", self._rules.days_after))
         unrung = waiting.rewrite(version, due.join(found, "order_id", "left_anti"))
 
-        overdue = unrung.where(F.col("due_date") < rung.all.agg(F.max("pos_date")).scalar())
+        clock = self._table("clock", {"pos_date": "date"})
+        days = clock.read(before=version).union(rung.new.select("pos_date"))
+        today = clock.rewrite(version, days.agg(F.max("pos_date").alias("pos_date")))
+        overdue = unrung.where(F.col("due_date") < today.scalar())
         raised = self._alerts.read(before=version)
         withdrawn = raised.join(overdue, "order_id", "left_anti")
         self._alerts.replace(version, overdue.subtract(raised), clear=withdrawn)
@@ -199,15 +205,15 @@ class LiveMatches(PairingJob):
             .drop("product_type", "account", "division")
         )
 
-    def _rematch(self, ordered: Arrivals, rung: Arrivals) -> Rematch:
+    def _rematch(self, version: int, ordered: Arrivals, rung: Arrivals) -> Rematch:
         # A city's first order brings its stored till lines into the search, as if they had just arrived.
         new_cities = order_cities(ordered.new).join(order_cities(ordered.earlier), "city", "left_anti")
         entering = rung.new.unionByName(keep_matching(rung.earlier, new_cities, "city"))
         searched = keep_matching(rung.all, ordered.all, "city")
-        return rematch(ordered.all, searched, ordered.new, entering, self._rules)
+        return rematch(ordered.all, searched, self._matches.read(before=version), ordered.new, entering, self._rules)
 
     def _update(self, version: int, ordered: Arrivals, rung: Arrivals) -> None:
-        update = self._rematch(ordered, rung)
+        update = self._rematch(version, ordered, rung)
         self._matches.replace(version, update.matches, clear=update.order_ids)
 
 
@@ -227,7 +233,7 @@ class MatchRevisions(LiveMatches):
         return self._revisions.read()
 
     def _update(self, version: int, ordered: Arrivals, rung: Arrivals) -> None:
-        update = self._rematch(ordered, rung)
+        update = self._rematch(version, ordered, rung)
         before = self._matches.read(before=version).join(update.order_ids, "order_id", "left_semi")
         after = self._matches.replace(version, update.matches, clear=update.order_ids)
 

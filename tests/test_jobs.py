@@ -20,7 +20,7 @@ from ringup.plans.incremental import rematch
 from tests.support import rows
 from tests.support.compare import assert_rows, connect, rows_of
 from tests.support.faults import Stop, stop_before_commit
-from tests.support.rows import day, export, ordered, rung
+from tests.support.rows import OTHER_CARD, day, export, ordered, rung
 
 FIRST = export(1, [ordered(1, "a"), ordered(1, "b"), ordered(2, "c"), ordered(None, "d")], hour=1)
 CORRECTED = export(2, [ordered(1, "x"), ordered(1, "x")], hour=5)
@@ -102,20 +102,30 @@ def test_only_transactions_that_span_days_are_prepared_once_per_scope(spark):
     assert items == [(1, None, 2), (2, 0, 1), (2, 1, 2), (2, 1, 2), (2, 2, 2), (2, 2, 2)]
 
 
-def test_late_lines_rematch_only_the_cities_that_they_touch(spark, tmp_path):
-    orders = [ordered(1, "a"), ordered(3, "a", store_id=3), ordered(4, "a", store_id=4)]
-    on_time = [rung(10, "a", line_id=5), rung(30, "a", store_id=3, line_id=6)]
-    # Rung in another city, this becomes the first line of the transaction that order 1 matches.
-    late = [rung(10, "b", store_id=4, qty=2, net_sales=2, line_id=1)]
-    table, full = MatchTable(spark, str(tmp_path)), rows.reconcile(spark, orders, on_time + late)
-    table.store(rows.reconcile(spark, orders, on_time))
-    assert rows_of(table.read()) != rows_of(full.matches)
+def test_late_lines_rematch_only_the_orders_that_they_can_affect(spark, tmp_path):
+    affected = [
+        ordered(1, "a"),
+        ordered(2, "b", store_id=2, revenue=4),
+        ordered(3, "by the old amount", revenue=7),
+        ordered(4, "by the new amount", revenue=9),
+        ordered(5, "undated and by the old amount", revenue=7, delivery_date=None),
+        ordered(5, "c", store_id=3, revenue=0, qty=0.5, line_id=0),
+    ]
+    unaffected = [ordered(6, "d", revenue=3), ordered(7, "a", store_id=2), ordered(8, "b", store_id=3, revenue=9)]
+    on_time = [rung(10, "a", account=OTHER_CARD), rung(20, "b", net_sales=7), rung(30, "c", store_id=3, qty=3)]
+    # Rung in another city under a lower number, one becomes the first line of the transaction that order 1 matches.
+    late = [rung(10, "z", store_id=3, account=OTHER_CARD, line_id=0), rung(20, "b", net_sales=2, line_id=9)]
+
+    table, full = MatchTable(spark, str(tmp_path)), rows.reconcile(spark, affected + unaffected, on_time + late)
+    table.store(rows.reconcile(spark, affected + unaffected, on_time))
+    before, late_lines = table.read(), rows.pos_lines(spark, late)
+    assert {row[2] for row in set(rows_of(before)) ^ set(rows_of(full.matches))} == {1, 2, 3, 4, 5}
     for _ in range(2):
-        table.apply_late_lines(full, rows.pos_lines(spark, late))
+        table.apply_late_lines(full, late_lines)
         assert_rows(table.read(), full.matches)
 
-    update = rematch(full.cleaned_lines, full.searched_lines, full.cleaned_lines.limit(0), rows.pos_lines(spark, late))
-    assert rows_of(update.order_ids) == [(1,), (4,)]
+    update = rematch(full.cleaned_lines, full.searched_lines, before, full.cleaned_lines.limit(0), late_lines)
+    assert rows_of(update.order_ids) == [(1,), (2,), (3,), (4,), (5,)]
 
 
 def test_reported_changes_are_those_between_two_full_runs(spark, messy_dir):

@@ -87,3 +87,14 @@ def test_many_changes_are_merged_into_one_folder(spark, tmp_path, monkeypatch):
         stored.replace(version, table(spark, ENTRIES, [(version, "new"), (9, str(version))]))
     assert len(stored.folders_in_use()) == 1
     assert_rows(stored.read(), [(0, "new"), (1, "new"), (2, "new"), (9, "2")])
+
+
+def test_appends_are_merged_in_tiers(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_CHANGES", 2)
+    stored, folders = VersionedTable(spark, str(tmp_path), DAILY, partition_by=["day"]), []
+    for version in [0, 1, 2, 3, 3, 4, 5, 6]:
+        stored.append(version, table(spark, DAILY, [(day(version % 2), str(version))]))
+        folders.append(len(stored.folders_in_use()))
+    assert folders == [1, 1, 2, 1, 1, 2, 2, 3]
+    for versions in (3, 7):
+        assert_rows(stored.read(before=versions), [(day(version % 2), str(version)) for version in range(versions)])

@@ -4,6 +4,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ringup.definitions import definition
+from ringup.operators.unions import stack
+from ringup.sources.deliveries import DEFAULT_DELIVERIES, deliveries
+from ringup.sources.tables import DataFolder
 from ringup.streaming import queries
 from ringup.streaming.ingest import ExportFileTotals, PosIngest
 from ringup.streaming.job import STATE_ON_DISK, read_feed, watch_export_files
@@ -111,12 +114,21 @@ def test_live_matches_follow_new_cities_displacements_and_withdrawals(spark, tmp
     assert LiveMatches.result(job).isEmpty()
 
 
-def test_applying_the_revisions_in_order_gives_the_match_table(spark, messy_dir):
+def test_after_each_batch_the_revisions_add_up_to_a_full_run(spark, messy_dir):
+    data, database = DataFolder(spark, messy_dir), connect(messy_dir)
     feed, copy = rows_of(queries.stream_match_revisions(spark, messy_dir)), set()
-    for _, change, *match in feed:
-        assert (tuple(match) in copy) == (change == "withdrawn")
-        copy ^= {tuple(match)}
-    assert copy == set(connect(messy_dir).execute(definition("match_orders_date_range")).fetchall())
+    sent = {
+        "order_lines": deliveries(data.order_feed, "arrived_at"),
+        "pos_lines": deliveries(data.pos_feed, "posted_at"),
+    }
+    for batch in range(DEFAULT_DELIVERIES):
+        for _, change, *match in (row for row in feed if row[0] == batch):
+            assert (tuple(match) in copy) == (change == "withdrawn")
+            copy ^= {tuple(match)}
+        for name, parts in sent.items():
+            database.register(f"{name}_so_far", stack(parts[: batch + 1]).toArrow())
+            database.execute(f"CREATE OR REPLACE VIEW {name} AS FROM {name}_so_far")
+        assert copy == set(database.execute(definition("match_orders_date_range")).fetchall())
     assert {change for _, change, *_ in feed} == {"provisional", "corrected", "withdrawn"}
 
 
