@@ -70,8 +70,8 @@ def apply_crosswalk(items: DataFrame, mappings: DataFrame) -> DataFrame:
 def _mended_orders(orders: OrderBook, touched_by: DataFrame, mappings: DataFrame) -> OrderBook:
     """Return, with all mappings applied, the orders that have one of the codes of ``touched_by``."""
     touched = orders.items.join(touched_by, F.col("upc") == F.col("order_upc"), "left_semi").select("order_id")
-    items, parts = (table.join(touched, "order_id", "left_semi") for table in orders)
-    return OrderBook(*materialize_all(apply_crosswalk(items, mappings), parts))
+    items, parts, may_be_busy = orders.transform(lambda rows: rows.join(touched, "order_id", "left_semi"))
+    return OrderBook(*materialize_all(apply_crosswalk(items, mappings), parts), may_be_busy)
 
 
 def match_with_crosswalk(run: Reconciliation, mappings: DataFrame) -> DataFrame:

@@ -13,9 +13,10 @@ from ringup.functions.aggregates import of_first_line, strict_sum
 from ringup.functions.codes import till_code
 from ringup.functions.dates import leading_date
 from ringup.operators.joins import with_group_totals
-from ringup.operators.runs import per_run
+from ringup.operators.runs import per_run, per_scope
 from ringup.rules import DEFAULT_RULES, MatchRules
 from ringup.schemas import TOTAL_MONEY, TOTAL_QTY, conform_keeping_ids
+from ringup.session import BUSY_PLACE_ORDERS
 
 CLEAN_COLUMNS = (
     "line_id",
@@ -152,14 +153,30 @@ def order_parts(cleaned: DataFrame) -> DataFrame:
 
 
 class OrderBook(NamedTuple):
-    """The orders as the passes read them: the results of :func:`order_items` and :func:`order_parts`."""
+    """The orders as the passes read them: the results of :func:`order_items` and :func:`order_parts`.
+
+    ``may_be_busy`` is false once it is known that no store or city has orders enough for a search with bounds.
+    """
 
     items: DataFrame
     parts: DataFrame
+    may_be_busy: bool = True
 
     def transform(self, step: Callable[..., DataFrame], *arguments: object) -> "OrderBook":
         """Apply a step that selects orders to both tables."""
-        return OrderBook(step(self.items, *arguments), step(self.parts, *arguments))
+        return self._replace(items=step(self.items, *arguments), parts=step(self.parts, *arguments))
+
+    def busy_places(self, place: str) -> DataFrame | None:
+        """List the stores or cities that have that many orders, with their scope; None if there are none."""
+        if not self.may_be_busy:
+            return None
+        sizes = self.parts.groupBy(per_scope(self.parts, place)).count().dropna()
+        busy = sizes.where(F.col("count") > BUSY_PLACE_ORDERS.of(sizes.sparkSession)).drop("count")
+        return None if busy.isEmpty() else busy
+
+    def measured(self) -> "OrderBook":
+        """Settle ``may_be_busy`` once for all passes. A store is never busier than its city."""
+        return self._replace(may_be_busy=self.busy_places("city") is not None)
 
 
 def order_headers(cleaned: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ringup.operators.joins import spread_join
 from ringup.operators.orders import OrderBook
 from ringup.operators.runs import join_till, keep_in_scope, per_run, per_scope
-from ringup.session import BUSY_PLACE_ORDERS, CROWDED_BLOCK_ROWS
+from ringup.session import CROWDED_BLOCK_ROWS
 from ringup.storage.scratch import materialize, materialize_all
 
 # Keeps floating-point error in a sum of fractions from excluding an exact tie.
@@ -75,7 +75,7 @@ class ItemOverlap:
     def __init__(self, orders: OrderBook, till: DataFrame, blocking: Blocking) -> None:
         self._keys = keys = _Keys(orders.items, blocking)
         self._place = blocking.place
-        self._parts = orders.parts
+        self._orders = orders
         self._items = orders.items.select(*keys.order, *blocking.order_columns, "upc", "ordered_lines")
         self._till = till.select(per_run(till, "txn_id", self._place, "pos_date", "upc", "rung_lines", "tender_flag"))
 
@@ -100,16 +100,16 @@ class ItemOverlap:
     def covering(self, share: float) -> DataFrame:
         """Return at least the candidates whose overlap reaches ``share`` of their order's lines."""
         floor = F.max("order_line_count") * (share - TOLERANCE)
-        return self._search(lambda busy: busy.reaching(self._parts.groupBy(self._keys.order).agg(floor.alias("floor"))))
+        floors = self._orders.parts.groupBy(self._keys.order).agg(floor.alias("floor"))
+        return self._search(lambda busy: busy.reaching(floors))
 
     def _all_of(self, items: DataFrame) -> DataFrame:
         return self._keys.add_up(self._keys.terms(join_till(items, self._till, ["upc", self._place])))
 
     def _search(self, in_busy_places: Callable[["_BoundedSearch"], DataFrame]) -> DataFrame:
         keys = self._keys
-        sizes = self._parts.groupBy(keys.place).count().dropna()
-        busy = sizes.where(F.col("count") > BUSY_PLACE_ORDERS.of(sizes.sparkSession)).drop("count")
-        if busy.isEmpty():
+        busy = self._orders.busy_places(self._place)
+        if busy is None:
             return self.all()
         busy = materialize(busy)
         busy_till = keep_in_scope(self._till.join(busy, self._place))

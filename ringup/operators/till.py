@@ -13,6 +13,7 @@ from ringup.operators.runs import per_run
 from ringup.operators.scope import Bound, DateRange, default_window, explicit_window, order_cities
 from ringup.rules import DEFAULT_RULES, MatchRules
 from ringup.schemas import TOTAL_MONEY, TOTAL_QTY, conform, conform_keeping_ids
+from ringup.session import at_once
 from ringup.storage.scratch import materialize
 
 POS_TOTALS = ("pos_line_count", "pos_qty", "pos_sales")
@@ -150,18 +151,10 @@ def keep_merchandise(pos: DataFrame, products: DataFrame, rules: MatchRules = DE
     )
 
 
-def searched_lines(
-    pos_lines: DataFrame,
-    stores: DataFrame,
-    products: DataFrame,
-    orders: DataFrame,
-    window: DateRange,
-    rules: MatchRules = DEFAULT_RULES,
-) -> DataFrame:
-    """Keep the merchandise lines of the window in the cities of ``orders``, with city and tender flag."""
+def searched_lines(merchandise: DataFrame, stores: DataFrame, orders: DataFrame, window: DateRange) -> DataFrame:
+    """Keep the lines of :func:`keep_merchandise` that lie in the window and the cities of ``orders``, with city."""
     searched_stores = restrict_to_order_cities(stores.select("store_id", "city"), orders)
-    merchandise = keep_merchandise(filter_date_window(pos_lines, window), products, rules)
-    return merchandise.join(searched_stores, "store_id")
+    return filter_date_window(merchandise, window).join(searched_stores, "store_id")
 
 
 def _totals_key(pos: DataFrame, rules: MatchRules) -> list[str]:
@@ -190,8 +183,12 @@ def prepare_pos(
 ) -> DataFrame:
     """Check the retailer's tables and return the lines searched for cleaned ``orders``, with their totals."""
     pos_lines, stores, products = check_till_tables(pos_lines, stores, products)
-    window = explicit_window(start, end) or default_window(orders, rules)
-    searched = searched_lines(pos_lines, stores, products, orders, window, rules)
+    window, merchandise = at_once(
+        pos_lines.sparkSession,
+        lambda: explicit_window(start, end) or default_window(orders, rules),
+        lambda: keep_merchandise(pos_lines, products, rules),
+    )
+    searched = searched_lines(merchandise, stores, orders, window)
     return attach_description(add_pos_totals(searched, rules), products).select(*PREPARED_COLUMNS)
 
 

@@ -12,6 +12,7 @@ from ringup.operators.runs import ONLY_IN_SCOPE, RUN, SCOPE, SCOPE_END, SCOPE_ST
 from ringup.operators.scope import covering_range, order_cities, search_window
 from ringup.plans.passes import Passes
 from ringup.rules import DEFAULT_RULES, MatchRules
+from ringup.session import at_once
 from ringup.sources.exports import check_order_exports, read_export_files, read_order_csv, refused_exports
 from ringup.sources.order_table import DEFAULT_MARKETPLACE
 from ringup.storage.scratch import materialize, materialize_all
@@ -62,19 +63,28 @@ def match_runs(
     Returns:
         The match table, preceded by ``run_id``.
     """
-    scopes = materialize(_shared_scopes(cleaned, windows))
+    spark = cleaned.sparkSession
+    scopes, merchandise = at_once(
+        spark,
+        lambda: materialize(_shared_scopes(cleaned, windows)),
+        lambda: till.keep_merchandise(pos_lines, products, rules),
+    )
     searched_days = (
         scopes.where(F.col(RUN) == F.col(SCOPE))
         .join(order_cities(cleaned), RUN)
         .select(SCOPE, "city", F.explode(F.sequence("start_date", "end_date")).alias("pos_date"))
     )
-    span = covering_range(scopes, "start_date", "end_date")
-    searched = till.searched_lines(pos_lines, stores, products, cleaned.select("city"), span, rules)
-    scoped = cleaned.join(scopes.withColumnsRenamed({"start_date": SCOPE_START, "end_date": SCOPE_END}), RUN)
-    items, parts, till_items = materialize_all(
-        orders.order_items(scoped), orders.order_parts(scoped), scoped_till_items(searched, searched_days, rules)
-    )
-    return Passes(orders.OrderBook(items, parts), till_items, rules).final.drop(SCOPE, SCOPE_START, SCOPE_END)
+
+    def order_book() -> orders.OrderBook:
+        scoped = cleaned.join(scopes.withColumnsRenamed({"start_date": SCOPE_START, "end_date": SCOPE_END}), RUN)
+        return orders.OrderBook(*materialize_all(orders.order_items(scoped), orders.order_parts(scoped))).measured()
+
+    def till_items() -> DataFrame:
+        span = covering_range(scopes, "start_date", "end_date")
+        searched = till.searched_lines(merchandise, stores, cleaned.select("city"), span)
+        return materialize(scoped_till_items(searched, searched_days, rules))
+
+    return Passes(*at_once(spark, order_book, till_items), rules).final.drop(SCOPE, SCOPE_START, SCOPE_END)
 
 
 def match_export_records(

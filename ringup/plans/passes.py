@@ -120,13 +120,19 @@ class Passes:
     def by_store(self) -> DataFrame:
         return materialize(match_by_store(self.orders, self.till, self.barred))
 
+    @cached_property
+    def _city_pass(self) -> DataFrame:
+        return match_by_city(self.orders, self.till, self.by_store, self.rules, self.barred)
+
     @cached_property
     def by_city(self) -> DataFrame:
-        return materialize(match_by_city(self.orders, self.till, self.by_store, self.rules, self.barred))
+        # A plain run feeds this pass to the merge alone, so it is written only when asked for by itself.
+        self._city_pass = materialize(self._city_pass)
+        return self._city_pass
 
     @cached_property
     def merged(self) -> DataFrame:
-        return materialize(merge_item_matches(self.by_store, self.by_city))
+        return materialize(merge_item_matches(self.by_store, self._city_pass))
 
     @cached_property
     def by_amount(self) -> DataFrame:

@@ -11,9 +11,10 @@ from ringup.operators import orders, till
 from ringup.operators.scope import Bound, DateRange, default_window, explicit_window
 from ringup.plans.passes import Passes
 from ringup.rules import DEFAULT_RULES, MatchRules
+from ringup.session import at_once
 from ringup.sources.order_table import DEFAULT_MARKETPLACE, header_key, load_order_table, read_order_file
 from ringup.sources.tables import DataFolder
-from ringup.storage.scratch import materialize, materialize_all
+from ringup.storage.scratch import materialize
 
 
 def _with_comparable_stores(*tables: DataFrame) -> list[DataFrame]:
@@ -76,18 +77,25 @@ class Reconciliation:
     @cached_property
     def searched_lines(self) -> DataFrame:
         """The merchandise lines of the window and the orders' cities."""
-        return till.searched_lines(
-            self.pos_lines, self.stores, self.products, self.order_parts, self.window, self.rules
+        window, merchandise = at_once(
+            self.pos_lines.sparkSession,
+            lambda: self.window,
+            lambda: till.keep_merchandise(self.pos_lines, self.products, self.rules),
         )
+        return till.searched_lines(merchandise, self.stores, self.order_parts, window)
 
     @cached_property
     def passes(self) -> Passes:
         """The three passes, over both sides prepared and written once."""
-        order_items, till_items = materialize_all(
-            orders.order_items(self.cleaned_lines),
-            till.till_items(till.fold_scans(self.searched_lines), self.rules),
+        spark = self.pos_lines.sparkSession
+        folded = orders.order_items(self.cleaned_lines)
+        order_items, searched = at_once(spark, lambda: materialize(folded), lambda: self.searched_lines)
+        book, till_items = at_once(
+            spark,
+            orders.OrderBook(order_items, self.order_parts).measured,
+            lambda: materialize(till.till_items(till.fold_scans(searched), self.rules)),
         )
-        return Passes(orders.OrderBook(order_items, self.order_parts), till_items, self.rules)
+        return Passes(book, till_items, self.rules)
 
     @cached_property
     def matches(self) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from dataclasses import dataclass
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -58,6 +58,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def at_once(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Run a few different Spark actions at the same time, and return their results."""
+    return side_by_side(spark, lambda action: action(), actions)
+
+
 def side_by_side(spark: SparkSession, action: Callable[[Input], Output], inputs: Sequence[Input]) -> list[Output]:
     """Run a Spark action for a few inputs at once, so that each uses the cores that the others leave idle."""
     with ThreadPoolExecutor(len(inputs)) as pool:
