@@ -72,7 +72,7 @@ def _parts(turns: DataFrame, template: ChatTemplate, part_chars: int) -> DataFra
     size = F.length("text") + F.length("speaker") + TURN_OVERHEAD
     sizes = stage(turns.groupBy("conv_id", *TURN_KEY).agg(F.max(size).alias("size")))
     placed = running_total(sizes, ["conv_id"], TURN_KEY, F.col("size"), into="before")
-    later = stage(placed.select("conv_id", *TURN_KEY, F.expr(f"before DIV {part_chars}").alias("part")).where("part > 0"))
+    later = stage(placed.selectExpr("conv_id", *TURN_KEY, f"before DIV {part_chars} AS part").where("part > 0"))
     casts = stage(sizes.select("conv_id", "speaker").distinct().join(later.select("conv_id").distinct(), "conv_id"))
 
     name = template.defused(F.regexp_replace("speaker", r"\s", "_")).alias("name")
@@ -83,8 +83,8 @@ def _parts(turns: DataFrame, template: ChatTemplate, part_chars: int) -> DataFra
         .agg(F.sort_array(F.collect_set(turn)).alias("turns"))
     )
     cast = F.when(F.col("speaker").isNull(), F.array_distinct("turns.speaker")).otherwise(F.array("speaker"))
-    views = parts.join(casts, "conv_id", "left").select("conv_id", F.explode(cast).alias("perspective"), "part", "turns")
-    return views.where(F.col("perspective") != template.narrator)
+    views = parts.join(casts, "conv_id", "left").withColumn("perspective", F.explode(cast))
+    return views.where(F.col("perspective") != template.narrator).drop("speaker")
 
 
 def rotate_perspectives(

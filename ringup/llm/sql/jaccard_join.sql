@@ -4,8 +4,9 @@ WITH RECURSIVE worded AS (
         '[^\x20\x09-\x0D]+') AS words
     FROM documents),
 sets AS (
-    SELECT doc_id, list_distinct([array_to_string(words[place:place + 4], ' ')
-                                  FOR place IN range(1, greatest(len(words) - 4, least(len(words), 1)) + 1)]) AS shingles
+    SELECT doc_id, list_distinct([
+        array_to_string(words[place:place + 4], ' ')
+        FOR place IN range(1, greatest(len(words) - 4, least(len(words), 1)) + 1)]) AS shingles
     FROM worded),
 entries AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
 links AS (

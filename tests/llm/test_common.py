@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from xxhash import xxh3_64_intdigest
 
 from ringup.llm.common.arrays import from_cells, parcels, split_words, text_chunks
-from ringup.llm.common.distributed import RELEASE_SHUFFLE_FILES, lookup, only_keys, running_total, sieve, without_keys
+from ringup.llm.common.distributed import lookup, only_keys, running_total, sieve, without_keys
 from ringup.llm.common.tables import documents, drop_documents
 from ringup.llm.common.tokenizer import subword_ids
 from ringup.schemas import SchemaError

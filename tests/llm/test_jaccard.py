@@ -47,9 +47,9 @@ def hard_cases():
             texts.append(" ".join(words))
     texts += [f"{prose('passage', 40)} {prose(('own', number), number // 2)}" for number in range(60)]
     texts += [numbered("chain", start, start + 60) for start in range(0, 200, 7)]
-    exactly_at_the_threshold = [numbered("a", 0, 104), numbered("a", 0, 79), numbered("b", 0, 74), numbered("b", 10, 84)]
+    at_the_threshold = [numbered("a", 0, 104), numbered("a", 0, 79), numbered("b", 0, 74), numbered("b", 10, 84)]
     just_below = [numbered("c", 0, 104), numbered("c", 0, 78)]
-    texts += [*exactly_at_the_threshold, *just_below, "One two", "one\tTWO", "two one", "É", "é", "z " * 5, "z " * 90]
+    texts += [*at_the_threshold, *just_below, "One two", "one\tTWO", "two one", "É", "é", "z " * 5, "z " * 90]
     texts.append(prose("long", 330_000))
     return [*ODD_ROWS, *(doc(doc_id, text) for doc_id, text in zip(draw.sample(range(9999), len(texts)), texts))]
 

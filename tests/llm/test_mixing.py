@@ -1,7 +1,7 @@
 """Hierarchical budgets, by hand and against exact fractions, and the documents drawn for them."""
 
 import random
-from collections import Counter, defaultdict
+from collections import ChainMap, Counter, defaultdict
 from dataclasses import replace
 from fractions import Fraction
 
@@ -37,9 +37,10 @@ def fair_shares(budget, capacities, depth=0):
         children[leaf[depth]][leaf] = capacity
     room = {name: sum(leaves.values()) for name, leaves in children.items()}
     while weights := {name: Fraction(listed.get(name, 1)) for name in children if name not in shares}:
-        offers = {name: (budget - sum(shares.values())) * part / sum(weights.values()) for name, part in weights.items()}
+        level = (budget - sum(shares.values())) / sum(weights.values())
+        offers = {name: level * weight for name, weight in weights.items()}
         shares |= {name: room[name] for name in offers if offers[name] >= room[name]} or offers
-    return {leaf: own for name in children for leaf, own in fair_shares(shares[name], children[name], depth + 1).items()}
+    return ChainMap(*(fair_shares(shares[name], leaves, depth + 1) for name, leaves in children.items()))
 
 
 @pytest.mark.parametrize(

@@ -1,5 +1,6 @@
 """Length buckets against trying all boundaries, and batches by an exact round trip."""
 
+import os
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -9,7 +10,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+from ringup.llm.common.tokenizer import subword_ids
 from ringup.llm.packing import BatchShape, fill_batches, optimal_boundaries, plan_batches
 from tests.llm.corpus import ODD_ROWS, doc, documents_table, prose, split, texts_by_id
 from tests.support.compare import assert_rows
@@ -61,6 +64,16 @@ def test_the_batches_give_back_every_text(spark, plan):
     assert restored == {doc_id: split(text) for doc_id, text in texts_by_id(ROWS).items() if split(text)}
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a folder of tokenizer files")
+def test_batches_of_subword_ids_decode_to_their_texts(spark):
+    path, texts = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", {n: prose(n, n, "de") for n in range(1, 40)}
+    docs, tokenize = documents_table(spark, map(doc, texts, texts.values())), subword_ids(path)
+    batches = fill_batches(docs, plan_batches(docs, tokenize=tokenize), F.lit(-1), tokenize).collect()
+    rows = (row for batch in batches for row in zip(batch.doc_ids, batch.tokens, batch.lengths, strict=True))
+    tokenizer = Tokenizer.from_file(path)
+    assert {doc_id: tokenizer.decode(ids[:length]) for doc_id, ids, length in rows} == texts
+
+
 def test_the_plan_does_not_depend_on_how_rows_are_stored(spark, plan, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     assert_rows(plan_batches(documents_table(spark, ROWS[::-1]).repartition(5), SHAPE), plan)
