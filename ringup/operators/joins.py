@@ -1,19 +1,20 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
-from math import sqrt
+from math import ceil, sqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringup.functions.dates import delivery_window, rung_near_delivery
-from ringup.operators.unions import stack_named
 from ringup.rules import MatchRules
+from ringup.schemas import small_table
 from ringup.session import TILE_PAIRS
 from ringup.storage.scratch import materialize
 
 # The most keys that a join cuts into tiles. Any other key has at most one part in this many of all pairs.
 MAX_TILED_KEYS = 100_000
+TILINGS = {"tiled_key": "bigint", "left_parts": "bigint", "right_parts": "bigint"}
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -47,36 +48,52 @@ def add_to_totals(totals: DataFrame, changes: DataFrame, by: Sequence[str]) -> D
     return both.groupBy(*by).agg(*(F.sum(column).alias(column) for column in totals.columns if column not in by))
 
 
-def _tilings(left: DataFrame, right: DataFrame, key: Column) -> DataFrame:
-    """Say for the keys with the most pairs into how many ``left_parts`` and ``right_parts`` to cut their rows."""
-    limit = TILE_PAIRS.of(left.sparkSession)
-    sides = {"left": left.select(key.alias("tiled_key")), "right": right.select(key.alias("tiled_key"))}
-    rows = (F.expr(f"greatest(1, count_if(side = '{name}')) AS {name}_rows") for name in sides)
-    parts = (f"ceil(least({name}_rows / {sqrt(limit)}, pairs / {limit})) AS {name}_parts" for name in sides)
-    return (
-        stack_named("side", sides)
-        .groupBy("tiled_key")
-        .agg(*rows)
-        .withColumn("pairs", F.expr("double(left_rows) * right_rows"))
-        .where(F.col("pairs") > limit)
-        .orderBy(F.desc("pairs"), "tiled_key")
-        .limit(MAX_TILED_KEYS)
-        .selectExpr("tiled_key", *parts)
+def _with_common_types(left: DataFrame, right: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Widen key columns whose types differ between the sides, since equal values would not hash alike."""
+    differing = [key for key in on if left.schema[key].dataType != right.schema[key].dataType]
+    if not differing:
+        return left, right
+    common = {key: F.col(key).cast(kind) for key, kind in left.select(differing).union(right.select(differing)).dtypes}
+    return left.withColumns(common), right.withColumns(common)
+
+
+def _tilings(left: DataFrame, right: DataFrame, on: Sequence[str]) -> list[tuple[int, int, int]]:
+    """List the hashes of the keys with too many pairs, and into how many parts to cut each side's rows."""
+    limit, keys = TILE_PAIRS.of(left.sparkSession), ", ".join(on)
+    known = " AND ".join(f"{key} IS NOT NULL" for key in on)
+    crowded = (
+        left.where(known)
+        .selectExpr(f"xxhash64({keys}) AS key", "1D AS on_left", "0D AS on_right")
+        .union(right.where(known).selectExpr(f"xxhash64({keys})", "0D", "1D"))
+        .groupBy("key")
+        .agg(F.expr("greatest(1, sum(on_left)) AS on_left"), F.expr("greatest(1, sum(on_right)) AS on_right"))
+        .where(f"on_left * on_right > {limit}")
+        .orderBy(F.expr("-on_left * on_right"))
+        .head(MAX_TILED_KEYS)
     )
 
+    def parts(own_rows: float, other_rows: float) -> int:
+        return ceil(own_rows * min(other_rows, sqrt(limit)) / limit)
+
+    return [(key, parts(on_left, on_right), parts(on_right, on_left)) for key, on_left, on_right in crowded]
+
 
 def spread_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Inner-join many rows to many, dividing the output of a crowded key between tasks.
 
     Adaptive execution sees skew in a join's input only, but a key with a few megabytes on each side can
     produce billions of rows. The pairs of such a key are cut into a grid of tiles, sized from both sides.
-    Each row is dealt to one part of its own side and copied to every part of the other.
+    Each row is dealt to one part of its own side and copied to every part of the other. Any other key is
+    a single tile, and is joined as usual.
 
-    The key columns must have the same types on both sides, and are read twice.
+    The key columns are read twice.
     """
-    left, right = (side.dropna(subset=list(on)) for side in (left, right))
+    left, right = _with_common_types(left, right, on)
+    crowded = _tilings(left, right, on)
+    if not crowded:
+        return left.join(right, list(on))
     key, tiled_on = F.xxhash64(*on), [*on, "left_part", "right_part"]
-    tilings = F.broadcast(_tilings(left, right, key))
+    tilings = F.broadcast(small_table(left.sparkSession, TILINGS, crowded))
     # A fixed number of partitions keeps small inputs with a large output from being coalesced.
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

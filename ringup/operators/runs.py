@@ -18,8 +18,8 @@ from ringup.operators.joins import spread_join
 RUN = "run_id"
 SCOPE, SCOPE_START, SCOPE_END = "scope_id", "scope_start", "scope_end"
 ONLY_IN_SCOPE = "only_in_scope"
-# Shared till rows are joined by periods of this many days. A default window touches two.
-PERIOD_DAYS = 8
+# Till rows are joined by periods of this many days. A default window touches one or two.
+PERIOD_DAYS = 16
 
 
 def per_run(df: DataFrame, *columns: str) -> list[str]:
@@ -48,7 +48,6 @@ def join_till(orders: DataFrame, till: DataFrame, on: Sequence[str]) -> DataFram
     def period(day: str) -> Column:
         return F.floor(F.unix_date(day) / PERIOD_DAYS)
 
-    shelves = F.array_union(F.sequence(period(SCOPE_START), period(SCOPE_END)), F.array(F.xxhash64(SCOPE)))
-    shelf = F.when(F.isnull(ONLY_IN_SCOPE), period("pos_date")).otherwise(F.xxhash64(ONLY_IN_SCOPE))
-    shelved = orders.withColumn("shelf", F.explode(shelves)), till.withColumn("shelf", shelf)
-    return keep_in_scope(spread_join(*shelved, [*on, "shelf"])).drop("shelf")
+    left = orders.withColumn("period", F.explode(F.sequence(period(SCOPE_START), period(SCOPE_END))))
+    right = till.withColumn("period", period("pos_date"))
+    return keep_in_scope(spread_join(left, right, [*on, "period"])).drop("period")

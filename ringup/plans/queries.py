@@ -6,7 +6,8 @@ from ringup.plans import passes, reconciliation
 from ringup.plans.batches import match_exports
 from ringup.plans.reconciliation import Reconciliation
 from ringup.rules import WHOLE_BASKET_RULES, MatchRules
-from ringup.sources.exports import log_refused
+from ringup.session import at_once
+from ringup.sources.exports import check_order_exports, log_refused, refused_exports
 from ringup.sources.tables import DataFolder
 
 
@@ -39,8 +40,12 @@ def match_orders_full_span(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_orders_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match table of each raw export file. Files that cannot be read are logged."""
     data = DataFolder(spark, data_dir)
-    result = match_exports(data.order_exports, *data.till_tables)
-    log_refused(result.refused)
+    files = data.order_exports
+    result, _ = at_once(
+        spark,
+        lambda: match_exports(files, *data.till_tables),
+        lambda: log_refused(refused_exports(check_order_exports(files))),
+    )
     return result.matches
 
 

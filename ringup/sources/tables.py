@@ -1,12 +1,13 @@
 """Input tables, from files or from the catalog."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringup import schemas
 from ringup.schemas import conform, conform_keeping_ids
+from ringup.session import side_by_side
 
 CATALOG_PREFIX = "table:"
 
@@ -90,5 +91,5 @@ class DataFolder:
 
     @property
     def till_tables(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """The retailer's side: till lines, stores and products."""
-        return self.pos_lines, self.stores, self.products
+        """The retailer's side: till lines, stores and products. Their files are listed at the same time."""
+        return tuple(side_by_side(self.spark, partial(getattr, self), ["pos_lines", "stores", "products"]))

@@ -37,12 +37,12 @@ def test_group_totals_treat_null_as_a_key(spark):
     assert_rows(with_group_totals(keys, ["key"], F.count("*")), [(0, 1), (1, 1), (None, 2), (None, 2)])
 
 
-def test_spread_join_loses_and_repeats_nothing(spark, configure):
+def test_spread_join_loses_and_repeats_nothing_even_if_key_types_differ(spark, configure):
     configure(TILE_PAIRS, 50)
-    sizes = {"both": (90, 70), "left": (400, 1), "right": (2, 300), "cold": (3, 2), "alone": (99, 0), None: (9, 9)}
+    sizes = {1: (90, 70), 2: (400, 1), 3: (2, 300), 4: (3, 2), 5: (99, 0), None: (9, 9)}
     left, right = (
-        table(spark, {"key": "string", name: "int"}, [(key, n // 2) for key in sizes for n in range(sizes[key][side])])
-        for side, name in enumerate("ab")
+        table(spark, {"key": kind, name: "int"}, [(key, n // 2) for key in sizes for n in range(sizes[key][side])])
+        for side, (name, kind) in enumerate([("a", "int"), ("b", "bigint")])
     )
     assert_rows(spread_join(left, right, ["key"]), left.join(right, "key"))
 
