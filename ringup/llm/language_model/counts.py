@@ -10,6 +10,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 
 from ringup.llm.common.arrays import GOLDEN, as_cells, from_cells, parcels, places, scramble, split_words, text_chunks
@@ -19,12 +20,24 @@ CHUNKS = (
     "doc_ids binary, lengths binary, training binary, codes binary, vocabulary binary"
 )
 QUESTIONS = "address bigint, keys binary, counts binary, chunk bigint"
-ANSWERS = "chunk bigint, n int, address bigint, width int, kinds bigint, totals binary"
+ANSWERS = "chunk bigint, n int, address bigint, kinds bigint, totals binary, large_totals binary"
+# A total takes one byte. This value stands for the next of the few that need more.
+LARGE = 255
 # These stand for the hashes of the end token and of the padding before a text.
 END, START = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707345)
 FIELD_TYPES = (np.int64, np.int64, np.bool_, np.int32, np.uint64)
 
 
+def _squeeze(values: np.ndarray) -> bytes:
+    """Compress an array with its bytes grouped by significance, as the high ones are mostly alike."""
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), level=1)
+
+
+def _unsqueeze(cell: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(cell), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return planes.T.ravel().view(kind)
+
+
 class Chunk(NamedTuple):
     """Some documents. Their tokens, end tokens included, hash to ``vocabulary[codes]``."""
 
@@ -37,7 +50,7 @@ class Chunk(NamedTuple):
     @classmethod
     def read(cls, row: pa.Table | pa.RecordBatch) -> Self:
         """Unpack one stored chunk."""
-        return cls(*(from_cells(row[name], kind)[0] for name, kind in zip(cls._fields, FIELD_TYPES, strict=True)))
+        return cls(*map(_unsqueeze, (row[name][0].as_py() for name in cls._fields), FIELD_TYPES))
 
     def ngrams(self, n: int) -> np.ndarray:
         """Hash the n-gram that ends at each token."""
@@ -61,7 +74,7 @@ def store_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ended = np.insert(codes, np.cumsum(words), len(vocabulary))
         chunk = Chunk(texts["doc_id"].to_numpy(), words + 1, training, ended, np.append(vocabulary, END))
         sizes = {"tokens": len(ended), "train_tokens": chunk.lengths[training].sum(), "train_docs": training.sum()}
-        cells = {name: values.tobytes() for name, values in chunk._asdict().items()}
+        cells = {name: _squeeze(values) for name, values in chunk._asdict().items()}
         yield pa.RecordBatch.from_pylist([{"chunk": number, **sizes, **cells}])
 
 
@@ -84,20 +97,25 @@ def answer(questions: pa.Table, n: int) -> pa.Table:
     keys, lengths = from_cells(questions["keys"], np.uint64)
     kind = np.unique(keys, return_inverse=True)[1]
     totals = np.bincount(kind, from_cells(questions["counts"], np.uint32)[0])
-    totals = totals.astype(np.min_scalar_type(int(totals.max())))
     kinds = np.zeros(len(lengths), dtype=np.int64)
     kinds[0] = np.count_nonzero(totals)
-    constants = {name: np.full(len(lengths), value, np.int32) for name, value in (("n", n), ("width", totals.itemsize))}
-    echoed = {name: questions[name] for name in ("chunk", "address")}
-    return pa.table({**echoed, **constants, "kinds": kinds, "totals": as_cells(totals[kind], lengths)})
+    asked = totals[kind].astype(np.int64)
+    is_large = asked >= LARGE
+    return pa.table(
+        {
+            "chunk": questions["chunk"],
+            "n": np.full(len(lengths), n, np.int32),
+            "address": questions["address"],
+            "kinds": kinds,
+            "totals": as_cells(np.minimum(asked, LARGE).astype(np.uint8), lengths),
+            "large_totals": as_cells(asked[is_large], np.add.reduceat(is_large, np.cumsum(lengths) - lengths)),
+        }
+    )
 
 
 def read_totals(answers: pa.Table, n: int) -> np.ndarray:
     """Put together the answers to one chunk: the totals of its distinct n-grams, sorted by hash."""
     answers = answers.filter(answers["n"].to_numpy() == n).sort_by("address")
-    widths = answers["width"].to_numpy()
-    width_of_total = np.repeat(widths, from_cells(answers["totals"], np.uint8)[1] // widths)
-    totals = np.empty(len(width_of_total))
-    for width in np.unique(widths):
-        totals[width_of_total == width] = from_cells(answers["totals"].filter(widths == width), f"u{width}")[0]
+    totals = from_cells(answers["totals"], np.uint8)[0].astype(float)
+    totals[totals == LARGE] = from_cells(answers["large_totals"], np.int64)[0]
     return totals
