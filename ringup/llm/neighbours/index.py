@@ -66,7 +66,7 @@ class NeighbourIndex:
         linked = nodes.join(neighbour_graph(nodes, largest, descent), "node", "left")
         return cls(stage(linked.withColumn("neighbours", F.coalesce("neighbours", F.array().cast("array<bigint>")))))
 
-    def search(self, queries: DataFrame, k: int = 20, beam: int | None = 96, skip_own_id: bool = True) -> DataFrame:
+    def search(self, queries: DataFrame, k: int = 20, beam: int | None = 256, skip_own_id: bool = True) -> DataFrame:
         """Find for each query the ``k`` indexed rows with the largest inner product, or all if there are fewer.
 
         Args:

@@ -29,16 +29,32 @@ def _adjacency(shard: pa.Table) -> np.ndarray:
     return adjacency
 
 
+def _entrances(adjacency: np.ndarray, at_least: int) -> np.ndarray:
+    """Choose where walks may start, so that no node is more than two edges away, not even in a secluded cluster."""
+    is_entrance, is_near = np.zeros((2, len(adjacency)), dtype=bool)
+    while len(far := np.flatnonzero(~is_near)):
+        is_entrance[far[:: max(1, len(far) // at_least)]] = True
+        is_near = is_entrance.copy()
+        for _ in range(2):
+            pointed_to = adjacency[is_near]
+            is_near |= is_near[adjacency].any(axis=1)
+            is_near[pointed_to] = True
+    return np.flatnonzero(is_entrance)
+
+
 def _top(scores: np.ndarray, count: int) -> np.ndarray:
     count = min(count, scores.shape[1])
     return np.argpartition(-scores, count - 1)[:, :count]
 
 
-def _walk(vectors: np.ndarray, adjacency: np.ndarray, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+def _walk(
+    vectors: np.ndarray, adjacency: np.ndarray, entrances: np.ndarray, queries: np.ndarray, beam: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Keep the best nodes seen, and go on to the neighbours of the best of them until all have been left."""
     query = np.arange(len(queries))[:, None]
-    entrances = np.unique(np.linspace(0, len(vectors) - 1, beam).round().astype(np.int64))
-    best, scores = np.tile(entrances, (len(queries), 1)), queries @ vectors[entrances].T
+    scores = queries @ vectors[entrances].T
+    kept = _top(scores, beam)
+    best, scores = entrances[kept], scores[query, kept]
     is_open = np.ones(best.shape, dtype=bool)
     seen = np.zeros((len(queries), len(vectors)), dtype=bool)
     seen[:, entrances] = True
@@ -53,7 +69,7 @@ def _walk(vectors: np.ndarray, adjacency: np.ndarray, queries: np.ndarray, beam:
         found[is_new] = np.einsum("ij,ij->i", vectors[reached[is_new]], np.repeat(queries, is_new.sum(axis=1), axis=0))
 
         best, scores, is_open = np.hstack([best, reached]), np.hstack([scores, found]), np.hstack([is_open, is_new])
-        kept = _top(scores, len(entrances))
+        kept = _top(scores, min(beam, len(entrances)))
         best, scores, is_open = best[query, kept], scores[query, kept], is_open[query, kept]
     return best, scores
 
@@ -75,6 +91,7 @@ def search_shard(shard: pa.Table, queries: pa.Table, k: int, beam: int | None) -
         return HITS.empty_table()
     shard = shard.sort_by("node")
     vectors, adjacency, hits = as_matrix(shard["vector"]), _adjacency(shard), []
+    entrances = _entrances(adjacency, max(beam or 0, k))
     # Scaling changes no ranking, and lets the walk work in single precision whatever the magnitudes.
     scaled = (vectors / np.abs(vectors).max()).astype(np.float32)
     for batch in queries.combine_chunks().to_batches(QUERIES_AT_ONCE):
@@ -83,7 +100,7 @@ def search_shard(shard: pa.Table, queries: pa.Table, k: int, beam: int | None) -
             nodes = np.argsort(-asked @ vectors.T, kind="stable")[:, : 2 * k]
         else:
             directions = (asked / np.abs(asked).max(axis=1, keepdims=True)).astype(np.float32)
-            best, scores = _walk(scaled, adjacency, directions, max(beam, k))
+            best, scores = _walk(scaled, adjacency, entrances, directions, max(beam, k))
             nodes = np.take_along_axis(best, np.lexsort((best, -scores))[:, : 2 * k], axis=1)
         hits.append(_hits(shard, vectors, batch, nodes, k))
     return pa.concat_tables(hits)

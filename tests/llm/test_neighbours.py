@@ -62,6 +62,14 @@ def test_a_greedy_search_finds_most_of_what_an_exhaustive_one_does(index, embedd
     assert share >= 0.95 and recall(found, exact) == pytest.approx(share)
 
 
+def test_clusters_that_no_edge_joins_are_all_reached(spark):
+    random = np.random.default_rng(2)
+    matrix = np.repeat(np.eye(60), 20, axis=0) + random.normal(0, 0.01, (1200, 60))
+    embeddings = small_table(spark, EMBEDDINGS, enumerate(random.permutation(matrix).tolist()))
+    index, queries = NeighbourIndex.build(embeddings, Descent(degree=8, min_shards=1)), embeddings.where("vec_id < 99")
+    assert recall(index.search(queries, k=5, beam=12), index.search(queries, k=5, beam=None)) >= 0.95
+
+
 def test_odd_rows_and_fewer_candidates_than_asked_for(spark):
     usable = {1: [1, 0], 2: [0, 1], 3: [0, 1], 4: [-1, 0], 5: [2.0**120, 1], 6: [0, 2.0**-140], 7: [1, 2, 3], 8: [1, 1]}
     unusable = [None, [], [0, -0.0], [1, None], [1, float("nan")], [float("-inf"), 1]]
