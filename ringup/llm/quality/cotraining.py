@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringup.llm.common.distributed import stage
@@ -29,14 +29,15 @@ class CoTraining:
     Attributes:
         max_labelled: The most labelled documents to learn from, drawn by the seed.
         exchanges: How often the classifiers pass pseudo-labels to each other.
-        pseudo_labels: The most documents of each class that one classifier passes on each time.
+        pools: The unlabelled documents are dealt into this many pools. Each time, a classifier passes on
+            from every pool the document of each class that it is surest about.
         confidence: The probability that a classifier must give a class to pass it on.
         pseudo_weight: How much a pseudo-label counts, next to a real label.
     """
 
     max_labelled: int = 10_000
     exchanges: int = 3
-    pseudo_labels: int = 250
+    pools: int = 250
     confidence: float = 0.9
     pseudo_weight: float = 0.25
     seed: int = 0
@@ -66,13 +67,11 @@ def _pseudo_labels(unlabelled: DataFrame, classifiers: Classifiers, plan: CoTrai
         partial(_judge, classifiers=classifiers), "doc_id bigint, teacher string, log_odds double"
     )
     certainty = F.round(F.abs("log_odds"), 9)
-    # Spark applies the limit on the rank in every task before the shuffle.
-    rank = F.row_number().over(Window.partitionBy("teacher", "label").orderBy(certainty.desc(), "doc_id"))
+    pool = F.pmod(F.xxhash64(F.lit(plan.seed), "doc_id"), F.lit(plan.pools))
     surest = (
         judged.where(certainty >= float(np.log(plan.confidence / (1 - plan.confidence))))
-        .withColumn("label", (F.col("log_odds") > 0).cast("int"))
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= plan.pseudo_labels)
+        .groupBy("teacher", (F.col("log_odds") > 0).cast("int").alias("label"), pool)
+        .agg(F.min_by("doc_id", F.struct(-certainty, "doc_id")).alias("doc_id"))
     )
     chosen = unlabelled.join(F.broadcast(surest.select("doc_id", "teacher", "label")), "doc_id")
     return chosen.toArrow().sort_by([("doc_id", "ascending"), ("teacher", "ascending")])
