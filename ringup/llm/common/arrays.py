@@ -18,8 +18,9 @@ GOLDEN, MIX_A, MIX_B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5
 def text_chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of whole rows that hold ``size`` bytes of ``text``, give or take one row."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), dtype=np.int64)
-        for start, stop in pairwise([*np.flatnonzero(run_heads(ends // size)), len(batch)]):
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        before = np.cumsum(sizes, dtype=np.int64) - sizes
+        for start, stop in pairwise([*np.flatnonzero(run_heads(before // size)), len(batch)]):
             yield batch.slice(start, stop - start)
 
 

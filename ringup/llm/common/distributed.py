@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 
 from ringup.storage.scratch import materialize
 
-RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+STAGE_SETTINGS = {
+    # Once a table is written, the shuffle files that served to compute it are of no more use.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Arrow batches lie outside the heap, once in the executor and once in its Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 # Small row groups, measured from the first row on, keep memory flat when single cells hold megabytes.
 STAGE_FILES = {"compression": "zstd", "parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1"}
 
@@ -23,14 +28,16 @@ FILTER_WORDS = 1 << 20
 
 
 def stage(df: DataFrame) -> DataFrame:
-    """Write a table to the shared scratch folder, and release the shuffle files that only served to compute it."""
+    """Write a table to the shared scratch folder, under ``STAGE_SETTINGS``, and continue from its files."""
     settings = df.sparkSession.conf
-    before = settings.get(RELEASE_SHUFFLE_FILES)
-    settings.set(RELEASE_SHUFFLE_FILES, "true")
+    before = {key: settings.get(key) for key in STAGE_SETTINGS}
     try:
+        for key, value in STAGE_SETTINGS.items():
+            settings.set(key, value)
         return materialize(df, options=STAGE_FILES)
     finally:
-        settings.set(RELEASE_SHUFFLE_FILES, before)
+        for key, value in before.items():
+            settings.set(key, value)
 
 
 def group_count(spark: SparkSession, items: float | None, per_group: int) -> int:

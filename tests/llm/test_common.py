@@ -83,7 +83,7 @@ def test_chunks_hold_every_row_once_and_little_text():
     texts = ["ab", None, "x" * 50, "", "cde", "f" * 9, "g"]
     chunks = [chunk["text"].to_pylist() for chunk in text_chunks([pa.record_batch({"text": texts})], size=10)]
     assert sum(chunks, []) == texts
-    assert all(sum(len(text or "") for text in chunk[1:]) <= 10 for chunk in chunks)
+    assert all(sum(len(text or "") for text in chunk[:-1]) <= 10 for chunk in chunks)
 
 
 def test_parcels_keep_the_order_within_an_address():
