@@ -95,7 +95,8 @@ def sieve(df: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFram
     bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("bigint"), at) for at in places))
 
     word_name, bits_name = (f"{name}_{uuid4().hex}" for name in ("word", "bits"))
-    bloom = keys.groupBy(word.alias(word_name)).agg(F.bit_or(bits).alias(bits_name))
+    typed_keys = keys.select(F.col(key).cast(df.schema[key].dataType))
+    bloom = typed_keys.groupBy(word.alias(word_name)).agg(F.bit_or(bits).alias(bits_name))
     marked = df.join(F.broadcast(bloom), word == F.col(word_name), "left")
     possible = F.col(bits_name).bitwiseAND(bits).eqNullSafe(bits)
     return marked.where(possible).drop(word_name, bits_name), marked.where(~possible).drop(word_name, bits_name)

@@ -34,7 +34,7 @@ def test_a_missing_column_is_named(spark):
 
 def test_dropping_documents_keeps_all_columns_of_the_others(spark):
     docs = documents_table(spark, ODD_ROWS)
-    kept = drop_documents(docs, spark.range(-5, -1).toDF("doc_id"))
+    kept = drop_documents(docs, spark.range(-5, -1).selectExpr("int(id) AS doc_id"))
     assert kept.dtypes == docs.dtypes
     assert rows_of(kept, "doc_id", "row") == [(-7, "extra"), (-6, "extra"), (-1, "extra"), (2**62, "extra")]
 
