@@ -1,4 +1,4 @@
-"""Each scheduled job, run from empty over the tables of a folder. Its own tables go to scratch space."""
+"""Each scheduled job, over the tables of a folder. It continues from ``state_dir``, or runs from empty."""
 
 from datetime import UTC, datetime
 

@@ -23,7 +23,7 @@ def read_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_order_exports(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Which export files can be loaded, and why the others cannot. Those are set aside in scratch space."""
+    """Which export files can be loaded, and why the others cannot. Those are set aside."""
     files = DataFolder(spark, data_dir).order_exports
     exports.set_aside_refused(files, run_path(spark, state_dir, "refused-exports"))
     return exports.check_order_exports(files)
