@@ -16,16 +16,12 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringup.llm.common.distributed import group_count, lookup, only_keys, running_total, stage, without_keys
+from ringup.llm.common.distributed import group_count, lookup, only_keys, stage, without_keys
 from ringup.llm.common.tables import documents, drop_documents
-from ringup.llm.jaccard.product import multiply_tile
 from ringup.llm.jaccard.shingles import Similarity, add_private, count_private, describe_sets, list_entries, send_probes
-from ringup.operators.graph.components import connected_components
+from ringup.llm.jaccard.tiles import BLOCK_ENTRIES, connect, count_links, in_blocks
 
 SHINGLES_PER_COUNTER = 4_000_000
-# The size of a block, in entries. A row counts for some more, which also bounds the rows of a block.
-BLOCK_ENTRIES = 1 << 20
-ROW_ENTRIES = 512
 
 
 def _screen(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -78,33 +74,27 @@ def _matrix_rows(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> D
     )
 
 
-def _tiles(rows: DataFrame, block_entries: int) -> DataFrame:
-    """Put each row in a ``block``, and copy it to the tiles (``low``, ``high``) in which it may have a link."""
-    cost = F.size("weights") + ROW_ENTRIES
-    total = rows.agg(F.sum(cost)).first()[0] or 0
-    capacity = total // group_count(rows.sparkSession, total, block_entries) + 1
-    costs = rows.select("doc_id", "anchor", cost.alias("cost"))
-    placed = running_total(costs, [], ["anchor", "doc_id"], F.col("cost"), into="before")
-    rows = rows.join(stage(placed.selectExpr("doc_id", f"before DIV {capacity} AS block")), "doc_id")
+def _incidence(docs: DataFrame, similarity: Similarity, block_entries: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Return the documents with the ``digest`` of their set, the distinct sets, and the matrix rows in blocks."""
+    texts = documents(docs, "text")
+    describe = partial(describe_sets, similarity=similarity)
+    members = stage(texts.mapInArrow(describe, "doc_id bigint, size bigint, digest binary"))
+    equal_sets = members.where("size > 0").groupBy("digest", "size")
+    sets = stage(equal_sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
+    redundant = stage(members.select("doc_id").join(sets, "doc_id", "left_anti"))
 
-    reach = (
-        rows.select("block", "size", F.inline("leading"))
-        .groupBy("column", "block")
-        .agg(F.min("size").alias("smallest"), F.max("largest_partner").alias("largest_partner"))
-    )
-    routes = (
-        reach.alias("own")
-        .join(reach.alias("other"), "column")
-        .where("own.smallest <= other.largest_partner AND other.smallest <= own.largest_partner")
-        .groupBy("own.block", F.col("other.block").alias("partner"))
-        .agg(F.collect_list("column").alias("meeting_columns"))
-    )
-    return (
-        rows.join(routes, "block")
-        .where(F.arrays_overlap("leading.column", "meeting_columns"))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .drop("leading", "meeting_columns", "partner")
-    )
+    hopeful = stage(_screen(without_keys(texts, redundant, "doc_id"), sets, similarity))
+    rows = stage(_matrix_rows(only_keys(texts, hopeful, "doc_id"), hopeful, similarity))
+    return members, sets, in_blocks(rows, block_entries)
+
+
+def _per_document(members: DataFrame, sets: DataFrame, findings: DataFrame) -> DataFrame:
+    """Hand what was found for a set to all documents that have it. A wordless document is its own component."""
+    outcomes = sets.join(findings, "doc_id", "left").withColumn("component_id", F.coalesce("component", "doc_id"))
+    outcomes = stage(outcomes.drop("doc_id", "size", "component"))
+    judged = lookup(members.where("size > 0"), outcomes, ["digest"], demand="copies", salt="doc_id")
+    wordless = members.where("size = 0").withColumns({"component_id": F.col("doc_id"), "copies": F.lit(1)})
+    return judged.unionByName(wordless, allowMissingColumns=True).withColumnRenamed("size", "n_shingles")
 
 
 def jaccard_join(
@@ -114,7 +104,8 @@ def jaccard_join(
 
     Words are split at ASCII white space, with A to Z lower-cased. No link is missed and no candidate is
     capped; the one approximation is that shingles and columns are told apart by 64-bit hashes. Copies of one
-    set cost nothing extra. A group of ``m`` different near copies takes ``m * m`` arithmetic, spread over tiles.
+    set cost nothing extra. A group of ``m`` different near copies takes ``m * m`` arithmetic, spread over tiles;
+    :func:`near_copy_groups` avoids that where the links need not be counted.
 
     A text with fewer words than a shingle is one shingle. A null or blank text has an empty set and links
     with nothing; long texts are used whole. A similarity exactly at the threshold links. Rows without a
@@ -129,35 +120,24 @@ def jaccard_join(
         ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead to, its own included)
         and ``n_links`` (the other documents that it links with, copies included).
     """
-    texts = documents(docs, "text")
-    describe = partial(describe_sets, similarity=similarity)
-    members = stage(texts.mapInArrow(describe, "doc_id bigint, size bigint, digest binary"))
-    worded = members.where("size > 0")
-    sets = stage(worded.groupBy("digest", "size").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
-    redundant = stage(members.select("doc_id").join(sets, "doc_id", "left_anti"))
+    members, sets, rows = _incidence(docs, similarity, block_entries)
+    judged = _per_document(members, sets, count_links(rows, similarity.percent))
+    return judged.selectExpr("doc_id", "n_shingles", "component_id", "coalesce(links, 0) + copies - 1 AS n_links")
 
-    hopeful = stage(_screen(without_keys(texts, redundant, "doc_id"), sets, similarity))
-    rows = stage(_matrix_rows(only_keys(texts, hopeful, "doc_id"), hopeful, similarity))
-    tiles = _tiles(rows, block_entries).groupBy("low", "high")
-    schema = "doc_id bigint, root bigint, links bigint"
-    linked = stage(tiles.applyInArrow(lambda tile: multiply_tile(tile, similarity.percent), schema))
-
-    components = connected_components(linked.selectExpr("doc_id AS a", "root AS b")).toDF("doc_id", "component")
-    outcomes = (
-        sets.join(linked.groupBy("doc_id").agg(F.sum("links").alias("links")), "doc_id", "left")
-        .join(components, "doc_id", "left")
-        .select(
-            "digest",
-            "copies",
-            F.coalesce("component", "doc_id").alias("component_id"),
-            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        )
-    )
-    judged = lookup(worded, stage(outcomes), ["digest"], demand="copies", salt="doc_id").drop("copies")
-    wordless = members.where("size = 0").withColumns({"component_id": F.col("doc_id"), "n_links": F.lit(0)})
-    return judged.unionByName(wordless).selectExpr("doc_id", "size AS n_shingles", "component_id", "n_links")
+
+def near_copy_groups(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_entries: int = BLOCK_ENTRIES
+) -> DataFrame:
+    """Return :func:`jaccard_join` without ``n_links``, under the same rules.
+
+    Tiles whose rows are already connected are skipped, so the work for a group of near copies that all
+    link with each other grows with its size and not with its pairs.
+    """
+    members, sets, rows = _incidence(docs, similarity, block_entries)
+    judged = _per_document(members, sets, connect(rows, similarity.percent))
+    return judged.select("doc_id", "n_shingles", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep, with all its columns, the document with the smallest id of each component of :func:`jaccard_join`."""
-    return drop_documents(docs, jaccard_join(docs, similarity).where("doc_id != component_id"))
+    """Keep, with all its columns, the document with the smallest id of each of the :func:`near_copy_groups`."""
+    return drop_documents(docs, near_copy_groups(docs, similarity).where("doc_id != component_id"))

@@ -8,8 +8,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ringup.llm.jaccard import Similarity, jaccard_join, product
+from ringup.llm.jaccard import Similarity, jaccard_join, near_copy_groups, product, tiles
 from ringup.llm.jaccard.shingles import shingle_sets
+from ringup.schemas import small_table
 from tests.llm.corpus import ODD_ROWS, doc, documents_table, fold, prose, split, texts_by_id
 from tests.support.compare import assert_rows
 
@@ -63,6 +64,44 @@ def test_every_link_is_found(spark, similarity, block_entries):
     assert_rows(jaccard_join(documents_table(spark, rows), similarity, block_entries), expected)
 
 
+@pytest.mark.parametrize(("similarity", "block_entries"), [(Similarity(), 600), (Similarity(2, 40), 3000)])
+def test_skipping_connected_tiles_changes_no_group(spark, similarity, block_entries):
+    rows = hard_cases()
+    sets = {doc_id: shingles(text, similarity.words) for doc_id, text in texts_by_id(rows).items()}
+    _, lowest = all_pairs(sets, similarity.percent)
+    expected = [(doc_id, len(own), lowest[doc_id]) for doc_id, own in sets.items()]
+    assert_rows(near_copy_groups(documents_table(spark, rows), similarity, block_entries), expected)
+
+
+def one_row_per_block(spark, columns):
+    """Build matrix rows of size 100 that share the leading column 0, and have 99 shingles in one more column."""
+    return small_table(spark, {"doc_id": "bigint", "own": "bigint"}, enumerate(columns)).selectExpr(
+        "doc_id",
+        "doc_id AS block",
+        "own AS anchor",
+        "100L AS size",
+        "1L AS copies",
+        "array(struct(0L AS column, 133L AS largest_partner)) AS leading",
+        "array(0L, own) AS columns",
+        "array(1, 99) AS weights",
+    )
+
+
+def test_a_link_between_distant_blocks_is_found(spark):
+    rows = one_row_per_block(spark, [7, 1, 1, 1, 2, 1, 7])
+    assert_rows(tiles.connect(rows, 75), [(0, 0), (6, 0), (1, 1), (2, 1), (3, 1), (5, 1)])
+
+
+def test_the_tiles_of_a_connected_group_grow_with_its_blocks_and_not_their_pairs(spark):
+    blocks = 300
+    rows = one_row_per_block(spark, [1] * blocks + [2])
+    group = spark.range(blocks).selectExpr("id AS doc_id", "0L AS component")
+    assert tiles.neighbouring_blocks(rows).count() == 3 * blocks + 1
+    assert tiles.unconnected_blocks(rows.where("anchor = 1"), group).isEmpty()
+    with_the_stranger = [pair for block in range(blocks - 1) for pair in ((0, block, blocks), (0, blocks, block))]
+    assert_rows(tiles.unconnected_blocks(rows, group), with_the_stranger)
+
+
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.none() | st.text("aAb \n", max_size=24), min_size=2, max_size=2), st.integers(1, 5))
 def test_hashed_sets_overlap_like_the_shingles(texts, width):
