@@ -7,25 +7,34 @@ all such tiles. Finding the groups takes far fewer, as a link between rows that
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringup.llm.common.distributed import group_count, running_total, stage
+from ringup.llm.common.distributed import group_count, stage
 from ringup.llm.jaccard.product import multiply_tile
 from ringup.operators.graph.components import connected_components
 
 # The size of a block, in entries. A row counts for some more, which also bounds the rows of a block.
 BLOCK_ENTRIES = 1 << 20
 ROW_ENTRIES = 512
+# An anchor is crowded if its rows fill more than this share of a block. Smaller ones even out when dealt by hash.
+CROWDED_SHARE = 1 / 8
 SIZES_FIT = "own.smallest <= other.largest_partner AND other.smallest <= own.largest_partner"
 LINKED = "doc_id bigint, root bigint, links bigint"
 
 
 def in_blocks(rows: DataFrame, block_entries: int) -> DataFrame:
-    """Give each row of the matrix a ``block``. Rows with the same anchor stay together as far as there is room."""
+    """Give each row of the matrix a ``block``, without sorting the rows.
+
+    Anchors are dealt to the blocks by hash, so rows with the same anchor stay together. The rows of a crowded
+    anchor get consecutive blocks of their own, as many as they fill.
+    """
     cost = F.size("weights") + ROW_ENTRIES
     total = rows.agg(F.sum(cost)).first()[0] or 0
-    capacity = total // group_count(rows.sparkSession, total, block_entries) + 1
-    costs = rows.select("doc_id", "anchor", cost.alias("cost"))
-    placed = running_total(costs, [], ["anchor", "doc_id"], F.col("cost"), into="before")
-    return rows.join(stage(placed.selectExpr("doc_id", f"before DIV {capacity} AS block")), "doc_id")
+    blocks = group_count(rows.sparkSession, total, block_entries)
+    anchors = rows.groupBy("anchor").agg((F.sum(cost) / (total // blocks + 1)).alias("filled"))
+    crowded = stage(anchors.where(F.col("filled") > CROWDED_SHARE))
+
+    shared_block = F.pmod(F.xxhash64("anchor"), F.lit(blocks))
+    own_block = F.shiftright(F.xxhash64("anchor"), 1) + F.pmod(F.xxhash64("doc_id"), F.ceil("filled"))
+    return rows.join(crowded, "anchor", "left").withColumn("block", F.coalesce(own_block, shared_block)).drop("filled")
 
 
 def _reach(rows: DataFrame, *more: str) -> DataFrame:
@@ -48,18 +57,26 @@ def _multiply(rows: DataFrame, meetings: DataFrame, percent: int) -> DataFrame:
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .drop("leading", "meeting_columns", "partner")
     )
-    return stage(tiles.groupBy("low", "high").applyInArrow(lambda tile: multiply_tile(tile, percent), LINKED))
+    return tiles.groupBy("low", "high").applyInArrow(lambda tile: multiply_tile(tile, percent), LINKED)
 
 
-def _components(linked: DataFrame) -> DataFrame:
-    return connected_components(linked.selectExpr("doc_id AS a", "root AS b")).toDF("doc_id", "component")
+def _combine(linked: DataFrame) -> DataFrame:
+    """Put together what the tiles found: the ``component`` of each linked row, and its number of ``links``.
+
+    A tile has already connected its own rows to their roots. What is left to search is the far smaller graph
+    of the roots that have a row in common.
+    """
+    by_row = linked.groupBy("doc_id").agg(F.sum("links").alias("links"), F.collect_set("root").alias("roots"))
+    rows = stage(by_row).withColumn("node", F.array_min("roots"))
+    bridges = rows.selectExpr("node AS a", "explode(roots) AS b").where("a != b")
+    labelled = rows.join(connected_components(bridges), "node", "left")
+    return labelled.selectExpr("doc_id", "coalesce(component, node) AS component", "links")
 
 
 def count_links(rows: DataFrame, percent: int) -> DataFrame:
     """Multiply every tile that may hold a link. Return each linked row's ``component`` and number of ``links``."""
     reach = _reach(rows)
-    linked = _multiply(rows, _meetings(reach.alias("own").join(reach.alias("other"), "column")), percent)
-    return linked.groupBy("doc_id").agg(F.sum("links").alias("links")).join(_components(linked), "doc_id", "left")
+    return _combine(_multiply(rows, _meetings(reach.alias("own").join(reach.alias("other"), "column")), percent))
 
 
 def neighbouring_blocks(rows: DataFrame) -> DataFrame:
@@ -99,7 +116,8 @@ def connect(rows: DataFrame, percent: int) -> DataFrame:
     Neighbouring blocks come first, which strings a group of near copies together with a number of tiles
     proportional to its size. Of the other tiles, only those between rows that are still apart are multiplied.
     """
-    near = _multiply(rows, neighbouring_blocks(rows), percent)
-    components = stage(_components(near))
-    far = _multiply(rows, unconnected_blocks(rows, components), percent)
-    return components if far.isEmpty() else _components(near.union(far))
+    near = stage(_combine(_multiply(rows, neighbouring_blocks(rows), percent)).drop("links"))
+    far = stage(_multiply(rows, unconnected_blocks(rows, near), percent))
+    if far.isEmpty():
+        return near
+    return _combine(far.unionByName(near.selectExpr("doc_id", "component AS root", "0L AS links"))).drop("links")
