@@ -117,6 +117,8 @@ def only_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
 
 
 def without_keys(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The anti-join that goes with :func:`only_keys`. ``df`` is read twice."""
+    """The anti-join that goes with :func:`only_keys`. ``df`` is read twice, unless there are no keys."""
+    if keys.isEmpty():
+        return df
     possible, impossible = sieve(df, keys, key)
     return impossible.union(_compare_keys(possible, keys, key, "left_anti"))

@@ -7,7 +7,7 @@ The matrix times its transpose counts every overlap. With threshold ``t``, a lin
 2. Columns with one entry are dropped, and equal columns become one column with a weight.
 3. With the columns ordered from rare to common, the first column that two linked rows share has the needed
    overlap still to come in both. Only these *leading* columns decide which rows meet, so common passages do not.
-4. The rows are cut into blocks of bounded size, similar rows together. Each pair of blocks that share a
+4. The rows are dealt into blocks of about one size, similar rows together. Each pair of blocks that share a
    leading column is a tile, multiplied by one task.
 """
 
@@ -75,26 +75,28 @@ def _matrix_rows(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> D
 
 
 def _incidence(docs: DataFrame, similarity: Similarity, block_entries: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Return the documents with the ``digest`` of their set, the distinct sets, and the matrix rows in blocks."""
+    """Return the first document of each distinct set, all other documents, and the matrix rows in blocks."""
     texts = documents(docs, "text")
     describe = partial(describe_sets, similarity=similarity)
     members = stage(texts.mapInArrow(describe, "doc_id bigint, size bigint, digest binary"))
     equal_sets = members.where("size > 0").groupBy("digest", "size")
     sets = stage(equal_sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
-    redundant = stage(members.select("doc_id").join(sets, "doc_id", "left_anti"))
+    others = stage(members.join(sets, "doc_id", "left_anti"))
 
-    hopeful = stage(_screen(without_keys(texts, redundant, "doc_id"), sets, similarity))
+    hopeful = stage(_screen(without_keys(texts, others, "doc_id"), sets, similarity))
     rows = stage(_matrix_rows(only_keys(texts, hopeful, "doc_id"), hopeful, similarity))
-    return members, sets, in_blocks(rows, block_entries)
+    return sets, others, in_blocks(rows, block_entries)
 
 
-def _per_document(members: DataFrame, sets: DataFrame, findings: DataFrame) -> DataFrame:
-    """Hand what was found for a set to all documents that have it. A wordless document is its own component."""
-    outcomes = sets.join(findings, "doc_id", "left").withColumn("component_id", F.coalesce("component", "doc_id"))
-    outcomes = stage(outcomes.drop("doc_id", "size", "component"))
-    judged = lookup(members.where("size > 0"), outcomes, ["digest"], demand="copies", salt="doc_id")
-    wordless = members.where("size = 0").withColumns({"component_id": F.col("doc_id"), "copies": F.lit(1)})
-    return judged.unionByName(wordless, allowMissingColumns=True).withColumnRenamed("size", "n_shingles")
+def _per_document(sets: DataFrame, others: DataFrame, findings: DataFrame) -> DataFrame:
+    """Hand what was found for a set on to its copies. A wordless document is its own component."""
+    firsts = sets.join(findings, "doc_id", "left").withColumn("component_id", F.coalesce("component", "doc_id"))
+    firsts = stage(firsts.drop("component"))
+    copied = firsts.where("copies > 1").drop("doc_id", "size")
+    copies = lookup(others.where("size > 0"), copied, ["digest"], demand="copies", salt="doc_id")
+    wordless = others.where("size = 0").withColumns({"component_id": F.col("doc_id"), "copies": F.lit(1)})
+    judged = firsts.unionByName(copies).unionByName(wordless, allowMissingColumns=True)
+    return judged.withColumnRenamed("size", "n_shingles")
 
 
 def jaccard_join(
@@ -114,14 +116,14 @@ def jaccard_join(
 
     Args:
         docs: ``doc_id`` and ``text``.
-        block_entries: Bounds the memory of a task. It does not change the result.
+        block_entries: The mean size of a block, which sets the memory of a task. It does not change the result.
 
     Returns:
         ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead to, its own included)
         and ``n_links`` (the other documents that it links with, copies included).
     """
-    members, sets, rows = _incidence(docs, similarity, block_entries)
-    judged = _per_document(members, sets, count_links(rows, similarity.percent))
+    sets, others, rows = _incidence(docs, similarity, block_entries)
+    judged = _per_document(sets, others, count_links(rows, similarity.percent))
     return judged.selectExpr("doc_id", "n_shingles", "component_id", "coalesce(links, 0) + copies - 1 AS n_links")
 
 
@@ -133,8 +135,8 @@ def near_copy_groups(
     Tiles whose rows are already connected are skipped, so the work for a group of near copies that all
     link with each other grows with its size and not with its pairs.
     """
-    members, sets, rows = _incidence(docs, similarity, block_entries)
-    judged = _per_document(members, sets, connect(rows, similarity.percent))
+    sets, others, rows = _incidence(docs, similarity, block_entries)
+    judged = _per_document(sets, others, connect(rows, similarity.percent))
     return judged.select("doc_id", "n_shingles", "component_id")
 
 

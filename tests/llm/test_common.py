@@ -71,6 +71,11 @@ def test_joins_through_a_full_sieve_are_still_exact(spark, monkeypatch):
     assert_rows(without_keys(rows, keys, "id"), rows.where("id % 10 != 0"))
 
 
+def test_dropping_no_keys_adds_no_work(spark):
+    rows = spark.range(10)
+    assert without_keys(rows, spark.range(0), "id") is rows
+
+
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.none() | st.text("aAÉé \t\n\x0b\x0c\r\x00\x1c\x85\xa0", max_size=12), min_size=1, max_size=6))
 def test_words_are_split_at_ascii_white_space_only(texts):
