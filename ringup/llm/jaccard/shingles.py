@@ -75,17 +75,22 @@ def list_entries(batches: Batches, similarity: Similarity) -> Iterator[pa.Record
 def send_probes(batches: Batches, similarity: Similarity, counters: int) -> Iterator[pa.RecordBatch]:
     """Send the shingles of one fixed part of the hash range, shortened to 32 bits, to their counters.
 
-    Two holders prove that a shingle is shared, so a chunk sends no more however common the shingle is.
-    Both savings can only hide that a shingle is private, so screening errs on the safe side.
+    Two holders prove that a shingle is shared, so a chunk sends no more, and the chunks after it send none for
+    as long as each has the shingle. A very common one thus reaches its counter about twice from each task.
+    Shortening can only hide that a shingle is private, so screening errs on the safe side.
     """
     share = min(1.0, SCREENING_MARGIN * (1 - similarity.percent / 100))
+    proven = np.empty(0, dtype=np.uint64)
     for chunk in text_chunks(batches):
         hashes, sizes = shingle_sets(chunk["text"], similarity.words)
         owners = np.repeat(chunk["doc_id"].to_numpy(), sizes)
         probed = np.flatnonzero(hashes >> np.uint64(32) < share * 2**32)
         probed = probed[np.argsort(hashes[probed])]
-        first = run_heads(hashes[probed])
-        probed = np.sort(probed[first | np.roll(first, 1)])
+        rising = hashes[probed]
+        first, is_proven = run_heads(rising), proven.searchsorted(rising) < proven.searchsorted(rising, "right")
+        second = ~first & np.roll(first, 1)
+        proven = rising[np.where(is_proven, first, second)]
+        probed = np.sort(probed[(first | second) & ~is_proven])
         counter = (hashes[probed] >> np.uint64(32)) % np.uint64(counters)
         yield parcels(counter, keys=hashes[probed].astype(np.uint32), owners=owners[probed])
 

@@ -1,18 +1,21 @@
 """The Jaccard join, against comparing all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ringup.llm.common.arrays import from_cells
 from ringup.llm.jaccard import Similarity, jaccard_join, near_copy_groups, product, tiles
-from ringup.llm.jaccard.shingles import shingle_sets
+from ringup.llm.jaccard.shingles import count_private, send_probes, shingle_sets
 from ringup.schemas import small_table
 from tests.llm.corpus import ODD_ROWS, doc, documents_table, fold, prose, split, texts_by_id
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, rows_of
 
 
 def shingles(text, width):
@@ -92,6 +95,14 @@ def test_a_link_between_distant_blocks_is_found(spark):
     assert_rows(tiles.connect(rows, 75), [(0, 0), (6, 0), (1, 1), (2, 1), (3, 1), (5, 1)])
 
 
+def test_a_crowded_anchor_is_divided_and_the_others_stay_whole(spark):
+    rows = spark.range(30_000).selectExpr("id AS doc_id", "if(id < 1e4, -1, id DIV 4) AS anchor", "array(1) AS weights")
+    placed = rows_of(tiles.in_blocks(rows, 500 * (1 + tiles.ROW_ENTRIES)), "anchor", "block")
+    assert len(placed) == 30_000
+    assert max(Counter(block for _, block in placed).values()) < 600
+    assert [anchor for anchor, blocks in Counter(anchor for anchor, _ in set(placed)).items() if blocks > 1] == [-1]
+
+
 def test_the_tiles_of_a_connected_group_grow_with_its_blocks_and_not_their_pairs(spark):
     blocks = 300
     rows = one_row_per_block(spark, [1] * blocks + [2])
@@ -127,3 +138,25 @@ def test_strips_and_panels_add_up_to_the_whole_tile(columns):
         found = [tuple(row.values()) for row in product.multiply_tile(tile, 60).to_pylist()]
     partners, lowest = all_pairs(sets, 60)
     assert found == [(row, lowest[row], len(others)) for row, others in partners.items() if others]
+
+
+def probes_of(chunks):
+    """Send all words of some chunks of texts, numbered from 0, from one task to one counter."""
+    ids = iter(range(10**6))
+    batches = [pa.record_batch({"doc_id": [next(ids) for _ in texts], "text": texts}) for texts in chunks]
+    return pa.Table.from_batches(list(send_probes(batches, Similarity(1, 1), counters=1)))
+
+
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.lists(st.text("abc ", max_size=8), min_size=1, max_size=4), min_size=1, max_size=5))
+def test_withheld_probes_change_no_count_of_private_shingles(chunks):
+    sets = [shingles(text, 1) for texts in chunks for text in texts]
+    holders = Counter(shingle for own in sets for shingle in own)
+    expected = Counter(doc_id for doc_id, own in enumerate(sets) for shingle in own if holders[shingle] == 1)
+    found = count_private(probes_of(chunks), counters=1)
+    assert dict(zip(from_cells(found["owners"], np.int64)[0], from_cells(found["counts"], np.uint32)[0])) == expected
+
+
+def test_a_task_sends_a_very_common_shingle_twice():
+    keys, _ = from_cells(probes_of([["common"] * 5] * 100)["keys"], np.uint32)
+    assert len(keys) == 2
