@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from ringup.functions.dates import delivery_window, rung_near_delivery
 from ringup.rules import MatchRules
 from ringup.schemas import small_table
-from ringup.session import TILE_PAIRS
+from ringup.session import TASK_ROWS, TILE_PAIRS, task_count
 from ringup.storage.scratch import materialize
 
 # The most keys that a join cuts into tiles. Any other key has at most one part in this many of all pairs.
 MAX_TILED_KEYS = 100_000
 TILINGS = {"tiled_key": "bigint", "left_parts": "bigint", "right_parts": "bigint"}
+# The 64-bit words of a Bloom filter, and so the most rows in its broadcast.
+FILTER_WORDS = 1 << 20
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -42,6 +44,16 @@ def keep_matching(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
     return df.join(materialize(other.select(key).dropna().distinct()), key, "left_semi")
 
 
+def cluster_by(df: DataFrame, key: str) -> DataFrame:
+    """Partition by a key, so that all later groupings, windows and joins on it share one shuffle.
+
+    If some key has too many rows for a task, the table stays as it is, and each grouping combines
+    those rows before its own shuffle. The key column is read twice.
+    """
+    rows, largest = df.groupBy(key).count().agg(F.sum("count"), F.max("count")).fillna(0).first()
+    return df if largest > TASK_ROWS.of(df.sparkSession) else df.repartition(task_count(df.sparkSession, rows), key)
+
+
 def add_to_totals(totals: DataFrame, changes: DataFrame, by: Sequence[str]) -> DataFrame:
     """Return the new totals of the keys in ``changes``, by summing every other column of both tables."""
     both = join_null_safe(totals, changes.select(*by), by, "left_semi").unionByName(changes)
@@ -57,6 +69,21 @@ def _with_common_types(left: DataFrame, right: DataFrame, on: Sequence[str]) ->
     return left.withColumns(common), right.withColumns(common)
 
 
+def prefilter(df: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Keep the rows whose key occurs in another table, and some others, without shuffling ``df``.
+
+    All rows of a key stay or go together. The keys are broadcast as a Bloom filter of a fixed size,
+    which lets more and more other keys pass once it holds tens of millions.
+    """
+    common = df.select(*on).union(other.select(*on)).dtypes
+    code = f"xxhash64({', '.join(f'CAST({key} AS {kind})' for key, kind in common)})"
+    word = F.expr(f"pmod({code}, {FILTER_WORDS})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, CAST(shiftright({code}, {shift}) & 63 AS int))" for shift in (32, 40, 48)))
+    bloom = materialize(other.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits")))
+    passes = (word == F.col("filter_word")) & (F.col("filter_bits").bitwiseAND(bits) == bits)
+    return df.join(F.broadcast(bloom), passes, "left_semi")
+
+
 def _tilings(left: DataFrame, right: DataFrame, on: Sequence[str]) -> list[tuple[int, int, int]]:
     """List the hashes of the keys with too many pairs, and into how many parts to cut each side's rows."""
     limit, keys = TILE_PAIRS.of(left.sparkSession), ", ".join(on)

@@ -5,6 +5,10 @@ their first k + 1 shared ones lie near the front of both. If tokens are hashed i
 those k + 1 fall in the same group. So it is enough to join on pairs of front tokens of one group.
 A pair of rare tokens is far more selective than one token, and as k grows with the sets, a set has
 about as many such signatures as tokens.
+
+Chance meetings on a signature still grow with the product of the two sides. Each set therefore carries
+a few words in which every token flips one bit. Two sets differ in at least as many tokens as such a
+word differs in bits, which rules out nearly all chance pairs inside the join, before any is shuffled.
 """
 
 from fractions import Fraction
@@ -12,10 +16,16 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringup.operators.joins import spread_join
+from ringup.operators.joins import prefilter, spread_join
 from ringup.operators.unions import stack_named
 from ringup.storage.scratch import materialize
 
+SKETCHES = ("sketch_1", "sketch_2", "sketch_3")
+
+
+def _token_bit(sketch: str) -> Column:
+    return F.expr(f"shiftleft(1L, CAST(pmod(xxhash64(token, '{sketch}'), 64) AS int))")
+
 
 def _overlap_class(overlap: Column) -> Column:
     """Classify an overlap: class c is searched with 4**c groups and starts at twice as many shared tokens."""
@@ -26,16 +36,17 @@ def _signatures(members: DataFrame, threshold: Fraction, min_size: int) -> DataF
     one_set = Window.partitionBy("side", "set_id")
     size, needed, groups = F.col("size"), F.col("needed"), F.col("groups")
     holders = materialize(members.groupBy("token").agg(F.count("*").alias("holders")))
+    sketches = {sketch: F.bit_xor(_token_bit(sketch)).over(one_set) for sketch in SKETCHES}
     front_groups = (
         members.join(holders, "token")
         .withColumn("place", F.row_number().over(one_set.orderBy("holders", "token")))
-        .withColumn("size", F.count("*").over(one_set))
+        .withColumns({"size": F.count("*").over(one_set), **sketches})
         .where(size >= min_size)
         .withColumn("needed", F.ceil(size * threshold.numerator / threshold.denominator))
         .withColumn("overlap_class", F.explode(F.sequence(_overlap_class(needed), _overlap_class(size))))
         .withColumn("groups", F.pow(4, "overlap_class").cast("bigint"))
         .where(F.col("place") <= size - F.greatest(needed, 2 * groups) + groups + 1)
-        .groupBy("side", "set_id", "size", "needed", "groups", F.pmod(F.xxhash64("token"), groups))
+        .groupBy("side", "set_id", "size", *SKETCHES, "needed", "groups", F.pmod(F.xxhash64("token"), groups))
         .agg(F.collect_list("token").alias("tokens"))
     )
     # A set that can qualify by one shared token also pairs each token with itself.
@@ -44,7 +55,7 @@ def _signatures(members: DataFrame, threshold: Fraction, min_size: int) -> DataF
         front_groups.withColumn("first", F.explode("tokens"))
         .withColumn("second", F.explode("tokens"))
         .where(is_signature)
-        .select("side", "set_id", "size", F.xxhash64("groups", "first", "second").alias("signature"))
+        .select("side", "set_id", "size", *SKETCHES, F.xxhash64("groups", "first", "second").alias("signature"))
     )
 
 
@@ -66,25 +77,31 @@ def similar_sets(left: DataFrame, right: DataFrame, threshold: Fraction, min_siz
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         own = rows.where(F.col("side") == name).drop("side")
-        return own.withColumnsRenamed({"set_id": name, "size": f"{name}_size"})
+        return own.withColumnsRenamed({"set_id": name, **{each: f"{name}_{each}" for each in ("size", *SKETCHES)}})
 
     def reaches(shared: Column, either: Column) -> Column:
         return shared * threshold.denominator >= either * threshold.numerator
 
     sizes = F.col(f"{left_id}_size"), F.col(f"{right_id}_size")
-    candidates = (
+    flipped = (F.bit_count(F.col(f"{left_id}_{each}").bitwiseXOR(F.col(f"{right_id}_{each}"))) for each in SKETCHES)
+    both, unshared = sizes[0] + sizes[1], F.greatest(*flipped)
+    candidates = materialize(
         spread_join(side(signatures, left_id), side(signatures, right_id), ["signature"])
-        .where(reaches(F.least(*sizes), F.greatest(*sizes)))
-        .drop("signature")
+        .where(reaches(F.least(*sizes), F.greatest(*sizes)) & reaches(both - unshared, both + unshared))
+        .select(left_id, right_id, *sizes)
         .distinct()
     )
+
+    def tokens(name: str) -> DataFrame:
+        wanted = prefilter(side(members, name), candidates, [name])
+        return wanted.groupBy(name).agg(F.collect_list("token").alias(f"{name}_tokens"))
+
     shared = F.col("shared_items")
-    either = sizes[0] + sizes[1] - shared
+    either = both - shared
     return (
-        candidates.join(side(members, left_id), left_id)
-        .join(side(members, right_id), [right_id, "token"])
-        .groupBy(candidates.columns)
-        .agg(F.count("*").alias("shared_items"))
+        candidates.join(tokens(left_id), left_id)
+        .join(tokens(right_id), right_id)
+        .withColumn("shared_items", F.size(F.array_intersect(f"{left_id}_tokens", f"{right_id}_tokens")).cast("bigint"))
         .where(reaches(shared, either))
         .select(left_id, right_id, shared, (shared / either).alias("similarity"))
     )

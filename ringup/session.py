@@ -4,6 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from dataclasses import dataclass
+from math import ceil
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -48,8 +49,20 @@ TILE_PAIRS = Limit("spark.ringup.tilePairs", 250_000)
 BUSY_PLACE_ORDERS = Limit("spark.ringup.busyPlaceOrders", 5000)
 # Orders for one code in such a place beyond which that code is not joined in full.
 CROWDED_BLOCK_ROWS = Limit("spark.ringup.crowdedBlockRows", 50)
+# Orders times transactions in one store beyond which its pairs are spread between tasks code by code.
+CROWDED_STORE_PAIRS = Limit("spark.ringup.crowdedStorePairs", 10_000_000)
+# Rows of one key, such as a transaction or one side of a city, that may meet in one task.
+TASK_ROWS = Limit("spark.ringup.taskRows", 250_000)
 # Pairs that a task of a graph operator works on in memory at a time.
 TASK_PAIRS = Limit("spark.ringup.taskPairs", 1_000_000)
+# Fewer rows do not repay a task of their own.
+MIN_TASK_ROWS = 5000
+
+
+def task_count(spark: SparkSession, rows: int) -> int:
+    """Return how many tasks keep their mean size within :data:`TASK_ROWS` and, given rows enough, all cores busy."""
+    cores = min(spark.sparkContext.defaultParallelism, ceil(rows / MIN_TASK_ROWS))
+    return max(1, cores, ceil(rows / TASK_ROWS.of(spark)))
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -4,7 +4,10 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+import pytest
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from pyspark.sql.readwriter import DataFrameWriter
 
 from tests.support.compare import plan_of
@@ -31,6 +34,36 @@ def written_plans() -> Iterator[list[str]]:
         _plans.reset(outer)
 
 
+def _shuffles_under(node: JavaObject) -> Iterator[int]:
+    name = node.nodeName()
+    if name == "Exchange":
+        yield node.metrics().apply("shuffleRecordsWritten").value()
+    if name == "AdaptiveSparkPlan":
+        below = [node.executedPlan()]
+    elif name.endswith("QueryStage"):
+        below = [node.plan()]
+    else:
+        below = [node.children().apply(child) for child in range(node.children().size())]
+    for child in below:
+        yield from _shuffles_under(child)
+
+
+def run_counting_shuffles(query: Callable[[], DataFrame]) -> tuple[DataFrame, list[int]]:
+    """Run a query, and return with its result the number of rows in each shuffle of each of its stages."""
+    sizes = []
+
+    def counted_writer(df: DataFrame) -> DataFrameWriter:
+        execution = df.select("*")._jdf.queryExecution()
+        execution.toRdd().count()
+        sizes.extend(_shuffles_under(execution.executedPlan()))
+        return DataFrameWriter(df)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ClassicDataFrame, "write", property(counted_writer))
+        counted_writer(result := query())
+    return result, sizes
+
+
 def run_with_sound_plans(query: Callable[..., DataFrame], *arguments: object) -> DataFrame:
     """Run a query, and check that no stage of it uses an operator that does not scale."""
     with written_plans() as plans:
