@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ringup.functions.dates import date_diff
 from ringup.functions.numbers import count_ratio, divide_by_count
-from ringup.operators.joins import join_null_safe, with_group_totals
+from ringup.operators.joins import prefilter, with_group_totals
 from ringup.operators.orders import ORDER_PART, ORDER_TOTALS
 from ringup.operators.overlap import line_pairs
 from ringup.operators.runs import join_till, keep_in_scope, per_run
@@ -16,22 +16,31 @@ SCORE_PLACES = 2
 MEAN_PLACES = 8
 
 
+def order_details(parts: DataFrame) -> DataFrame:
+    """Give each order its totals and the delivery date of its first line."""
+    return parts.where("is_first").select(*per_run(parts, "order_id"), "delivery_date", *ORDER_TOTALS)
+
+
 def attach_order_header(candidates: DataFrame, parts: DataFrame) -> DataFrame:
     """Add the order's totals and, unless the candidates have their own, the delivery date of its first line."""
     order = per_run(parts, "order_id")
-    details = [column for column in ("delivery_date", *ORDER_TOTALS) if column not in candidates.columns]
-    return candidates.join(parts.where("is_first").select(*order, *details), order)
+    return candidates.join(order_details(parts).drop(*set(candidates.columns).difference(order)), order)
 
 
-def attach_txn_header(candidates: DataFrame, till: DataFrame) -> DataFrame:
-    """Add the date, city and totals of the transaction's first line, whether or not that line matched.
+def txn_details(till: DataFrame) -> DataFrame:
+    """Give each transaction the date, city and totals of its first line.
 
     Of lines with the same number, the first is that with the lowest code, then day, then city.
     """
     txn = per_run(till, "txn_id")
     line_order = F.expr("struct(line_id, upc IS NULL, upc, pos_date, city)")
     first_line = F.min_by(F.struct("pos_date", "city", *POS_TOTALS), line_order).alias("first_line")
-    return keep_in_scope(candidates.join(till.groupBy(txn).agg(first_line).select(*txn, "first_line.*"), "txn_id"))
+    return till.groupBy(txn).agg(first_line).select(*txn, "first_line.*")
+
+
+def attach_txn_header(candidates: DataFrame, till: DataFrame) -> DataFrame:
+    """Add the date, city and totals of the transaction's first line, whether or not that line matched."""
+    return keep_in_scope(candidates.join(txn_details(till), "txn_id"))
 
 
 def add_candidate_count(candidates: DataFrame) -> DataFrame:
@@ -39,14 +48,9 @@ def add_candidate_count(candidates: DataFrame) -> DataFrame:
     return with_group_totals(candidates, per_run(candidates, "order_id"), F.count("*").alias("candidate_count"))
 
 
-def shared_city_items(shortlist: DataFrame, items: DataFrame, tender: DataFrame) -> DataFrame:
-    """Look up the pairs of an order item and a till item behind each given city candidate.
-
-    Doing so for a shortlist is far cheaper than carrying wide decimals through the search for it.
-    """
-    part = per_run(items, *ORDER_PART)
-    ordered = join_null_safe(shortlist.select(*part, "txn_id", "pos_date"), items, part)
-    return keep_in_scope(ordered.join(tender.drop("store_id"), ["txn_id", "upc", "city", "pos_date"]))
+def shared_city_items(shortlist: DataFrame) -> DataFrame:
+    """List the pairs of an order item and a till item that each city candidate holds in ``shared``."""
+    return shortlist.select(*per_run(shortlist, *ORDER_PART, "txn_id", "pos_date"), F.inline("shared"))
 
 
 def city_overlap(item_pairs: DataFrame) -> DataFrame:
@@ -61,7 +65,8 @@ def amount_pairs(parts: DataFrame, tender: DataFrame) -> DataFrame:
     """Pair orders with the till totals of their store that equal their revenue to the cent."""
     priced = parts.where(F.isnotnull("order_id")).drop("city", "is_first").withColumn("pos_sales", F.col("order_sales"))
     rung = tender.select(per_run(tender, "txn_id", "store_id", "city", "pos_date", *POS_TOTALS))
-    return join_till(priced, rung, ["store_id", "pos_sales"]).distinct()
+    amount = ["store_id", "pos_sales"]
+    return join_till(priced, prefilter(rung, priced, amount), amount).distinct()
 
 
 def _scores(pairs: Column | int, qty_abs_diff: Column) -> dict[str, Column]:

@@ -3,8 +3,9 @@
 The overlap of an order and a transaction, ``matched_lines``, adds up ordered lines times rung
 lines over the codes that they share. A block, one code in one place, pairs each of its orders with
 each of its transactions, so a popular code in a busy place yields a great many weak candidates.
-Callers that want only strong candidates get them without that: crowded blocks are searched with
-bounds that skip a pair only when it provably cannot qualify. The bounds follow Bayardo, Ma and
+Callers that want only strong candidates get them without shuffling those. Leading candidates are chosen
+in the task that counts them (:mod:`ringup.operators.tiles`). In a busy store, crowded blocks are searched
+with bounds that skip a pair only when it provably cannot qualify. The bounds follow Bayardo, Ma and
 Srikant, "Scaling up all pairs similarity search" (2007).
 """
 
@@ -14,10 +15,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ringup.operators.joins import spread_join
+from ringup.operators.joins import join_null_safe, spread_join
 from ringup.operators.orders import OrderBook
 from ringup.operators.runs import join_till, keep_in_scope, per_run, per_scope
-from ringup.session import CROWDED_BLOCK_ROWS
+from ringup.operators.tiles import leading_in_tiles, place_sizes
+from ringup.session import BUSY_PLACE_ORDERS, CROWDED_BLOCK_ROWS, CROWDED_STORE_PAIRS
 from ringup.storage.scratch import materialize, materialize_all
 
 # Keeps floating-point error in a sum of fractions from excluding an exact tie.
@@ -65,6 +67,14 @@ def _with_tender_share(overlaps: DataFrame) -> DataFrame:
     return overlaps.withColumn("tender_flag", F.col("tender_pairs") / F.col("matched_lines")).drop("tender_pairs")
 
 
+def _crowded_stores(sizes: DataFrame) -> DataFrame | None:
+    """List the stores with too many candidates for one task; None if there are none."""
+    spark, orders = sizes.sparkSession, F.col("order_count")
+    has_many_pairs = orders * F.col("txn_count") > CROWDED_STORE_PAIRS.of(spark)
+    crowded = sizes.where(has_many_pairs | (orders > BUSY_PLACE_ORDERS.of(spark))).select("store_id")
+    return None if crowded.isEmpty() else materialize(crowded)
+
+
 class ItemOverlap:
     """Finds the candidates of an order book among till items.
 
@@ -74,8 +84,11 @@ class ItemOverlap:
 
     def __init__(self, orders: OrderBook, till: DataFrame, blocking: Blocking) -> None:
         self._keys = keys = _Keys(orders.items, blocking)
+        self._blocking = blocking
         self._place = blocking.place
+        self._txn_columns = ["txn_id", *blocking.till_columns]
         self._orders = orders
+        self._till_items = till
         self._items = orders.items.select(*keys.order, *blocking.order_columns, "upc", "ordered_lines")
         self._till = till.select(per_run(till, "txn_id", self._place, "pos_date", "upc", "rung_lines", "tender_flag"))
 
@@ -83,12 +96,50 @@ class ItemOverlap:
         """Return every candidate."""
         return _with_tender_share(self._all_of(self._items))
 
+    def with_headers(self, order_headers: DataFrame, txn_headers: DataFrame, depth: int | None = None) -> DataFrame:
+        """Return every candidate, or at least the leading ``depth``, with the header of its order and transaction.
+
+        The headers are joined to the items, which are far fewer than the candidates. Those are not shuffled at all.
+        """
+        order, txn = per_run(self._items, "order_id"), per_run(self._till, "txn_id")
+        items = self._items.join(order_headers, order)
+        till = self._till.drop(*set(txn_headers.columns).difference(txn))
+        till = till.join(txn_headers, txn) if len(txn) == 1 else join_null_safe(till, txn_headers, txn)
+        details = [column for column in txn_headers.columns if column not in txn]
+        return _with_tender_share(leading_in_tiles(items, till, self._sizes(), ["txn_id", *details], depth))
+
+    def leading_with_items(self, till_columns: Sequence[str], barred: DataFrame | None = None) -> DataFrame:
+        """Return at least each order's largest overlaps, with their item pairs in the array ``shared``.
+
+        An item pair has ``upc``, ``ordered_lines``, ``rung_lines``, ``tender_flag`` and the ``till_columns``.
+        """
+        till = self._till_items.select(*self._till.columns, *till_columns)
+        listed = ["upc", "ordered_lines", "rung_lines", "tender_flag", *till_columns]
+        leading = leading_in_tiles(self._items, till, self._sizes(), self._txn_columns, 1, barred=barred, listed=listed)
+        return _with_tender_share(leading)
+
     def leading(self, depth: int = 1, tender_first: bool = False, barred: DataFrame | None = None) -> DataFrame:
         """Return at least each order's ``depth`` largest overlaps in each place, with all their ties.
 
-        With ``tender_first``, a candidate counts as beaten only by one wholly on marketplace tender.
+        With ``tender_first``, a larger share of marketplace tender goes before a larger overlap.
         The pairs of ``order_id`` and ``txn_id`` in ``barred`` are no candidates, and beat none.
         """
+        place, sizes = self._place, self._sizes()
+
+        def in_tiles(*tables: DataFrame) -> DataFrame:
+            return _with_tender_share(leading_in_tiles(*tables, self._txn_columns, depth, tender_first, barred))
+
+        crowded = _crowded_stores(sizes) if self._blocking == BY_STORE else None
+        if crowded is None:
+            return in_tiles(self._items, self._till, sizes)
+        ordinary = in_tiles(*(rows.join(crowded, place, "left_anti") for rows in (self._items, self._till, sizes)))
+        orders = self._orders.transform(lambda rows: rows.join(crowded, place, "left_semi"))
+        search = ItemOverlap(orders, self._till.join(crowded, place, "left_semi"), self._blocking)
+        return ordinary.unionByName(search._leading_by_joins(depth, tender_first, barred)).select(
+            *self._keys.candidate, "matched_lines", "tender_flag"
+        )
+
+    def _leading_by_joins(self, depth: int, tender_first: bool, barred: DataFrame | None) -> DataFrame:
         leading = self._search(lambda busy: busy.leading(depth, tender_first))
         if barred is None:
             return leading
@@ -103,6 +154,9 @@ class ItemOverlap:
         floors = self._orders.parts.groupBy(self._keys.order).agg(floor.alias("floor"))
         return self._search(lambda busy: busy.reaching(floors))
 
+    def _sizes(self) -> DataFrame:
+        return materialize(place_sizes(self._items, self._till, self._place))
+
     def _all_of(self, items: DataFrame) -> DataFrame:
         return self._keys.add_up(self._keys.terms(join_till(items, self._till, ["upc", self._place])))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ringup import schemas
 from ringup.functions.aggregates import money_sum, of_first_line
 from ringup.functions.text import any_of
-from ringup.operators.joins import with_group_totals
+from ringup.operators.joins import cluster_by, with_group_totals
 from ringup.operators.runs import per_run
 from ringup.operators.scope import Bound, DateRange, default_window, explicit_window, order_cities
 from ringup.rules import DEFAULT_RULES, MatchRules
@@ -198,7 +198,7 @@ def fold_scans(searched: DataFrame) -> DataFrame:
     Lines without a transaction id can match nothing and are left out.
     """
     return (
-        searched.where(F.isnotnull("txn_id"))
+        cluster_by(searched.where(F.isnotnull("txn_id")), "txn_id")
         .groupBy("txn_id", "upc", "store_id", "city", "pos_date", "tender_flag")
         .agg(
             F.min("line_id").alias("line_id"),
@@ -236,20 +236,25 @@ def sold_goods(
     return attach_pos_store(keep_merchandise(pos_lines, products, rules), stores).select(*MERCHANDISE)
 
 
+def _without_replays(merchandise: DataFrame, stores: DataFrame) -> DataFrame:
+    return attach_pos_store(merchandise.drop("product_type").distinct(), stores).select(*MERCHANDISE)
+
+
 def merchandise_lines(
     pos_lines: DataFrame, stores: DataFrame, products: DataFrame, rules: MatchRules = DEFAULT_RULES
 ) -> DataFrame:
     """Return the :func:`sold_goods` with each replayed row once."""
     pos_lines, stores, products = check_till_tables(pos_lines, stores, products)
-    once = keep_merchandise(pos_lines, products, rules).drop("product_type").distinct()
-    return attach_pos_store(once, stores).select(*MERCHANDISE)
+    return _without_replays(keep_merchandise(pos_lines, products, rules), stores)
 
 
 def basket_lines(
     pos_lines: DataFrame, stores: DataFrame, products: DataFrame, rules: MatchRules = DEFAULT_RULES
 ) -> DataFrame:
     """Return the :func:`merchandise_lines` that belong to a transaction."""
-    return merchandise_lines(pos_lines, stores, products, rules).where(F.isnotnull("txn_id"))
+    pos_lines, stores, products = check_till_tables(pos_lines, stores, products)
+    merchandise = keep_merchandise(pos_lines.where(F.isnotnull("txn_id")), products, rules)
+    return _without_replays(cluster_by(merchandise, "txn_id"), stores)
 
 
 def pos_baskets(merchandise: DataFrame) -> DataFrame:

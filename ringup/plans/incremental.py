@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringup.operators import orders, till
-from ringup.operators.joins import keep_matching
+from ringup.operators.joins import prefilter
 from ringup.operators.unions import stack
 from ringup.plans.passes import Passes
 from ringup.rules import DEFAULT_RULES, MatchRules
 from ringup.schemas import MATCHES
 from ringup.storage.scratch import materialize, materialize_all
 
+# So many new lines, that are also this share of all, reach most orders through their popular codes.
+# Finding the few others would then cost more than matching them too.
+LARGE_CHANGE_LINES, LARGE_CHANGE_SHARE = 10_000, 0.05
+
 
 class Rematch(NamedTuple):
     """The orders that were matched again, and all the rows that they have now."""
@@ -25,6 +29,11 @@ def _sharing(rows: DataFrame, others: DataFrame, *key: str) -> DataFrame:
     return rows.join(others.select(*key).distinct(), list(key), "left_semi")
 
 
+def _is_large(change: DataFrame, lines: DataFrame) -> bool:
+    changed = change.count()
+    return changed >= LARGE_CHANGE_LINES and changed >= LARGE_CHANGE_SHARE * lines.count()
+
+
 def _within_reach(cleaned: DataFrame, changed: DataFrame) -> list[DataFrame]:
     """Find the orders for which some pass has the till items of a changed transaction among its candidates."""
     tender = till.tender_lines(changed)
@@ -52,24 +61,32 @@ def rematch(
     Orders do not compete for transactions. So an order is affected only if it changed, or if a changed
     transaction is one of its candidates or holds it by an amount that is gone. Lines are only ever added,
     so no shared item can be gone. Candidates are loaded whole, as lines elsewhere count towards their totals.
+    After a large change, all orders count as affected.
 
     Args:
         cleaned: All cleaned order lines.
         searched: All till lines in the scope of the run.
         stored: The match table before the change.
-        changed_orders: The ``order_id`` of each order with new lines.
-        changed_txns: The ``txn_id`` of each transaction with lines that are new in ``searched``.
+        changed_orders: The ``order_id`` of each new order line.
+        changed_txns: The ``txn_id`` of each line that is new in ``searched``.
     """
 
-    def till_items_of(txns: DataFrame) -> DataFrame:
-        return materialize(till.till_items(till.fold_scans(keep_matching(searched, txns, "txn_id")), rules))
+    def till_items_of(txns: DataFrame | None) -> DataFrame:
+        lines = searched if txns is None else prefilter(searched, txns, ["txn_id"])
+        return materialize(till.till_items(till.fold_scans(lines), rules))
+
+    def book_of(lines: DataFrame) -> orders.OrderBook:
+        return orders.OrderBook(*materialize_all(orders.order_items(lines), orders.order_parts(lines)))
+
+    if _is_large(changed_orders, cleaned) or _is_large(changed_txns, searched):
+        book = book_of(cleaned.where(F.isnotnull("order_id")))
+        return Rematch(book.parts.where("is_first").select("order_id"), Passes(book, till_items_of(None), rules).final)
 
     changed = till_items_of(changed_txns)
     concerned = [changed_orders, _sharing(stored, changed, "txn_id"), *_within_reach(cleaned, changed)]
     order_ids = materialize(stack(rows.select("order_id") for rows in concerned).dropna().distinct())
 
-    affected = cleaned.join(order_ids, "order_id", "left_semi")
-    book = orders.OrderBook(*materialize_all(orders.order_items(affected), orders.order_parts(affected)))
+    book = book_of(cleaned.join(order_ids, "order_id", "left_semi"))
     in_stores = _sharing(searched, book.parts, "store_id")
     in_cities = _sharing(till.tender_lines(searched), book.items, "city", "upc")
     return Rematch(order_ids, Passes(book, till_items_of(in_stores.unionByName(in_cities)), rules).final)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ringup.operators import candidates, ranking
 from ringup.operators.orders import OrderBook
 from ringup.operators.overlap import BY_CITY, BY_STORE, ItemOverlap
-from ringup.operators.till import tender_lines
+from ringup.operators.till import POS_TOTALS, tender_lines
 from ringup.operators.unions import stack_named
 from ringup.rules import DEFAULT_RULES, MatchRules
 from ringup.storage.scratch import materialize
@@ -31,9 +31,14 @@ def describe_store_overlaps(overlaps: DataFrame, orders: OrderBook, till: DataFr
     )
 
 
-def store_candidates(orders: OrderBook, till: DataFrame) -> DataFrame:
-    """Score every transaction that shares an item with an order in the order's own store."""
-    return describe_store_overlaps(ItemOverlap(orders, till, BY_STORE).all(), orders, till)
+def store_candidates(orders: OrderBook, till: DataFrame, depth: int | None = None) -> DataFrame:
+    """Score every transaction that shares an item with an order in the order's own store.
+
+    With a ``depth``, a candidate may be left out if that many others of its order share more lines.
+    """
+    headers = candidates.order_details(orders.parts), candidates.txn_details(till)
+    overlaps = ItemOverlap(orders, till, BY_STORE).with_headers(*headers, depth)
+    return candidates.match_report(candidates.score_candidates(overlaps))
 
 
 def store_shortlist(orders: OrderBook, till: DataFrame, barred: Barred = None) -> DataFrame:
@@ -62,9 +67,8 @@ def city_item_pairs(
 ) -> DataFrame:
     """Find each unsettled order's largest overlaps with marketplace tender in its city, and list their items."""
     unsettled = orders.transform(candidates.unsettled_orders, by_store, rules.store_settle_gap)
-    tender = tender_lines(till)
-    shortlist = ranking.shortlist_city_candidates(ItemOverlap(unsettled, tender, BY_CITY).leading(barred=barred))
-    return candidates.shared_city_items(shortlist, orders.items, tender)
+    overlaps = ItemOverlap(unsettled, tender_lines(till), BY_CITY).leading_with_items(POS_TOTALS, barred)
+    return candidates.shared_city_items(ranking.shortlist_city_candidates(overlaps))
 
 
 def match_by_city(

@@ -2,13 +2,38 @@
 
 from fractions import Fraction
 
+import pytest
+
+from ringup.operators import till
+from ringup.operators.overlap import BY_CITY, ItemOverlap
+from ringup.operators.ranking import shortlist_city_candidates
 from ringup.operators.similarity import similar_sets
+from ringup.plans import incremental, passes
+from ringup.session import TASK_ROWS, TILE_PAIRS
 from tests.support import compare, rows
 from tests.support.plans import run_counting_shuffles
 
 BASKETS = range(60)
 PAIRS = len(BASKETS) ** 2
 TWINS = [(n, n) for n in BASKETS]
+UNRELATED_LINES = 600
+
+
+@pytest.fixture(scope="module")
+def run(spark):
+    """Each order has a twin at the till, and all of them hold one code. Other cards bought other goods."""
+    lines = [(n, code) for n in BASKETS for code in ("a", f"b{n}", f"c{n}")]
+    unrelated = [rows.rung(100 + n // 30, f"x{n}", account=rows.OTHER_CARD) for n in range(UNRELATED_LINES)]
+    rung = [rows.rung(*line) for line in lines]
+    run = rows.reconcile(spark, [rows.ordered(*line) for line in lines], rung + unrelated)
+    compare.assert_rows(run.matches.select("order_id", "txn_id"), TWINS)
+    return run
+
+
+def assert_twins_without_shuffled_pairs(query):
+    found, shuffles = run_counting_shuffles(query)
+    compare.assert_rows(found.selectExpr("bigint(order_id)", "bigint(txn_id)"), TWINS)
+    assert max(shuffles) < PAIRS / 3
 
 
 def test_similar_sets_shuffle_no_pairs_that_only_share_popular_tokens(spark):
@@ -19,3 +44,22 @@ def test_similar_sets_shuffle_no_pairs_that_only_share_popular_tokens(spark):
     found, shuffles = run_counting_shuffles(lambda: similar_sets(left, right, Fraction(3, 5)))
     compare.assert_rows(found, [(*pair, 3, 1.0) for pair in TWINS])
     assert max(shuffles) < PAIRS / 3
+
+
+def test_the_city_pass_shuffles_no_weak_candidates(run):
+    book, items, by_store = run.passes.orders, run.passes.till, run.passes.by_store
+    assert_twins_without_shuffled_pairs(lambda: passes.match_by_city(book, items, by_store))
+
+
+def test_a_city_cut_into_tiles_keeps_its_leading_overlaps(messy_run, configure):
+    search = ItemOverlap(messy_run.passes.orders, messy_run.passes.till, BY_CITY)
+    expected = compare.rows_of(shortlist_city_candidates(search.all()))
+    configure(TASK_ROWS, 400)
+    configure(TILE_PAIRS, 100)
+    assert not messy_run.passes.till.groupBy("city").count().where("count > 400").isEmpty()
+    compare.assert_rows(shortlist_city_candidates(search.leading()), expected)
+
+
+def test_till_items_take_one_shuffle(run):
+    _, shuffles = run_counting_shuffles(lambda: till.till_items(till.fold_scans(run.searched_lines)))
+    assert sum(size >= UNRELATED_LINES for size in shuffles) == 1
