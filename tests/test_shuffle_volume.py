@@ -63,3 +63,11 @@ def test_a_city_cut_into_tiles_keeps_its_leading_overlaps(messy_run, configure):
 def test_till_items_take_one_shuffle(run):
     _, shuffles = run_counting_shuffles(lambda: till.till_items(till.fold_scans(run.searched_lines)))
     assert sum(size >= UNRELATED_LINES for size in shuffles) == 1
+
+
+def test_many_new_orders_match_all_orders_again(run, monkeypatch):
+    monkeypatch.setattr(incremental, "LARGE_CHANGE_LINES", 10)
+    cleaned, searched = run.cleaned_lines, run.searched_lines
+    update = incremental.rematch(cleaned, searched, run.matches, cleaned.where("order_id < 10"), searched.limit(0))
+    compare.assert_rows(update.order_ids, [(n,) for n in BASKETS])
+    compare.assert_rows(update.matches, run.matches)
