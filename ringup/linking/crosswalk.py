@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringup.operators.candidates import matched_pairs
-from ringup.operators.joins import join_null_safe, with_group_totals
+from ringup.operators.joins import join_null_safe, prefilter, with_group_totals
 from ringup.operators.orders import OrderBook, order_codes
 from ringup.operators.till import basket_codes
 from ringup.plans.passes import Passes
@@ -25,9 +25,12 @@ def code_votes(matches: DataFrame, ordered: DataFrame, rung: DataFrame, products
         rung: The distinct codes of each transaction.
     """
     pair = ["order_id", "txn_id"]
+    # Only an order with an unlisted code can vote, so the codes of all other matches need no shuffle.
+    unlisted = ordered.join(products, "upc", "left_anti")
+    voters = materialize(matched_pairs(matches).join(unlisted, "order_id", "left_semi"))
+    ordered, rung = materialize_all(prefilter(ordered, voters, ["order_id"]), prefilter(rung, voters, ["txn_id"]))
     same_size = materialize(
-        matched_pairs(matches)
-        .join(ordered.groupBy("order_id").count(), "order_id")
+        voters.join(ordered.groupBy("order_id").count(), "order_id")
         .where(F.col("count") > MIN_SHARED_CODES)
         .join(rung.groupBy("txn_id").count(), ["txn_id", "count"])
         .select(pair)
@@ -54,8 +57,7 @@ def tally(votes: DataFrame) -> DataFrame:
 
 def code_crosswalk(run: Reconciliation) -> DataFrame:
     """Infer replacements for unlisted order codes from the matches of a run."""
-    rung = materialize(basket_codes(run.goods))
-    votes = code_votes(run.passes.final, order_codes(run.passes.orders.items), rung, run.products)
+    votes = code_votes(run.passes.final, order_codes(run.passes.orders.items), basket_codes(run.goods), run.products)
     return tally(materialize(votes))
 
 
@@ -102,15 +104,13 @@ def grow_code_crosswalk(run: Reconciliation, path: str, max_iterations: int = 3)
     in turn. Only orders with a newly mapped code are matched again. The mappings are written to ``path``.
     """
     spark = run.order_lines.sparkSession
-    rung = materialize(basket_codes(run.goods))
 
-    def votes_of(orders: OrderBook) -> DataFrame:
-        matches = Passes(orders, run.passes.till, run.rules).final
-        return code_votes(matches, order_codes(orders.items), rung, run.products)
+    def votes_of(passes: Passes) -> DataFrame:
+        return code_votes(passes.final, order_codes(passes.orders.items), basket_codes(run.goods), run.products)
 
     original = run.passes.orders
     mappings = small_table(spark, MAPPINGS)
-    votes = materialize(votes_of(original))
+    votes = materialize(votes_of(run.passes))
     for iteration in range(1, max_iterations + 1):
         agreed = tally(votes).where("vote_share > 0.5").join(mappings, "order_upc", "left_anti")
         learned = materialize(agreed.withColumn("learned_in", F.lit(iteration)).select(*MAPPINGS))
@@ -118,7 +118,8 @@ def grow_code_crosswalk(run: Reconciliation, path: str, max_iterations: int = 3)
         if iteration == max_iterations or learned.isEmpty():
             break
         mended = _mended_orders(original, learned, mappings)
-        votes = materialize(votes.join(mended.parts, "order_id", "left_anti").unionByName(votes_of(mended)))
+        new_votes = votes_of(Passes(mended, run.passes.till, run.rules))
+        votes = materialize(votes.join(mended.parts, "order_id", "left_anti").unionByName(new_votes))
 
     table = crosswalk_table(spark, path)
     return table.rewrite(table.next_version, mappings)

@@ -4,6 +4,7 @@ from fractions import Fraction
 
 import pytest
 
+from ringup.linking import crosswalk
 from ringup.operators import till
 from ringup.operators.overlap import BY_CITY, ItemOverlap
 from ringup.operators.ranking import shortlist_city_candidates
@@ -71,3 +72,8 @@ def test_many_new_orders_match_all_orders_again(run, monkeypatch):
     update = incremental.rematch(cleaned, searched, run.matches, cleaned.where("order_id < 10"), searched.limit(0))
     compare.assert_rows(update.order_ids, [(n,) for n in BASKETS])
     compare.assert_rows(update.matches, run.matches)
+
+
+def test_learning_codes_starts_from_the_matches_that_the_run_has(run, tmp_path, monkeypatch):
+    monkeypatch.setattr(passes, "match_by_store", lambda *_: pytest.fail("the orders were matched a second time"))
+    assert crosswalk.grow_code_crosswalk(run, str(tmp_path)).isEmpty()
