@@ -10,6 +10,7 @@ from ringup.operators import orders, till
 from ringup.operators.joins import with_group_totals
 from ringup.operators.runs import ONLY_IN_SCOPE, RUN, SCOPE, SCOPE_END, SCOPE_START
 from ringup.operators.scope import covering_range, order_cities, search_window
+from ringup.operators.unions import stack
 from ringup.plans.passes import Passes
 from ringup.rules import DEFAULT_RULES, MatchRules
 from ringup.session import at_once
@@ -39,11 +40,12 @@ def scoped_till_items(searched: DataFrame, searched_days: DataFrame, rules: Matc
         searched_days: Each ``scope_id`` with every ``city`` and ``pos_date`` that it covers.
     """
     place = F.xxhash64("city", "pos_date")
-    spanning = searched.groupBy("txn_id").agg((F.min(place) != F.max(place)).alias("spans")).where("spans")
-    scopes = searched_days.withColumnRenamed(SCOPE, ONLY_IN_SCOPE).withColumn("spans", F.lit(True))
-    folded = till.fold_scans(searched).join(spanning, "txn_id", "left")
-    copied = folded.join(scopes, ["city", "pos_date", "spans"], "left")
-    return till.till_items(copied.where(F.isnull("spans") | F.isnotnull(ONLY_IN_SCOPE)).drop("spans"), rules)
+    spans = searched.groupBy("txn_id").agg((F.min(place) != F.max(place)).alias("spans"))
+    spanning = materialize(spans.where("spans").select("txn_id"))
+    scopes = searched_days.withColumnRenamed(SCOPE, ONLY_IN_SCOPE)
+    shared = till.fold_scans(searched).join(spanning, "txn_id", "left_anti")
+    copied = till.fold_scans(searched.join(spanning, "txn_id", "left_semi")).join(scopes, ["city", "pos_date"])
+    return stack(till.till_items(folded, rules) for folded in (shared, copied))
 
 
 def match_runs(

@@ -10,6 +10,7 @@ from ringup.operators.overlap import BY_CITY, ItemOverlap
 from ringup.operators.ranking import shortlist_city_candidates
 from ringup.operators.similarity import similar_sets
 from ringup.plans import incremental, passes
+from ringup.plans.batches import scoped_till_items
 from ringup.session import TASK_ROWS, TILE_PAIRS
 from tests.support import compare, rows
 from tests.support.plans import run_counting_shuffles
@@ -77,3 +78,11 @@ def test_many_new_orders_match_all_orders_again(run, monkeypatch):
 def test_learning_codes_starts_from_the_matches_that_the_run_has(run, tmp_path, monkeypatch):
     monkeypatch.setattr(passes, "match_by_store", lambda *_: pytest.fail("the orders were matched a second time"))
     assert crosswalk.grow_code_crosswalk(run, str(tmp_path)).isEmpty()
+
+
+def test_till_items_of_many_scopes_take_one_shuffle(spark, run):
+    schema = {"scope_id": "int", "city": "string", "pos_date": "date"}
+    days = rows.table(spark, schema, [(scope, "Alder", rows.DAY) for scope in (1, 2)])
+    items, shuffles = run_counting_shuffles(lambda: scoped_till_items(run.searched_lines, days))
+    assert items.count() == run.passes.till.count()
+    assert sum(size >= UNRELATED_LINES for size in shuffles) == 1
