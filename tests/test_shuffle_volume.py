@@ -86,3 +86,17 @@ def test_till_items_of_many_scopes_take_one_shuffle(spark, run):
     items, shuffles = run_counting_shuffles(lambda: scoped_till_items(run.searched_lines, days))
     assert items.count() == run.passes.till.count()
     assert sum(size >= UNRELATED_LINES for size in shuffles) == 1
+
+
+def test_votes_shuffle_only_the_baskets_of_orders_with_an_unlisted_code(spark, configure):
+    def codes(owner, lines):
+        return rows.table(spark, {owner: "bigint", "upc": "string"}, lines)
+
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    ordered = codes("order_id", [(1, "a"), (1, "b"), (1, "own"), (2, "a")])
+    rung = codes("txn_id", [(1, "a"), (1, "b"), (1, "c"), *((2, f"x{n}") for n in range(UNRELATED_LINES))])
+    matches = rows.table(spark, {"order_id": "bigint", "txn_id": "bigint"}, [(1, 1), (2, 2)])
+    products = rows.table(spark, {"upc": "string"}, [("a",), ("b",), ("c",)])
+    votes, shuffles = run_counting_shuffles(lambda: crosswalk.code_votes(matches, ordered, rung, products))
+    compare.assert_rows(votes, [(1, 1, "own", "c")])
+    assert max(shuffles) < UNRELATED_LINES
