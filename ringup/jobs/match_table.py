@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringup.operators.till import filter_date_window
 from ringup.plans.incremental import rematch
 from ringup.plans.reconciliation import Reconciliation
 from ringup.schemas import MATCHES
@@ -34,12 +35,12 @@ class MatchTable:
     def apply_late_lines(self, run: Reconciliation, late_lines: DataFrame) -> None:
         """Insert, update and delete rows until the table equals the result of ``run``.
 
-        Only the orders that the late lines can affect are matched and written again.
+        Unless the late lines are many, only the orders that they can affect are matched and written again.
 
         Args:
             run: The stored run's orders and settings, over a till history that includes the late lines.
             late_lines: The till lines that the stored run did not see. Repeating some does no harm.
         """
-        unchanged = run.cleaned_lines.limit(0)
-        update = rematch(run.cleaned_lines, run.searched_lines, self.read(), unchanged, late_lines, run.rules)
+        unchanged, in_window = run.cleaned_lines.limit(0), filter_date_window(late_lines, run.window)
+        update = rematch(run.cleaned_lines, run.searched_lines, self.read(), unchanged, in_window, run.rules)
         self._table.replace(self._table.next_version, update.matches, clear=update.order_ids)

@@ -100,3 +100,13 @@ def test_votes_shuffle_only_the_baskets_of_orders_with_an_unlisted_code(spark, c
     votes, shuffles = run_counting_shuffles(lambda: crosswalk.code_votes(matches, ordered, rung, products))
     compare.assert_rows(votes, [(1, 1, "own", "c")])
     assert max(shuffles) < UNRELATED_LINES
+
+
+def test_many_late_lines_fold_the_till_once(run, monkeypatch):
+    monkeypatch.setattr(incremental, "LARGE_CHANGE_LINES", 10)
+    folded, fold = [], till.fold_scans
+    monkeypatch.setattr(till, "fold_scans", lambda lines: folded.append(lines) or fold(lines))
+    cleaned, searched = run.cleaned_lines, run.searched_lines
+    update = incremental.rematch(cleaned, searched, run.matches.limit(0), cleaned.limit(0), searched)
+    compare.assert_rows(update.matches, run.matches)
+    assert len(folded) == 1
