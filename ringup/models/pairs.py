@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from ringup.functions.dates import date_diff
 from ringup.functions.odds import to_probability
 from ringup.models.logistic import FoldModels
-from ringup.operators.joins import keep_matching, spread_join
+from ringup.operators.joins import cluster_by, keep_matching
 from ringup.operators.orders import order_codes
+from ringup.operators.tiles import leading_in_tiles, place_sizes
 from ringup.operators.till import basket_codes
+from ringup.operators.unions import stack
 from ringup.plans.reconciliation import Reconciliation
 from ringup.storage.scratch import materialize, materialize_all
 
@@ -40,22 +42,54 @@ def _features() -> dict[str, Column]:
     }
 
 
+def _described(detailed: DataFrame, *kept: str) -> DataFrame:
+    features = (F.coalesce(value.cast("double"), F.lit(0.0)).alias(name) for name, value in _features().items())
+    return detailed.select(*kept, F.pmod("order_id", F.lit(FOLDS)).cast("int").alias("fold"), *features)
+
+
 class PairFeatures:
-    """Describes pairs of a run's orders and any transactions. What is unknown counts as no agreement."""
+    """Describes pairs of a run's orders and any transactions. What is unknown counts as no agreement.
 
-    def __init__(self, run: Reconciliation) -> None:
+    Args:
+        txns: The ``txn_id`` of every transaction that will be asked about, if that is known.
+    """
+
+    def __init__(self, run: Reconciliation, txns: DataFrame | None = None) -> None:
         self._run = run
+        baskets = (run.baskets if txns is None else run.baskets_of(txns)).drop("line_count")
+        headers = run.headers.drop("order_line_count", "substituted_count")
         order_names = {"store_id": "order_store", "city": "order_city", "item_count": "order_items"}
         self._orders, self._baskets = materialize_all(
-            run.headers.withColumnsRenamed(order_names), run.baskets.withColumnRenamed("item_count", "basket_items")
+            headers.withColumnsRenamed(order_names), baskets.withColumnRenamed("item_count", "basket_items")
         )
 
     def of_overlaps(self, overlaps: DataFrame) -> DataFrame:
         """Add ``fold`` and the features to pairs whose ``shared_items`` are counted already."""
-        features = (F.coalesce(value.cast("double"), F.lit(0.0)).alias(name) for name, value in _features().items())
-        fold = F.pmod("order_id", F.lit(FOLDS)).cast("int").alias("fold")
-        detailed = overlaps.join(self._baskets, "txn_id").join(self._orders, "order_id")
-        return detailed.select(*overlaps.columns, fold, *features)
+        return _described(overlaps.join(self._baskets, "txn_id").join(self._orders, "order_id"), *overlaps.columns)
+
+    def of_store_candidates(self) -> DataFrame:
+        """Describe the pairs that share items, store by store, and say whether their order ``spans_stores``.
+
+        The details travel with the items, which are far fewer than the pairs. Those are not shuffled at all.
+        """
+        book, till = self._run.passes.orders, self._run.passes.till
+        spans = book.parts.groupBy("order_id").agg((F.min("store_id") != F.max("store_id")).alias("spans_stores"))
+
+        def codes(items: DataFrame, owner: str) -> DataFrame:
+            return cluster_by(items.select(owner, "store_id", "upc"), owner).distinct()
+
+        ordered = codes(book.items, "order_id").join(self._orders, "order_id").join(spans, "order_id")
+        rung = codes(till, "txn_id").join(self._baskets.withColumnRenamed("store_id", "txn_store"), "txn_id")
+        overlaps = leading_in_tiles(
+            ordered.withColumn("ordered_lines", F.lit(1).cast("bigint")),
+            rung.withColumns({"rung_lines": F.lit(1), "tender_flag": F.lit(0)}),
+            materialize(place_sizes(book.items, till, "store_id")),
+            txn_columns=rung.drop("store_id", "upc").columns,
+            depth=None,
+        )
+        names = {"txn_store": "store_id", "matched_lines": "shared_items"}
+        detailed = overlaps.drop("store_id").withColumnsRenamed(names)
+        return _described(detailed, "order_id", "txn_id", "shared_items", "spans_stores")
 
     def of_pairs(self, pairs: DataFrame) -> DataFrame:
         """Add ``fold`` and the features to distinct pairs. Those with an unknown id are left out."""
@@ -88,19 +122,20 @@ def match_probability_model(run: Reconciliation, verdicts: DataFrame, model_path
 
 def learned_best_match(run: Reconciliation, verdicts: DataFrame) -> DataFrame:
     """Pick the same-store candidate of each order that the models score highest, the lowest id on a tie."""
-    block = ["store_id", "upc"]
-    ordered = run.passes.orders.items.select("order_id", *block).distinct()
-    rung = run.passes.till.select("txn_id", *block).distinct()
-    overlaps = (
-        spread_join(ordered, rung, block)
-        .groupBy("order_id", "txn_id")
-        .agg(F.count("*").alias("shared_items"))
-    )
-    features = PairFeatures(run)
-    models = train(materialize(features.of_pairs(verdicts)))
-    scored = features.of_overlaps(overlaps).withColumn("score", models.log_odds())
-    return scored.groupBy("order_id").agg(
+    features = PairFeatures(run, stack(rows.select("txn_id") for rows in (run.passes.till, verdicts)))
+    score = train(materialize(features.of_pairs(verdicts))).log_odds()
+    pick = (
         F.min_by("txn_id", F.struct(-F.col("score"), "txn_id")).alias("txn_id"),
         F.max("score").alias("score"),
-        F.count("*").alias("candidate_count"),
+        F.sum("candidate_count").alias("candidate_count"),
     )
+
+    def scored(described: DataFrame) -> DataFrame:
+        return described.withColumns({"score": score, "candidate_count": F.lit(1)})
+
+    # An order of several stores can meet a transaction in more than one. Its pairs are added up and scored again.
+    split_txn = F.when(F.col("spans_stores"), F.col("txn_id")).alias("split_txn")
+    by_order = scored(features.of_store_candidates()).groupBy("order_id", split_txn)
+    picks = materialize(by_order.agg(*pick, F.sum("shared_items").alias("shared_items")))
+    split = features.of_overlaps(picks.where(F.isnotnull("split_txn")).select("order_id", "txn_id", "shared_items"))
+    return stack([picks.where(F.isnull("split_txn")), scored(split)]).groupBy("order_id").agg(*pick)

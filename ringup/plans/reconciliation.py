@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ringup import schemas
 from ringup.operators import orders, till
+from ringup.operators.joins import cluster_by, prefilter
 from ringup.operators.scope import Bound, DateRange, default_window, explicit_window
 from ringup.plans.passes import Passes
 from ringup.rules import DEFAULT_RULES, MatchRules
@@ -105,7 +106,7 @@ class Reconciliation:
     @cached_property
     def headers(self) -> DataFrame:
         """One row per order."""
-        return orders.order_headers(self.cleaned_lines)
+        return orders.order_headers(cluster_by(self.cleaned_lines.where(F.isnotnull("order_id")), "order_id"))
 
     @cached_property
     def goods(self) -> DataFrame:
@@ -127,6 +128,14 @@ class Reconciliation:
         """One row per transaction of all days and stores."""
         return till.pos_baskets(self.basket_lines)
 
+    def basket_lines_of(self, txns: DataFrame) -> DataFrame:
+        """Return all :attr:`basket_lines` of the transactions in ``txns``, and of some others."""
+        return till.basket_lines(prefilter(self.pos_lines, txns, ["txn_id"]), self.stores, self.products, self.rules)
+
+    def baskets_of(self, txns: DataFrame) -> DataFrame:
+        """Return the :attr:`baskets` of the transactions in ``txns``, and of some others."""
+        return till.pos_baskets(self.basket_lines_of(txns))
+
 
 def match_orders(
     order_lines: DataFrame | str,

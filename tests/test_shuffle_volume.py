@@ -5,6 +5,7 @@ from fractions import Fraction
 import pytest
 
 from ringup.linking import crosswalk
+from ringup.models import pairs
 from ringup.operators import till
 from ringup.operators.overlap import BY_CITY, ItemOverlap
 from ringup.operators.ranking import shortlist_city_candidates
@@ -110,3 +111,10 @@ def test_many_late_lines_fold_the_till_once(run, monkeypatch):
     update = incremental.rematch(cleaned, searched, run.matches.limit(0), cleaned.limit(0), searched)
     compare.assert_rows(update.matches, run.matches)
     assert len(folded) == 1
+
+
+def test_the_learned_ranking_scores_candidates_without_shuffling_them(spark, run):
+    verdicts = rows.table(spark, {"order_id": "bigint", "txn_id": "bigint", "verdict": "boolean"}, [(1, 1, True)])
+    picks, shuffles = run_counting_shuffles(lambda: pairs.learned_best_match(run, verdicts))
+    compare.assert_rows(picks.drop("score"), [(n, 0, len(BASKETS)) for n in BASKETS])
+    assert max(shuffles) < PAIRS / 3
