@@ -12,7 +12,9 @@ from ringup.operators.ranking import shortlist_city_candidates
 from ringup.operators.similarity import similar_sets
 from ringup.plans import incremental, passes
 from ringup.plans.batches import scoped_till_items
+from ringup.rules import WHOLE_BASKET_RULES, MatchRules
 from ringup.session import TASK_ROWS, TILE_PAIRS
+from ringup.storage.scratch import materialize
 from tests.support import compare, rows
 from tests.support.plans import run_counting_shuffles
 
@@ -118,3 +120,8 @@ def test_the_learned_ranking_scores_candidates_without_shuffling_them(spark, run
     picks, shuffles = run_counting_shuffles(lambda: pairs.learned_best_match(run, verdicts))
     compare.assert_rows(picks.drop("score"), [(n, 0, len(BASKETS)) for n in BASKETS])
     assert max(shuffles) < PAIRS / 3
+
+
+def test_matching_whole_baskets_shuffles_no_weak_candidates(run):
+    items = materialize(till.till_items(till.fold_scans(run.searched_lines), WHOLE_BASKET_RULES))
+    assert_twins_without_shuffled_pairs(lambda: passes.match_by_store(run.passes.orders, items))
