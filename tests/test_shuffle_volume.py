@@ -125,3 +125,8 @@ def test_the_learned_ranking_scores_candidates_without_shuffling_them(spark, run
 def test_matching_whole_baskets_shuffles_no_weak_candidates(run):
     items = materialize(till.till_items(till.fold_scans(run.searched_lines), WHOLE_BASKET_RULES))
     assert_twins_without_shuffled_pairs(lambda: passes.match_by_store(run.passes.orders, items))
+
+
+def test_orders_with_a_barred_pair_shuffle_no_weak_candidates(spark, run):
+    barred = rows.table(spark, {"order_id": "bigint", "txn_id": "bigint"}, [(n, n + 1) for n in BASKETS])
+    assert_twins_without_shuffled_pairs(lambda: passes.match_by_store(run.passes.orders, run.passes.till, barred))
