@@ -130,3 +130,11 @@ def test_matching_whole_baskets_shuffles_no_weak_candidates(run):
 def test_orders_with_a_barred_pair_shuffle_no_weak_candidates(spark, run):
     barred = rows.table(spark, {"order_id": "bigint", "txn_id": "bigint"}, [(n, n + 1) for n in BASKETS])
     assert_twins_without_shuffled_pairs(lambda: passes.match_by_store(run.passes.orders, run.passes.till, barred))
+
+
+def test_a_long_window_shuffles_no_weak_candidates(spark):
+    lines = [(n, code) for n in BASKETS for code in ("a", f"b{n}")]
+    ordered = [rows.ordered(n, code, delivery_date=str(rows.day(n))) for n, code in lines]
+    rung = [rows.rung(n, code, pos_date=rows.day(n)) for n, code in lines]
+    long = rows.reconcile(spark, ordered, rung, rules=MatchRules(window_end="latest")).passes
+    assert_twins_without_shuffled_pairs(lambda: passes.match_by_store(long.orders, long.till))
