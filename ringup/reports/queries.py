@@ -104,7 +104,7 @@ def shared_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is missing, extra or different between each matched order and transaction, item by item."""
     run = Reconciliation.from_folder(spark, data_dir)
-    return settlement.line_reconciliation(run.matches, run.cleaned_lines, run.basket_lines)
+    return settlement.line_reconciliation(run.matches, run.cleaned_lines, run.basket_lines_of(run.matches))
 
 
 def store_day_settlement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ from ringup.operators.ranking import shortlist_city_candidates
 from ringup.operators.similarity import similar_sets
 from ringup.plans import incremental, passes
 from ringup.plans.batches import scoped_till_items
+from ringup.plans.reconciliation import Reconciliation
+from ringup.reports import queries as reports
 from ringup.rules import WHOLE_BASKET_RULES, MatchRules
 from ringup.session import TASK_ROWS, TILE_PAIRS
 from ringup.storage.scratch import materialize
@@ -138,3 +140,16 @@ def test_a_long_window_shuffles_no_weak_candidates(spark):
     rung = [rows.rung(n, code, pos_date=rows.day(n)) for n, code in lines]
     long = rows.reconcile(spark, ordered, rung, rules=MatchRules(window_end="latest")).passes
     assert_twins_without_shuffled_pairs(lambda: passes.match_by_store(long.orders, long.till))
+
+
+@pytest.fixture
+def report(spark, run, monkeypatch):
+    """Run a report on the finished run."""
+    monkeypatch.setattr(Reconciliation, "from_folder", lambda spark, data_dir: run)
+    return lambda query: run_counting_shuffles(lambda: query(spark, ""))
+
+
+def test_comparing_lines_shuffles_only_matched_baskets(report):
+    compared, shuffles = report(reports.line_reconciliation)
+    compare.assert_rows(compared.groupBy("status").count(), [("equal", 3 * len(BASKETS))])
+    assert max(shuffles) < UNRELATED_LINES
