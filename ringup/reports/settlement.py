@@ -20,7 +20,7 @@ def unclaimed_transactions(run: Reconciliation) -> DataFrame:
     """
     seen = run.passes.till.select("txn_id", F.lit(True).alias("searched")).distinct()
     return (
-        filter_date_window(tender_baskets(run.baskets), run.window)
+        filter_date_window(tender_baskets(run.baskets_of(tender_lines(run.goods))), run.window)
         .join(run.passes.final.select("txn_id").distinct(), "txn_id", "left_anti")
         .join(seen, "txn_id", "left")
         .select(

@@ -153,3 +153,10 @@ def test_comparing_lines_shuffles_only_matched_baskets(report):
     compared, shuffles = report(reports.line_reconciliation)
     compare.assert_rows(compared.groupBy("status").count(), [("equal", 3 * len(BASKETS))])
     assert max(shuffles) < UNRELATED_LINES
+
+
+def test_unclaimed_transactions_total_only_marketplace_baskets(report, monkeypatch):
+    totalled, total = [], till.pos_baskets
+    monkeypatch.setattr(till, "pos_baskets", lambda lines: totalled.append(lines.count()) or total(lines))
+    unclaimed, _ = report(reports.unclaimed_transactions)
+    assert unclaimed.isEmpty() and totalled == [3 * len(BASKETS)]
