@@ -98,7 +98,7 @@ def unclaimed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that several orders claim."""
     run = Reconciliation.from_folder(spark, data_dir)
-    return settlement.shared_transactions(run.matches, run.baskets)
+    return settlement.shared_transactions(run.matches, run.baskets_of(run.matches))
 
 
 def line_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

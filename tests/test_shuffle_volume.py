@@ -160,3 +160,10 @@ def test_unclaimed_transactions_total_only_marketplace_baskets(report, monkeypat
     monkeypatch.setattr(till, "pos_baskets", lambda lines: totalled.append(lines.count()) or total(lines))
     unclaimed, _ = report(reports.unclaimed_transactions)
     assert unclaimed.isEmpty() and totalled == [3 * len(BASKETS)]
+
+
+def test_shared_transactions_total_only_matched_baskets(report, monkeypatch):
+    monkeypatch.setattr(reports.settlement, "shared_transactions", lambda matches, baskets: baskets)
+    baskets, shuffles = report(reports.shared_transactions)
+    compare.assert_rows(baskets.select("txn_id", "basket_sales"), [(n, 3) for n in BASKETS])
+    assert max(shuffles) < UNRELATED_LINES
