@@ -122,7 +122,7 @@ def cross_store_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_gap_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matched orders whose revenue is unusually far from what was rung."""
     run = Reconciliation.from_folder(spark, data_dir)
-    return settlement.sales_gap_outliers(_outcomes(run), run.baskets)
+    return settlement.sales_gap_outliers(status.order_outcomes(run.headers, run.matches), run.baskets_of(run.matches))
 
 
 def online_markup_by_item(spark: SparkSession, data_dir: str) -> DataFrame:

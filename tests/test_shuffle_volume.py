@@ -167,3 +167,8 @@ def test_shared_transactions_total_only_matched_baskets(report, monkeypatch):
     baskets, shuffles = report(reports.shared_transactions)
     compare.assert_rows(baskets.select("txn_id", "basket_sales"), [(n, 3) for n in BASKETS])
     assert max(shuffles) < UNRELATED_LINES
+
+
+def test_sales_gaps_total_only_matched_baskets(report):
+    outliers, shuffles = report(reports.sales_gap_outliers)
+    assert outliers.isEmpty() and max(shuffles) < UNRELATED_LINES
