@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ringup.sources.tables import DataFolder
+from ringup.storage.scratch import materialize
 from ringup.storage.state import run_path
 from ringup.streaming.ingest import ExportFileTotals, PosIngest
 from ringup.streaming.job import replay
@@ -11,7 +12,8 @@ from ringup.streaming.totals import OrderTotals, PosItemTotals, StoreDayBalance
 
 
 def _order_feed(data: DataFolder) -> tuple[DataFrame, str]:
-    return data.order_feed, "arrived_at"
+    # A replay reads its table several times, and would join the receipt log anew each time.
+    return materialize(data.order_feed), "arrived_at"
 
 
 def _till_feed(data: DataFolder) -> tuple[DataFrame, str]:

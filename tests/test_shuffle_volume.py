@@ -4,6 +4,7 @@ from fractions import Fraction
 
 import pytest
 
+from ringup import schemas
 from ringup.linking import crosswalk
 from ringup.models import pairs
 from ringup.operators import till
@@ -16,7 +17,9 @@ from ringup.plans.reconciliation import Reconciliation
 from ringup.reports import queries as reports
 from ringup.rules import WHOLE_BASKET_RULES, MatchRules
 from ringup.session import TASK_ROWS, TILE_PAIRS
+from ringup.sources.tables import DataFolder
 from ringup.storage.scratch import materialize
+from ringup.streaming import queries as streams
 from tests.support import compare, rows
 from tests.support.plans import run_counting_shuffles
 
@@ -172,3 +175,12 @@ def test_shared_transactions_total_only_matched_baskets(report, monkeypatch):
 def test_sales_gaps_total_only_matched_baskets(report):
     outliers, shuffles = report(reports.sales_gap_outliers)
     assert outliers.isEmpty() and max(shuffles) < UNRELATED_LINES
+
+
+def test_a_replay_joins_the_receipt_log_once(spark, tmp_path):
+    data = DataFolder(spark, str(tmp_path))
+    data.order_lines = rows.order_lines(spark, [rows.ordered(1, "a"), rows.ordered(1, "b")])
+    rows.table(spark, schemas.ORDER_ARRIVALS, [(1, rows.moment(0))]).write.parquet(data.source("order_line_arrivals"))
+    feed, arrival = streams._order_feed(data)
+    compare.assert_rows(feed.selectExpr("line_id", f"{arrival} IS NULL"), [(1, False), (2, True)])
+    assert "Join" not in compare.plan_of(feed)
