@@ -3,6 +3,7 @@
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from ringup import schemas
 from ringup.linking import crosswalk
@@ -184,3 +185,11 @@ def test_a_replay_joins_the_receipt_log_once(spark, tmp_path):
     feed, arrival = streams._order_feed(data)
     compare.assert_rows(feed.selectExpr("line_id", f"{arrival} IS NULL"), [(1, False), (2, True)])
     assert "Join" not in compare.plan_of(feed)
+
+
+def test_text_ids_shuffle_no_weak_candidates(run):
+    def with_text_ids(table):
+        return table.withColumns({name: F.col(name).cast("string") for name in schemas.IDS if name in table.columns})
+
+    book, items = run.passes.orders.transform(with_text_ids), with_text_ids(run.passes.till)
+    assert_twins_without_shuffled_pairs(lambda: passes.match_by_store(book, items))
