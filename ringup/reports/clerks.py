@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from ringup.operators.candidates import matched_pairs
 from ringup.operators.joins import join_null_safe
-from ringup.operators.overlap import BY_STORE, ItemOverlap
-from ringup.plans.passes import Passes, describe_store_overlaps
+from ringup.plans.passes import Passes, store_candidates
 from ringup.plans.reconciliation import Reconciliation
 from ringup.schemas import MATCH_REVIEWS, conform
 from ringup.storage.scratch import materialize
@@ -26,15 +25,12 @@ def review_queue(run: Reconciliation, places: int = 3) -> DataFrame:
     doubtful = orders.transform(lambda rows: rows.join(clear.where("is_clear"), "order_id", "left_anti"))
 
     depth = places + 1
-    overlaps = ItemOverlap(doubtful, till, BY_STORE).leading(depth)
     order = Window.partitionBy("order_id")
     by_overlap = [F.desc("matched_lines"), F.desc("tender_flag")]
-    shortlist = overlaps.withColumn("rank", F.rank().over(order.orderBy(by_overlap))).where(F.col("rank") <= depth)
-
     by_strength = order.orderBy(*by_overlap, F.abs("date_diff").asc_nulls_last(), "txn_id", "store_id")
     chosen = matched_pairs(run.matches).withColumn("chosen", F.lit(True))
     return (
-        describe_store_overlaps(shortlist, orders, till)
+        store_candidates(doubtful, till, depth)
         .withColumn("place", F.row_number().over(by_strength))
         .where(F.col("place") <= depth)
         .withColumn("margin", F.col("matched_lines") - F.lead("matched_lines").over(order.orderBy("place")))

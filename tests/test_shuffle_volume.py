@@ -193,3 +193,10 @@ def test_text_ids_shuffle_no_weak_candidates(run):
 
     book, items = run.passes.orders.transform(with_text_ids), with_text_ids(run.passes.till)
     assert_twins_without_shuffled_pairs(lambda: passes.match_by_store(book, items))
+
+
+def test_the_review_queue_shuffles_no_tied_weak_candidates(report, monkeypatch):
+    monkeypatch.setattr(reports.clerks, "CLEAR_MATCH_RATIO", 2)
+    queue, shuffles = report(reports.review_queue)
+    compare.assert_rows(queue.where("place = 1").select("order_id", "txn_id", "margin"), [(n, n, 2) for n in BASKETS])
+    assert max(shuffles) < PAIRS / 3
