@@ -21,7 +21,7 @@ from ringup.plans.incremental import Rematch, compare_rows, rematch
 from ringup.rules import DEFAULT_RULES, MatchRules
 from ringup.schemas import MATCHES, TOTAL_MONEY, Schema, conform
 from ringup.session import side_by_side
-from ringup.storage.scratch import materialize
+from ringup.storage.scratch import materialize, materialize_all
 from ringup.storage.versioned import VersionedTable
 from ringup.streaming.job import StreamJob
 
@@ -96,7 +96,8 @@ class StoreOverlap(PairingJob):
         return self._table("shared_items", SHARED_ITEMS)
 
     def result(self) -> DataFrame:
-        candidates = self._shared_items.read().groupBy("order_id", "txn_id")
+        # Few rows share a pair, so combining them gains nothing, and counting distinct codes would shuffle twice.
+        candidates = self._shared_items.read().repartition("order_id", "txn_id").groupBy("order_id", "txn_id")
         return candidates.agg(
             F.sum("matched_lines").alias("matched_lines"), F.count_distinct("upc").alias("matched_items")
         )
@@ -110,7 +111,7 @@ class StoreOverlap(PairingJob):
         order_item = ["order_id", "store_id", "upc", "delivery_date"]
         left = ordered.dropna(subset=order_item).groupBy(order_item).agg(F.count("*").alias("ordered_lines"))
         right = rung.groupBy(rung.columns).agg(F.count("*").alias("rung_lines"))
-        joined = join_near_delivery(left, right, ["store_id", "upc"], self._rules)
+        joined = join_near_delivery(*materialize_all(left, right), ["store_id", "upc"], self._rules)
         return joined.select("order_id", "txn_id", "upc", line_pairs().alias("matched_lines"))
 
     def _update(self, version: int, ordered: Arrivals, rung: Arrivals) -> None:

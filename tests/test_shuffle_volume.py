@@ -21,6 +21,7 @@ from ringup.session import TASK_ROWS, TILE_PAIRS
 from ringup.sources.tables import DataFolder
 from ringup.storage.scratch import materialize
 from ringup.streaming import queries as streams
+from ringup.streaming.matching import SHARED_ITEMS, StoreOverlap
 from tests.support import compare, rows
 from tests.support.plans import run_counting_shuffles
 
@@ -200,3 +201,11 @@ def test_the_review_queue_shuffles_no_tied_weak_candidates(report, monkeypatch):
     queue, shuffles = report(reports.review_queue)
     compare.assert_rows(queue.where("place = 1").select("order_id", "txn_id", "margin"), [(n, n, 2) for n in BASKETS])
     assert max(shuffles) < PAIRS / 3
+
+
+def test_streamed_overlaps_are_added_up_in_one_shuffle(spark, tmp_path):
+    job = StoreOverlap(str(tmp_path), *rows.dimensions(spark))
+    job._shared_items.append(0, rows.table(spark, SHARED_ITEMS, [(1, 7, "a", 2), (1, 7, "a", 1), (1, 7, "b", 1)]))
+    overlaps, shuffles = run_counting_shuffles(job.result)
+    compare.assert_rows(overlaps, [(1, 7, 4, 2)])
+    assert len(shuffles) == 1
