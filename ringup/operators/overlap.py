@@ -133,7 +133,7 @@ class ItemOverlap:
         if crowded is None:
             return in_tiles(self._items, self._till, sizes)
         ordinary = in_tiles(*(rows.join(crowded, place, "left_anti") for rows in (self._items, self._till, sizes)))
-        orders = self._orders.transform(lambda rows: rows.join(crowded, place, "left_semi"))
+        orders = self._orders._replace(may_be_busy=True).transform(lambda rows: rows.join(crowded, place, "left_semi"))
         search = ItemOverlap(orders, self._till.join(crowded, place, "left_semi"), self._blocking)
         return ordinary.unionByName(search._leading_by_joins(depth, tender_first, barred)).select(
             *self._keys.candidate, "matched_lines", "tender_flag"
