@@ -209,3 +209,8 @@ def test_streamed_overlaps_are_added_up_in_one_shuffle(spark, tmp_path):
     overlaps, shuffles = run_counting_shuffles(job.result)
     compare.assert_rows(overlaps, [(1, 7, 4, 2)])
     assert len(shuffles) == 1
+
+
+def test_store_candidates_are_scored_without_shuffling_them(run):
+    candidates, shuffles = run_counting_shuffles(lambda: passes.store_candidates(run.passes.orders, run.passes.till))
+    assert candidates.count() == PAIRS and max(shuffles) < PAIRS / 3
