@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ringup.functions.dates import delivery_window, rung_near_delivery
 from ringup.rules import MatchRules
 from ringup.schemas import small_table
-from ringup.session import TASK_ROWS, TILE_PAIRS, task_count
+from ringup.session import BROADCAST_ROWS, TASK_ROWS, TILE_PAIRS, task_count
 from ringup.storage.scratch import materialize
 
 # The most keys that a join cuts into tiles. Any other key has at most one part in this many of all pairs.
@@ -17,6 +17,8 @@ MAX_TILED_KEYS = 100_000
 TILINGS = {"tiled_key": "bigint", "left_parts": "bigint", "right_parts": "bigint"}
 # The 64-bit words of a Bloom filter, and so the most rows in its broadcast.
 FILTER_WORDS = 1 << 20
+# With so many keys, such a filter lets about half of all other keys pass.
+FILTER_KEYS = 32 * FILTER_WORDS
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -35,13 +37,18 @@ def with_group_totals(df: DataFrame, by: Sequence[str], *totals: Column) -> Data
     return join_null_safe(df, df.groupBy(*by).agg(*totals), by)
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Count a narrow table, and if it is small have a join leave its other side unshuffled."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS.of(df.sparkSession) else df
+
+
 def keep_matching(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """Keep the rows whose key occurs in another table.
 
-    The distinct keys are written first. If they are few, the planner then knows it and leaves ``df``
+    The distinct keys are written first. If they are few, they are broadcast and ``df`` stays
     unshuffled; if not, adaptive execution can split a hot key, which it cannot next to an aggregation.
     """
-    return df.join(materialize(other.select(key).dropna().distinct()), key, "left_semi")
+    return df.join(broadcast_if_small(materialize(other.select(key).dropna().distinct())), key, "left_semi")
 
 
 def cluster_by(df: DataFrame, key: str) -> DataFrame:

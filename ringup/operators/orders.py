@@ -12,11 +12,12 @@ from ringup import schemas
 from ringup.functions.aggregates import of_first_line, strict_sum
 from ringup.functions.codes import till_code
 from ringup.functions.dates import leading_date
-from ringup.operators.joins import with_group_totals
+from ringup.operators.joins import prefilter, with_group_totals
 from ringup.operators.runs import per_run, per_scope
 from ringup.rules import DEFAULT_RULES, MatchRules
 from ringup.schemas import TOTAL_MONEY, TOTAL_QTY, conform_keeping_ids
 from ringup.session import BUSY_PLACE_ORDERS
+from ringup.storage.scratch import materialize, materialize_all
 
 CLEAN_COLUMNS = (
     "line_id",
@@ -166,6 +167,13 @@ class OrderBook(NamedTuple):
         """Apply a step that selects orders to both tables."""
         return self._replace(items=step(self.items, *arguments), parts=step(self.parts, *arguments))
 
+    def only(self, chosen: DataFrame) -> "OrderBook":
+        """Write the book of the orders whose ``order_id`` is in a table. Few items of other orders are shuffled."""
+        ids = materialize(chosen.select("order_id").distinct())
+        tables = prefilter(self.items, ids, ["order_id"]), self.parts
+        items, parts = materialize_all(*(rows.join(ids, "order_id", "left_semi") for rows in tables))
+        return self._replace(items=items, parts=parts)
+
     def busy_places(self, place: str) -> DataFrame | None:
         """List the stores or cities that have that many orders, with their scope; None if there are none."""
         if not self.may_be_busy:

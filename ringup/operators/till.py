@@ -1,6 +1,7 @@
 """The retailer's side: from till lines to merchandise, till items and baskets."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,12 +9,12 @@ from pyspark.sql import functions as F
 from ringup import schemas
 from ringup.functions.aggregates import money_sum, of_first_line
 from ringup.functions.text import any_of
-from ringup.operators.joins import cluster_by, with_group_totals
+from ringup.operators.joins import FILTER_KEYS, broadcast_if_small, cluster_by, prefilter, with_group_totals
 from ringup.operators.runs import per_run
 from ringup.operators.scope import Bound, DateRange, default_window, explicit_window, order_cities
 from ringup.rules import DEFAULT_RULES, MatchRules
 from ringup.schemas import TOTAL_MONEY, TOTAL_QTY, conform, conform_keeping_ids
-from ringup.session import at_once
+from ringup.session import LARGE_TILL_LINES, at_once
 from ringup.storage.scratch import materialize
 
 POS_TOTALS = ("pos_line_count", "pos_qty", "pos_sales")
@@ -153,8 +154,8 @@ def keep_merchandise(pos: DataFrame, products: DataFrame, rules: MatchRules = DE
 
 def searched_lines(merchandise: DataFrame, stores: DataFrame, orders: DataFrame, window: DateRange) -> DataFrame:
     """Keep the lines of :func:`keep_merchandise` that lie in the window and the cities of ``orders``, with city."""
-    searched_stores = restrict_to_order_cities(stores.select("store_id", "city"), orders)
-    return filter_date_window(merchandise, window).join(searched_stores, "store_id")
+    searched_stores = materialize(restrict_to_order_cities(stores.select("store_id", "city"), orders))
+    return filter_date_window(merchandise, window).join(broadcast_if_small(searched_stores), "store_id")
 
 
 def _totals_key(pos: DataFrame, rules: MatchRules) -> list[str]:
@@ -225,6 +226,47 @@ def till_items(folded: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFram
     return totalled.withColumns(narrowed).drop("qty", "net_sales")
 
 
+class TillBook:
+    """The searched lines, written as :func:`till_items` when and as far as they are asked for.
+
+    Most transactions are walk-in customers', and only the few orders without a candidate on marketplace
+    tender need any of them. The lines are read once more for each part that is asked for.
+    """
+
+    def __init__(self, searched: DataFrame, rules: MatchRules = DEFAULT_RULES) -> None:
+        self._searched = searched
+        self._rules = rules
+
+    @cached_property
+    def is_worth_narrowing(self) -> bool:
+        """Whether the lines are many, and a filter for marketplace transactions would drop a good share of them."""
+        marketplace_txn = F.when(F.col("tender_flag") == 1, F.col("txn_id"))
+        counts = F.count("*"), F.count(marketplace_txn), F.approx_count_distinct(marketplace_txn, rsd=0.1)
+        lines, on_tender, txns = self._searched.agg(*counts).first()
+        return lines > max(LARGE_TILL_LINES.of(self._searched.sparkSession), 2 * on_tender) and txns <= FILTER_KEYS
+
+    @cached_property
+    def items(self) -> DataFrame:
+        """The items of all transactions."""
+        return self._written(self._searched)
+
+    @cached_property
+    def marketplace_items(self) -> DataFrame:
+        """The items of every transaction with some marketplace tender, and of some others."""
+        return self.items_of(tender_lines(self._searched))
+
+    def items_of(self, txns: DataFrame) -> DataFrame:
+        """Return all items of the transactions in ``txns``, and of some others."""
+        return self._written(prefilter(self._searched, txns, ["txn_id"]))
+
+    def scans_shared_with(self, order_items: DataFrame) -> DataFrame:
+        """Return, without totals, the folded scans of the codes that were ordered in their store, and some others."""
+        return materialize(fold_scans(prefilter(self._searched, order_items, ["store_id", "upc"])))
+
+    def _written(self, lines: DataFrame) -> DataFrame:
+        return materialize(till_items(fold_scans(lines), self._rules))
+
+
 def sold_goods(
     pos_lines: DataFrame, stores: DataFrame, products: DataFrame, rules: MatchRules = DEFAULT_RULES
 ) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringup.operators import orders, till
-from ringup.operators.joins import prefilter
 from ringup.operators.unions import stack
 from ringup.plans.passes import Passes
 from ringup.rules import DEFAULT_RULES, MatchRules
@@ -19,10 +18,11 @@ LARGE_CHANGE_LINES, LARGE_CHANGE_SHARE = 10_000, 0.05
 
 
 class Rematch(NamedTuple):
-    """The orders that were matched again, and all the rows that they have now."""
+    """The orders that were matched again, all the rows that they have now, and whether they are all the orders."""
 
     order_ids: DataFrame
     matches: DataFrame
+    is_whole: bool = False
 
 
 def _sharing(rows: DataFrame, others: DataFrame, *key: str) -> DataFrame:
@@ -70,26 +70,24 @@ def rematch(
         changed_orders: The ``order_id`` of each new order line.
         changed_txns: The ``txn_id`` of each line that is new in ``searched``.
     """
-
-    def till_items_of(txns: DataFrame | None) -> DataFrame:
-        lines = searched if txns is None else prefilter(searched, txns, ["txn_id"])
-        return materialize(till.till_items(till.fold_scans(lines), rules))
+    rung = till.TillBook(searched, rules)
 
     def book_of(lines: DataFrame) -> orders.OrderBook:
         return orders.OrderBook(*materialize_all(orders.order_items(lines), orders.order_parts(lines)))
 
     if _is_large(changed_orders, cleaned) or _is_large(changed_txns, searched):
         book = book_of(cleaned.where(F.isnotnull("order_id")))
-        return Rematch(book.parts.where("is_first").select("order_id"), Passes(book, till_items_of(None), rules).final)
+        order_ids = book.parts.where("is_first").select("order_id")
+        return Rematch(order_ids, Passes(book, rung, rules).final, is_whole=True)
 
-    changed = till_items_of(changed_txns)
+    changed = rung.items_of(changed_txns)
     concerned = [changed_orders, _sharing(stored, changed, "txn_id"), *_within_reach(cleaned, changed)]
     order_ids = materialize(stack(rows.select("order_id") for rows in concerned).dropna().distinct())
 
     book = book_of(cleaned.join(order_ids, "order_id", "left_semi"))
     in_stores = _sharing(searched, book.parts, "store_id")
     in_cities = _sharing(till.tender_lines(searched), book.items, "city", "upc")
-    return Rematch(order_ids, Passes(book, till_items_of(in_stores.unionByName(in_cities)), rules).final)
+    return Rematch(order_ids, Passes(book, rung.items_of(in_stores.unionByName(in_cities)), rules).final)
 
 
 def compare_rows(before: DataFrame, after: DataFrame) -> DataFrame:

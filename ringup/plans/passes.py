@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ringup.operators import candidates, ranking
 from ringup.operators.orders import OrderBook
 from ringup.operators.overlap import BY_CITY, BY_STORE, ItemOverlap
-from ringup.operators.till import POS_TOTALS, tender_lines
+from ringup.operators.till import POS_TOTALS, TillBook, tender_lines
 from ringup.operators.unions import stack_named
 from ringup.rules import DEFAULT_RULES, MatchRules
 from ringup.storage.scratch import materialize
@@ -47,9 +47,16 @@ def store_shortlist(orders: OrderBook, till: DataFrame, barred: Barred = None) -
     return ranking.shortlist_store_candidates(overlaps)
 
 
-def match_by_store(orders: OrderBook, till: DataFrame, barred: Barred = None) -> DataFrame:
-    """Pass 1: choose each order's best transactions in its own store, of any tender."""
-    return ranking.best_store_candidates(describe_store_overlaps(store_shortlist(orders, till, barred), orders, till))
+def match_by_store(
+    orders: OrderBook, till: DataFrame, barred: Barred = None, shortlist: DataFrame | None = None
+) -> DataFrame:
+    """Pass 1: choose each order's best transactions in its own store, of any tender.
+
+    If the ``shortlist`` is known, ``till`` need only hold the transactions on it.
+    """
+    if shortlist is None:
+        shortlist = store_shortlist(orders, till, barred)
+    return ranking.best_store_candidates(describe_store_overlaps(shortlist, orders, till))
 
 
 def city_candidates(item_pairs: DataFrame, orders: OrderBook) -> DataFrame:
@@ -107,26 +114,57 @@ def resolve_matches(by_amount: DataFrame, merged: DataFrame, rules: MatchRules =
 
 
 class Passes:
-    """The passes over an order book and till items.
+    """The passes over an order book, and till items or a till book.
 
     Each stage runs when it is first asked for. Those that feed several others are written once.
+    Of a large till book, only the transactions that can win a pass are folded.
     """
 
     def __init__(
-        self, orders: OrderBook, till: DataFrame, rules: MatchRules = DEFAULT_RULES, barred: Barred = None
+        self, orders: OrderBook, till: DataFrame | TillBook, rules: MatchRules = DEFAULT_RULES, barred: Barred = None
     ) -> None:
         self.orders = orders
-        self.till = till
         self.rules = rules
         self.barred = barred
+        self._till = till
+
+    @property
+    def till(self) -> DataFrame:
+        """The items of all transactions."""
+        return self._till.items if isinstance(self._till, TillBook) else self._till
+
+    @property
+    def _is_narrowed(self) -> bool:
+        return isinstance(self._till, TillBook) and self._till.is_worth_narrowing
+
+    @cached_property
+    def _searched(self) -> DataFrame:
+        """The items of at least the transactions with some marketplace tender."""
+        return self._till.marketplace_items if self._is_narrowed else self.till
+
+    @cached_property
+    def shortlist(self) -> DataFrame:
+        """At least the rows of :func:`store_shortlist` that can win the store pass."""
+        found = store_shortlist(self.orders, self._searched, self.barred)
+        if not self._is_narrowed:
+            return materialize(found)
+        # Any marketplace tender beats none, so only the orders that found none look at other transactions.
+        on_tender = materialize(found.where("tender_flag > 0"))
+        others = self.orders.only(self.orders.parts.join(on_tender, "order_id", "left_anti"))
+        off_tender = store_shortlist(others, self._till.scans_shared_with(others.items), self.barred)
+        return on_tender.unionByName(materialize(off_tender))
 
     @cached_property
     def by_store(self) -> DataFrame:
-        return materialize(match_by_store(self.orders, self.till, self.barred))
+        shortlist, till = self.shortlist, self._searched
+        if self._is_narrowed:
+            # A transaction that is in both tables has the same first line in each.
+            till = till.unionByName(self._till.items_of(shortlist.where("tender_flag = 0")))
+        return materialize(match_by_store(self.orders, till, self.barred, shortlist))
 
     @cached_property
     def _city_pass(self) -> DataFrame:
-        return match_by_city(self.orders, self.till, self.by_store, self.rules, self.barred)
+        return match_by_city(self.orders, self._searched, self.by_store, self.rules, self.barred)
 
     @cached_property
     def by_city(self) -> DataFrame:
@@ -140,7 +178,7 @@ class Passes:
 
     @cached_property
     def by_amount(self) -> DataFrame:
-        return match_by_amount(self.orders, self.till, self.merged, self.rules, self.barred)
+        return match_by_amount(self.orders, self._searched, self.merged, self.rules, self.barred)
 
     @cached_property
     def final(self) -> DataFrame:

@@ -91,12 +91,8 @@ class Reconciliation:
         spark = self.pos_lines.sparkSession
         folded = orders.order_items(self.cleaned_lines)
         order_items, searched = at_once(spark, lambda: materialize(folded), lambda: self.searched_lines)
-        book, till_items = at_once(
-            spark,
-            orders.OrderBook(order_items, self.order_parts).measured,
-            lambda: materialize(till.till_items(till.fold_scans(searched), self.rules)),
-        )
-        return Passes(book, till_items, self.rules)
+        book = orders.OrderBook(order_items, self.order_parts).measured()
+        return Passes(book, till.TillBook(searched, self.rules), self.rules)
 
     @cached_property
     def matches(self) -> DataFrame:

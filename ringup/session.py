@@ -55,6 +55,10 @@ CROWDED_STORE_PAIRS = Limit("spark.ringup.crowdedStorePairs", 10_000_000)
 TASK_ROWS = Limit("spark.ringup.taskRows", 250_000)
 # Pairs that a task of a graph operator works on in memory at a time.
 TASK_PAIRS = Limit("spark.ringup.taskPairs", 1_000_000)
+# Searched till lines beyond which it repays its extra steps to fold only the transactions that a pass needs.
+LARGE_TILL_LINES = Limit("spark.ringup.largeTillLines", 500_000)
+# Rows of a narrow table, such as a list of keys, that may be sent to every executor.
+BROADCAST_ROWS = Limit("spark.ringup.broadcastRows", 500_000)
 # Fewer rows do not repay a task of their own.
 MIN_TASK_ROWS = 5000
 

@@ -14,6 +14,8 @@ from ringup.session import side_by_side
 from ringup.storage.folders import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+# The second version of the format stores rising ids as differences.
+COMPACT_PARQUET = {"compression": "zstd", "parquet.writer.version": "v2"}
 
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
@@ -54,10 +56,10 @@ def materialize(df: DataFrame, path: str | None = None, options: Mapping[str, st
 
     This cuts the lineage and survives the loss of any executor. Unlike a checkpoint, Parquet
     lets each later step read only its own columns, and tells the planner the table's true size.
-    ``options`` go to the Parquet writer.
+    ``options`` go to the Parquet writer, in place of :data:`COMPACT_PARQUET`.
     """
     path = path or scratch_path(df.sparkSession, "stage")
-    df.write.options(**(options or {})).parquet(path)
+    df.write.options(**(COMPACT_PARQUET if options is None else options)).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

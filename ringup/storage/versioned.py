@@ -93,13 +93,14 @@ class VersionedTable:
             rows = rows.join(newest, [*same_key, F.col("table_version") < F.col("newest")], "left_anti")
         return rows.where("NOT is_deletion").select(*self._schema)
 
-    def append(self, version: int, rows: DataFrame) -> DataFrame:
+    def append(self, version: int, rows: DataFrame, rebalance: bool = True) -> DataFrame:
         """Add rows, and return them as read back.
 
         Appends are merged in tiers, so both the folders to read and the copies of a row grow only
-        with the logarithm of the versions.
+        with the logarithm of the versions. Without ``rebalance`` the rows are not shuffled, and until
+        they are merged a partition has a file for each task that held some of them.
         """
-        written, span = self._commit(version, CHANGE, rows), 1
+        written, span = self._commit(version, CHANGE, rows, rebalance=rebalance), 1
         while (version + 1) % (span * MAX_CHANGES) == 0:
             span *= MAX_CHANGES
         if span > 1 and not self._key:
@@ -164,17 +165,19 @@ class VersionedTable:
         reader = self._spark.read.schema(ddl(stored)).option("basePath", self._data)
         return reader.parquet(*(f"{self._data}/{folder}" for folder in folders))
 
-    def _commit(self, version: int, kind: str, rows: DataFrame, clear: DataFrame | None = None) -> DataFrame:
+    def _commit(
+        self, version: int, kind: str, rows: DataFrame, clear: DataFrame | None = None, rebalance: bool = True
+    ) -> DataFrame:
         stored = conform(rows, self._schema, self._data).withColumn("is_deletion", F.lit(False))
         if clear is not None:
             deletions = clear.select(*self._key, F.lit(True).alias("is_deletion"))
             stored = stored.unionByName(deletions, allowMissingColumns=True)
-        if self._partition_by:
+        if self._partition_by and rebalance:
             # Gives each partition few, large files, and still splits a very large one between tasks.
             stored = stored.hint("rebalance", *self._partition_by)
 
         attempt = sum(commit.version == version for commit in self._commits())
         commit = _Commit(version, attempt, kind, uuid4().hex)
-        stored.write.partitionBy(self._partition_by).parquet(f"{self._data}/{commit.folder}")
+        stored.write.partitionBy(self._partition_by).parquet(f"{self._data}/{commit.folder}", compression="zstd")
         self._log.add_marker(commit.marker)
         return self._scan([commit.folder]).where("NOT is_deletion").select(*self._schema)

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ringup.schemas import Schema, conform, ddl
 from ringup.sources.deliveries import DEFAULT_DELIVERIES, deliveries
 from ringup.sources.exports import files_as_exports
-from ringup.storage.scratch import scratch_path, scratch_step
+from ringup.storage.scratch import COMPACT_PARQUET, scratch_path, scratch_step
 
 STATE_STORE = "spark.sql.streaming.stateStore"
 # State without a watermark outgrows the heap, so it belongs on disk.
@@ -114,7 +114,7 @@ def replay(job: StreamJob, *tables: tuple[DataFrame, str], batches: int = DEFAUL
         for parts in zip(*(deliveries(table, arrival, batches) for table, arrival in tables), strict=True):
             streams = []
             for part, folder, schema in zip(parts, folders, job.feeds.values(), strict=True):
-                part.write.mode("append").parquet(folder)
+                part.select(*schema).write.options(**COMPACT_PARQUET).mode("append").parquet(folder)
                 streams.append(read_feed(spark, folder, schema))
             job.start(*streams).awaitTermination()
     return job.result()

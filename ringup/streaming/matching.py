@@ -75,12 +75,18 @@ class PairingJob(StreamJob):
         return cleaned.select(F.struct("*").alias("ordered")).unionByName(rung, allowMissingColumns=True)
 
     def write_batch(self, batch: DataFrame, version: int) -> None:
-        batch = materialize(batch)
+        self._take_in(materialize(batch), version)
+
+    def _take_in(self, batch: DataFrame, version: int) -> None:
+        """Store both feeds and update the tables. The batch is read once for each feed."""
 
         def store(feed: str) -> Arrivals:
             new = batch.where(F.isnotnull(feed)).select(f"{feed}.*")
+            if feed == "ordered":
+                # Every later batch groups these lines by order, and shuffles far less if they lie together.
+                new = new.hint("rebalance", "order_id").sortWithinPartitions(DAY_OF[feed], "store_id", "order_id")
             table = VersionedTable(self.spark, f"{self.path}/{feed}", dict(new.dtypes), partition_by=[DAY_OF[feed]])
-            return Arrivals(table.read(before=version), table.append(version, new))
+            return Arrivals(table.read(before=version), table.append(version, new, rebalance=False))
 
         self._update(version, *side_by_side(self.spark, store, list(DAY_OF)))
 
@@ -197,6 +203,10 @@ class LiveMatches(PairingJob):
     def result(self) -> DataFrame:
         return self._matches.read()
 
+    def write_batch(self, batch: DataFrame, version: int) -> None:
+        """The stream keeps no state, so its batch can be read twice without being copied."""
+        self._take_in(batch, version)
+
     def _till_rows(self, pos_lines: DataFrame) -> DataFrame:
         return (
             till.filter_date_window(pos_lines, self._window)
@@ -213,9 +223,13 @@ class LiveMatches(PairingJob):
         searched = keep_matching(rung.all, ordered.all, "city")
         return rematch(ordered.all, searched, self._matches.read(before=version), ordered.new, entering, self._rules)
 
+    def _store(self, version: int, update: Rematch) -> DataFrame:
+        if update.is_whole:
+            return self._matches.rewrite(version, update.matches)
+        return self._matches.replace(version, update.matches, clear=update.order_ids)
+
     def _update(self, version: int, ordered: Arrivals, rung: Arrivals) -> None:
-        update = self._rematch(version, ordered, rung)
-        self._matches.replace(version, update.matches, clear=update.order_ids)
+        self._store(version, self._rematch(version, ordered, rung))
 
 
 class MatchRevisions(LiveMatches):
@@ -235,8 +249,9 @@ class MatchRevisions(LiveMatches):
 
     def _update(self, version: int, ordered: Arrivals, rung: Arrivals) -> None:
         update = self._rematch(version, ordered, rung)
-        before = self._matches.read(before=version).join(update.order_ids, "order_id", "left_semi")
-        after = self._matches.replace(version, update.matches, clear=update.order_ids)
+        before, after = self._matches.read(before=version), self._store(version, update)
+        if not update.is_whole:
+            before = before.join(update.order_ids, "order_id", "left_semi")
 
         known = before.select("order_id", F.lit(True).alias("had_rows")).distinct()
         changed = compare_rows(before, after).where("was_there != is_there").join(known, "order_id", "left")

@@ -17,13 +17,13 @@ from ringup.plans.batches import scoped_till_items
 from ringup.plans.reconciliation import Reconciliation
 from ringup.reports import queries as reports
 from ringup.rules import WHOLE_BASKET_RULES, MatchRules
-from ringup.session import TASK_ROWS, TILE_PAIRS
+from ringup.session import LARGE_TILL_LINES, TASK_ROWS, TILE_PAIRS
 from ringup.sources.tables import DataFolder
 from ringup.storage.scratch import materialize
 from ringup.streaming import queries as streams
-from ringup.streaming.matching import SHARED_ITEMS, StoreOverlap
+from ringup.streaming.matching import SHARED_ITEMS, MatchRevisions, StoreOverlap
 from tests.support import compare, rows
-from tests.support.plans import run_counting_shuffles
+from tests.support.plans import run_counting_shuffles, written_plans
 
 BASKETS = range(60)
 PAIRS = len(BASKETS) ** 2
@@ -214,3 +214,24 @@ def test_streamed_overlaps_are_added_up_in_one_shuffle(spark, tmp_path):
 def test_store_candidates_are_scored_without_shuffling_them(run):
     candidates, shuffles = run_counting_shuffles(lambda: passes.store_candidates(run.passes.orders, run.passes.till))
     assert candidates.count() == PAIRS and max(shuffles) < PAIRS / 3
+
+
+def test_live_matching_writes_each_feed_once_and_the_till_unshuffled(spark, run, tmp_path, monkeypatch):
+    job, stored = MatchRevisions(str(tmp_path), *rows.dimensions(spark), rows.DAY, rows.DAY), []
+    monkeypatch.setattr(job, "_update", lambda version, *feeds: stored.extend(feed.all.count() for feed in feeds))
+    batch = job.transform(run.order_lines, run.pos_lines)
+    with written_plans() as plans:
+        job.write_batch(batch, 0)
+    assert stored == [3 * len(BASKETS), 3 * len(BASKETS) + UNRELATED_LINES]
+    assert len(plans) == 2 and sum("hashpartitioning" in plan for plan in plans) == 1
+
+
+def test_matching_all_orders_again_shuffles_no_needless_walk_in_lines(run, configure, monkeypatch):
+    monkeypatch.setattr(incremental, "LARGE_CHANGE_LINES", 10)
+    configure(LARGE_TILL_LINES, 10)
+    cleaned, searched = run.cleaned_lines, run.searched_lines
+    matches, shuffles = run_counting_shuffles(
+        lambda: incremental.rematch(cleaned, searched, run.matches, cleaned, searched).matches
+    )
+    compare.assert_rows(matches, run.matches)
+    assert max(shuffles) < UNRELATED_LINES
