@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringup.operators.candidates import matched_pairs
-from ringup.operators.joins import join_null_safe, prefilter, with_group_totals
+from ringup.operators.joins import join_null_safe, keep_matching, prefilter, with_group_totals
 from ringup.operators.orders import OrderBook, order_codes
 from ringup.operators.till import basket_codes
 from ringup.plans.passes import Passes
@@ -71,9 +71,8 @@ def apply_crosswalk(items: DataFrame, mappings: DataFrame) -> DataFrame:
 
 def _mended_orders(orders: OrderBook, touched_by: DataFrame, mappings: DataFrame) -> OrderBook:
     """Return, with all mappings applied, the orders that have one of the codes of ``touched_by``."""
-    touched = orders.items.join(touched_by, F.col("upc") == F.col("order_upc"), "left_semi").select("order_id")
-    items, parts, may_be_busy = orders.transform(lambda rows: rows.join(touched, "order_id", "left_semi"))
-    return OrderBook(*materialize_all(apply_crosswalk(items, mappings), parts), may_be_busy)
+    touched = orders.only(keep_matching(orders.items, touched_by.select(F.col("order_upc").alias("upc")), "upc"))
+    return touched._replace(items=materialize(apply_crosswalk(touched.items, mappings)))
 
 
 def match_with_crosswalk(run: Reconciliation, mappings: DataFrame) -> DataFrame:
@@ -83,7 +82,7 @@ def match_with_crosswalk(run: Reconciliation, mappings: DataFrame) -> DataFrame:
     has the order, and else 'new_order'. Only the orders with a mapped code are matched a second time.
     """
     mended = _mended_orders(run.passes.orders, mappings, mappings)
-    columns, rematched = run.matches.columns, Passes(mended, run.passes.till, run.rules).final
+    columns, rematched = run.matches.columns, run.passes.for_orders(mended).final
     before = run.matches.join(mended.parts, "order_id", "left_semi")
     effects = {"same": columns, "rescored": ["order_id", "txn_id"], "new_transaction": ["order_id"]}
     for effect, key in effects.items():
@@ -118,7 +117,7 @@ def grow_code_crosswalk(run: Reconciliation, path: str, max_iterations: int = 3)
         if iteration == max_iterations or learned.isEmpty():
             break
         mended = _mended_orders(original, learned, mappings)
-        new_votes = votes_of(Passes(mended, run.passes.till, run.rules))
+        new_votes = votes_of(run.passes.for_orders(mended))
         votes = materialize(votes.join(mended.parts, "order_id", "left_anti").unionByName(new_votes))
 
     table = crosswalk_table(spark, path)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringup.operators import candidates, ranking
+from ringup.operators.joins import prefilter
 from ringup.operators.orders import OrderBook
 from ringup.operators.overlap import BY_CITY, BY_STORE, ItemOverlap
 from ringup.operators.till import POS_TOTALS, TillBook, tender_lines
@@ -128,6 +129,10 @@ class Passes:
         self.barred = barred
         self._till = till
 
+    def for_orders(self, orders: OrderBook) -> "Passes":
+        """Return the passes of other orders over the same till, which is not prepared again."""
+        return Passes(orders, self._till, self.rules, self.barred)
+
     @property
     def till(self) -> DataFrame:
         """The items of all transactions."""
@@ -160,7 +165,8 @@ class Passes:
         if self._is_narrowed:
             # A transaction that is in both tables has the same first line in each.
             till = till.unionByName(self._till.items_of(shortlist.where("tender_flag = 0")))
-        return materialize(match_by_store(self.orders, till, self.barred, shortlist))
+        shortlisted = prefilter(till, shortlist, ["txn_id"])
+        return materialize(match_by_store(self.orders, shortlisted, self.barred, shortlist))
 
     @cached_property
     def _city_pass(self) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 from ringup.catalog import QUERIES
 from ringup.definitions import definition
 from ringup.operators.till import TillBook
-from tests.support.compare import assert_equals_sql
+from tests.support.compare import assert_equals_sql, assert_rows
 from tests.support.plans import run_with_sound_plans
 
 
@@ -25,3 +25,8 @@ def narrowed(spark, messy_dir, monkeypatch):
 @pytest.mark.parametrize("name", ["match_orders_date_range"])
 def test_a_narrowed_till_gives_the_defined_result(narrowed, messy_dir, name):
     assert_equals_sql(narrowed(name), definition(name), messy_dir)
+
+
+@pytest.mark.parametrize("name", ["grow_code_crosswalk"])
+def test_a_narrowed_till_serves_jobs_that_match_more_than_once(spark, narrowed, messy_dir, name):
+    assert_rows(narrowed(name), QUERIES[name](spark, messy_dir))

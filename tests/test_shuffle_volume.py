@@ -235,3 +235,11 @@ def test_matching_all_orders_again_shuffles_no_needless_walk_in_lines(run, confi
     )
     compare.assert_rows(matches, run.matches)
     assert max(shuffles) < UNRELATED_LINES
+
+
+def test_a_mended_order_is_matched_again_without_shuffling_the_items_of_others(spark, run, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    mappings = rows.table(spark, crosswalk.MAPPINGS, [("b1", "b2", 1, 1)])
+    matches, shuffles = run_counting_shuffles(lambda: crosswalk.match_with_crosswalk(run, mappings))
+    compare.assert_rows(matches.where("effect != 'same'").select("order_id", "txn_id"), [(1, 1), (1, 2)])
+    assert max(shuffles) < 3 * len(BASKETS)
