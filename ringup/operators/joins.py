@@ -51,13 +51,22 @@ def keep_matching(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
     return df.join(broadcast_if_small(materialize(other.select(key).dropna().distinct())), key, "left_semi")
 
 
+def _rows_and_largest_group(df: DataFrame, key: str) -> tuple[int, int]:
+    return df.groupBy(key).count().agg(F.sum("count"), F.max("count")).fillna(0).first()
+
+
+def fits_in_tasks(df: DataFrame, key: str) -> bool:
+    """Say whether the rows of every key are few enough to meet in one task."""
+    return _rows_and_largest_group(df, key)[1] <= TASK_ROWS.of(df.sparkSession)
+
+
 def cluster_by(df: DataFrame, key: str) -> DataFrame:
     """Partition by a key, so that all later groupings, windows and joins on it share one shuffle.
 
     If some key has too many rows for a task, the table stays as it is, and each grouping combines
     those rows before its own shuffle. The key column is read twice.
     """
-    rows, largest = df.groupBy(key).count().agg(F.sum("count"), F.max("count")).fillna(0).first()
+    rows, largest = _rows_and_largest_group(df, key)
     return df if largest > TASK_ROWS.of(df.sparkSession) else df.repartition(task_count(df.sparkSession, rows), key)
 
 

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from ringup import schemas
 from ringup.functions.aggregates import money_sum, of_first_line
 from ringup.functions.text import any_of
-from ringup.operators.joins import FILTER_KEYS, broadcast_if_small, cluster_by, prefilter, with_group_totals
+from ringup.operators.joins import (
+    FILTER_KEYS,
+    broadcast_if_small,
+    cluster_by,
+    fits_in_tasks,
+    prefilter,
+    with_group_totals,
+)
 from ringup.operators.runs import per_run
 from ringup.operators.scope import Bound, DateRange, default_window, explicit_window, order_cities
 from ringup.rules import DEFAULT_RULES, MatchRules
@@ -210,15 +217,16 @@ def fold_scans(searched: DataFrame) -> DataFrame:
     )
 
 
-def till_items(folded: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
+def till_items(folded: DataFrame, rules: MatchRules = DEFAULT_RULES, small_txns: bool = False) -> DataFrame:
     """Give folded scans the totals of :func:`add_pos_totals`. This is the table that the passes search.
 
     However often it was scanned, an item of a transaction has at most two folded rows per store
-    and day, so a window can total it. A whole transaction has no such bound.
+    and day, so a window can total it. A whole transaction has no such bound, unless ``small_txns``
+    says that each fits in a task.
     """
     key = _totals_key(folded, rules)
     sums = {"pos_line_count": F.sum("rung_lines"), "pos_qty": F.sum("qty"), "pos_sales": F.sum("net_sales")}
-    if rules.pos_totals == "item":
+    if rules.pos_totals == "item" or small_txns:
         totalled = folded.withColumns({name: total.over(Window.partitionBy(key)) for name, total in sums.items()})
     else:
         totalled = with_group_totals(materialize(folded), key, *(total.alias(name) for name, total in sums.items()))
@@ -264,7 +272,8 @@ class TillBook:
         return materialize(fold_scans(prefilter(self._searched, order_items, ["store_id", "upc"])))
 
     def _written(self, lines: DataFrame) -> DataFrame:
-        return materialize(till_items(fold_scans(lines), self._rules))
+        small_txns = self._rules.pos_totals != "item" and fits_in_tasks(lines.dropna(subset="txn_id"), "txn_id")
+        return materialize(till_items(fold_scans(lines), self._rules, small_txns))
 
 
 def sold_goods(

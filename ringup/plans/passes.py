@@ -133,6 +133,12 @@ class Passes:
         """Return the passes of other orders over the same till, which is not prepared again."""
         return Passes(orders, self._till, self.rules, self.barred)
 
+    def rescored(self, till: DataFrame | TillBook, rules: MatchRules) -> "Passes":
+        """Return the passes over the same till lines with other totals. The shortlist needs none, and is shared."""
+        passes = Passes(self.orders, till, rules, self.barred)
+        passes.shortlist = self.shortlist
+        return passes
+
     @property
     def till(self) -> DataFrame:
         """The items of all transactions."""

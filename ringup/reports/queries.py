@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ringup.operators import orders, till
-from ringup.plans.passes import Passes
 from ringup.plans.reconciliation import Reconciliation
 from ringup.reports import clerks, settlement, status, trade, tuning
 from ringup.rules import WHOLE_BASKET_RULES
 from ringup.session import side_by_side
 from ringup.sources.tables import DataFolder
-from ringup.storage.scratch import materialize
 
 
 def _outcomes(run: Reconciliation) -> DataFrame:
@@ -59,8 +57,8 @@ def settle_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each order's transactions change when whole baskets are compared instead of single items."""
     run = Reconciliation.from_folder(spark, data_dir)
-    basket_totals = materialize(till.till_items(till.fold_scans(run.searched_lines), WHOLE_BASKET_RULES))
-    both = run.passes, Passes(run.passes.orders, basket_totals, WHOLE_BASKET_RULES)
+    basket_totals = till.TillBook(run.searched_lines, WHOLE_BASKET_RULES)
+    both = run.passes, run.passes.rescored(basket_totals, WHOLE_BASKET_RULES)
     return tuning.rule_change_impact(*side_by_side(spark, lambda passes: passes.final, both))
 
 

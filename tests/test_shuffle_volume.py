@@ -243,3 +243,19 @@ def test_a_mended_order_is_matched_again_without_shuffling_the_items_of_others(s
     matches, shuffles = run_counting_shuffles(lambda: crosswalk.match_with_crosswalk(run, mappings))
     compare.assert_rows(matches.where("effect != 'same'").select("order_id", "txn_id"), [(1, 1), (1, 2)])
     assert max(shuffles) < 3 * len(BASKETS)
+
+
+def test_comparing_rules_searches_the_stores_once_and_totals_baskets_in_one_shuffle(report, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(passes, "store_shortlist", lambda *_: pytest.fail("the stores were searched a second time"))
+    monkeypatch.setattr(till, "with_group_totals", lambda *_: pytest.fail("the baskets were joined to their totals"))
+    impact, _ = report(reports.rule_change_impact)
+    compare.assert_rows(impact, [(n, 1, 1, 1, "same") for n in BASKETS])
+
+
+def test_baskets_too_large_for_a_task_get_the_same_totals_without_a_window(run, configure):
+    expected = till.TillBook(run.searched_lines, WHOLE_BASKET_RULES).items
+    configure(TASK_ROWS, 20)
+    with written_plans() as plans:
+        compare.assert_rows(till.TillBook(run.searched_lines, WHOLE_BASKET_RULES).items, expected)
+    assert not any("Window" in plan for plan in plans)
