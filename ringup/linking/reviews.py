@@ -4,10 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringup.operators.candidates import matched_pairs
-from ringup.operators.joins import keep_matching
-from ringup.plans.passes import Passes
+from ringup.operators.joins import keep_matching, prefilter
 from ringup.plans.reconciliation import Reconciliation
-from ringup.session import side_by_side
 from ringup.storage.scratch import materialize, materialize_all
 
 PAIR = ["order_id", "txn_id"]
@@ -18,6 +16,7 @@ def apply_match_reviews(run: Reconciliation, verdicts: DataFrame) -> DataFrame:
 
     A true verdict confirms its pair if the order and the transaction both exist, whatever their stores and days.
     That transaction is then barred for all other orders. Barred pairs are gone before any pass ranks or settles.
+    Only the orders whose result rested on such a pair are matched a second time.
 
     Returns:
         ``order_id``, ``txn_id`` and the ``source`` of the link: 'clerk', 'rules' if the run found it by itself,
@@ -25,13 +24,15 @@ def apply_match_reviews(run: Reconciliation, verdicts: DataFrame) -> DataFrame:
     """
     approved, rejected = materialize_all(*(verdicts.where(test).select(PAIR) for test in ("verdict", "NOT verdict")))
     for end, lines in zip(PAIR, (run.order_parts, run.goods), strict=True):
-        approved = keep_matching(approved, keep_matching(lines, approved, end), end)
+        approved = keep_matching(approved, prefilter(lines, approved, [end]), end)
     confirmed = materialize(approved.select(PAIR))
 
-    orders = run.passes.orders.transform(lambda rows: rows.join(confirmed, "order_id", "left_anti"))
-    remaining = Passes(orders, run.passes.till.join(confirmed, "txn_id", "left_anti"), run.rules, rejected)
-    plain, rematched = side_by_side(
-        verdicts.sparkSession, lambda passes: matched_pairs(passes.final), [run.passes, remaining]
-    )
-    found = rematched.join(plain.withColumn("source", F.lit("rules")), PAIR, "left").fillna({"source": "rematch"})
-    return confirmed.withColumn("source", F.lit("clerk")).union(found)
+    deciding = materialize(run.passes.deciding_pairs.join(confirmed, "order_id", "left_anti"))
+    lost = deciding.join(rejected, PAIR, "left_semi").unionByName(deciding.join(confirmed, "txn_id", "left_semi"))
+    affected = run.passes.orders.only(lost)
+    rematched = matched_pairs(run.passes.for_orders(affected).barring(rejected, taken=confirmed).final)
+
+    plain = materialize(matched_pairs(run.passes.final)).withColumn("source", F.lit("rules"))
+    kept = plain.join(confirmed, "order_id", "left_anti").join(affected.parts, "order_id", "left_anti")
+    found = rematched.join(plain, PAIR, "left").fillna({"source": "rematch"})
+    return confirmed.withColumn("source", F.lit("clerk")).unionByName(kept).unionByName(found)

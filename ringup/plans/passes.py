@@ -15,7 +15,7 @@ from ringup.operators.joins import prefilter
 from ringup.operators.orders import OrderBook
 from ringup.operators.overlap import BY_CITY, BY_STORE, ItemOverlap
 from ringup.operators.till import POS_TOTALS, TillBook, tender_lines
-from ringup.operators.unions import stack_named
+from ringup.operators.unions import stack, stack_named
 from ringup.rules import DEFAULT_RULES, MatchRules
 from ringup.storage.scratch import materialize
 
@@ -118,24 +118,35 @@ class Passes:
     """The passes over an order book, and till items or a till book.
 
     Each stage runs when it is first asked for. Those that feed several others are written once.
-    Of a large till book, only the transactions that can win a pass are folded.
+    Of a large till book, only the transactions that can win a pass are folded. A ``txn_id`` that is
+    ``taken`` is barred for all orders.
     """
 
     def __init__(
-        self, orders: OrderBook, till: DataFrame | TillBook, rules: MatchRules = DEFAULT_RULES, barred: Barred = None
+        self,
+        orders: OrderBook,
+        till: DataFrame | TillBook,
+        rules: MatchRules = DEFAULT_RULES,
+        barred: Barred = None,
+        taken: DataFrame | None = None,
     ) -> None:
         self.orders = orders
         self.rules = rules
         self.barred = barred
+        self.taken = taken
         self._till = till
 
     def for_orders(self, orders: OrderBook) -> "Passes":
         """Return the passes of other orders over the same till, which is not prepared again."""
-        return Passes(orders, self._till, self.rules, self.barred)
+        return Passes(orders, self._till, self.rules, self.barred, self.taken)
+
+    def barring(self, barred: DataFrame, taken: DataFrame) -> "Passes":
+        """Return the passes over the same orders and till, with these pairs and transactions barred instead."""
+        return Passes(self.orders, self._till, self.rules, barred, taken)
 
     def rescored(self, till: DataFrame | TillBook, rules: MatchRules) -> "Passes":
         """Return the passes over the same till lines with other totals. The shortlist needs none, and is shared."""
-        passes = Passes(self.orders, till, rules, self.barred)
+        passes = Passes(self.orders, till, rules, self.barred, self.taken)
         passes.shortlist = self.shortlist
         return passes
 
@@ -148,10 +159,13 @@ class Passes:
     def _is_narrowed(self) -> bool:
         return isinstance(self._till, TillBook) and self._till.is_worth_narrowing
 
+    def _free(self, items: DataFrame) -> DataFrame:
+        return items if self.taken is None else materialize(items.join(self.taken, "txn_id", "left_anti"))
+
     @cached_property
     def _searched(self) -> DataFrame:
         """The items of at least the transactions with some marketplace tender."""
-        return self._till.marketplace_items if self._is_narrowed else self.till
+        return self._free(self._till.marketplace_items if self._is_narrowed else self.till)
 
     @cached_property
     def shortlist(self) -> DataFrame:
@@ -162,7 +176,7 @@ class Passes:
         # Any marketplace tender beats none, so only the orders that found none look at other transactions.
         on_tender = materialize(found.where("tender_flag > 0"))
         others = self.orders.only(self.orders.parts.join(on_tender, "order_id", "left_anti"))
-        off_tender = store_shortlist(others, self._till.scans_shared_with(others.items), self.barred)
+        off_tender = store_shortlist(others, self._free(self._till.scans_shared_with(others.items)), self.barred)
         return on_tender.unionByName(materialize(off_tender))
 
     @cached_property
@@ -196,6 +210,11 @@ class Passes:
     def final(self) -> DataFrame:
         return resolve_matches(self.by_amount, self.merged, self.rules)
 
+    @property
+    def deciding_pairs(self) -> DataFrame:
+        """The pairs on which the result rests, some repeatedly. Barring any others changes no order's rows."""
+        return stack(rows.select("order_id", "txn_id") for rows in (self.shortlist, self.by_city, self.by_amount))
+
     @property
     def stages(self) -> dict[str, DataFrame]:
         """The result of every stage by name, in the order in which they run."""

@@ -27,6 +27,6 @@ def test_a_narrowed_till_gives_the_defined_result(narrowed, messy_dir, name):
     assert_equals_sql(narrowed(name), definition(name), messy_dir)
 
 
-@pytest.mark.parametrize("name", ["grow_code_crosswalk", "rule_change_impact"])
+@pytest.mark.parametrize("name", ["grow_code_crosswalk", "rule_change_impact", "apply_match_reviews"])
 def test_a_narrowed_till_serves_jobs_that_match_more_than_once(spark, narrowed, messy_dir, name):
     assert_rows(narrowed(name), QUERIES[name](spark, messy_dir))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ringup import schemas
-from ringup.linking import crosswalk
+from ringup.linking import crosswalk, reviews
 from ringup.models import pairs
 from ringup.operators import till
 from ringup.operators.overlap import BY_CITY, ItemOverlap
@@ -259,3 +259,20 @@ def test_baskets_too_large_for_a_task_get_the_same_totals_without_a_window(run,
     with written_plans() as plans:
         compare.assert_rows(till.TillBook(run.searched_lines, WHOLE_BASKET_RULES).items, expected)
     assert not any("Window" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("large_till", [1, LARGE_TILL_LINES.default])
+def test_reviews_match_again_only_the_orders_that_lose_a_pair(spark, configure, monkeypatch, large_till):
+    configure(LARGE_TILL_LINES, large_till)
+    ordered = [rows.ordered(n, code, revenue=2) for n, code in enumerate("aabc", 1)]
+    on_tender = [rows.rung(n, code) for n, code in enumerate("abc", 10)]
+    walk_in = [rows.rung(n, code, account=rows.OTHER_CARD) for n, code in enumerate("abcd", 20)]
+    run = rows.reconcile(spark, ordered, on_tender + walk_in)
+    compare.assert_rows(run.matches.select("order_id", "txn_id"), [(1, 10), (2, 10), (3, 11), (4, 12)])
+
+    books, match = [], passes.match_by_store
+    monkeypatch.setattr(passes, "match_by_store", lambda book, *rest: books.append(book) or match(book, *rest))
+    schema = {"order_id": "bigint", "txn_id": "bigint", "verdict": "boolean"}
+    links = reviews.apply_match_reviews(run, rows.table(spark, schema, [(1, 10, True), (3, 11, False), (4, 22, False)]))
+    compare.assert_rows(links, [(1, 10, "clerk"), (2, 20, "rematch"), (3, 21, "rematch"), (4, 12, "rules")])
+    assert [compare.rows_of(book.parts, "order_id") for book in books] == [[(2,), (3,)]]
