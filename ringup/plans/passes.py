@@ -14,6 +14,7 @@ from ringup.operators import candidates, ranking
 from ringup.operators.joins import prefilter
 from ringup.operators.orders import OrderBook
 from ringup.operators.overlap import BY_CITY, BY_STORE, ItemOverlap
+from ringup.operators.runs import per_run
 from ringup.operators.till import POS_TOTALS, TillBook, tender_lines
 from ringup.operators.unions import stack, stack_named
 from ringup.rules import DEFAULT_RULES, MatchRules
@@ -73,10 +74,15 @@ def city_candidates(item_pairs: DataFrame, orders: OrderBook) -> DataFrame:
 def city_item_pairs(
     orders: OrderBook, till: DataFrame, by_store: DataFrame, rules: MatchRules = DEFAULT_RULES, barred: Barred = None
 ) -> DataFrame:
-    """Find each unsettled order's largest overlaps with marketplace tender in its city, and list their items."""
-    unsettled = orders.transform(candidates.unsettled_orders, by_store, rules.store_settle_gap)
-    overlaps = ItemOverlap(unsettled, tender_lines(till), BY_CITY).leading_with_items(POS_TOTALS, barred)
-    return candidates.shared_city_items(ranking.shortlist_city_candidates(overlaps))
+    """Find each unsettled order's largest overlaps with marketplace tender in its city, and list their items.
+
+    A filter drops most settled orders where their items lie. The rest go from the shortlist, which is shuffled anyway.
+    """
+    parts = candidates.unsettled_orders(orders.parts, by_store, rules.store_settle_gap)
+    searching = orders._replace(items=prefilter(orders.items, parts, per_run(parts, "order_id")), parts=parts)
+    overlaps = ItemOverlap(searching, tender_lines(till), BY_CITY).leading_with_items(POS_TOTALS, barred)
+    shortlist = ranking.shortlist_city_candidates(overlaps)
+    return candidates.shared_city_items(candidates.unsettled_orders(shortlist, by_store, rules.store_settle_gap))
 
 
 def match_by_city(

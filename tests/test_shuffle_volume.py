@@ -276,3 +276,18 @@ def test_reviews_match_again_only_the_orders_that_lose_a_pair(spark, configure,
     links = reviews.apply_match_reviews(run, rows.table(spark, schema, [(1, 10, True), (3, 11, False), (4, 22, False)]))
     compare.assert_rows(links, [(1, 10, "clerk"), (2, 20, "rematch"), (3, 21, "rematch"), (4, 12, "rules")])
     assert [compare.rows_of(book.parts, "order_id") for book in books] == [[(2,), (3,)]]
+
+
+def test_the_city_pass_shuffles_order_items_only_into_their_tiles(run, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    book, items, by_store = run.passes.orders, run.passes.till, run.passes.by_store
+    found, shuffles = run_counting_shuffles(lambda: passes.match_by_city(book, items, by_store))
+    compare.assert_rows(found.select("order_id", "txn_id"), TWINS)
+    assert sum(size >= 3 * len(BASKETS) for size in shuffles) == 1
+
+
+def test_settled_orders_that_slip_through_the_filter_get_no_city_match(run, monkeypatch):
+    monkeypatch.setattr(passes, "prefilter", lambda items, *_: items)
+    by_store = run.passes.by_store.withColumn("qty_abs_diff", F.col("order_id"))
+    found = passes.match_by_city(run.passes.orders, run.passes.till, by_store)
+    compare.assert_rows(found.select("order_id", "txn_id"), TWINS[2:])
