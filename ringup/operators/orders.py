@@ -12,7 +12,7 @@ from ringup import schemas
 from ringup.functions.aggregates import of_first_line, strict_sum
 from ringup.functions.codes import till_code
 from ringup.functions.dates import leading_date
-from ringup.operators.joins import prefilter, with_group_totals
+from ringup.operators.joins import broadcast_if_small, cluster_by, prefilter, with_group_totals
 from ringup.operators.runs import per_run, per_scope
 from ringup.rules import DEFAULT_RULES, MatchRules
 from ringup.schemas import TOTAL_MONEY, TOTAL_QTY, conform_keeping_ids
@@ -85,7 +85,7 @@ def impute_zero_qty(lines: DataFrame) -> DataFrame:
 
 def attach_order_city(orders: DataFrame, stores: DataFrame) -> DataFrame:
     """Add the ``city`` of each row's store, null for an unknown store."""
-    return orders.join(stores.select("store_id", "city"), "store_id", "left")
+    return orders.join(broadcast_if_small(stores.select("store_id", "city")), "store_id", "left")
 
 
 def clean_order_lines(lines: DataFrame, stores: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
@@ -126,9 +126,10 @@ def prepare_orders(order_lines: DataFrame, stores: DataFrame, rules: MatchRules
 def order_items(cleaned: DataFrame) -> DataFrame:
     """Fold an order's lines of one code, store and day into one row, counted in ``ordered_lines``.
 
-    An item on m order lines and n till lines then costs one joined row instead of m times n.
+    An item on m order lines and n till lines then costs one joined row instead of m times n. The items of an
+    order stay side by side, so that its ids, which may be long texts, compress well in every later shuffle.
     """
-    pairable = cleaned.where("order_id IS NOT NULL AND upc IS NOT NULL")
+    pairable = cluster_by(cleaned.where("order_id IS NOT NULL AND upc IS NOT NULL"), "order_id")
     return pairable.groupBy(per_run(cleaned, *ORDER_PART, "upc")).agg(F.count("*").alias("ordered_lines"))
 
 

@@ -135,7 +135,7 @@ def tender_sales() -> Column:
 
 def attach_pos_store(pos: DataFrame, stores: DataFrame) -> DataFrame:
     """Add the ``city`` and ``division`` of each line's store, null for an unknown store."""
-    return pos.join(stores, "store_id", "left")
+    return pos.join(broadcast_if_small(stores), "store_id", "left")
 
 
 def attach_description(pos: DataFrame, products: DataFrame) -> DataFrame:

@@ -88,10 +88,9 @@ class Reconciliation:
     @cached_property
     def passes(self) -> Passes:
         """The three passes, over both sides prepared and written once."""
-        spark = self.pos_lines.sparkSession
-        folded = orders.order_items(self.cleaned_lines)
-        order_items, searched = at_once(spark, lambda: materialize(folded), lambda: self.searched_lines)
-        book = orders.OrderBook(order_items, self.order_parts).measured()
+        spark, cleaned = self.pos_lines.sparkSession, self.cleaned_lines
+        items, searched = at_once(spark, lambda: materialize(orders.order_items(cleaned)), lambda: self.searched_lines)
+        book = orders.OrderBook(items, self.order_parts).measured()
         return Passes(book, till.TillBook(searched, self.rules), self.rules)
 
     @cached_property

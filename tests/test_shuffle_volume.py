@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ringup import schemas
 from ringup.linking import crosswalk, reviews
 from ringup.models import pairs
-from ringup.operators import till
+from ringup.operators import orders, till
 from ringup.operators.overlap import BY_CITY, ItemOverlap
 from ringup.operators.ranking import shortlist_city_candidates
 from ringup.operators.similarity import similar_sets
@@ -291,3 +291,12 @@ def test_settled_orders_that_slip_through_the_filter_get_no_city_match(run, monk
     by_store = run.passes.by_store.withColumn("qty_abs_diff", F.col("order_id"))
     found = passes.match_by_city(run.passes.orders, run.passes.till, by_store)
     compare.assert_rows(found.select("order_id", "txn_id"), TWINS[2:])
+
+
+def test_order_lines_with_text_ids_take_one_shuffle_that_keeps_each_order_together(run, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    lines = run.order_lines.withColumn("order_id", F.concat(F.lit("A-"), "order_id"))
+    items, shuffles = run_counting_shuffles(lambda: orders.order_items(orders.clean_order_lines(lines, run.stores)))
+    assert shuffles == [3 * len(BASKETS)]
+    assert len(set(compare.rows_of(items.select("order_id", F.spark_partition_id())))) == len(BASKETS)
