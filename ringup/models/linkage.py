@@ -50,16 +50,18 @@ def fit_mixture(patterns: np.ndarray, counts: np.ndarray, iterations: int) -> Mi
     return Mixture(share, m, u)
 
 
-def linkage_weights(candidates: DataFrame, baskets: DataFrame, iterations: int = 25) -> DataFrame:
+def linkage_weights(candidates: DataFrame, baskets: DataFrame | None = None, iterations: int = 25) -> DataFrame:
     """Fit matches and non-matches as two classes of scored candidates: one row per feature.
 
     Pairs that agree alike are interchangeable, so one pass counts the sixteen possible patterns
-    and the iterations need nothing else.
+    and the iterations need nothing else. Candidates that bring their ``basket_sales`` need no ``baskets``,
+    and are then counted where they arise.
     """
+    if baskets is not None:
+        candidates = candidates.join(baskets.select("txn_id", "basket_sales"), "txn_id", "left")
     agreements = _agreements()
     tallies = sorted(
-        candidates.join(baskets.select("txn_id", "basket_sales"), "txn_id", "left")
-        .groupBy(*(agrees.eqNullSafe(True).alias(feature) for feature, agrees in agreements.items()))
+        candidates.groupBy(*(agrees.eqNullSafe(True).alias(feature) for feature, agrees in agreements.items()))
         .count()
         .collect()
     )

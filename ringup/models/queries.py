@@ -19,7 +19,8 @@ FIRST_SCORED_DAY = date(2025, 3, 8)
 def linkage_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly agreement in tender, items, day and amount indicates a true match."""
     run = Reconciliation.from_folder(spark, data_dir)
-    return linkage.linkage_weights(store_candidates(run.passes.orders, run.passes.till), run.baskets)
+    sales = run.baskets_of(run.passes.till).select("txn_id", "basket_sales")
+    return linkage.linkage_weights(store_candidates(run.passes.orders, run.passes.till, baskets=sales))
 
 
 def match_probability_model(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

@@ -98,10 +98,10 @@ def score_city_candidates(summed: DataFrame) -> DataFrame:
     )
 
 
-def match_report(scored: DataFrame) -> DataFrame:
-    """Return the 19 columns of the match table, in order and typed. The ids keep their types."""
+def match_report(scored: DataFrame, *extra: str) -> DataFrame:
+    """Return the 19 columns of the match table, in order and typed, and any ``extra``. The ids keep their types."""
     columns = (name if name in IDS else f"CAST({name} AS {kind}) AS {name}" for name, kind in MATCHES.items())
-    return scored.selectExpr(*per_run(scored), *columns)
+    return scored.selectExpr(*per_run(scored), *columns, *extra)
 
 
 def settled_matches(matches: DataFrame, max_gap: float) -> DataFrame:

@@ -33,14 +33,19 @@ def describe_store_overlaps(overlaps: DataFrame, orders: OrderBook, till: DataFr
     )
 
 
-def store_candidates(orders: OrderBook, till: DataFrame, depth: int | None = None) -> DataFrame:
+def store_candidates(
+    orders: OrderBook, till: DataFrame, depth: int | None = None, baskets: DataFrame | None = None
+) -> DataFrame:
     """Score every transaction that shares an item with an order in the order's own store.
 
     With a ``depth``, a candidate may be left out if that many others of its order share more lines.
+    ``baskets`` has one row per ``txn_id``. The candidates get its other columns without being shuffled for them.
     """
-    headers = candidates.order_details(orders.parts), candidates.txn_details(till)
-    overlaps = ItemOverlap(orders, till, BY_STORE).with_headers(*headers, depth)
-    return candidates.match_report(candidates.score_candidates(overlaps))
+    txns, extra = candidates.txn_details(till), []
+    if baskets is not None:
+        txns, extra = txns.join(baskets, "txn_id", "left"), baskets.drop("txn_id").columns
+    overlaps = ItemOverlap(orders, till, BY_STORE).with_headers(candidates.order_details(orders.parts), txns, depth)
+    return candidates.match_report(candidates.score_candidates(overlaps), *extra)
 
 
 def store_shortlist(orders: OrderBook, till: DataFrame, barred: Barred = None) -> DataFrame:

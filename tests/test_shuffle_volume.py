@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ringup import schemas
 from ringup.linking import crosswalk, reviews
-from ringup.models import pairs
+from ringup.models import linkage, pairs
+from ringup.models import queries as models
 from ringup.operators import orders, till
 from ringup.operators.overlap import BY_CITY, ItemOverlap
 from ringup.operators.ranking import shortlist_city_candidates
@@ -300,3 +301,14 @@ def test_order_lines_with_text_ids_take_one_shuffle_that_keeps_each_order_togeth
     items, shuffles = run_counting_shuffles(lambda: orders.order_items(orders.clean_order_lines(lines, run.stores)))
     assert shuffles == [3 * len(BASKETS)]
     assert len(set(compare.rows_of(items.select("order_id", F.spark_partition_id())))) == len(BASKETS)
+
+
+def test_linkage_weights_count_candidates_without_shuffling_them(run, report, configure, monkeypatch):
+    expected = linkage.linkage_weights(passes.store_candidates(run.passes.orders, run.passes.till), run.baskets)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    # Shuffles are counted when a table is written, and the tallies are only collected.
+    frame, collect = type(expected), type(expected).collect
+    monkeypatch.setattr(frame, "collect", lambda df: collect(materialize(df) if "amount" in df.columns else df))
+    weights, shuffles = report(models.linkage_weights)
+    compare.assert_rows(weights, expected)
+    assert max(shuffles) < PAIRS / 3
